@@ -1,0 +1,11 @@
+"""Default days for the jobs that take one. They suit a history that ends in February 2017."""
+
+from datetime import date
+
+# The first month with listening logs, and the last day of the history.
+FIRST_SNAPSHOT = date(2016, 9, 30)
+HISTORY_END = date(2017, 2, 28)
+
+# Two months are enough to see a 30-day plan expire and its grace period pass.
+LABEL_CUTOFF = date(2016, 12, 31)
+EARLIER_LABEL_CUTOFF = date(2016, 10, 31)
