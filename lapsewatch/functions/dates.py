@@ -38,7 +38,12 @@ def dated(frame: DataFrame, name: str) -> DataFrame:
 
 def up_to(frame: DataFrame, name: str, cutoff: date) -> DataFrame:
     """Keep the rows whose column names a real day on or before the cutoff."""
-    return dated(frame, name).where(F.col(name) <= cutoff)
+    return dated(frame, name).where(F.col(name) <= day_literal(cutoff))
+
+
+def day_literal(day: date | None) -> Column:
+    """A constant date. Unlike `lit`, it holds any year from 1 on, and does not pass through the Julian calendar."""
+    return F.expr(f"DATE '{day.isoformat()}'" if day else "date(NULL)")
 
 
 def is_text(frame: DataFrame, name: str) -> bool:

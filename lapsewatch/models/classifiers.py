@@ -26,7 +26,7 @@ from lapsewatch.functions.draws import DEFAULT_SEED
 from lapsewatch.models.sample import Sample
 from lapsewatch.models.saved import load_pipeline, save_pipeline
 from lapsewatch.models.scaling import COMPONENTS, fit_components, fit_scaler
-from lapsewatch.operators.slots import SLOT_NAMES
+from lapsewatch.operators.slots import SLOT_NAMES, with_vector
 from lapsewatch.sources.scratch import small_frame
 from lapsewatch.sources.store import StoredTable
 
@@ -41,6 +41,11 @@ FOREST_CATEGORIES = 4
 PENALTY = 0.005
 MAX_ITERATIONS = 200
 
+# They stop earlier once twenty iterations together gain less than this share of the starting objective.
+# Hinge loss has a long flat tail: following it costs six times the passes for a tenth of a percent.
+SVM_TOLERANCE = 1e-3
+LOGISTIC_TOLERANCE = 1e-4
+
 # Every level of every boosted tree is a pass over the data, so the trees are few and shallow.
 BOOSTED_TREES = 12
 BOOSTING_DEPTH = 3
@@ -71,6 +76,10 @@ class ChurnModel:
         scored = self.pipeline.transform(examples).withColumn("score", score)
         return scored.select(*kept, "score", prediction.cast("int").alias("prediction"))
 
+    def score_members(self, table: DataFrame, *kept: str, score_name: str = "churn_probability") -> DataFrame:
+        """Score a table of feature columns, giving `msno`, the `kept` columns, the score and `prediction`."""
+        return self.score(with_vector(table).select("msno", *kept, "features")).withColumnRenamed("score", score_name)
+
     def stage(self, kind: type) -> Transformer | None:
         """The pipeline's stage of that type, if it has one."""
         return next((stage for stage in self.pipeline.stages if isinstance(stage, kind)), None)
@@ -110,13 +119,17 @@ def fit_random_forest(sample: Sample, seed: int = DEFAULT_SEED, trees: int = FOR
 def fit_boosted_trees(sample: Sample, seed: int = DEFAULT_SEED, trees: int = BOOSTED_TREES) -> ChurnModel:
     """Gradient-boosted trees with logistic loss."""
     boosting = GBTClassifier(maxIter=trees, maxDepth=BOOSTING_DEPTH, stepSize=BOOSTING_RATE, seed=seed)
-    return _fit(sample, boosting, list)
+    return _fit(sample, boosting, lambda: [])
 
 
 def fit_logistic_regression(sample: Sample, penalty: float = PENALTY) -> ChurnModel:
     """Logistic regression on standardized slots."""
     regression = LogisticRegression(
-        featuresCol="scaled", regParam=2 * penalty, standardization=False, maxIter=MAX_ITERATIONS
+        featuresCol="scaled",
+        regParam=2 * penalty,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=LOGISTIC_TOLERANCE,
     )
     return _fit(sample, regression, lambda: [fit_scaler(sample.rows)])
 
@@ -148,6 +161,7 @@ def linear_svm(penalty: float = PENALTY) -> LinearSVC:
         fitIntercept=False,
         standardization=False,
         maxIter=MAX_ITERATIONS,
+        tol=SVM_TOLERANCE,
     )
 
 
@@ -168,7 +182,9 @@ def _fit(sample: Sample, classifier: Estimator, feature_stages: Callable[[], lis
 
 def _category_stages(sample: Sample, max_categories: int, slots: Sequence[int] | None = None) -> list[Transformer]:
     """Find the categorical slots. A value that the sample lacks gets a category of its own."""
-    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep")
+    # Spark's trees refuse a slot that has more categories than there are train rows.
+    limit = min(max_categories, sample.train_size)
+    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=limit, handleInvalid="keep")
     if slots is None:
         return [indexer.fit(sample.rows)]
     slicer = VectorSlicer(inputCol="features", outputCol="sliced", indices=list(slots))

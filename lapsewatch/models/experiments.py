@@ -17,7 +17,7 @@ from lapsewatch.models.classifiers import (
 )
 from lapsewatch.models.sample import Sample
 from lapsewatch.operators.evaluation import CONFUSION_COLUMNS, confusion, evaluate
-from lapsewatch.operators.profiling import union_all
+from lapsewatch.operators.frames import union_all
 from lapsewatch.operators.slots import SLOT_COUNT, SLOT_NAMES
 from lapsewatch.sources.scratch import small_frame
 
@@ -77,12 +77,10 @@ def compare_models(sample: Sample, seed: int) -> DataFrame:
     )
 
 
-def feature_ablation(sample: Sample, seed: int) -> DataFrame:
+def feature_ablation(sample: Sample, seed: int, groups: Mapping[str, int] = FEATURE_GROUPS) -> DataFrame:
     """The decision tree on the test rows with each feature group, and its `gain` over the smallest."""
-    fits = {
-        group: partial(fit_decision_tree, seed=seed, slots=range(size)) for group, size in FEATURE_GROUPS.items()
-    }
-    sizes = ", ".join(f"'{group}', {size}" for group, size in FEATURE_GROUPS.items())
+    fits = {group: partial(fit_decision_tree, seed=seed, slots=range(size)) for group, size in groups.items()}
+    sizes = ", ".join(f"'{group}', {size}" for group, size in groups.items())
     return (
         confusion(score_all(sample, fit_all(sample, fits), ["test"]), ["model"])
         .selectExpr("model AS feature_group", f"map({sizes})[model] AS slot_count", *CONFUSION_COLUMNS, "accuracy")

@@ -130,8 +130,9 @@ def _read_tree(tree_no: int, text: str, categories: dict[int, dict[float, int]],
             else:
                 left = {int(float(index)) for index in line["categories"].split(",")}
                 known = categories[slot]
-                # Unseen values cannot be listed, so the side that takes them must be the right one.
-                if len(known) in left:
+                # Spark sends an unseen value to the side with more categories, and to the right on a tie.
+                # Such values cannot be listed, so the side that takes them has to be shown on the right.
+                if 2 * len(left) > len(known):
                     left = set(known.values()) - left
                     children.reverse()
                 rule = {"slot": slot, "left_values": sorted(value for value in known if known[value] in left)}

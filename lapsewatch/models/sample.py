@@ -1,8 +1,7 @@
 """The examples that models are fitted on, laid out for many passes."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import member_draw
 from lapsewatch.operators.slots import with_vector
-from lapsewatch.sources.scratch import cached
+from lapsewatch.sources.scratch import checkpoint
 
-# Fitting runs a job per iteration, so tiny partitions cost more than they gain; huge ones fall out of the cache.
+# Fitting runs a job per iteration, so tiny partitions cost more than they gain; huge ones do not fit in memory.
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 200_000
 
@@ -22,20 +21,48 @@ VALIDATION_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Sample:
-    """Cached rows of (is_churn, split, features), and the number of each class among the train rows.
+    """Rows of (is_churn, split, features), and the number of each class among the train rows.
 
     Steps that see no labels, such as scaling, are fitted on all `rows`; the others on `train` alone.
+    The rows are checkpointed: Spark ML caches its own copy, and refills it from there if an
+    executor is lost.
     """
 
     rows: DataFrame
     churned: int
     retained: int
 
+    @classmethod
+    def of(cls, table: DataFrame, extra_columns: Sequence[str] = ()) -> "Sample":
+        """The train and test rows of a feature table that has a `split` column and is cheap to read twice.
+
+        Rows are placed by member id, so that seeded bagging and binning do not depend on how the
+        input happened to be divided. Vectors are built after that shuffle, being five times as wide.
+        """
+        used = table.where("split != 'unused'")
+        total, churned, retained = _count(used)
+        placed = used.repartition(_partitions(used, total), "msno").sortWithinPartitions("msno")
+        rows = with_vector(placed, extra_columns).select("msno", "is_churn", "split", "features")
+        return cls(checkpoint(rows), churned, retained)
+
+    @classmethod
+    def of_examples(cls, examples: DataFrame) -> "Sample":
+        """A sample that trains on all of some ready-made (is_churn, slots) examples."""
+        vectors = array_to_vector("slots").alias("features")
+        rows = checkpoint(examples.select("is_churn", F.lit("train").alias("split"), vectors))
+        _, churned, retained = _count(rows)
+        return cls(rows, churned, retained)
+
     @property
     def train(self) -> DataFrame:
         """The rows to fit on."""
         return self.rows.where("split = 'train'")
 
+    @property
+    def train_size(self) -> int:
+        """The number of train rows."""
+        return self.churned + self.retained
+
     @property
     def has_both_classes(self) -> bool:
         """Whether the train rows give a classifier anything to separate."""
@@ -49,29 +76,6 @@ class Sample:
         return Sample(rows, churned, retained)
 
 
-@contextmanager
-def cached_sample(table: DataFrame) -> Iterator[Sample]:
-    """The sample of a feature table that has a `split` column and is cheap to read twice.
-
-    Rows are placed by member id, so that seeded bagging and binning do not depend on how the
-    input happened to be divided. Vectors are built after that shuffle, being five times as wide.
-    """
-    used = table.where("split != 'unused'")
-    total, churned, retained = _count(used)
-    placed = used.repartition(_partitions(used, total), "msno").sortWithinPartitions("msno")
-    with cached(with_vector(placed).select("msno", "is_churn", "split", "features")) as rows:
-        yield Sample(rows, churned, retained)
-
-
-@contextmanager
-def cached_examples(examples: DataFrame) -> Iterator[Sample]:
-    """A sample that trains on all of some ready-made (is_churn, slots) examples."""
-    used = examples.select("is_churn", F.lit("train").alias("split"), array_to_vector("slots").alias("features"))
-    with cached(used) as rows:
-        _, churned, retained = _count(rows)
-        yield Sample(rows, churned, retained)
-
-
 def _count(rows: DataFrame) -> tuple[int, int, int]:
     return rows.selectExpr(
         "count(*)", "count_if(split = 'train' AND is_churn = 1)", "count_if(split = 'train' AND is_churn = 0)"

@@ -7,12 +7,14 @@ totals of the blocks before.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.frames import aggregate_rows
 from lapsewatch.sources.scratch import materialize
 
 CONFUSION_COLUMNS = ("tp", "fp", "tn", "fn")
+CALIBRATION_BANDS = 20
 
 # The baselines that a model has to beat: each predicts churn from the latest transaction's flags.
 FLAG_RULES = {
@@ -24,38 +26,26 @@ FLAG_RULES = {
 
 def confusion(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of (is_churn, prediction) rows: the four counts, accuracy, error and churn rate."""
-    return _with_rates(scored.groupBy(*by).agg(*map(F.expr, _outcome_counts("prediction = 1"))))
+    return _with_rates(scored.groupBy(*by).agg(*_prediction_outcomes()))
 
 
 def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The columns of `confusion` and the `auc` of the `score` column, from one pass over the rows.
+    """The columns of `confusion` and the `auc` of the `score` column, from one pass over the rows."""
+    counts = scored.groupBy(*by, "score").agg(*_class_sizes(), *_prediction_outcomes())
+    return _with_rates(_total_with_auc(counts, by).drop("churned", "retained"))
 
-    Ties count half, and `auc` is null if a class is missing.
+
+def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of (is_churn, score) rows: the area under the ROC curve, with ties counting half.
+
+    It is null if a class is missing.
     """
-    counts = scored.groupBy(*by, "score").agg(*map(F.expr, _outcome_counts("prediction = 1")))
-    totals = [F.sum(name).alias(name) for name in CONFUSION_COLUMNS]
-    groups = ", ".join(by)
-    retained_so_far = "sum(fp + tn) OVER (PARTITION BY {} ORDER BY {} ROWS UNBOUNDED PRECEDING)".format
-    wins_in_block = f"(tp + fn) * ({retained_so_far(f'{groups}, block', 'score')} - (fp + tn) / 2)"
-    wins_overall = f"wins + double(tp + fn) * ({retained_so_far(groups, 'block')} - fp - tn)"
-    blocks = (
-        _with_blocks(counts, [*by, "score"])
-        .withColumn("wins", F.expr(wins_in_block))
-        .groupBy(*by, "block")
-        .agg(*totals, F.sum("wins").alias("wins"))
-    )
-    return _with_rates(
-        blocks.withColumn("wins", F.expr(wins_overall))
-        .groupBy(*by)
-        .agg(*totals, F.expr("try_divide(sum(wins), double(sum(tp + fn)) * sum(fp + tn)) AS auc"))
-    )
+    return _total_with_auc(scored.groupBy(*by, "score").agg(*_class_sizes()), by).select(*by, "auc")
 
 
 def roc_curve(scored: DataFrame) -> DataFrame:
     """One point per different `score`, for the rule that members scoring at most that will churn."""
-    counts = scored.groupBy("score").agg(
-        F.expr("count_if(is_churn = 1) AS churned"), F.expr("count_if(is_churn = 0) AS retained")
-    )
+    counts = scored.groupBy("score").agg(*_class_sizes())
     # Block borders come from a sample, so the blocks are stored to let both passes see the same ones.
     blocks = materialize(_with_blocks(counts, ["score"]))
     offsets = (
@@ -87,20 +77,71 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 
 def flag_rule_errors(members: DataFrame) -> DataFrame:
     """How each flag rule does on rows of `is_churn` and the latest transaction's flags."""
-    rules = ", ".join(
-        f"struct('{name}' AS rule_name, {', '.join(_outcome_counts(condition))})"
-        for name, condition in FLAG_RULES.items()
+    rules = [{"rule_name": f"'{name}'", **_outcomes(condition)} for name, condition in FLAG_RULES.items()]
+    return _with_rates(aggregate_rows(members, rules))
+
+
+def calibration(scored: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """Compare predicted and observed churn in equal bands of the probability `score`.
+
+    `members_reached` and `churners_reached` are the shares of all members and of all churners in
+    the band or a riskier one: the cost and the yield of a campaign that stops there.
+    """
+    riskiest_first = "OVER (ORDER BY band DESC)"
+    return (
+        scored.groupBy(F.expr(f"least(floor(score * {bands}), {bands - 1}) AS band"))
+        .agg(F.count("*").alias("member_count"), F.sum("is_churn").alias("churned"), F.avg("score").alias("mean"))
+        .selectExpr(
+            f"band / {bands} AS min_probability",
+            "member_count",
+            "churned",
+            "mean AS predicted_rate",
+            "churned / member_count AS observed_rate",
+            f"sum(member_count) {riskiest_first} / sum(member_count) OVER () AS members_reached",
+            f"try_divide(sum(churned) {riskiest_first}, sum(churned) OVER ()) AS churners_reached",
+        )
     )
-    return _with_rates(members.selectExpr(f"array({rules}) AS rules").selectExpr("inline(rules)"))
 
 
-def _outcome_counts(predicts_churn: str) -> list[str]:
-    return [
-        f"count_if(is_churn = 1 AND ({predicts_churn})) AS tp",
-        f"count_if(is_churn = 0 AND ({predicts_churn})) AS fp",
-        f"count_if(is_churn = 0 AND NOT ({predicts_churn})) AS tn",
-        f"count_if(is_churn = 1 AND NOT ({predicts_churn})) AS fn",
-    ]
+def _total_with_auc(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum the counts per score to counts per group, adding `auc`.
+
+    A churner *wins* against every retained member with a lower score, and half against an equal one.
+    """
+    totals = [F.sum(name).alias(name) for name in counts.columns if name not in (*by, "score")]
+
+    def retained_below(order: str, *within: str) -> Column:
+        so_far = Window.partitionBy(*by, *within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return (F.sum("retained").over(so_far) - F.col("retained")).cast("double")
+
+    blocks = (
+        _with_blocks(counts, [*by, "score"])
+        .withColumn("wins", F.col("churned") * (retained_below("score", "block") + F.expr("retained / 2")))
+        .groupBy(*by, "block")
+        .agg(*totals, F.sum("wins").alias("wins"))
+    )
+    return (
+        blocks.withColumn("wins", F.col("wins") + F.col("churned") * retained_below("block"))
+        .groupBy(*by)
+        .agg(*totals, F.expr("try_divide(sum(wins), double(sum(churned)) * sum(retained)) AS auc"))
+    )
+
+
+def _class_sizes() -> list[Column]:
+    return [F.expr("count_if(is_churn = 1) AS churned"), F.expr("count_if(is_churn = 0) AS retained")]
+
+
+def _outcomes(predicts_churn: str) -> dict[str, str]:
+    return {
+        "tp": f"count_if(is_churn = 1 AND ({predicts_churn}))",
+        "fp": f"count_if(is_churn = 0 AND ({predicts_churn}))",
+        "tn": f"count_if(is_churn = 0 AND NOT ({predicts_churn}))",
+        "fn": f"count_if(is_churn = 1 AND NOT ({predicts_churn}))",
+    }
+
+
+def _prediction_outcomes() -> list[Column]:
+    return [F.expr(f"{count} AS {name}") for name, count in _outcomes("prediction = 1").items()]
 
 
 def _with_rates(counts: DataFrame) -> DataFrame:

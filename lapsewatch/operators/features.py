@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import up_to
+from lapsewatch.functions.dates import day_literal, up_to
 from lapsewatch.operators.history import PLAN_COLUMNS, history_entries, latest_transaction
 from lapsewatch.operators.intervals import summarize_history
 from lapsewatch.operators.lookback import summarize_lookback
 from lapsewatch.operators.subscriptions import derive_labels, subscription_length
-from lapsewatch.operators.usage import add_totals, listening_totals
+from lapsewatch.operators.usage import add_totals, listening_totals, member_activity
 from lapsewatch.sources.schemas import INTERVAL_COLUMNS, MEASURES, WALKS
+from lapsewatch.sources.scratch import materialize
 
 PROFILE_COLUMNS = ("city", "bd", "register_via")
 FEATURE_COLUMNS = (
@@ -82,12 +83,12 @@ def extended_feature_table(
     labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame
 ) -> DataFrame:
     """The feature table plus true gap deviations, subscription length, lapses and recent listening."""
-    profiles = listener_profiles(members, listening_totals(logs))
+    activity = materialize(member_activity(logs))
     return (
         known_labels(labels)
-        .join(_join_features(profiles, transaction_summary(transactions)), "msno")
+        .join(_join_features(listener_profiles(members, activity), transaction_summary(transactions)), "msno")
         .withColumns(subscription_length("transaction_date", "membership_expire_date"))
-        .join(summarize_lookback(logs), "msno", "left")
+        .join(summarize_lookback(logs, activity=activity), "msno", "left")
         .select("msno", "is_churn", *FEATURE_COLUMNS, *EXTENDED_COLUMNS)
     )
 
@@ -107,7 +108,7 @@ def snapshot(entries: DataFrame, totals: DataFrame, day: date) -> DataFrame:
     return (
         summarize_history(up_to(entries, "transaction_date", day))
         .join(add_totals(up_to(totals, "cutoff", day)), "msno", "left")
-        .select(F.lit(day).alias("snapshot_date"), "msno", *INTERVAL_COLUMNS, "total_secs", "log_count")
+        .select(day_literal(day).alias("snapshot_date"), "msno", *INTERVAL_COLUMNS, "total_secs", "log_count")
         .fillna({"total_secs": 0.0, "log_count": 0})
     )
 

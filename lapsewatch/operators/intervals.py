@@ -119,8 +119,10 @@ def early_renewal_gaps(transactions: DataFrame) -> DataFrame:
         .where("anchor IS NOT NULL")
     )
     longest_first = f"PARTITION BY msno, transaction_date ORDER BY running_days DESC {ROWS_SO_FAR}"
-    accepted = running.join(chain, ["msno", "transaction_date"]).withColumn(
-        "last_no", F.expr(f"before + sum(visits) OVER ({longest_first})")
+    accepted = (
+        running.join(chain, ["msno", "transaction_date"])
+        .withColumn("last_no", F.expr(f"before + sum(visits) OVER ({longest_first})"))
+        .withColumn("anchor", F.expr("if(last_no - visits = before, anchor, transaction_date)"))
     )
     return _list_gaps(accepted, "datediff(membership_expire_date, anchor_date)")
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import dated
 from lapsewatch.functions.numbers import finite
 from lapsewatch.operators.skew import join_by_member
+from lapsewatch.operators.usage import member_activity
 from lapsewatch.sources.schemas import MEASURES, PLAY_COUNTS
+from lapsewatch.sources.scratch import materialize
 
 LOOKBACK_DAYS = 60
 
@@ -14,23 +16,28 @@ STAT_COLUMNS = tuple(f"{name}_{value}" for name in MEASURES for value in ("mean"
 TREND_COLUMNS = tuple(f"{name}_trend" for name in MEASURES)
 
 
-def lookback_rows(logs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The log rows less than `days` before their member's last log day, with that distance as `days_back`."""
-    rows = dated(logs, "log_date")
-    members = rows.groupBy("msno").agg(F.max("log_date").alias("last_day"), F.count("*").alias("fact_rows"))
+def lookback_rows(logs: DataFrame, days: int = LOOKBACK_DAYS, activity: DataFrame | None = None) -> DataFrame:
+    """The log rows less than `days` before their member's last log day, with that distance as `days_back`.
+
+    A window by member would sort a shared account's logs in one task. The last days are joined on
+    instead, from the logs' stored `member_activity`, which is computed here unless it is given.
+    """
+    if activity is None:
+        activity = materialize(member_activity(logs).drop("total_secs"))
+    members = activity.selectExpr("msno", "last_log_date", "log_count AS fact_rows")
     return (
-        join_by_member(rows, members)
-        .selectExpr("msno", "log_date", "datediff(last_day, log_date) AS days_back", *MEASURES)
+        join_by_member(dated(logs, "log_date"), members)
+        .selectExpr("msno", "log_date", "datediff(last_log_date, log_date) AS days_back", *MEASURES)
         .where(f"days_back < {days}")
     )
 
 
-def summarize_lookback(logs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+def summarize_lookback(logs: DataFrame, days: int = LOOKBACK_DAYS, activity: DataFrame | None = None) -> DataFrame:
     """Per member: `window_rows`, and each measure's mean, population deviation and trend in the window."""
     aggregates = [F.count("*").alias("window_rows")]
     for name in MEASURES:
         aggregates += [*_mean_and_deviation(name), _trend(name)]
-    return _finite_measures(lookback_rows(logs, days)).groupBy("msno").agg(*aggregates)
+    return _finite_measures(lookback_rows(logs, days, activity)).groupBy("msno").agg(*aggregates)
 
 
 def lookback_stats(logs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -1,7 +1,6 @@
 """Exact profiles of the inputs: what is in them, what is wrong with it, and what the joins lose."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from lapsewatch.functions.dates import dated, is_text, real_day
 from lapsewatch.functions.encoding import CHANNELS, CITY_COUNT, PAYMENT_METHOD_COUNT
 from lapsewatch.functions.numbers import finite
 from lapsewatch.operators.features import known_labels
+from lapsewatch.operators.frames import aggregate_rows, union_all
 from lapsewatch.sources.schemas import LABELS, LOGS, MEASURES, MEMBERS, TRANSACTIONS
 
 # A stated age outside these bounds is a placeholder or a typing error.
@@ -28,11 +28,6 @@ SEGMENT_COLUMNS = (
 JOIN_STAGES = ("labelled", "with_profile", "with_transactions", "with_logs")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def profile_report(labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame) -> DataFrame:
     """Fourteen metrics as (metric, value), from one pass over each input."""
     member_metrics = {
@@ -53,9 +48,7 @@ def profile_report(labels: DataFrame, members: DataFrame, transactions: DataFram
         "distinct_payment_methods": "count(DISTINCT payment_method_id)",
     }
     return union_all(
-        table.selectExpr(*(f"double({value}) AS {metric}" for metric, value in metrics.items())).unpivot(
-            [], list(metrics), "metric", "value"
-        )
+        aggregate_rows(table, ({"metric": f"'{name}'", "value": f"double({value})"} for name, value in metrics.items()))
         for table, metrics in (
             (labels, {"label_rows": "count(*)"}),
             (members, member_metrics),
@@ -72,6 +65,7 @@ def category_domains(members: DataFrame, transactions: DataFrame) -> DataFrame:
         for table, columns in ((members, ["city", "register_via"]), (transactions, ["payment_method_id"]))
     )
     counts = codes.where("code IS NOT NULL").groupBy("column_name", "code").agg(F.count("*").alias("row_count"))
+    # Reading `row_count` here too lets both sides of the join share one scan.
     sizes = counts.groupBy("column_name").agg(F.expr("count_if(row_count > 0) AS distinct_count"))
     return counts.join(sizes, "column_name")
 
@@ -105,32 +99,51 @@ def validate_inputs(labels: DataFrame, members: DataFrame, transactions: DataFra
 
 
 def join_attrition(labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame) -> DataFrame:
-    """How many labelled members of each class are left after each join on the way to the feature table."""
-    inputs = (known_labels(labels), members, dated(transactions, "transaction_date"), logs)
-    sightings = union_all(
-        table.selectExpr("msno", f"{1 << position} AS input", "int(NULL) AS is_churn" if position else "is_churn")
-        for position, table in enumerate(inputs)
-    )
-    seen = sightings.groupBy("msno").agg(F.bit_or("input").alias("inputs"), F.max("is_churn").alias("is_churn"))
+    """How many labelled members of each class are left after each join on the way to the feature table.
+
+    Instead of joining, each input sets one bit for the members in it, and a member reaches stage n
+    if the first n bits are set. That takes a single shuffle.
+    """
+    sightings = [known_labels(labels).selectExpr("msno", "1 AS input", "is_churn")]
+    for bit, table in ((2, members), (4, dated(transactions, "transaction_date")), (8, logs)):
+        sightings.append(table.selectExpr("msno", f"{bit} AS input", "int(NULL) AS is_churn"))
+    seen = union_all(sightings).groupBy("msno").agg(F.expr("bit_or(input) inputs"), F.expr("max(is_churn) is_churn"))
 
     def reaches(stage_no: int) -> str:
         needed = (1 << max(stage_no, 1)) - 1
         return f"(inputs & {needed}) = {needed}"
 
-    stages = ", ".join(
-        f"""struct(
-            {stage_no} AS stage_no,
-            '{stage}' AS stage,
-            count_if({reaches(stage_no)}) AS member_count,
-            count_if({reaches(stage_no)} AND is_churn = 1) AS churned,
-            count_if({reaches(stage_no)} AND is_churn = 0) AS retained,
-            count_if({reaches(stage_no - 1)} AND NOT {reaches(stage_no)}) AS lost)"""
+    stages = [
+        {
+            "stage_no": str(stage_no),
+            "stage": f"'{stage}'",
+            "member_count": f"count_if({reaches(stage_no)})",
+            "churned": f"count_if({reaches(stage_no)} AND is_churn = 1)",
+            "retained": f"count_if({reaches(stage_no)} AND is_churn = 0)",
+            "lost": f"count_if({reaches(stage_no - 1)} AND NOT {reaches(stage_no)})",
+        }
         for stage_no, stage in enumerate(JOIN_STAGES, start=1)
-    )
+    ]
+    return aggregate_rows(seen, stages).withColumn("churn_rate", F.try_divide("churned", "member_count"))
+
+
+def churn_by_demographics(labels: DataFrame, members: DataFrame) -> DataFrame:
+    """Members, mean age and churn rate per gender and decade of age; the decade is null for an invalid age."""
     return (
-        seen.selectExpr(f"array({stages}) AS stages")
-        .selectExpr("inline(stages)")
-        .withColumn("churn_rate", F.try_divide("churned", "member_count"))
+        members.join(known_labels(labels), "msno", "left")
+        .selectExpr(
+            f"if(gender IN {GENDERS}, gender, 'unknown') AS gender",
+            f"if({HAS_VALID_AGE}, bd, NULL) AS age",
+            "is_churn",
+        )
+        .groupBy("gender", F.expr("age - age % 10 AS age_decade"))
+        .agg(
+            F.count("*").alias("member_count"),
+            F.avg("age").alias("mean_age"),
+            F.count("is_churn").alias("labelled"),
+            F.expr("count_if(is_churn = 1) AS churned"),
+            F.avg("is_churn").alias("churn_rate"),
+        )
     )
 
 
@@ -157,19 +170,17 @@ def _is_real_day(table: DataFrame, name: str) -> Column:
 
 
 def _check_columns(table_name: str, table: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    checks = ", ".join(
-        f"""struct(
-            '{name}' AS column_name,
-            count(*) AS total_rows,
-            count(*) - count({name}) AS null_rows,
-            count_if({name} IS NOT NULL AND {name}_is_valid IS NOT TRUE) AS invalid_rows)"""
+    checks = [
+        {
+            "table_name": f"'{table_name}'",
+            "column_name": f"'{name}'",
+            "total_rows": "count(*)",
+            "null_rows": f"count(*) - count({name})",
+            "invalid_rows": f"count_if({name} IS NOT NULL AND {name}_is_valid IS NOT TRUE)",
+        }
         for name in rules
-    )
-    return (
-        table.withColumns({f"{name}_is_valid": rule for name, rule in rules.items()})
-        .selectExpr(f"array({checks}) AS checks")
-        .selectExpr(f"'{table_name}' AS table_name", "inline(checks)")
-    )
+    ]
+    return aggregate_rows(table.withColumns({f"{name}_is_valid": rule for name, rule in rules.items()}), checks)
 
 
 def _check_members(table_name: str, table: DataFrame, members: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.draws import DEFAULT_SEED, member_draw
+from lapsewatch.operators.frames import aggregate_rows
 
 # About one member in fourteen churns, so keeping this share of the others evens out the classes.
 RETAINED_SHARE = 0.07
@@ -15,6 +16,11 @@ def is_kept(seed: int = DEFAULT_SEED, retained_share: float = RETAINED_SHARE) ->
     return F.expr("is_churn = 1") | (member_draw("rebalance", seed) < retained_share)
 
 
+def is_held_out(seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE) -> Column:
+    """True for a random share of all members, none of whom is ever trained on."""
+    return member_draw("split", seed) >= train_share
+
+
 def with_split(
     table: DataFrame,
     seed: int = DEFAULT_SEED,
@@ -22,21 +28,27 @@ def with_split(
     train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
     """Add `split`: 'train' or 'test' for the members that rebalancing keeps, 'unused' for the rest."""
-    kept_split = F.when(member_draw("split", seed) < train_share, "train").otherwise("test")
+    kept_split = F.when(is_held_out(seed, train_share), "test").otherwise("train")
     return table.withColumn("split", F.when(is_kept(seed, retained_share), kept_split).otherwise("unused"))
 
 
+def true_probability(name: str, retained_share: float = RETAINED_SHARE) -> Column:
+    """Undo the rebalancing in a column of churn probabilities, by scaling their odds by the retained share."""
+    return F.expr(f"{name} * {retained_share}D / ({name} * {retained_share}D + 1 - {name})")
+
+
 def class_counts(table: DataFrame, stages: dict[str, str]) -> DataFrame:
     """Members, churners and retained members in each stage, which is a name and a SQL condition."""
-    rows = ", ".join(
-        f"""struct(
-            '{stage}' AS stage,
-            count_if({condition}) AS member_count,
-            count_if(({condition}) AND is_churn = 1) AS churned,
-            count_if(({condition}) AND is_churn = 0) AS retained)"""
+    rows = [
+        {
+            "stage": f"'{stage}'",
+            "member_count": f"count_if({condition})",
+            "churned": f"count_if(({condition}) AND is_churn = 1)",
+            "retained": f"count_if(({condition}) AND is_churn = 0)",
+        }
         for stage, condition in stages.items()
-    )
-    return table.selectExpr(f"array({rows}) AS stages").selectExpr("inline(stages)")
+    ]
+    return aggregate_rows(table, rows)
 
 
 def split_sizes(table: DataFrame) -> DataFrame:

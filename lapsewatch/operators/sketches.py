@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import dated, with_day
 from lapsewatch.functions.numbers import finite
+from lapsewatch.operators.frames import aggregate_rows, union_all
 from lapsewatch.operators.lookback import LOOKBACK_DAYS
-from lapsewatch.operators.profiling import union_all
 from lapsewatch.sources.schemas import LABELS, LOGS, MEASURES, MEMBERS, TRANSACTIONS
 
 # HyperLogLog with 2^14 registers has a relative standard error of 0.8%.
@@ -18,20 +18,23 @@ QUANTILE_ACCURACY = 4_000
 
 HEAVY_SHARE = 0.001
 
+# One task merges the sketches of a whole table, so their number must not grow with the table.
+MAX_PARTIAL_SKETCHES = 8_192
+
 
 def distinct_profile(labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame) -> DataFrame:
     """Estimated numbers of different members, member-days and category codes in each input."""
-    member = {"msno": ["msno"]}
     return union_all(
         [
-            _count_distinct(MEMBERS.table, members, {**member, "city": ["city"], "register_via": ["register_via"]}),
-            _count_distinct(LABELS.table, labels, member),
+            _count_distinct(MEMBERS.table, members, city=["city"], register_via=["register_via"]),
+            _count_distinct(LABELS.table, labels),
             _count_distinct(
                 TRANSACTIONS.table,
                 with_day(transactions, "transaction_date"),
-                {**member, "payment_method_id": ["payment_method_id"], "member_day": ["msno", "transaction_date"]},
+                payment_method_id=["payment_method_id"],
+                member_day=["msno", "transaction_date"],
             ),
-            _count_distinct(LOGS.table, with_day(logs, "log_date"), {**member, "member_day": ["msno", "log_date"]}),
+            _count_distinct(LOGS.table, with_day(logs, "log_date"), member_day=["msno", "log_date"]),
         ]
     )
 
@@ -39,17 +42,17 @@ def distinct_profile(labels: DataFrame, members: DataFrame, transactions: DataFr
 def usage_quantiles(logs: DataFrame) -> DataFrame:
     """Estimated percentiles of each measure's finite values, with the exact number of those values."""
     fractions = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
-    summaries = ", ".join(
-        f"""struct(
-            '{name}' AS measure,
-            count({name}) AS value_count,
-            percentile_approx({name}, array({fractions}), {QUANTILE_ACCURACY}) AS estimates)"""
+    summaries = [
+        {
+            "measure": f"'{name}'",
+            "value_count": f"count({name})",
+            "estimates": f"percentile_approx({name}, array({fractions}), {QUANTILE_ACCURACY})",
+        }
         for name in MEASURES
-    )
+    ]
+    values = logs.select(*(finite(name).alias(name) for name in MEASURES)).coalesce(MAX_PARTIAL_SKETCHES)
     return (
-        logs.select(*(finite(name).alias(name) for name in MEASURES))
-        .selectExpr(f"array({summaries}) AS summaries")
-        .selectExpr("inline(summaries)")
+        aggregate_rows(values, summaries)
         .selectExpr("*", f"posexplode(array{PERCENTILES}) AS (position, percentile)")
         .selectExpr("measure", "percentile", "value_count", "estimates[position] AS estimate")
     )
@@ -62,8 +65,10 @@ def active_listeners(logs: DataFrame) -> DataFrame:
     """
     daily = (
         dated(logs, "log_date")
+        .select("log_date", F.xxhash64("msno").alias("listener"))
+        .coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy("log_date")
-        .agg(F.count("*").alias("log_rows"), F.hll_sketch_agg(F.xxhash64("msno"), HLL_BITS).alias("listeners"))
+        .agg(F.count("*").alias("log_rows"), F.hll_sketch_agg("listener", HLL_BITS).alias("listeners"))
     )
     return (
         daily.selectExpr("*", f"explode(sequence(0, {LOOKBACK_DAYS - 1})) AS age")
@@ -83,36 +88,31 @@ def heavy_listeners(logs: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     A frequent-items sketch names at most 2 / share candidates and misses no heavy member. A second
     pass counts only those, and lumps all other members together, so no member list is shuffled.
     """
-    candidates = logs.stat.freqItems(["msno"], share / 2).selectExpr("explode(msno_freqItems) AS candidate")
-    counts = (
+    frequent = logs.select("msno").coalesce(MAX_PARTIAL_SKETCHES).stat.freqItems(["msno"], share / 2)
+    candidates = frequent.selectExpr("explode(msno_freqItems) AS candidate")
+    return (
         logs.join(F.broadcast(candidates), F.expr("msno = candidate"), "left")
         .groupBy("candidate")
         .agg(F.count("*").alias("row_estimate"))
-    )
-    return (
-        counts.selectExpr(
-            "collect_list(struct(candidate AS msno, row_estimate)) AS members", "sum(row_estimate) AS total_rows"
-        )
-        .selectExpr("inline(members)", "total_rows")
+        .selectExpr("collect_list(struct(candidate AS msno, row_estimate)) counts", "sum(row_estimate) total_rows")
+        .selectExpr("inline(counts)", "total_rows")
         .where(f"msno IS NOT NULL AND row_estimate / total_rows >= {share}D")
     )
 
 
-def _count_distinct(table_name: str, table: DataFrame, subjects: dict[str, list[str]]) -> DataFrame:
+def _count_distinct(table_name: str, table: DataFrame, **other_subjects: list[str]) -> DataFrame:
+    subjects = {"msno": ["msno"], **other_subjects}
     hashes = [
-        f"if({' OR '.join(f'{name} IS NULL' for name in columns)}, NULL, xxhash64({', '.join(columns)}))"
-        f" AS {subject}"
+        f"if({' OR '.join(f'{name} IS NULL' for name in columns)}, NULL, xxhash64({', '.join(columns)})) {subject}"
         for subject, columns in subjects.items()
     ]
-    estimates = ", ".join(
-        f"""struct(
-            '{subject}' AS subject,
-            count({subject}) AS value_rows,
-            hll_sketch_estimate(hll_sketch_agg({subject}, {HLL_BITS})) AS distinct_estimate)"""
+    estimates = [
+        {
+            "table_name": f"'{table_name}'",
+            "subject": f"'{subject}'",
+            "value_rows": f"count({subject})",
+            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({subject}, {HLL_BITS}))",
+        }
         for subject in subjects
-    )
-    return (
-        table.selectExpr(*hashes)
-        .selectExpr(f"array({estimates}) AS estimates")
-        .selectExpr(f"'{table_name}' AS table_name", "inline(estimates)")
-    )
+    ]
+    return aggregate_rows(table.selectExpr(*hashes).coalesce(MAX_PARTIAL_SKETCHES), estimates)

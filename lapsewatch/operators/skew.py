@@ -7,25 +7,36 @@ from pyspark.sql import functions as F
 SLICE_ROWS = 100_000
 
 # How many of the busiest members are sliced. Any other holds under one part in this many of all rows.
-BUSIEST_MEMBERS = 2_000
+BUSIEST_MEMBERS = 10_000
 
+# The largest table that is broadcast, or hashed by one task, and the bytes that a row takes besides its id.
+HASH_TABLE_BYTES = 64 << 20
+ROW_BYTES = 48
 
-def join_by_member(facts: DataFrame, members: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Inner-join many rows per member to one row per member, salting the busy members.
 
-    `members` has a column `fact_rows` with the member's number of rows in `facts`. A busy member's
-    row is copied once per slice, and its facts pick a slice by the partition they were read in,
-    which also separates identical rows and is the same when a task is retried.
+def join_by_member(
+    facts: DataFrame, members: DataFrame, slice_rows: int = SLICE_ROWS, hash_table_bytes: int = HASH_TABLE_BYTES
+) -> DataFrame:
+    """Inner-join many rows per member to one narrow row per member, without gathering a busy member's rows.
+
+    `members` is read more than once, so it should come from files. Its column `fact_rows` gives the
+    member's number of rows in `facts`. It is measured and broadcast if it is small. Otherwise the
+    join is salted: a busy member's row is copied once per slice, and its facts pick a slice by the
+    partition they were read in, which also separates identical rows and holds when a task is retried.
     """
+    size = members.selectExpr(f"coalesce(sum(octet_length(msno) + {ROW_BYTES}), 0)").first()[0]
+    if size <= hash_table_bytes:
+        return facts.join(F.broadcast(members.drop("fact_rows")), "msno")
     members = members.withColumn("slices", F.ceil(F.col("fact_rows") / slice_rows)).drop("fact_rows")
-    # Ordering by every column lets both uses of `members` share one shuffle.
-    busiest = members.where("slices > 1").orderBy(F.desc("slices"), *members.columns).limit(BUSIEST_MEMBERS)
+    busiest = members.where("slices > 1").orderBy(F.desc("slices"), "msno").limit(BUSIEST_MEMBERS)
     salted = (
         facts.join(F.broadcast(busiest.select("msno", "slices")), "msno", "left")
         .withColumn("slice", F.expr("spark_partition_id() % coalesce(slices, 1)"))
         .drop("slices")
     )
     copies = members.withColumn("slice", F.expr("explode(sequence(0, slices - 1))")).drop("slices")
+    if size <= hash_table_bytes * _shuffle_partitions(facts):
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, ["msno", "slice"]).drop("slice")
 
 
@@ -36,11 +47,14 @@ def number_copies(frame: DataFrame, name: str, slice_rows: int = SLICE_ROWS) ->
     member does not also have to emit all its rows. The partition count is explicit because
     adaptive execution would judge the slices by their size in bytes and put them back together.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_end = f"least(slice_start + {slice_rows} - 1, last_no)"
     return (
         frame.withColumn("slice_start", F.expr(f"explode(sequence(first_no, last_no, {slice_rows}))"))
-        .repartition(partitions, "msno", "slice_start")
+        .repartition(_shuffle_partitions(frame), "msno", "slice_start")
         .withColumn(name, F.expr(f"explode(sequence(slice_start, {slice_end}))"))
         .drop("slice_start")
     )
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

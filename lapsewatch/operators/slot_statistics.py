@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.evaluation import evaluate
+from lapsewatch.operators.evaluation import roc_auc
 from lapsewatch.operators.slots import SLOT_COUNT, slot_values
 
 # Sums of doubles depend on their order in the last digits, which must not break ties between members.
@@ -14,13 +14,8 @@ COMPARED_DECIMALS = 6
 
 def slot_auc(examples: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of every slot, taken as a churn score."""
-    scored = slot_values(examples).selectExpr(
-        "slot",
-        "is_churn",
-        f"if(value = rint(value), value, round(value, {COMPARED_DECIMALS})) AS score",
-        "1 AS prediction",
-    )
-    return _for_every_slot(evaluate(scored, ["slot"]).select("slot", "auc"))
+    score = F.expr(f"if(value = rint(value), value, round(value, {COMPARED_DECIMALS}))")
+    return _for_every_slot(roc_auc(slot_values(examples).withColumn("score", score), ["slot"]))
 
 
 def label_correlation(examples: DataFrame) -> DataFrame:

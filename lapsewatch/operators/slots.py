@@ -1,5 +1,6 @@
 """The fixed layout of 105 slots in which a member's features reach the models."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -72,18 +73,19 @@ SLOT_COUNT = len(SLOT_NAMES)
 MONTH_SLOTS = tuple(map(SLOT_NAMES.index, _MONTH.names))
 
 
-def with_slots(features: DataFrame) -> DataFrame:
-    """Add `slots`, the array of all slot values, to a table with the feature columns."""
+def with_slots(features: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Add `slots` to a table of feature columns: the array of all slot values, then any `extra_columns`."""
+    blocks = (*_LAYOUT, _Numbers(tuple(extra_columns)))
     return (
         features.withColumn("channel_index", channel_index("register_via"))
-        .withColumn("slots", F.concat(*(block.values() for block in _LAYOUT)))
+        .withColumn("slots", F.concat(*(block.values() for block in blocks if block.names)))
         .drop("channel_index")
     )
 
 
-def with_vector(features: DataFrame) -> DataFrame:
+def with_vector(features: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Add `features`, the slots as a dense Spark ML vector."""
-    return with_slots(features).withColumn("features", array_to_vector("slots")).drop("slots")
+    return with_slots(features, extra_columns).withColumn("features", array_to_vector("slots")).drop("slots")
 
 
 def slot_values(examples: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def subscription_spells(transactions: DataFrame, grace_days: int = GRACE_DAYS) -
     )
 
 
-def churn_events(days: DataFrame, horizon: date | None, grace_days: int = GRACE_DAYS) -> DataFrame:
+def churn_events(days: DataFrame, horizon: Column, grace_days: int = GRACE_DAYS) -> DataFrame:
     """The `covered_days` whose grace period ran out by `horizon` before the member's next transaction."""
     return (
         days.selectExpr(
@@ -97,11 +97,26 @@ def churn_events(days: DataFrame, horizon: date | None, grace_days: int = GRACE_
             f"date_add(expire_date, {grace_days}) AS churn_date",
             f"lead(transaction_date) OVER ({_OLDEST_FIRST}) AS returned_on",
         )
-        .where(F.col("churn_date") <= F.lit(horizon))
+        .where(F.col("churn_date") <= horizon)
         .where("returned_on IS NULL OR returned_on > churn_date")
     )
 
 
+def win_back_rates(transactions: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Per month of churn: how many churns were followed by another transaction, and after how many days."""
+    horizon = _last_day(dated_transactions(dated(transactions, "membership_expire_date")))
+    return (
+        churn_events(covered_days(transactions), horizon, grace_days)
+        .groupBy(F.trunc("churn_date", "month").alias("churn_month"))
+        .agg(
+            F.count("*").alias("churned"),
+            F.count("returned_on").alias("returned"),
+            F.expr("count(returned_on) / count(*) AS return_rate"),
+            F.expr("avg(datediff(returned_on, churn_date)) AS mean_days_away"),
+        )
+    )
+
+
 def monthly_churn_rates(transactions: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Per month: the subscriptions that were due to expire in it as it began, and how many were not renewed."""
     later_days = (

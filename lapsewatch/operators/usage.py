@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import dated, up_to
+from lapsewatch.functions.dates import dated, day_literal, up_to, with_day
 from lapsewatch.functions.numbers import finite
 from lapsewatch.operators.subscriptions import current_subscription, subscription_days
 from lapsewatch.sources.schemas import MEASURES
@@ -31,6 +31,11 @@ def listening_totals(logs: DataFrame, *extra: Column, by: Sequence[str] = ("msno
     )
 
 
+def member_activity(logs: DataFrame) -> DataFrame:
+    """Each member's listening totals and `last_log_date`. Also works on a stream."""
+    return listening_totals(with_day(logs, "log_date"), F.max("log_date").alias("last_log_date"))
+
+
 def add_totals(totals: DataFrame) -> DataFrame:
     """Add up several rows of listening totals per member."""
     return totals.groupBy("msno").agg(
@@ -40,7 +45,7 @@ def add_totals(totals: DataFrame) -> DataFrame:
 
 def totals_between_cutoffs(logs: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Listening totals per member and `cutoff`, each log counted at the first cutoff on or after its day."""
-    first_cutoff = F.coalesce(*(F.when(F.col("log_date") <= day, F.lit(day)) for day in sorted(cutoffs)))
+    first_cutoff = F.coalesce(*(F.when(F.col("log_date") <= day, day) for day in map(day_literal, sorted(cutoffs))))
     seen = up_to(logs, "log_date", max(cutoffs)).withColumn("cutoff", first_cutoff)
     return listening_totals(seen, by=("msno", "cutoff"))
 

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
 from lapsewatch.operators.features import attach_labels, listener_profiles, member_features
+from lapsewatch.operators.frames import union_all
 from lapsewatch.operators.history import history_entries
 from lapsewatch.operators.intervals import summarize_history
 from lapsewatch.operators.merges import describe_changes
-from lapsewatch.operators.profiling import union_all
 from lapsewatch.plans.warehouse import Warehouse
 from lapsewatch.sources.csv_lines import accepted_rows, rejected_lines
 from lapsewatch.sources.inputs import Source
 from lapsewatch.sources.landing import store_rejected
 from lapsewatch.sources.schemas import FEEDS, INTERVAL_COLUMNS, LABELS, LOGS, MEMBERS, TRANSACTIONS
 from lapsewatch.sources.scratch import cached, materialize
+from lapsewatch.sources.store import StoredTable
 
 
 def upsert_members(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -87,10 +88,12 @@ def refresh_feature_table(spark: SparkSession, source: Source, output_dir: str |
     Rejected lines go to `quarantine`. Returns the updated `feature_table`.
     """
     warehouse = Warehouse(spark, source, output_dir)
-    tables = ("members", "labels", "transactions", "totals")
-    openings = [partial(warehouse.check, feed) for feed in FEEDS] + [partial(getattr, warehouse, name) for name in tables]
-    lines = side_by_side(spark, openings)[: len(FEEDS)]
-    table = warehouse.table("feature_table", partial(_feature_rows, warehouse))
+
+    def stored_features() -> StoredTable:
+        warehouse.open_all()
+        return warehouse.table("feature_table", partial(_feature_rows, warehouse))
+
+    table, *lines = side_by_side(spark, [stored_features, *(partial(warehouse.check, feed) for feed in FEEDS)])
     with ExitStack() as caches:
         checked = {feed.name: caches.enter_context(cached(rows)) for feed, rows in zip(FEEDS, lines, strict=True)}
         accepted = {feed.name: accepted_rows(checked[feed.name], feed) for feed in FEEDS}

@@ -14,11 +14,11 @@ from lapsewatch.models import scaling
 from lapsewatch.models.saved import save_pipeline
 from lapsewatch.models.scaling import COMPONENTS
 from lapsewatch.operators import features, sampling, slots
+from lapsewatch.operators.frames import union_all
 from lapsewatch.operators.history import history_entries, latest_transaction
-from lapsewatch.operators.profiling import union_all
 from lapsewatch.operators.sampling import RETAINED_SHARE, TRAIN_SHARE
 from lapsewatch.operators.usage import totals_between_cutoffs
-from lapsewatch.plans.calendar import FIRST_SNAPSHOT, HISTORY_END, LABEL_CUTOFF
+from lapsewatch.plans.default_days import FIRST_SNAPSHOT, HISTORY_END, LABEL_CUTOFF
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.libsvm import read_libsvm, write_libsvm
 from lapsewatch.sources.part_files import read_interval_parts
@@ -165,6 +165,11 @@ def train_test_split(
     return table.select("msno", "is_churn", "split")
 
 
+def class_balance(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Count churners and retained members as joined, after rebalancing, and in the train and test sets."""
+    return sampling.split_sizes(sampling.with_split(feature_rows(Inputs(spark, source)), seed))
+
+
 def standardize_features(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Centre every slot and scale it to a sample standard deviation of 1.
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.concurrency import side_by_side
-from lapsewatch.operators.profiling import union_all
+from lapsewatch.operators.frames import union_all
 from lapsewatch.sources.csv_lines import check_lines, rejected_lines
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.landing import ingested_table, require_no_rejects, store_accepted, store_rejected

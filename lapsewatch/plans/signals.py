@@ -17,6 +17,12 @@ def churn_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     return profiling.churn_by_segment(feature_rows(Inputs(spark, source)))
 
 
+def churn_by_demographics(spark: SparkSession, source: Source) -> DataFrame:
+    """Break the membership and its churn rate down by gender, which no model sees, and by valid age."""
+    inputs = Inputs(spark, source)
+    return profiling.churn_by_demographics(inputs.labels, inputs.members)
+
+
 def flag_rule_error(spark: SparkSession, source: Source) -> DataFrame:
     """Predict churn from the cancel and auto-renew flags alone, as the baseline for every model."""
     inputs = Inputs(spark, source)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import history, intervals, subscriptions
 from lapsewatch.operators.subscriptions import GRACE_DAYS
-from lapsewatch.plans.calendar import LABEL_CUTOFF
+from lapsewatch.plans.default_days import LABEL_CUTOFF
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.part_files import read_interval_parts, write_interval_parts
 from lapsewatch.sources.store import Store
@@ -88,6 +88,11 @@ def monthly_churn_rates(spark: SparkSession, source: Source, grace_days: int = G
     return subscriptions.monthly_churn_rates(Inputs(spark, source).transactions, grace_days)
 
 
+def win_back_rates(spark: SparkSession, source: Source, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Show how final churn is: for each month's churners, the share that has come back and how soon."""
+    return subscriptions.win_back_rates(Inputs(spark, source).transactions, grace_days)
+
+
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each month's new subscribers: the share still subscribed at every later month end."""
     return subscriptions.cohort_retention(Inputs(spark, source).transactions)

@@ -5,25 +5,25 @@ train rows. Train and test rows are then about half churners, and so are the pro
 the models give: they rank members, and are not the chance of churn in the whole membership.
 """
 
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
-from lapsewatch.functions.dates import up_to
+from lapsewatch.functions.dates import day_literal, up_to
 from lapsewatch.functions.draws import DEFAULT_SEED
 from lapsewatch.models import classifiers, coefficients, experiments, rules
 from lapsewatch.models.classifiers import FOREST_TREES, ChurnModel
-from lapsewatch.models.experiments import Fit
-from lapsewatch.models.sample import cached_examples, cached_sample
+from lapsewatch.models.sample import Sample
 from lapsewatch.operators import features, profiling
-from lapsewatch.operators.evaluation import CONFUSION_COLUMNS, confusion, evaluate
-from lapsewatch.operators.sampling import split_sizes, with_split
+from lapsewatch.operators.evaluation import CONFUSION_COLUMNS, calibration, confusion, evaluate
+from lapsewatch.operators.features import EXTENDED_COLUMNS
+from lapsewatch.operators.sampling import is_held_out, is_kept, split_sizes, true_probability, with_split
 from lapsewatch.operators.slots import MONTH_SLOTS, SLOT_COUNT, with_vector
 from lapsewatch.operators.usage import listening_totals
-from lapsewatch.plans.calendar import EARLIER_LABEL_CUTOFF, HISTORY_END, LABEL_CUTOFF
+from lapsewatch.plans.default_days import EARLIER_LABEL_CUTOFF, HISTORY_END, LABEL_CUTOFF
 from lapsewatch.plans.features import feature_rows
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.libsvm import read_libsvm
@@ -50,40 +50,38 @@ def churn_training_run(
     joined, *_ = side_by_side(
         spark,
         [
-            partial(store.publish, "feature_table", feature_rows(inputs, interval_parts)),
+            lambda: store.publish("feature_table", feature_rows(inputs, interval_parts)),
             lambda: store.report("data_profile", profiling.profile_report(*inputs.histories)),
             lambda: store.publish("category_domains", profiling.category_domains(inputs.members, inputs.transactions)),
         ],
     )
     table = with_split(joined, seed)
-    fits = experiments.classifiers(seed)
-    with cached_sample(table) as sample:
-        tree, forest, svm, *_ = side_by_side(
-            spark,
-            [
-                partial(fits["decision_tree"], sample),
-                partial(fits["random_forest"], sample),
-                partial(fits["linear_svm"], sample),
-                lambda: store.report("feature_preview", joined.orderBy("msno").limit(PREVIEW_ROWS)),
-                lambda: store.report("split_sizes", split_sizes(table)),
-            ],
-        )
-        scored = experiments.score_all(
-            sample, {"decision_tree": tree, "random_forest": forest}, ["train", "test"]
-        ).unionByName(experiments.score_all(sample, {"linear_svm": svm}, ["test"]))
-        metrics = evaluate(scored, ["model", "split"]).selectExpr(
-            "model", "split", *CONFUSION_COLUMNS, "error", "if(model = 'linear_svm', auc, NULL) AS auc"
-        )
-        margins = svm.score(sample.rows.where("split = 'test'").orderBy("msno").limit(PREVIEW_SCORES))
-        stored_metrics, *_ = side_by_side(
-            spark,
-            [
-                partial(store.report, "metrics", metrics),
-                partial(store.report, "svm_score_preview", margins),
-                partial(_write_rules, store, "decision_tree", tree, 1),
-                partial(_write_rules, store, "random_forest", forest, FOREST_TREES),
-            ],
-        )
+    sample = Sample.of(table)
+    tree, forest, svm, *_ = side_by_side(
+        spark,
+        [
+            lambda: classifiers.fit_decision_tree(sample, seed),
+            lambda: classifiers.fit_random_forest(sample, seed),
+            lambda: classifiers.fit_linear_svm(sample),
+            lambda: store.report("feature_preview", joined.orderBy("msno").limit(PREVIEW_ROWS)),
+            lambda: store.report("split_sizes", split_sizes(table)),
+        ],
+    )
+    tree_scores = experiments.score_all(sample, {"decision_tree": tree, "random_forest": forest}, ["train", "test"])
+    svm_scores = experiments.score_all(sample, {"linear_svm": svm}, ["test"])
+    metrics = evaluate(tree_scores.unionByName(svm_scores), ["model", "split"]).selectExpr(
+        "model", "split", *CONFUSION_COLUMNS, "error", "if(model = 'linear_svm', auc, NULL) AS auc"
+    )
+    first_test_rows = sample.rows.where("split = 'test'").orderBy("msno").limit(PREVIEW_SCORES)
+    stored_metrics, *_ = side_by_side(
+        spark,
+        [
+            lambda: store.report("metrics", metrics),
+            lambda: store.report("svm_score_preview", svm.score(first_test_rows)),
+            lambda: _write_rules(store, "decision_tree", tree, 1),
+            lambda: _write_rules(store, "random_forest", forest, FOREST_TREES),
+        ],
+    )
     return stored_metrics
 
 
@@ -95,7 +93,7 @@ def decision_tree_churn(
     Writes `decision_tree_predictions` and `decision_tree_errors`.
     """
     table = _split_table(spark, source, seed)
-    model = _fit(table, partial(classifiers.fit_decision_tree, seed=seed))
+    model = classifiers.fit_decision_tree(Sample.of(table), seed)
     return _publish_predictions(Store(spark, output_dir), "decision_tree", model, table)
 
 
@@ -107,7 +105,7 @@ def random_forest_churn(
     Writes `random_forest_predictions` and `random_forest_errors`.
     """
     table = _split_table(spark, source, seed)
-    model = _fit(table, partial(classifiers.fit_random_forest, seed=seed))
+    model = classifiers.fit_random_forest(Sample.of(table), seed)
     return _publish_predictions(Store(spark, output_dir), "random_forest", model, table)
 
 
@@ -119,7 +117,7 @@ def boosted_trees_churn(
     Writes `boosted_trees_predictions` and `boosted_trees_errors`.
     """
     table = _split_table(spark, source, seed)
-    model = _fit(table, partial(classifiers.fit_boosted_trees, seed=seed))
+    model = classifiers.fit_boosted_trees(Sample.of(table), seed)
     return _publish_predictions(Store(spark, output_dir), "boosted_trees", model, table)
 
 
@@ -131,7 +129,7 @@ def pca_decision_tree(
     Writes `component_tree_predictions` and `component_tree_errors`.
     """
     table = _split_table(spark, source, seed)
-    model = _fit(table, partial(classifiers.fit_component_tree, seed=seed))
+    model = classifiers.fit_component_tree(Sample.of(table), seed)
     return _publish_predictions(Store(spark, output_dir), "component_tree", model, table)
 
 
@@ -149,10 +147,10 @@ def logistic_regression_churn(
     """
     table = _split_table(spark, source, seed)
     if libsvm_examples:
-        with cached_examples(read_libsvm(spark, libsvm_examples, SLOT_COUNT)) as sample:
-            model = classifiers.fit_logistic_regression(sample)
+        sample = Sample.of_examples(read_libsvm(spark, libsvm_examples, SLOT_COUNT))
     else:
-        model = _fit(table, classifiers.fit_logistic_regression)
+        sample = Sample.of(table)
+    model = classifiers.fit_logistic_regression(sample)
     return _publish_predictions(Store(spark, output_dir), "logistic_regression", model, table)
 
 
@@ -164,7 +162,8 @@ def linear_svm_margins(
     Writes `linear_svm_predictions`, and `linear_svm_errors` with the exact area under the ROC curve.
     """
     table, store = _split_table(spark, source, seed), Store(spark, output_dir)
-    scored = _score(_fit(table, classifiers.fit_linear_svm), table, "is_churn", "split", score="margin")
+    model = classifiers.fit_linear_svm(Sample.of(table))
+    scored = model.score_members(table, "is_churn", "split", score_name="margin")
     margins = store.publish("linear_svm_predictions", scored)
     used = margins.where("split != 'unused'").withColumnRenamed("margin", "score")
     store.report("linear_svm_errors", evaluate(used, ["split"]))
@@ -179,7 +178,7 @@ def decision_tree_rules(
     Writes the same rules as text to `decision_tree_rules`.
     """
     table = _split_table(spark, source, seed)
-    model = _fit(table, partial(classifiers.fit_decision_tree, seed=seed))
+    model = classifiers.fit_decision_tree(Sample.of(table), seed)
     nodes = _write_rules(Store(spark, output_dir), "decision_tree", model, 1)
     return rules.rule_table(model, nodes, with_vector(table)).drop("tree_no")
 
@@ -192,55 +191,63 @@ def random_forest_rules(
     Writes the same rules as text to `random_forest_rules`.
     """
     table = _split_table(spark, source, seed)
-    model = _fit(table, partial(classifiers.fit_random_forest, seed=seed))
+    model = classifiers.fit_random_forest(Sample.of(table), seed)
     nodes = _write_rules(Store(spark, output_dir), "random_forest", model, FOREST_TREES)
     return rules.rule_table(model, nodes, with_vector(table))
 
 
 def forest_feature_importance(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank the slots by how much the random forest relies on them."""
-    model = _fit(_split_table(spark, source, seed), partial(classifiers.fit_random_forest, seed=seed))
-    return rules.slot_importance(spark, model)
+    sample = _sample(feature_rows(Inputs(spark, source)), seed)
+    return rules.slot_importance(spark, classifiers.fit_random_forest(sample, seed))
 
 
 def svm_weights(spark: SparkSession, source: Source) -> DataFrame:
     """Give the linear SVM's weight per slot, fitted on all examples with class weights instead of sampling."""
-    with cached_sample(_whole_table(spark, source)) as sample:
-        return coefficients.svm_weights(sample)
+    return coefficients.svm_weights(_whole_sample(spark, source))
 
 
 def logistic_coefficients(spark: SparkSession, source: Source) -> DataFrame:
     """Give the direction and strength of each slot's effect on churn, by logistic regression on all examples."""
-    with cached_sample(_whole_table(spark, source)) as sample:
-        return coefficients.logistic_coefficients(sample)
+    return coefficients.logistic_coefficients(_whole_sample(spark, source))
 
 
-def compare_models(
-    spark: SparkSession, source: Source, output_dir: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Compare all five classifiers on one shared split.
+def compare_models(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Compare all five classifiers on one shared split."""
+    return experiments.compare_models(_sample(feature_rows(Inputs(spark, source)), seed), seed)
 
-    Writes `model_comparison`.
-    """
-    with cached_sample(_split_table(spark, source, seed)) as sample:
-        return Store(spark, output_dir).report("model_comparison", experiments.compare_models(sample, seed))
 
+def feature_ablation(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Measure what the interval and the listening features add to the decision tree's accuracy."""
+    return experiments.feature_ablation(_sample(feature_rows(Inputs(spark, source)), seed), seed)
 
-def feature_ablation(
-    spark: SparkSession, source: Source, output_dir: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Measure what the interval and the listening features add to the decision tree's accuracy.
 
-    Writes `feature_ablation`.
+def extended_feature_gain(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Measure what the extended table's columns would add to the decision tree, before they are given slots."""
+    groups = {
+        "standard": SLOT_COUNT,
+        "with_subscription_details": SLOT_COUNT + EXTENDED_COLUMNS.index("mean_lapse_days") + 1,
+        "with_recent_listening": SLOT_COUNT + len(EXTENDED_COLUMNS),
+    }
+    table = features.extended_feature_table(*Inputs(spark, source).histories)
+    return experiments.feature_ablation(_sample(table, seed, EXTENDED_COLUMNS), seed, groups)
+
+
+def churn_calibration(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Correct the logistic model's probabilities for the rebalancing, and check them at the true churn rate.
+
+    Uses all held-out members, whether or not rebalancing kept them. Per band of probability it gives
+    predicted and observed churn, and the share of churners that a campaign down to that band reaches.
     """
-    with cached_sample(_split_table(spark, source, seed)) as sample:
-        return Store(spark, output_dir).report("feature_ablation", experiments.feature_ablation(sample, seed))
+    table = _split_table(spark, source, seed)
+    model = classifiers.fit_logistic_regression(Sample.of(table))
+    scored = model.score_members(table.where(is_held_out(seed)), "is_churn")
+    return calibration(scored.withColumn("score", true_probability("churn_probability")))
 
 
 def tune_models(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
     """Choose the tree's depth, the forest's size and the SVM's penalty on validation rows; test the winners."""
-    with cached_sample(_split_table(spark, source, seed)) as sample:
-        return experiments.tune_models(sample, seed)
+    return experiments.tune_models(_sample(feature_rows(Inputs(spark, source)), seed), seed)
 
 
 def score_current_members(
@@ -265,9 +272,9 @@ def score_current_members(
         members, saved = materialize(members), store.table("churn_tree")
         save_churn_tree(features.attach_labels(inputs.labels, members), saved, seed)
     current = members.withColumnRenamed("membership_expire_date", "expire_date").where(
-        F.col("expire_date") >= scoring_day
+        F.col("expire_date") >= day_literal(scoring_day)
     )
-    return store.publish("member_scores", _score(ChurnModel.load(saved), current, "expire_date"))
+    return store.publish("member_scores", ChurnModel.load(saved).score_members(current, "expire_date"))
 
 
 def out_of_time_backtest(
@@ -291,41 +298,37 @@ def out_of_time_backtest(
     def fit_earlier() -> ChurnModel:
         table = table_as_of(train_as_of, up_to(inputs.transactions, "transaction_date", test_as_of))
         lasting_slots = [slot for slot in range(SLOT_COUNT) if slot not in MONTH_SLOTS]
-        fit = partial(classifiers.fit_decision_tree, seed=seed, slots=lasting_slots)
-        return _fit(with_split(table, seed, train_share=1.0), fit)
+        sample = Sample.of(with_split(table, seed, train_share=1.0))
+        return classifiers.fit_decision_tree(sample, seed, slots=lasting_slots)
 
-    model, later = side_by_side(spark, [fit_earlier, partial(table_as_of, test_as_of, inputs.transactions)])
-    predictions = store.publish("backtest_predictions", _score(model, later, "is_churn"))
-    scored = predictions.withColumns({"as_of": F.lit(test_as_of), "score": F.col("churn_probability")})
+    model, later = side_by_side(spark, [fit_earlier, lambda: table_as_of(test_as_of, inputs.transactions)])
+    predictions = store.publish("backtest_predictions", model.score_members(later, "is_churn"))
+    scored = predictions.withColumns({"as_of": day_literal(test_as_of), "score": F.col("churn_probability")})
     store.report("backtest_metrics", evaluate(scored, ["as_of"]))
     return predictions
 
 
 def save_churn_tree(feature_table: DataFrame, saved: StoredTable, seed: int) -> None:
     """Fit the decision tree on the train rows of a feature table, and save it."""
-    used = with_split(feature_table, seed).where("split != 'unused'")
-    _fit(materialize(used), partial(classifiers.fit_decision_tree, seed=seed)).save(saved)
+    classifiers.fit_decision_tree(_sample(feature_table, seed), seed).save(saved)
 
 
 def _split_table(spark: SparkSession, source: Source, seed: int) -> DataFrame:
+    """The whole feature table with its `split`, stored for a job that both fits on it and scores it."""
     return materialize(with_split(feature_rows(Inputs(spark, source)), seed))
 
 
-def _whole_table(spark: SparkSession, source: Source) -> DataFrame:
-    return materialize(feature_rows(Inputs(spark, source))).withColumn("split", F.lit("train"))
-
-
-def _fit(table: DataFrame, fit: Fit) -> ChurnModel:
-    with cached_sample(table) as sample:
-        return fit(sample)
+def _sample(feature_table: DataFrame, seed: int, extra_columns: Sequence[str] = ()) -> Sample:
+    """The train and test rows, for a job that needs no others."""
+    return Sample.of(materialize(with_split(feature_table, seed).where(is_kept(seed))), extra_columns)
 
 
-def _score(model: ChurnModel, table: DataFrame, *kept: str, score: str = "churn_probability") -> DataFrame:
-    return model.score(with_vector(table).select("msno", *kept, "features")).withColumnRenamed("score", score)
+def _whole_sample(spark: SparkSession, source: Source) -> Sample:
+    return Sample.of(materialize(feature_rows(Inputs(spark, source))).withColumn("split", F.lit("train")))
 
 
 def _publish_predictions(store: Store, name: str, model: ChurnModel, table: DataFrame) -> DataFrame:
-    predictions = store.publish(f"{name}_predictions", _score(model, table, "is_churn", "split"))
+    predictions = store.publish(f"{name}_predictions", model.score_members(table, "is_churn", "split"))
     store.report(f"{name}_errors", confusion(predictions.where("split != 'unused'"), ["split"]))
     return predictions
 

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.concurrency import side_by_side
 from lapsewatch.functions.dates import with_day
 from lapsewatch.operators.merges import last_delivered, unseen_rows
 from lapsewatch.operators.usage import add_totals, listening_totals
@@ -57,6 +58,11 @@ class Warehouse:
         """Listening totals per member. Once they are stored, the old logs are not read again."""
         return self.table("listening_totals", lambda: listening_totals(self.inputs.logs))
 
+    def open_all(self) -> None:
+        """Fill whichever of the four tables are missing, side by side."""
+        openings = [lambda: self.members, lambda: self.labels, lambda: self.transactions, lambda: self.totals]
+        side_by_side(self.store.spark, openings)
+
     def check(self, feed: Feed) -> DataFrame:
         """Every delivered line of a feed, parsed and judged."""
         return check_lines(self.inputs.lines(feed), feed)

@@ -11,8 +11,8 @@ from lapsewatch.sources.schemas import LABELS, LINES_SCHEMA, LOGS, MEMBERS, TRAN
 from lapsewatch.sources.store import StoredTable
 from lapsewatch.sources.text_files import located_lines, numbered_lines, ordered_lines
 
-# A folder that holds each input as NAME.parquet, NAME.csv or NAME, or a path for each input's name.
-Source = str | Mapping[str, str]
+# A folder that holds each input as NAME.parquet, NAME.csv or NAME, or a path or DataFrame for each input's name.
+Source = str | Mapping[str, str | DataFrame]
 
 
 def locate(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -54,31 +54,36 @@ class Inputs:
         return self.labels, self.members, self.transactions, self.logs
 
     def history(self, feed: Feed) -> DataFrame:
-        """A feed's history, from a table written by this library, from Parquet or from headed CSV files."""
-        path = self.path(feed.table)
-        stored = StoredTable(self.spark, path)
-        if stored.exists():
-            return stored.read().select(*feed.columns)
-        if self.is_parquet(path):
-            return self.spark.read.schema(feed.history_schema).parquet(path)
-        return history_rows(ordered_lines(located_lines(self.spark.read.text(path))), feed)
+        """A feed's history: a DataFrame, a table written by this library, Parquet, or headed CSV files."""
+        given = self.find(feed.table)
+        if isinstance(given, DataFrame):
+            rows = given
+        elif (stored := StoredTable(self.spark, given)).exists():
+            rows = stored.read()
+        elif self.is_parquet(given):
+            rows = self.spark.read.schema(feed.history_schema).parquet(given)
+        else:
+            rows = history_rows(ordered_lines(located_lines(self.spark.read.text(given))), feed)
+        return rows.selectExpr(*feed.columns)
 
     def lines(self, feed: Feed) -> DataFrame:
-        """A feed's delivery as (file_name, line_no, line), from Parquet or from a folder of text files."""
-        path = self.path(feed.lines)
-        if self.is_parquet(path):
-            return self.spark.read.schema(LINES_SCHEMA).parquet(path)
-        return numbered_lines(located_lines(self.spark.read.text(path)))
-
-    def path(self, name: str) -> str:
-        """Where the input of that name lies."""
+        """A feed's delivery as (file_name, line_no, line): a DataFrame, Parquet, or a folder of text files."""
+        given = self.find(feed.lines)
+        if isinstance(given, DataFrame):
+            return given
+        if self.is_parquet(given):
+            return self.spark.read.schema(LINES_SCHEMA).parquet(given)
+        return numbered_lines(located_lines(self.spark.read.text(given)))
+
+    def find(self, name: str) -> str | DataFrame:
+        """The path of the input of that name, or the DataFrame given for it."""
         if isinstance(self.source, Mapping):
-            path = self.source.get(name)
+            given = self.source.get(name)
         else:
-            path = locate(self.spark, str(self.source), name)
-        if path is None:
+            given = locate(self.spark, str(self.source), name)
+        if given is None:
             raise FileNotFoundError(f"No input named {name} in {self.source}")
-        return path
+        return given
 
     def is_parquet(self, path: str) -> bool:
         """Whether a path holds Parquet, judged by its own name or that of a file inside."""

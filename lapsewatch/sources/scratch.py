@@ -11,19 +11,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A fresh path inside the shared folder that the session names in `spark.checkpoint.dir`.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in `spark.checkpoint.dir`.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsewatch-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/lapsewatch-{context.applicationId}/{uuid.uuid4().hex}"
+        folder = tempfile.mkdtemp(prefix="lapsewatch-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh path inside the shared folder."""
+    return f"{shared_folder(spark)}/lapsewatch-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage through the shared folder, keeping its partitions and the order within them."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

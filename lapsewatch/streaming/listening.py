@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import dated, real_day
+from lapsewatch.functions.dates import dated
 from lapsewatch.operators.lookback import daily_moments, recent_moments, stats_from_moments
 from lapsewatch.operators.merges import unseen_rows
-from lapsewatch.operators.usage import finite_sum, listening_totals
+from lapsewatch.operators.usage import finite_sum, member_activity
 from lapsewatch.sources.csv_lines import check_lines, rejected_lines
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.landing import store_accepted, store_rejected
@@ -37,7 +37,7 @@ def stream_ingest_user_logs(
     go into one batch, because a delivered file may be spread over several of them.
     """
     inputs, store = Inputs(spark, source), Store(spark, output_dir)
-    path, table = inputs.path(LOGS.lines), store.table("streamed_user_logs")
+    path, table = inputs.find(LOGS.lines), store.table("streamed_user_logs")
     is_numbered = inputs.is_parquet(path)
     if is_numbered:
         stream = spark.readStream.schema(LINES_SCHEMA).parquet(watched(path))
@@ -63,8 +63,7 @@ def stream_usage_totals(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each member's listening totals and last log day current, in `live_usage_totals`."""
-    logs = history_stream(Inputs(spark, source), LOGS, files_per_batch)
-    totals = listening_totals(logs, F.max(real_day("log_date")).alias("last_log_date"))
+    totals = member_activity(history_stream(Inputs(spark, source), LOGS, files_per_batch))
     return keep_aggregate(Store(spark, output_dir).table("live_usage_totals"), totals, every)
 
 

@@ -27,7 +27,7 @@ def watched(path: str) -> str:
 
 def history_stream(inputs: Inputs, feed: Feed, files_per_batch: int | None) -> DataFrame:
     """A feed's Parquet history as a stream of the files that it has and gains."""
-    return file_stream(inputs, files_per_batch).schema(feed.history_schema).parquet(watched(inputs.path(feed.table)))
+    return file_stream(inputs, files_per_batch).schema(feed.history_schema).parquet(watched(inputs.find(feed.table)))
 
 
 def keep_current(

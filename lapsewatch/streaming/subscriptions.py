@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.dates import day_literal
 from lapsewatch.functions.draws import DEFAULT_SEED
 from lapsewatch.models.classifiers import ChurnModel
 from lapsewatch.operators.features import attach_labels, listener_profiles, member_features, transaction_summary
 from lapsewatch.operators.history import history_entries, latest_transaction, merge_entries
 from lapsewatch.operators.intervals import summarize_history
-from lapsewatch.operators.slots import with_vector
 from lapsewatch.operators.subscriptions import GRACE_DAYS, churn_events, covered_days
 from lapsewatch.operators.usage import listening_totals
 from lapsewatch.plans.training import save_churn_tree
@@ -85,10 +85,8 @@ def stream_churn_scores(
 
     def apply_batch(transactions: DataFrame, batch: int | None) -> None:
         summary = summarize_history(absorb(entries, history_entries(transactions), batch, merge_entries))
-        examples = with_vector(member_features(profiles, summary)).selectExpr(
-            "msno", "transaction_date AS last_transaction_date", "features"
-        )
-        scores.upsert(model.score(examples).withColumnRenamed("score", "churn_probability"), ["msno"], batch=batch)
+        touched = member_features(profiles, summary).withColumnRenamed("transaction_date", "last_transaction_date")
+        scores.upsert(model.score_members(touched, "last_transaction_date"), ["msno"], batch=batch)
 
     keep_current(scores, history_stream(inputs, TRANSACTIONS, files_per_batch), apply_batch, every)
     return scores.read()
@@ -112,7 +110,7 @@ def stream_churn_events(
     def apply_batch(transactions: DataFrame, batch: int | None) -> None:
         days.compact_if_due(_merge_days)
         added = days.append(covered_days(transactions), batch=batch)
-        horizon = days.read().agg(F.max("transaction_date")).first()[0]
+        horizon = day_literal(days.read().agg(F.max("transaction_date")).first()[0])
         if events.exists():
             changes = _event_changes(days.read(), added, events.read(), horizon)
         else:
@@ -127,15 +125,15 @@ def _merge_days(days: DataFrame) -> DataFrame:
     return days.groupBy(*_EVENT_KEY).agg(F.max("expire_date").alias("expire_date"))
 
 
-def _event_changes(days: DataFrame, added: DataFrame, stored: DataFrame, horizon: date | None) -> DataFrame:
+def _event_changes(days: DataFrame, added: DataFrame, stored: DataFrame, horizon: Column) -> DataFrame:
     """The events that are new, different or withdrawn after a batch.
 
     Only two kinds of member can be affected: those with a new row, and those with a grace period
     that has run out since the newest stored event.
     """
-    judged_through = stored.agg(F.max("churn_date")).first()[0] or date.min
+    judged_through = day_literal(stored.agg(F.max("churn_date")).first()[0] or date.min)
     churn_date = F.date_add("expire_date", GRACE_DAYS)
-    fallen_due = days.where((churn_date > judged_through) & (churn_date <= F.lit(horizon)))
+    fallen_due = days.where((churn_date > judged_through) & (churn_date <= horizon))
     members = materialize(added.select("msno").union(fallen_due.select("msno")).distinct())
     details = "struct(expire_date, churn_date, returned_on)"
     now = churn_events(_merge_days(days.join(members, "msno", "left_semi")), horizon)
