@@ -40,8 +40,7 @@ def current_subscription(transactions: DataFrame) -> DataFrame:
     return (
         dated_transactions(transactions)
         .groupBy("msno")
-        .agg(F.expr("max(struct(transaction_date AS start_date, membership_expire_date AS expire_date)) last"))
-        .select("msno", "last.*")
+        .agg(F.max("transaction_date").alias("start_date"), _newest_expiry().alias("expire_date"))
         .withColumns(subscription_length("start_date", "expire_date"))
     )
 
@@ -59,10 +58,7 @@ def derive_labels(transactions: DataFrame, as_of: date, grace_days: int = GRACE_
     rows = dated_transactions(transactions)
     cutoff = f"DATE '{as_of.isoformat()}'"
     members = rows.groupBy("msno").agg(
-        F.expr(
-            f"max(if(transaction_date <= {cutoff}, struct(transaction_date, membership_expire_date), NULL))"
-            ".membership_expire_date AS expire_date"
-        ),
+        _newest_expiry(f"transaction_date <= {cutoff}").alias("expire_date"),
         F.expr(f"min(if(transaction_date > {cutoff} AND is_cancel = 0, transaction_date, NULL)) next_payment"),
     )
     deadline = F.date_add("expire_date", grace_days)
@@ -177,6 +173,16 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _newest_expiry(condition: str = "true") -> Column:
+    """Among the rows that meet a condition, the greatest expiry of the newest day.
+
+    Day and expiry are ranked as one number, since ranking a struct would force Spark to sort its
+    input. All day numbers of the years 1 to 9999 lie between -1,000,000 and 3,000,000.
+    """
+    rank = "unix_date(transaction_date) * 4000000L + coalesce(unix_date(membership_expire_date), -1000000)"
+    return F.expr(f"max_by(membership_expire_date, if({condition}, {rank}, NULL))")
+
+
 def _has_churned(grace_days: int) -> Column:
     return F.expr(f"(next_payment <= date_add(expire_date, {grace_days})) IS NOT TRUE")
 

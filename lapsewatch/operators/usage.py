@@ -7,7 +7,7 @@ them on the map side before they meet anything that is keyed by member alone.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import dated, day_literal, up_to, with_day
@@ -76,32 +76,28 @@ def usage_by_period(transactions: DataFrame, logs: DataFrame) -> DataFrame:
     Transaction days and listening days are put on one timeline per member, and each period is
     carried forward along it, so no log is ever paired with more than one period.
     """
-    periods = subscription_days(transactions).selectExpr(
-        "msno", "transaction_date AS day", "struct(transaction_date AS period_start, expire_date) AS period"
-    )
-    listening = _daily_totals(logs).withColumnRenamed("log_date", "day")
-    so_far = (
-        Window.partitionBy("msno")
-        .orderBy("day", F.asc_nulls_first("log_count"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    periods = subscription_days(transactions).selectExpr("msno", "transaction_date AS day", "expire_date")
+    timeline = periods.unionByName(_daily_totals(logs).withColumnRenamed("log_date", "day"), allowMissingColumns=True)
+    so_far = "OVER (PARTITION BY msno ORDER BY day, log_count NULLS FIRST ROWS UNBOUNDED PRECEDING)"
+    # A period without an expiry still replaces the one before, and covers no day.
+    last_covered_day = "if(log_count IS NULL, coalesce(expire_date, date_sub(day, 1)), NULL)"
     return (
-        periods.unionByName(listening, allowMissingColumns=True)
-        .withColumn("period", F.last("period", ignorenulls=True).over(so_far))
-        .where("period IS NOT NULL")
-        .selectExpr(
+        timeline.selectExpr(
             "msno",
-            "period.*",
-            "day <= period.expire_date AS covered",
-            "coalesce(log_count, 0) AS log_count",
-            "coalesce(total_secs, 0) AS total_secs",
+            f"max(if(log_count IS NULL, day, NULL)) {so_far} AS period_start",
+            "expire_date",
+            f"day <= last({last_covered_day}, true) {so_far} AS covered",
+            "log_count",
+            "total_secs",
         )
-        .groupBy("msno", "period_start", "expire_date")
+        .where("period_start IS NOT NULL")
+        .groupBy("msno", "period_start")
         .agg(
-            F.expr("sum(if(covered, log_count, 0)) AS covered_rows"),
-            F.expr("sum(if(covered, 0, log_count)) AS uncovered_rows"),
-            F.expr("sum(if(covered, total_secs, 0)) AS covered_secs"),
-            F.expr("sum(if(covered, 0, total_secs)) AS uncovered_secs"),
+            F.max("expire_date").alias("expire_date"),
+            F.expr("coalesce(sum(if(covered, log_count, 0)), 0) AS covered_rows"),
+            F.expr("coalesce(sum(if(covered, 0, log_count)), 0) AS uncovered_rows"),
+            F.expr("coalesce(sum(if(covered, total_secs, 0)), 0) AS covered_secs"),
+            F.expr("coalesce(sum(if(covered, 0, total_secs)), 0) AS uncovered_secs"),
         )
     )
 

@@ -18,8 +18,8 @@ def source(spark, tmp_path):
 
 
 def test_options_reach_the_job(spark, source, tmp_path):
-    output = str(tmp_path / "out")
-    cli.main(["derive_churn_labels", "--data", source, "--output", output, "--as-of", "2017-01-15", "--grace-days", "5"])
+    output, options = str(tmp_path / "out"), ["--as-of", "2017-01-15", "--grace-days", "5"]
+    cli.main(["derive_churn_labels", "--data", source, "--output", output, *options])
     assert Store(spark, output).table("derived_labels").read().collect() == [("a", date(2017, 1, 31), 1)]
 
 

@@ -68,7 +68,8 @@ def test_log_files_count_once_in_any_order(spark, tmp_path, output):
 
 def test_a_late_transaction_is_merged_once_and_still_refreshes_its_member(spark, tmp_path, output):
     history = [transaction("a", "20170101", "20170131"), transaction("a", "20170302", "20170401")]
-    lines = file_lines("1.csv", "h", *["a,41,30,99,99,1,20170220,20170302,0"] * 2, "a,41,30,99,99,1,20170101,20170131,0")
+    late, known = "a,41,30,99,99,1,20170220,20170302,0", "a,41,30,99,99,1,20170101,20170131,0"
+    lines = file_lines("1.csv", "h", late, late, known)
     before = write_tables(tmp_path / "1", member_transactions=history)
     source = delivery_only(write_tables(tmp_path / "2", transaction_lines=lines))
     assert deliveries.refresh_interval_features(spark, before, output).first().renewal_last == 60

@@ -45,7 +45,8 @@ def one_member(tmp_path) -> str:
 
 
 def test_one_members_slots_worked_out_by_hand(spark, one_member, store):
-    slots = {SLOT_NAMES[row.slot]: row.value for row in features.churn_feature_vectors(spark, one_member, store.path).collect()}
+    rows = features.churn_feature_vectors(spark, one_member, store.path).collect()
+    slots = {SLOT_NAMES[row.slot]: row.value for row in rows}
     assert slots == {
         "city_1": 1,
         "register_via_9": 1,

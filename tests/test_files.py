@@ -108,7 +108,8 @@ def test_headed_csv_files_give_the_same_features_as_the_table(spark, small, tmp_
 
 
 def test_a_csv_history_keeps_rows_with_bad_fields(spark, tmp_path):
-    write_text_files(tmp_path, file_lines("members.csv", "id,c,a,g,r", "a,1,abc,male,9,x", "id,c,a,g,r", "b,2", "", ",1"))
+    header = "id,city,age,gender,channel"
+    write_text_files(tmp_path, file_lines("members.csv", header, "a,1,abc,male,9,x", header, "b,2", "", ",1"))
     assert_same_rows(
         Inputs(spark, str(tmp_path)).members.collect(), [("a", 1, None, "male", 9), ("b", 2, None, None, None)]
     )
