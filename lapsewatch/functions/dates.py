@@ -12,13 +12,14 @@ def real_day(name: str) -> Column:
     """The date that a text column names as yyyyMMdd, or null.
 
     Only eight ASCII digits naming a Gregorian day of the years 1 to 9999 qualify. Integer
-    arithmetic is several times faster than a date formatter, and this runs on every log row.
+    arithmetic is several times faster than a date formatter, and this runs on every log row. The
+    cast forgives a sign or padding, but eight characters leave room for those only before year 1000.
     """
     number = f"try_cast({name} AS INT)"
     year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"{number} % 100"
     return F.expr(f"""
-        CASE WHEN {year} < 1 OR {month} < 1 OR {month} > 12 OR {day} < 1
-                  OR {name} != lpad(string({number}), 8, '0') THEN NULL
+        CASE WHEN octet_length({name}) != 8 OR {year} < 1 OR {month} < 1 OR {month} > 12 OR {day} < 1 THEN NULL
+             WHEN {year} < 1000 AND {name} != lpad(string({number}), 8, '0') THEN NULL
              WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
                   THEN make_date({year}, {month}, {day})
         END""")

@@ -171,13 +171,9 @@ def _fit(sample: Sample, classifier: Estimator, feature_stages: Callable[[], lis
         only_class = int(sample.churned > 0)
         return _constant_model(score=only_class, prediction=only_class)
     labels = ["1", "0"] if sample.churned > sample.retained else ["0", "1"]
-    stages = [
-        StringIndexerModel.from_labels(labels, inputCol="is_churn", outputCol="label"),
-        *feature_stages(),
-        classifier,
-        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
-    ]
-    return ChurnModel(Pipeline(stages=stages).fit(sample.train))
+    encoder = StringIndexerModel.from_labels(labels, inputCol="is_churn", outputCol="label")
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
+    return ChurnModel(Pipeline(stages=[*feature_stages(), classifier, decoder]).fit(encoder.transform(sample.train)))
 
 
 def _category_stages(sample: Sample, max_categories: int, slots: Sequence[int] | None = None) -> list[Transformer]:

@@ -59,7 +59,10 @@ def tree_nodes(spark: SparkSession, model: ChurnModel, trees: int = 1) -> list[N
 
 
 def rule_table(model: ChurnModel, nodes: Sequence[Node], examples: DataFrame) -> DataFrame:
-    """One row per node, with the examples and the churners among them that pass through it."""
+    """One row per node, with the examples and the churners among them that pass through it.
+
+    Examples are counted per leaf, which leaves no more rows than the model has leaves.
+    """
     leaf_counts = (
         _leaves(model, examples, trees=nodes[-1].tree_no + 1)
         .groupBy("tree_no", "leaf")

@@ -48,6 +48,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     counts = scored.groupBy("score").agg(*_class_sizes())
     # Block borders come from a sample, so the blocks are stored to let both passes see the same ones.
     blocks = materialize(_with_blocks(counts, ["score"]))
+    # One row per shuffle partition at most, so these can be summed in one task and broadcast.
     offsets = (
         blocks.groupBy("block")
         .agg(F.sum("churned").alias("churned"), F.sum("retained").alias("retained"))

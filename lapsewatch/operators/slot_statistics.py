@@ -46,6 +46,6 @@ def categorical_values(examples: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def _for_every_slot(results: DataFrame) -> DataFrame:
-    """Give every slot a row even if there are no examples."""
+    """Complete results of at most one row per slot, so that every slot has a row even without examples."""
     slots = results.sparkSession.range(SLOT_COUNT, numPartitions=1).selectExpr("int(id) AS slot")
     return slots.join(F.broadcast(results), "slot", "left")

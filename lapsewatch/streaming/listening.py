@@ -14,7 +14,15 @@ from lapsewatch.sources.schemas import LINES_SCHEMA, LOGS
 from lapsewatch.sources.scratch import cached, materialize
 from lapsewatch.sources.store import Store, StoredTable
 from lapsewatch.sources.text_files import located_lines, numbered_lines
-from lapsewatch.streaming.runner import absorb, file_stream, history_stream, keep_aggregate, keep_current, watched
+from lapsewatch.streaming.runner import (
+    absorb,
+    file_stream,
+    history_stream,
+    keep_aggregate,
+    keep_current,
+    state_table,
+    watched,
+)
 
 _FILE_SUMMARY = (
     "min(if(status = 'accepted', log_date, NULL)) AS first_log_date",
@@ -79,8 +87,8 @@ def stream_daily_usage(
     A repeat may come at any distance, so what has been seen outgrows any state store. It is kept
     in two tables instead, and each batch adds only what is new in it to the daily figures.
     """
-    store = Store(spark, output_dir)
-    daily, seen_rows, seen_listeners = map(store.table, ("live_daily_usage", "seen_log_rows", "seen_listeners"))
+    daily = Store(spark, output_dir).table("live_daily_usage")
+    seen_rows, seen_listeners = state_table(daily, "rows"), state_table(daily, "listeners")
 
     def apply_batch(logs: DataFrame, batch: int | None) -> None:
         rows = _append_unseen(seen_rows, dated(logs, "log_date"), batch)
@@ -113,8 +121,8 @@ def stream_usage_lookback(
     The state is a few moments per member and day. Days that have left a member's window can never
     return to it, and are dropped when the state is compacted.
     """
-    store = Store(spark, output_dir)
-    stats, moments = store.table("live_usage_lookback"), store.table("lookback_moments")
+    stats = Store(spark, output_dir).table("live_usage_lookback")
+    moments = state_table(stats, "moments")
 
     def apply_batch(logs: DataFrame, batch: int | None) -> None:
         touched = absorb(moments, daily_moments(logs), batch, recent_moments)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lapsewatch.sources.inputs import Inputs
 from lapsewatch.sources.schemas import Feed
+from lapsewatch.sources.scratch import small_frame
 from lapsewatch.sources.store import StoredTable
 
 # Takes a micro-batch and its number. After a stop, the last batch may be handed over again.
@@ -30,10 +31,18 @@ def history_stream(inputs: Inputs, feed: Feed, files_per_batch: int | None) -> D
     return file_stream(inputs, files_per_batch).schema(feed.history_schema).parquet(watched(inputs.find(feed.table)))
 
 
+def state_table(result: StoredTable, name: str) -> StoredTable:
+    """A table of a stream's state. It lies beside the checkpoint, whose batch numbers it shares."""
+    return StoredTable(result.spark, f"{result.path}/_state/{name}")
+
+
 def keep_current(
     result: StoredTable, stream: DataFrame, apply_batch: ApplyBatch, every: str | None, mode: str = "append"
 ) -> None:
-    """Feed a stream to the function that maintains `result`. The checkpoint lives in that table's folder."""
+    """Feed a stream to the function that maintains `result`. The checkpoint lives in that table's folder.
+
+    If no file has arrived yet, an empty batch is applied, so that the table exists afterwards.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
@@ -47,7 +56,7 @@ def keep_current(
     finally:
         query.stop()
     if not result.exists():
-        apply_batch(result.spark.createDataFrame([], stream.schema), None)
+        apply_batch(small_frame(result.spark, [], stream.schema.toDDL()), None)
 
 
 def keep_aggregate(result: StoredTable, per_member: DataFrame, every: str | None) -> DataFrame:

@@ -18,7 +18,7 @@ from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.schemas import INTERVAL_COLUMNS, TRANSACTIONS
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.store import Store, StoredTable
-from lapsewatch.streaming.runner import absorb, history_stream, keep_aggregate, keep_current
+from lapsewatch.streaming.runner import absorb, history_stream, keep_aggregate, keep_current, state_table
 
 _EVENT_KEY = ["msno", "transaction_date"]
 
@@ -47,8 +47,8 @@ def stream_interval_features(
     A late row can change any of a member's gaps, so the state is the member's history entries,
     and the members of each batch are summarized again from them.
     """
-    store = Store(spark, output_dir)
-    features, entries = store.table("live_interval_features"), store.table("interval_history")
+    features = Store(spark, output_dir).table("live_interval_features")
+    entries = state_table(features, "entries")
 
     def apply_batch(transactions: DataFrame, batch: int | None) -> None:
         summary = summarize_history(absorb(entries, history_entries(transactions), batch, merge_entries))
@@ -73,7 +73,8 @@ def stream_churn_scores(
     fits if it is missing. Profiles and listening totals are stored on the first run and stay fixed.
     """
     inputs, store = Inputs(spark, source), Store(spark, output_dir)
-    scores, entries, fixed = map(store.table, ("live_churn_scores", "scoring_history", "scoring_profiles"))
+    scores = store.table("live_churn_scores")
+    entries, fixed = state_table(scores, "entries"), state_table(scores, "profiles")
     if not fixed.exists():
         fixed.replace(listener_profiles(inputs.members, listening_totals(inputs.logs)))
     profiles = fixed.read()
@@ -104,8 +105,8 @@ def stream_churn_events(
     Time is the greatest transaction day seen so far. An event that a late transaction disproves
     stays in the table, marked `withdrawn`, and is left out of the result.
     """
-    store = Store(spark, output_dir)
-    events, days = store.table("live_churn_events"), store.table("covered_days")
+    events = Store(spark, output_dir).table("live_churn_events")
+    days = state_table(events, "days")
 
     def apply_batch(transactions: DataFrame, batch: int | None) -> None:
         days.compact_if_due(_merge_days)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.messy import messy_tables
+from tests.messy import messy_tables, planted_tables
 from tests.support import write_tables
 
 
@@ -48,6 +48,12 @@ def messy(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
+@pytest.fixture(scope="session")
+def planted(tmp_path_factory) -> str:
+    """Messy tables of 1,500 members, whose churn can be told from their last transaction."""
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """Every table, with no rows."""

@@ -12,10 +12,10 @@ BAD_NUMBERS = ["abc", " 5", "5 ", "1.", ".5", "NaN", "Infinity", "1e999", "0x10"
 UNUSUAL_NUMBERS = ["+7", "-6", "007", "-0", "2147483647", "2147483648", "-2147483648", "1.5", "1E-3", "2e5", ""]
 
 
-def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
+def messy_tables(seed: int = 7, size: int = 110, rows_each: int = 10) -> dict[str, list[tuple]]:
     """All eight tables. Days come from a coarse grid, so that ties and exact boundaries are common."""
     draw = random.Random(seed)
-    ids = [f"m{number}" for number in range(110)] + ODD_IDS
+    ids = [f"m{number}" for number in range(size)] + ODD_IDS
 
     def rarely(usual, *odd, share=0.06):
         return draw.choice(odd) if draw.random() < share else usual
@@ -80,8 +80,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return [SHARED_ACCOUNT, *draw.sample(ids, len(ids) * 9 // 10)]
 
     members = [profile(msno) for msno in some_ids()]
-    transactions = with_repeats([transaction(member()) for _ in range(1_100)])
-    logs = with_repeats([log(member()) for _ in range(800)])
+    transactions = with_repeats([transaction(member()) for _ in range(size * rows_each)])
+    logs = with_repeats([log(member()) for _ in range(size * rows_each * 8 // 11)])
     newcomers = ids[::2] + [f"new{number}" for number in range(20)]
     return {
         "members": members,
@@ -93,3 +93,13 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "transaction_lines": delivery("transactions", [*map(transaction, newcomers), *transactions[:60]]),
         "user_log_lines": delivery("logs", [*map(log, newcomers), *logs[:60]]),
     }
+
+
+def planted_tables() -> dict[str, list[tuple]]:
+    """Messy tables with a signal to learn: nearly every churner, and hardly anyone else, ends by cancelling."""
+    draw, tables = random.Random(11), messy_tables(size=1_500, rows_each=4)
+    tables["churn_labels"] = [(msno, int(draw.random() < 0.1)) for msno, _ in tables["churn_labels"]]
+    for msno, is_churn in tables["churn_labels"]:
+        cancels = draw.choice([0, 1, None, 2]) if draw.random() < 0.05 else is_churn
+        tables["member_transactions"].append((msno, 41, 30, 99, "99", 1, "20170301", "20170331", cancels))
+    return tables

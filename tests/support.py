@@ -84,7 +84,7 @@ def stop_while_writing(table_name: str, after: int = 0) -> Iterator[None]:
     save, writes = DataFrameWriter.save, count()
 
     def save_or_stop(writer: DataFrameWriter, path: str) -> None:
-        if f"/{table_name}/" not in path or next(writes) < after:
+        if Path(path).parent.name != table_name or next(writes) < after:
             return save(writer, path)
         save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
         raise Stopped(f"stopped while writing {table_name}")
