@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
@@ -50,13 +51,17 @@ def svm_weights(sample: Sample, retained_weight: float = RETAINED_SHARE, penalty
     if not sample.has_both_classes:
         return small_frame(spark, [], _SVM_SCHEMA)
     center, spread = _weighted_moments(sample.train, {0: retained_weight, 1: 1.0})
-    rows = sample.train.select(
-        "is_churn",
-        F.expr(f"if(is_churn = 1, 1D, {retained_weight}D) AS weight"),
-        _standardized(center, spread).alias("scaled"),
-    )
-    objective, coefficients = _minimize_hinge_loss(checkpoint(rows), penalty)
-    columns = zip(center.tolist(), spread.tolist(), coefficients, strict=True)
+    varying = np.flatnonzero(spread).tolist()
+    objective, coefficients = 1.0, np.zeros_like(spread)
+    if varying:
+        rows = VectorSlicer(inputCol="features", outputCol="varying", indices=varying).transform(sample.train)
+        rows = rows.select(
+            "is_churn",
+            F.expr(f"if(is_churn = 1, 1D, {retained_weight}D) AS weight"),
+            _standardized("varying", center[varying], spread[varying]).alias("scaled"),
+        )
+        objective, coefficients[varying] = _minimize_hinge_loss(checkpoint(rows), penalty)
+    columns = zip(center.tolist(), spread.tolist(), coefficients.tolist(), strict=True)
     return small_frame(spark, [(slot, *values, objective) for slot, values in enumerate(columns)], _SVM_SCHEMA)
 
 
@@ -137,12 +142,11 @@ def _weighted_moments(rows: DataFrame, class_weights: dict[int, float]) -> tuple
     return np.where(constant, lows[0], center), np.where(constant, 0.0, spread)
 
 
-def _standardized(center: np.ndarray, spread: np.ndarray) -> Column:
+def _standardized(name: str, center: np.ndarray, spread: np.ndarray) -> Column:
     def literal(values: np.ndarray) -> Column:
         return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
 
-    centers = literal(center)
-    factors = literal(np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0))
+    centers, spreads = literal(center), literal(spread)
     return array_to_vector(
-        F.transform(vector_to_array("features"), lambda value, slot: (value - centers[slot]) * factors[slot])
+        F.transform(vector_to_array(name), lambda value, place: (value - centers[place]) / spreads[place])
     )

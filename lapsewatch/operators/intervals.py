@@ -85,9 +85,7 @@ def event_gaps(transactions: DataFrame, walk: str) -> DataFrame:
     """List the gaps of the 'renewal' or the 'suspension' walk, numbered from the newest."""
     accepted = (
         _steps(history_entries(transactions))
-        .withColumn(
-            "last_no", F.expr(f"sum(if({_ACCEPTS[walk]}, visits, 0)) OVER ({NEWEST_FIRST} {ROWS_SO_FAR})")
-        )
+        .withColumn("last_no", F.expr(f"sum(if({_ACCEPTS[walk]}, visits, 0)) OVER ({NEWEST_FIRST} {ROWS_SO_FAR})"))
         .where(f"{walk}_gap IS NOT NULL")
         .withColumn("anchor", F.expr(f"date_add(transaction_date, {walk}_gap)"))
     )
@@ -95,7 +93,11 @@ def event_gaps(transactions: DataFrame, walk: str) -> DataFrame:
 
 
 def early_renewal_gaps(transactions: DataFrame) -> DataFrame:
-    """List the days that earlier subscriptions still had to run, numbered in order of acceptance."""
+    """List the days that earlier subscriptions still had to run, numbered in order of acceptance.
+
+    The fold yields the chain of accepted days. Each has the `anchor` that it found, and the number
+    of gaps `before` it and `through` it. The day's own renewals are then numbered from there.
+    """
     running = _steps(history_entries(transactions)).where("running_days IS NOT NULL")
     days = running.groupBy("msno", "newest_day", "transaction_date").agg(
         F.max("membership_expire_date").alias("reach"), F.sum("visits").alias("renewals")
@@ -132,9 +134,7 @@ def _list_gaps(accepted: DataFrame, gap_days: str) -> DataFrame:
     return (
         number_copies(accepted.withColumn("first_no", F.expr("last_no - visits + 1")), "gap_no")
         .withColumn("anchor_date", F.expr("if(gap_no = first_no, anchor, transaction_date)"))
-        .selectExpr(
-            "msno", "gap_no", "anchor_date", "transaction_date AS event_date", f"{gap_days} AS gap_days"
-        )
+        .selectExpr("msno", "gap_no", "anchor_date", "transaction_date AS event_date", f"{gap_days} AS gap_days")
     )
 
 
@@ -171,7 +171,10 @@ def _steps(entries: DataFrame) -> DataFrame:
 
 
 def _day_totals(steps: DataFrame) -> DataFrame:
-    """Reduce the steps to one row of plain numbers per member and day."""
+    """Reduce the steps to one row of plain numbers per member and day.
+
+    Of a day's renewal or suspension gaps only the first can be above 0, so their greatest is also their sum.
+    """
     aggregates = [f"max(if(step_no = 1, {name}, NULL)) AS latest_{name}" for name in LATEST_COLUMNS]
     for walk in _ACCEPTS:
         aggregates += [

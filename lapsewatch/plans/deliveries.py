@@ -21,8 +21,7 @@ from lapsewatch.sources.csv_lines import accepted_rows, rejected_lines
 from lapsewatch.sources.inputs import Source
 from lapsewatch.sources.landing import store_rejected
 from lapsewatch.sources.schemas import FEEDS, INTERVAL_COLUMNS, LABELS, LOGS, MEMBERS, TRANSACTIONS
-from lapsewatch.sources.scratch import cached, materialize
-from lapsewatch.sources.store import StoredTable
+from lapsewatch.sources.scratch import cached
 
 
 def upsert_members(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -66,18 +65,14 @@ def refresh_interval_features(spark: SparkSession, source: Source, output_dir: s
     Returns the features, with `refreshed` on the members whose history this run changed.
     """
     warehouse = Warehouse(spark, source, output_dir)
+    table = warehouse.store.table("member_intervals")
 
-    def features(members: DataFrame | None = None) -> DataFrame:
-        return _summarize(warehouse, members).select("msno", *INTERVAL_COLUMNS)
+    def refresh() -> None:
+        warehouse.refresh(table, [warehouse.transactions], partial(_interval_rows, warehouse))
 
-    table, delivered = side_by_side(
-        spark,
-        [partial(warehouse.table, "member_intervals", features), partial(warehouse.delivered, TRANSACTIONS)],
-    )
-    added, named = side_by_side(
-        spark, [partial(warehouse.merge_transactions, delivered), partial(_members_of, delivered)]
-    )
-    table.upsert(features(named), ["msno"])
+    _, delivered = side_by_side(spark, [refresh, partial(warehouse.delivered, TRANSACTIONS)])
+    added = warehouse.merge_transactions(delivered)
+    refresh()
     changed = added.where("transaction_date IS NOT NULL").selectExpr("msno", "true AS refreshed").distinct()
     return table.read().join(changed, "msno", "left").fillna({"refreshed": False})
 
@@ -88,40 +83,30 @@ def refresh_feature_table(spark: SparkSession, source: Source, output_dir: str |
     Rejected lines go to `quarantine`. Returns the updated `feature_table`.
     """
     warehouse = Warehouse(spark, source, output_dir)
+    table = warehouse.store.table("feature_table")
 
-    def stored_features() -> StoredTable:
-        warehouse.open_all()
-        return warehouse.table("feature_table", partial(_feature_rows, warehouse))
+    def refresh() -> None:
+        warehouse.refresh(table, warehouse.all_tables(), partial(_feature_rows, warehouse))
 
-    table, *lines = side_by_side(spark, [stored_features, *(partial(warehouse.check, feed) for feed in FEEDS)])
+    _, *checked = side_by_side(spark, [refresh, *(partial(warehouse.check, feed) for feed in FEEDS)])
     with ExitStack() as caches:
-        checked = {feed.name: caches.enter_context(cached(rows)) for feed, rows in zip(FEEDS, lines, strict=True)}
-        accepted = {feed.name: accepted_rows(checked[feed.name], feed) for feed in FEEDS}
-        rejected = union_all(rejected_lines(checked[feed.name], feed) for feed in FEEDS)
-        named, *_ = side_by_side(
+        feeds = [(feed, caches.enter_context(cached(lines))) for feed, lines in zip(FEEDS, checked, strict=True)]
+        accepted = {feed.name: accepted_rows(lines, feed) for feed, lines in feeds}
+        rejected = union_all(rejected_lines(lines, feed) for feed, lines in feeds)
+        side_by_side(
             spark,
             [
-                partial(_members_of, *accepted.values()),
-                partial(store_rejected, warehouse.store, rejected),
-                partial(warehouse.merge_members, accepted[MEMBERS.name]),
-                partial(warehouse.merge_labels, accepted[LABELS.name]),
-                partial(warehouse.merge_transactions, accepted[TRANSACTIONS.name]),
-                partial(warehouse.merge_logs, accepted[LOGS.name]),
+                lambda: store_rejected(warehouse.store, rejected),
+                lambda: warehouse.merge_members(accepted[MEMBERS.name]),
+                lambda: warehouse.merge_labels(accepted[LABELS.name]),
+                lambda: warehouse.merge_transactions(accepted[TRANSACTIONS.name]),
+                lambda: warehouse.merge_logs(accepted[LOGS.name]),
             ],
         )
-    table.upsert(_feature_rows(warehouse, named), ["msno"])
+    refresh()
     return table.read()
 
 
-def _members_of(*deliveries: DataFrame) -> DataFrame:
-    """Every member that a delivery names.
-
-    All of them are recomputed, not just those that a merge changed: after a stop between the
-    merge and the recomputation, the second merge changes nobody.
-    """
-    return materialize(union_all(rows.select("msno") for rows in deliveries).distinct())
-
-
 def _only(rows: DataFrame, members: DataFrame | None) -> DataFrame:
     return rows if members is None else rows.join(members, "msno", "left_semi")
 
@@ -131,7 +116,11 @@ def _summarize(warehouse: Warehouse, members: DataFrame | None) -> DataFrame:
     return summarize_history(_only(history_entries(warehouse.transactions.read()), members))
 
 
-def _feature_rows(warehouse: Warehouse, members: DataFrame | None = None) -> DataFrame:
+def _interval_rows(warehouse: Warehouse, members: DataFrame | None) -> DataFrame:
+    return _summarize(warehouse, members).select("msno", *INTERVAL_COLUMNS)
+
+
+def _feature_rows(warehouse: Warehouse, members: DataFrame | None) -> DataFrame:
     profiles = listener_profiles(_only(warehouse.members.read(), members), _only(warehouse.totals.read(), members))
     features = member_features(profiles, _summarize(warehouse, members))
     return attach_labels(_only(warehouse.labels.read(), members), features)

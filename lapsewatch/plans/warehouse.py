@@ -1,18 +1,19 @@
 """The stored tables that deliveries are merged into."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.concurrency import side_by_side
 from lapsewatch.functions.dates import with_day
+from lapsewatch.operators.frames import union_all
 from lapsewatch.operators.merges import last_delivered, unseen_rows
 from lapsewatch.operators.usage import add_totals, listening_totals
 from lapsewatch.sources.csv_lines import accepted_rows, check_lines
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.schemas import LABELS, MEMBERS, TRANSACTIONS, Feed
-from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.scratch import materialize, small_frame
 from lapsewatch.sources.store import Store, StoredTable
 
 
@@ -28,27 +29,20 @@ class Warehouse:
         self.inputs = Inputs(spark, source)
         self.store = Store(spark, output_dir)
 
-    def table(self, name: str, first_rows: Callable[[], DataFrame]) -> StoredTable:
-        """The table of that name, filled from `first_rows` if it does not exist."""
-        table = self.store.table(name)
-        if not table.exists():
-            table.replace(first_rows())
-        return table
-
     @cached_property
     def members(self) -> StoredTable:
         """One profile per member."""
-        return self.table(MEMBERS.table, lambda: self.inputs.members)
+        return self._filled(MEMBERS.table, lambda: self.inputs.members)
 
     @cached_property
     def labels(self) -> StoredTable:
         """One label per labelled member."""
-        return self.table(LABELS.table, lambda: self.inputs.labels)
+        return self._filled(LABELS.table, lambda: self.inputs.labels)
 
     @cached_property
     def transactions(self) -> StoredTable:
         """All transactions with typed dates; a broken date is null."""
-        return self.table(
+        return self._filled(
             TRANSACTIONS.table,
             lambda: with_day(with_day(self.inputs.transactions, "transaction_date"), "membership_expire_date"),
         )
@@ -56,12 +50,12 @@ class Warehouse:
     @cached_property
     def totals(self) -> StoredTable:
         """Listening totals per member. Once they are stored, the old logs are not read again."""
-        return self.table("listening_totals", lambda: listening_totals(self.inputs.logs))
+        return self._filled("listening_totals", lambda: listening_totals(self.inputs.logs))
 
-    def open_all(self) -> None:
-        """Fill whichever of the four tables are missing, side by side."""
+    def all_tables(self) -> list[StoredTable]:
+        """The four tables. Those that are missing are filled side by side."""
         openings = [lambda: self.members, lambda: self.labels, lambda: self.transactions, lambda: self.totals]
-        side_by_side(self.store.spark, openings)
+        return side_by_side(self.store.spark, openings)
 
     def check(self, feed: Feed) -> DataFrame:
         """Every delivered line of a feed, parsed and judged."""
@@ -92,6 +86,33 @@ class Warehouse:
         self.totals.upsert(add_totals(earlier.unionByName(added)), ["msno"], files=_file_names(per_file))
         return add_totals(added)
 
+    def refresh(
+        self, table: StoredTable, sources: Sequence[StoredTable], derive: Callable[[DataFrame | None], DataFrame]
+    ) -> None:
+        """Bring a table of one row per member up to date with the tables that it is derived from.
+
+        `derive` gives the rows of some members, or of all for None. The table records which writes
+        of its sources it has absorbed, and only the members in the other writes are derived again.
+        So it catches up after a stop, and after merges that another job made.
+        """
+        absorbed = table.applied_files()
+        known = set() if absorbed is None else {row.file_name for row in absorbed.collect()}
+        writes = {name: rows for source in sources for name, rows in source.writes_except(known).items()}
+        if not writes:
+            return
+        names = small_frame(table.spark, [(name,) for name in writes], "file_name string").coalesce(1)
+        if table.exists():
+            members = materialize(union_all(rows.select("msno") for rows in writes.values()).distinct())
+            table.upsert(derive(members), ["msno"], files=names)
+        else:
+            table.replace(derive(None), files=names)
+
+    def _filled(self, name: str, first_rows: Callable[[], DataFrame]) -> StoredTable:
+        table = self.store.table(name)
+        if not table.exists():
+            table.replace(first_rows())
+        return table
+
 
 def _upsert_last(table: StoredTable, delivered: DataFrame) -> None:
     rows = table.unapplied(delivered)

@@ -16,24 +16,13 @@ from lapsewatch.sources.scratch import materialize
 _PARSERS = {"string": F.col, "int": strict_integer, "double": strict_decimal, "date": real_day}
 
 
-def mark_headers(lines: DataFrame) -> DataFrame:
-    """Add `is_header` to a table of (file_name, line_no, line).
-
-    The join is on the text as well as the file, so that one huge file is still spread over all
-    tasks when there are too many files to broadcast their headers.
-    """
-    headers = lines.groupBy("file_name").agg(F.expr("min_by(line, line_no) AS line"))
-    marked = materialize(headers).withColumn("is_header", F.lit(True))
-    return lines.join(marked, ["file_name", "line"], "left").fillna({"is_header": False})
-
-
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Parse delivered lines, keeping one row for each.
 
     Adds the feed's typed columns and a `status` of 'header', 'accepted' or 'rejected'. A rejected
     line has a `reason`, and for 'bad_field' the zero-based `field_no` of its first bad field.
     """
-    parsed = _with_fields(mark_headers(lines), feed).withColumns(
+    parsed = _with_fields(_mark_headers(lines), feed).withColumns(
         {name: _PARSERS[kind](f"{name}_text") for name, kind in feed.columns.items()}
     )
     reason = f"""
@@ -77,16 +66,27 @@ def line_counts(checked: DataFrame, *extra: Column) -> DataFrame:
 
 
 def history_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Read CSV lines as a history table, dirt included.
+    """Read lines that are free of headers as a history table, dirt included.
 
     Unlike a delivery, a history keeps a row that has a bad field: dates stay text, and a missing
-    field or a bad number is null. Only headers and lines without a member id are left out.
+    field or a bad number is null. Only lines without a member id are left out.
     """
     parsers = {**_PARSERS, "date": F.col}
-    return (
-        _with_fields(mark_headers(lines).where("NOT is_header AND left(line, 1) NOT IN ('', ',')"), feed)
-        .select(*(parsers[kind](f"{name}_text").alias(name) for name, kind in feed.columns.items()))
-    )
+    columns = [parsers[kind](f"{name}_text").alias(name) for name, kind in feed.columns.items() if name != "msno"]
+    # Joins and filters copy the expression of the id, so it is taken without splitting the whole line.
+    rows = _with_fields(lines, feed).select(F.substring_index("line", ",", 1).alias("msno"), *columns)
+    return rows.where("msno != ''")
+
+
+def _mark_headers(lines: DataFrame) -> DataFrame:
+    """Add `is_header` to a table of (file_name, line_no, line).
+
+    The join is on the text as well as the file, so that one huge file is still spread over all
+    tasks when there are too many files to broadcast their headers.
+    """
+    headers = lines.groupBy("file_name").agg(F.expr("min_by(line, line_no) AS line"))
+    marked = materialize(headers).withColumn("is_header", F.lit(True))
+    return lines.join(marked, ["file_name", "line"], "left").fillna({"is_header": False})
 
 
 def _with_fields(lines: DataFrame, feed: Feed) -> DataFrame:

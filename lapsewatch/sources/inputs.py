@@ -9,7 +9,7 @@ from lapsewatch.sources.csv_lines import history_rows
 from lapsewatch.sources.folders import first_data_file, matching_paths
 from lapsewatch.sources.schemas import LABELS, LINES_SCHEMA, LOGS, MEMBERS, TRANSACTIONS, Feed
 from lapsewatch.sources.store import StoredTable
-from lapsewatch.sources.text_files import located_lines, numbered_lines, ordered_lines
+from lapsewatch.sources.text_files import located_lines, numbered_lines, without_headers
 
 # A folder that holds each input as NAME.parquet, NAME.csv or NAME, or a path or DataFrame for each input's name.
 Source = str | Mapping[str, str | DataFrame]
@@ -63,7 +63,7 @@ class Inputs:
         elif self.is_parquet(given):
             rows = self.spark.read.schema(feed.history_schema).parquet(given)
         else:
-            rows = history_rows(ordered_lines(located_lines(self.spark.read.text(given))), feed)
+            rows = history_rows(without_headers(located_lines(self.spark.read.text(given))), feed)
         return rows.selectExpr(*feed.columns)
 
     def lines(self, feed: Feed) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.store import StoredTable, part_pattern
+from lapsewatch.sources.store import StoredTable, load_parts
 
 
 def write_libsvm(examples: DataFrame, table: StoredTable) -> str:
@@ -22,5 +22,5 @@ def read_libsvm(spark: SparkSession, path: str, slot_count: int) -> DataFrame:
 
     Any positive label is churn, so files labelled +1 and -1 are understood too.
     """
-    rows = spark.read.format("libsvm").option("numFeatures", slot_count).load(part_pattern(spark, path))
+    rows = load_parts(spark, spark.read.format("libsvm").option("numFeatures", slot_count), path)
     return rows.select(F.expr("int(label > 0) AS is_churn"), vector_to_array("features").alias("slots"))

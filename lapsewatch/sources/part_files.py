@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.sources.schemas import INTERVAL_COLUMNS
-from lapsewatch.sources.store import StoredTable, part_pattern
+from lapsewatch.sources.store import StoredTable, load_parts
 
 _SCHEMA = ", ".join(["msno string", *(f"{name} double" for name in INTERVAL_COLUMNS)])
 
@@ -23,5 +23,5 @@ def write_interval_parts(features: DataFrame, table: StoredTable) -> str:
 
 def read_interval_parts(spark: SparkSession, path: str) -> DataFrame:
     """Read interval features from a table written by `write_interval_parts`, or by a file name pattern."""
-    reader = spark.read.schema(_SCHEMA).options(**_OPTIONS, multiLine=True, mode="FAILFAST")
-    return reader.csv(part_pattern(spark, path)).fillna({"msno": ""})
+    reader = spark.read.format("csv").schema(_SCHEMA).options(**_OPTIONS, multiLine=True, mode="FAILFAST")
+    return load_parts(spark, reader, path).fillna({"msno": ""})

@@ -12,10 +12,10 @@ table as it was, and nothing is ever overwritten or deleted. A table has one wri
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.folders import matching_paths
@@ -128,9 +128,9 @@ class StoredTable:
         """The rows recorded through `files`, or None if no write recorded any."""
         if not self.exists():
             return None
-        current = {f"{commit.folder}/{_APPLIED_FILES}" for commit in self._current()}
-        recorded = matching_paths(self.spark, f"{self.path}/{_COMMIT_GLOB}/{_APPLIED_FILES}")
-        parts = [f"{folder}/part-*" for folder in recorded if folder in current]
+        current = {commit.folder for commit in self._current()}
+        recorded = matching_paths(self.spark, f"{self.path}/{_COMMIT_GLOB}/{_APPLIED_FILES}/part-*")
+        parts = [part for part in recorded if part.rsplit("/", 2)[0] in current]
         return self.spark.read.parquet(*parts) if parts else None
 
     def unapplied(self, lines: DataFrame) -> DataFrame:
@@ -138,6 +138,11 @@ class StoredTable:
         applied = self.applied_files()
         return lines if applied is None else lines.join(applied, "file_name", "left_anti")
 
+    def writes_except(self, known: Collection[str]) -> dict[str, DataFrame]:
+        """The rows of each write that makes up the table, by the name `table/folder`, but for `known` names."""
+        names = {"/".join(commit.folder.split("/")[-2:]): commit for commit in self._current()}
+        return {name: self._scan([commit]) for name, commit in names.items() if name not in known}
+
     def _write_rows(
         self, label: str, rows: DataFrame, files: DataFrame | None, batch: int | None
     ) -> DataFrame:
@@ -204,10 +209,10 @@ class Store:
         return stored
 
 
-def part_pattern(spark: SparkSession, path: str) -> str:
-    """The name pattern of a stored table's newest part files. Any other path is returned as it is."""
+def load_parts(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+    """Load the files named `part-*` of a stored table's last write, or any other path or name pattern."""
     table = StoredTable(spark, path)
-    return f"{table.newest_folder()}/part-*" if table.exists() else path
+    return reader.load(table.newest_folder(), pathGlobFilter="part-*") if table.exists() else reader.load(path)
 
 
 def log_rows(title: str, rows: DataFrame) -> None:

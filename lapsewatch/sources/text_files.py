@@ -16,14 +16,15 @@ def located_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def ordered_lines(located: DataFrame) -> DataFrame:
-    """(file_name, line_no, line), for callers that need the order of lines but not their numbers.
-
-    `file_name` is the whole path, and `line_no` a struct that merely sorts like the line number.
-    """
-    return located.selectExpr(
-        "file_path AS file_name", "struct(split_start, monotonically_increasing_id()) AS line_no", "line"
+def without_headers(located: DataFrame) -> DataFrame:
+    """Drop each file's first line and every repeat of it, without the cost of numbering the lines."""
+    headers = (
+        located.where("split_start = 0")
+        .withColumn("row_id", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("line", "row_id").alias("line"))
     )
+    return located.join(materialize(headers), ["file_path", "line"], "left_anti")
 
 
 def numbered_lines(located: DataFrame) -> DataFrame:

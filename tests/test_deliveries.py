@@ -66,7 +66,7 @@ def test_log_files_count_once_in_any_order(spark, tmp_path, output):
         assert_same_rows(totals, [("a", 120.0, 4, added), ("b", -5.0, 1, 0)])
 
 
-def test_a_late_transaction_is_merged_once_and_still_refreshes_its_member(spark, tmp_path, output):
+def test_features_catch_up_with_a_late_transaction_that_another_job_merged(spark, tmp_path, output):
     history = [transaction("a", "20170101", "20170131"), transaction("a", "20170302", "20170401")]
     late, known = "a,41,30,99,99,1,20170220,20170302,0", "a,41,30,99,99,1,20170101,20170131,0"
     lines = file_lines("1.csv", "h", late, late, known)
@@ -76,5 +76,5 @@ def test_a_late_transaction_is_merged_once_and_still_refreshes_its_member(spark,
 
     for is_new in ([False, False, True], [False, False, False]):
         assert sorted(row.is_new for row in deliveries.merge_transactions(spark, source, output).collect()) == is_new
-    member = deliveries.refresh_interval_features(spark, source, output).first()
+    member = deliveries.refresh_interval_features(spark, delivery_only(before), output).first()
     assert (member.renewal_last, member.renewal_mean) == (10, 30)

@@ -101,10 +101,9 @@ def test_headed_csv_files_give_the_same_features_as_the_table(spark, small, tmp_
     ]
     files = file_lines("a.csv", header, *lines[:99], header, *lines[99:7000])
     write_text_files(tmp_path / TRANSACTIONS.table, files + file_lines("b.csv", header.upper(), *lines[7000:]))
-    assert_same_table(
-        subscriptions.subscription_interval_features(spark, str(tmp_path)),
-        run_sql(small, subscriptions_sql.INTERVAL_FEATURES),
-    )
+    with settings(spark, {**SMALL_SPLITS, "spark.sql.files.maxPartitionBytes": "100000"}):
+        features = subscriptions.subscription_interval_features(spark, str(tmp_path))
+    assert_same_table(features, run_sql(small, subscriptions_sql.INTERVAL_FEATURES))
 
 
 def test_a_csv_history_keeps_rows_with_bad_fields(spark, tmp_path):
