@@ -17,7 +17,14 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorIndexer, VectorSlicer
+from pyspark.ml.feature import (
+    ElementwiseProduct,
+    IndexToString,
+    SQLTransformer,
+    StringIndexerModel,
+    VectorIndexer,
+    VectorSlicer,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +53,9 @@ MAX_ITERATIONS = 200
 SVM_TOLERANCE = 1e-3
 LOGISTIC_TOLERANCE = 1e-4
 
+# They leave out a slot whose deviation in the train rows is under this share of that in the whole sample.
+MIN_TRAIN_DEVIATION = 1e-3
+
 # Every level of every boosted tree is a pass over the data, so the trees are few and shallow.
 BOOSTED_TREES = 12
 BOOSTING_DEPTH = 3
@@ -131,7 +141,7 @@ def fit_logistic_regression(sample: Sample, penalty: float = PENALTY) -> ChurnMo
         maxIter=MAX_ITERATIONS,
         tol=LOGISTIC_TOLERANCE,
     )
-    return _fit(sample, regression, lambda: [fit_scaler(sample.rows)])
+    return _fit(sample, regression, lambda: _linear_stages(sample))
 
 
 def fit_component_tree(sample: Sample, seed: int = DEFAULT_SEED, components: int = COMPONENTS) -> ChurnModel:
@@ -148,8 +158,7 @@ def fit_linear_svm(sample: Sample, penalty: float = PENALTY) -> ChurnModel:
     """A linear SVM on standardized slots. A margin of 0 or more predicts churn."""
     if not sample.has_both_classes:
         return _constant_model(score=0, prediction=1)
-    scaler = fit_scaler(sample.rows)
-    return ChurnModel(PipelineModel([scaler, linear_svm(penalty).fit(scaler.transform(sample.train))]))
+    return ChurnModel(Pipeline(stages=[*_linear_stages(sample), linear_svm(penalty)]).fit(sample.train))
 
 
 def linear_svm(penalty: float = PENALTY) -> LinearSVC:
@@ -187,6 +196,18 @@ def _category_stages(sample: Sample, max_categories: int, slots: Sequence[int] |
     return [slicer, indexer.setInputCol("sliced").fit(slicer.transform(sample.rows))]
 
 
+def _linear_stages(sample: Sample) -> list[Transformer]:
+    """Standardize the slots over the whole sample, and zero those that then hardly vary in the train rows.
+
+    One overflowed value in a test row is enough to flatten a slot like that. Under the penalty it
+    could not matter, but Spark's optimizers divide by its deviation and then fail to fit any slot.
+    """
+    scaler = fit_scaler(sample.rows).setOutputCol("standardized")
+    varies = fit_scaler(sample.train).std.toArray() > MIN_TRAIN_DEVIATION * scaler.std.toArray()
+    mask = ElementwiseProduct(inputCol="standardized", outputCol="scaled", scalingVec=varies.astype(float))
+    return [scaler, mask]
+
+
 def _constant_model(score: float, prediction: int) -> ChurnModel:
     """What is left to say when the train rows hold one class or none."""
     statement = f"SELECT *, double({score}) AS score, {prediction} AS prediction FROM __THIS__"

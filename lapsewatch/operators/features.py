@@ -103,6 +103,13 @@ def point_in_time_table(members: DataFrame, transactions: DataFrame, logs: DataF
     )
 
 
+def subscribers_on(members: DataFrame, transactions: DataFrame, logs: DataFrame, day: date) -> DataFrame:
+    """The features, as known on a day, of the members whose subscription was running on it."""
+    profiles = listener_profiles(members, listening_totals(up_to(logs, "log_date", day)))
+    known = member_features(profiles, transaction_summary(up_to(transactions, "transaction_date", day)))
+    return known.where(F.col("membership_expire_date") >= day_literal(day))
+
+
 def snapshot(entries: DataFrame, totals: DataFrame, day: date) -> DataFrame:
     """Interval and listening features as of one day, from history entries and `totals_between_cutoffs`."""
     return (

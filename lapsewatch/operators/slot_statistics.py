@@ -1,4 +1,4 @@
-"""What each slot says on its own. All functions take examples as (msno, is_churn, slots)."""
+"""What each slot says on its own. Examples are rows of (msno, is_churn, slots)."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.evaluation import roc_auc
-from lapsewatch.operators.slots import SLOT_COUNT, slot_values
+from lapsewatch.operators.slots import SLOT_COUNT, SLOT_NAMES, slot_values
 
 # Sums of doubles depend on their order in the last digits, which must not break ties between members.
 COMPARED_DECIMALS = 6
@@ -18,6 +18,17 @@ def slot_auc(examples: DataFrame) -> DataFrame:
     return _for_every_slot(roc_auc(slot_values(examples).withColumn("score", score), ["slot"]))
 
 
+def slot_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How far every slot has moved between two sets of (msno, slots), as Cliff's delta.
+
+    Over all pairs of an earlier and a later member, `drift` is the share in which the later value
+    is greater minus the share in which it is smaller. Being a matter of ranks, it needs no bins
+    and is not swayed by outliers. It is the ROC area of telling the sets apart, rescaled to -1..1.
+    """
+    both = earlier.withColumn("is_churn", F.lit(0)).unionByName(later.withColumn("is_churn", F.lit(1)))
+    return slot_auc(both).selectExpr("slot", f"array{SLOT_NAMES}[slot] AS slot_name", "2 * auc - 1 AS drift")
+
+
 def label_correlation(examples: DataFrame) -> DataFrame:
     """The Pearson correlation of every slot with the label; null where either is constant."""
     varies = "min(value) < max(value) AND min(is_churn) < max(is_churn)"

@@ -83,6 +83,29 @@ def subscription_spells(transactions: DataFrame, grace_days: int = GRACE_DAYS) -
     )
 
 
+def spell_survival(transactions: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of spells that outlast each length, for first and for later spells.
+
+    A spell whose grace period has not run out is *censored*: it counts as at risk for the days
+    that it has lasted so far, and never as ended. Leaving such spells out would drop the longest.
+    """
+    horizon = _last_covered_day(transactions)
+    lengths = (
+        subscription_spells(transactions, grace_days)
+        .select(
+            F.expr("spell_no > 1 AS is_comeback"),
+            F.greatest(F.datediff(F.least("end_date", horizon), "start_date"), F.lit(0)).alias("days"),
+            (F.date_add("end_date", grace_days) <= horizon).alias("has_ended"),
+        )
+        .groupBy("is_comeback", "days")
+        .agg(F.expr("count_if(has_ended) AS ended"), F.expr("count_if(NOT has_ended) AS censored"))
+    )
+    shortest_first = Window.partitionBy("is_comeback").orderBy("days")
+    return lengths.withColumn(
+        "at_risk", F.expr("sum(ended + censored) OVER (PARTITION BY is_comeback ORDER BY days DESC)")
+    ).withColumn("survival", F.product(F.expr("1 - ended / at_risk")).over(shortest_first))
+
+
 def churn_events(days: DataFrame, horizon: Column, grace_days: int = GRACE_DAYS) -> DataFrame:
     """The `covered_days` whose grace period ran out by `horizon` before the member's next transaction."""
     return (
@@ -100,9 +123,8 @@ def churn_events(days: DataFrame, horizon: Column, grace_days: int = GRACE_DAYS)
 
 def win_back_rates(transactions: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Per month of churn: how many churns were followed by another transaction, and after how many days."""
-    horizon = _last_day(dated_transactions(dated(transactions, "membership_expire_date")))
     return (
-        churn_events(covered_days(transactions), horizon, grace_days)
+        churn_events(covered_days(transactions), _last_covered_day(transactions), grace_days)
         .groupBy(F.trunc("churn_date", "month").alias("churn_month"))
         .agg(
             F.count("*").alias("churned"),
@@ -187,6 +209,10 @@ def _has_churned(grace_days: int) -> Column:
     return F.expr(f"(next_payment <= date_add(expire_date, {grace_days})) IS NOT TRUE")
 
 
+def _last_covered_day(transactions: DataFrame) -> Column:
+    return _last_day(dated_transactions(dated(transactions, "membership_expire_date")))
+
+
 def _last_day(rows: DataFrame) -> Column:
     """The greatest transaction day of the whole table, as a scalar subquery."""
     return rows.agg(F.max("transaction_date")).scalar()

@@ -7,6 +7,20 @@ from lapsewatch.sources.schemas import INTERVAL_COLUMNS, MEASURES
 
 _INTERVALS = ", ".join(INTERVAL_COLUMNS)
 _CHANNEL_INDEX = "coalesce(list_position([9, 3, 4, 7, 16, 13, 10], register_via) - 1, 7)::INT"
+_SLOT_ENTRIES = {
+    "if(city BETWEEN 1 AND 22, city - 1, NULL)": "1",
+    "22": "bd",
+    f"23 + {_CHANNEL_INDEX}": "1",
+    "if(payment_method_id BETWEEN 1 AND 42, 30 + payment_method_id, NULL)": "1",
+    "73": "payment_plan_days",
+    "74": "plan_list_price",
+    "75": "is_auto_renew",
+    "76": "is_cancel",
+    "76 + transaction_month": "1",
+    **{str(slot): name for slot, name in enumerate(INTERVAL_COLUMNS, start=89)},
+    "98": "total_secs",
+    "99": "log_count",
+}
 
 
 def listening_totals(logs: str) -> str:
@@ -27,14 +41,33 @@ def feature_table(labels: str, members: str, transactions: str, logs: str) -> st
     WHERE is_churn IN (0, 1)"""
 
 
-def _one_hot(code: str, width: int) -> str:
-    return f"[(i IS NOT DISTINCT FROM {code})::INT::DOUBLE FOR i IN generate_series(1, {width})]"
+def all_slots(features: str) -> str:
+    """One row per row of a feature table and slot."""
+    return f"""
+    WITH listed AS MATERIALIZED ({_nonzero_slots(features)})
+    SELECT msno, slot, is_churn, coalesce(value, 0) AS value
+    FROM (SELECT msno, is_churn, unnest(range(105))::INT AS slot FROM (SELECT DISTINCT msno, is_churn FROM listed))
+    LEFT JOIN listed USING (msno, is_churn, slot)"""
 
 
-def _up_to(rows: str, column: str, day: str) -> str:
+def up_to(rows: str, column: str, day: str) -> str:
+    """The rows dated on or before a day."""
     return f"SELECT * FROM ({rows}) WHERE {column} <= DATE '{day}'"
 
 
+def _nonzero_slots(features: str) -> str:
+    return f"""
+    SELECT * FROM (
+        SELECT msno, unnest([{", ".join(_SLOT_ENTRIES)}])::INT AS slot, is_churn,
+               unnest([{", ".join(f"{value}::DOUBLE" for value in _SLOT_ENTRIES.values())}]) AS value
+        FROM ({features}))
+    WHERE slot IS NOT NULL AND value != 0"""
+
+
+def _one_hot(code: str, width: int) -> str:
+    return f"[(i IS NOT DISTINCT FROM {code})::INT::DOUBLE FOR i IN generate_series(1, {width})]"
+
+
 def _draw(purpose: str) -> str:
     return f"('0x' || md5('{purpose}:42:' || msno)[1:8])::BIGINT / 4294967296"
 
@@ -54,15 +87,15 @@ EXTENDED_FEATURE_TABLE = f"""
 POINT_IN_TIME_TABLE = feature_table(
     derived_labels(TYPED_TRANSACTIONS, "2016-12-31"),
     "FROM members",
-    _up_to(TYPED_TRANSACTIONS, "transaction_date", "2016-12-31"),
-    _up_to(TYPED_LOGS, "log_date", "2016-12-31"),
+    up_to(TYPED_TRANSACTIONS, "transaction_date", "2016-12-31"),
+    up_to(TYPED_LOGS, "log_date", "2016-12-31"),
 )
 
 MONTHLY_SNAPSHOTS = " UNION ALL ".join(
     f"""SELECT DATE '{day}' AS snapshot_date, msno, {_INTERVALS},
                coalesce(total_secs, 0) AS total_secs, coalesce(log_count, 0) AS log_count
-        FROM ({interval_features(_up_to(TYPED_TRANSACTIONS, "transaction_date", day))})
-        LEFT JOIN ({listening_totals(_up_to(TYPED_LOGS, "log_date", day))}) USING (msno)"""
+        FROM ({interval_features(up_to(TYPED_TRANSACTIONS, "transaction_date", day))})
+        LEFT JOIN ({listening_totals(up_to(TYPED_LOGS, "log_date", day))}) USING (msno)"""
     for day in ("2016-09-30", "2016-10-31", "2016-11-30", "2016-12-31", "2017-01-31", "2017-02-28")
 )
 
@@ -78,32 +111,9 @@ ENCODED_TRANSACTIONS = f"""
            {_one_hot("month(transaction_date)", 12)} AS month_onehot
     FROM ({subscriptions_sql.LATEST_TRANSACTION})"""
 
-_SLOT_ENTRIES = {
-    "if(city BETWEEN 1 AND 22, city - 1, NULL)": "1",
-    "22": "bd",
-    f"23 + {_CHANNEL_INDEX}": "1",
-    "if(payment_method_id BETWEEN 1 AND 42, 30 + payment_method_id, NULL)": "1",
-    "73": "payment_plan_days",
-    "74": "plan_list_price",
-    "75": "is_auto_renew",
-    "76": "is_cancel",
-    "76 + transaction_month": "1",
-    **{str(slot): name for slot, name in enumerate(INTERVAL_COLUMNS, start=89)},
-    "98": "total_secs",
-    "99": "log_count",
-}
-NONZERO_SLOTS = f"""
-    SELECT * FROM (
-        SELECT msno, unnest([{", ".join(_SLOT_ENTRIES)}])::INT AS slot, is_churn,
-               unnest([{", ".join(f"{value}::DOUBLE" for value in _SLOT_ENTRIES.values())}]) AS value
-        FROM ({FEATURE_TABLE}))
-    WHERE slot IS NOT NULL AND value != 0"""
+NONZERO_SLOTS = _nonzero_slots(FEATURE_TABLE)
 
-ALL_SLOTS = f"""
-    WITH listed AS MATERIALIZED ({NONZERO_SLOTS})
-    SELECT msno, slot, is_churn, coalesce(value, 0) AS value
-    FROM (SELECT msno, is_churn, unnest(range(105))::INT AS slot FROM (SELECT DISTINCT msno, is_churn FROM listed))
-    LEFT JOIN listed USING (msno, is_churn, slot)"""
+ALL_SLOTS = all_slots(FEATURE_TABLE)
 
 KEPT_MEMBERS = f"SELECT msno, is_churn, is_churn = 1 OR {_draw('rebalance')} < 0.07 AS kept FROM ({FEATURE_TABLE})"
 

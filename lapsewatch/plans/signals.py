@@ -1,13 +1,16 @@
 """Jobs that measure, without fitting a model, what the features say about churn."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models.classifiers import FOREST_CATEGORIES, TREE_CATEGORIES
 from lapsewatch.operators import evaluation, profiling, slot_statistics
-from lapsewatch.operators.features import known_labels
+from lapsewatch.operators.features import known_labels, subscribers_on
 from lapsewatch.operators.history import latest_transaction
 from lapsewatch.operators.slots import with_slots
 from lapsewatch.operators.usage import plausible_seconds
+from lapsewatch.plans.default_days import HISTORY_END, LABEL_CUTOFF
 from lapsewatch.plans.features import feature_rows
 from lapsewatch.sources.inputs import Inputs, Source
 
@@ -47,6 +50,15 @@ def label_correlation(spark: SparkSession, source: Source) -> DataFrame:
     return slot_statistics.label_correlation(_examples(spark, source))
 
 
+def feature_drift(
+    spark: SparkSession, source: Source, earlier: date = LABEL_CUTOFF, later: date = HISTORY_END
+) -> DataFrame:
+    """Show which slots have shifted between the subscribers of two days, a sign that a model needs refitting."""
+    inputs = Inputs(spark, source)
+    subscribers = (subscribers_on(inputs.members, inputs.transactions, inputs.logs, day) for day in (earlier, later))
+    return slot_statistics.slot_drift(*map(with_slots, subscribers))
+
+
 def index_categorical_slots(spark: SparkSession, source: Source) -> DataFrame:
     """Find the slots that the tree and the forest treat as categories, and number their values."""
     return slot_statistics.categorical_values(_examples(spark, source), (TREE_CATEGORIES, FOREST_CATEGORIES))

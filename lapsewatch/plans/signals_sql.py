@@ -1,10 +1,37 @@
 """The results of the signal jobs in DuckDB SQL."""
 
-from lapsewatch.plans.features_sql import ALL_SLOTS, FEATURE_TABLE
-from lapsewatch.plans.subscriptions_sql import LATEST_TRANSACTION
+from lapsewatch.operators.slots import SLOT_NAMES
+from lapsewatch.plans.features_sql import ALL_SLOTS, FEATURE_TABLE, all_slots, feature_table, up_to
+from lapsewatch.plans.listening_sql import TYPED_LOGS
+from lapsewatch.plans.subscriptions_sql import LATEST_TRANSACTION, TYPED_TRANSACTIONS, numbered_history
 
 _EVERY_SLOT = "SELECT unnest(range(105))::INT AS slot"
 
+
+def _slot_auc(slots: str) -> str:
+    """The rank-sum form of the area under the ROC curve, with tied values sharing their mean rank."""
+    return f"""
+    WITH ranked AS (
+        SELECT slot, is_churn, (rank() OVER by_value + count(*) OVER by_value) / 2 AS mean_rank
+        FROM ({slots})
+        WINDOW by_value AS (PARTITION BY slot ORDER BY round(value, 6))),
+    sums AS (
+        SELECT slot, sum(is_churn * mean_rank) AS rank_sum, sum(is_churn) AS churned, sum(1 - is_churn) AS retained
+        FROM ranked
+        GROUP BY slot)
+    SELECT slot, (rank_sum - churned * (churned + 1) / 2) / nullif(churned * retained, 0) AS auc
+    FROM ({_EVERY_SLOT}) LEFT JOIN sums USING (slot)"""
+
+
+def _subscribers(day: str, label: int) -> str:
+    """The feature table of the members subscribed on a day, all with the same label."""
+    seen = up_to(TYPED_TRANSACTIONS, "transaction_date", day)
+    running = f"""
+        SELECT msno, {label} AS is_churn FROM ({numbered_history(seen)})
+        WHERE seq_no = 1 AND membership_expire_date >= DATE '{day}'"""
+    return feature_table(running, "FROM members", seen, up_to(TYPED_LOGS, "log_date", day))
+
+
 CHURN_BY_SEGMENT = f"""
     WITH features AS MATERIALIZED ({FEATURE_TABLE})
     SELECT column_name, coalesce(value::VARCHAR, 'missing') AS segment, count(*) AS member_count,
@@ -55,18 +82,12 @@ LISTENING_ROC_CURVE = """
            (fp + churned - tp) / (churned + retained) AS error
     FROM points"""
 
-# The rank-sum form of the area under the ROC curve, with tied values sharing their mean rank.
-SLOT_AUC = f"""
-    WITH ranked AS (
-        SELECT slot, is_churn, (rank() OVER by_value + count(*) OVER by_value) / 2 AS mean_rank
-        FROM ({ALL_SLOTS})
-        WINDOW by_value AS (PARTITION BY slot ORDER BY round(value, 6))),
-    sums AS (
-        SELECT slot, sum(is_churn * mean_rank) AS rank_sum, sum(is_churn) AS churned, sum(1 - is_churn) AS retained
-        FROM ranked
-        GROUP BY slot)
-    SELECT slot, (rank_sum - churned * (churned + 1) / 2) / nullif(churned * retained, 0) AS auc
-    FROM ({_EVERY_SLOT}) LEFT JOIN sums USING (slot)"""
+SLOT_AUC = _slot_auc(ALL_SLOTS)
+
+_TWO_DAYS = f"{_subscribers('2016-12-31', 0)} UNION ALL {_subscribers('2017-02-28', 1)}"
+SLOT_DRIFT = f"""
+    SELECT slot, {list(SLOT_NAMES)}[slot + 1] AS slot_name, 2 * auc - 1 AS drift
+    FROM ({_slot_auc(all_slots(_TWO_DAYS))})"""
 
 LABEL_CORRELATION = f"""
     SELECT slot, CASE WHEN count(DISTINCT value) > 1 AND count(DISTINCT is_churn) > 1

@@ -83,6 +83,11 @@ def subscription_spells(spark: SparkSession, source: Source, grace_days: int = G
     return subscriptions.subscription_spells(Inputs(spark, source).transactions, grace_days)
 
 
+def subscription_survival(spark: SparkSession, source: Source, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Estimate how long new and returning members stay, allowing for spells that are still running."""
+    return subscriptions.spell_survival(Inputs(spark, source).transactions, grace_days)
+
+
 def monthly_churn_rates(spark: SparkSession, source: Source, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Count for every month the subscriptions due to expire and those that were not renewed."""
     return subscriptions.monthly_churn_rates(Inputs(spark, source).transactions, grace_days)

@@ -165,6 +165,23 @@ SUBSCRIPTION_SPELLS = f"""
     FROM numbered
     GROUP BY ALL"""
 
+SPELL_SURVIVAL = f"""
+    WITH spells AS (
+        SELECT *, (SELECT max(transaction_date) FROM ({TRANSACTION_DAYS}) WHERE expire_date IS NOT NULL) AS horizon
+        FROM ({SUBSCRIPTION_SPELLS})),
+    lengths AS (
+        SELECT spell_no > 1 AS is_comeback, greatest(least(end_date, horizon) - start_date, 0)::INT AS days,
+               count(*) FILTER (end_date + 30 <= horizon) AS ended,
+               count(*) FILTER (end_date + 30 > horizon) AS censored
+        FROM spells
+        GROUP BY ALL),
+    exposed AS (
+        SELECT *, (SELECT sum(ended + censored) FROM lengths longer
+                   WHERE longer.is_comeback = lengths.is_comeback AND longer.days >= lengths.days)::BIGINT AS at_risk
+        FROM lengths)
+    SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY is_comeback ORDER BY days) AS survival
+    FROM exposed"""
+
 MONTHLY_CHURN_RATES = f"""
     WITH days AS ({TRANSACTION_DAYS}),
     candidates AS (SELECT *, date_trunc('month', expire_date)::DATE AS month_start FROM days),

@@ -38,6 +38,7 @@ STATEMENTS = {
     subscriptions.current_subscription: subscriptions_sql.CURRENT_SUBSCRIPTION,
     subscriptions.derive_churn_labels: subscriptions_sql.DERIVED_LABELS,
     subscriptions.subscription_spells: subscriptions_sql.SUBSCRIPTION_SPELLS,
+    subscriptions.subscription_survival: subscriptions_sql.SPELL_SURVIVAL,
     subscriptions.monthly_churn_rates: subscriptions_sql.MONTHLY_CHURN_RATES,
     subscriptions.win_back_rates: subscriptions_sql.WIN_BACK_RATES,
     subscriptions.cohort_retention: subscriptions_sql.COHORT_RETENTION,
@@ -82,6 +83,7 @@ STATEMENTS = {
     signals.listening_roc_curve: signals_sql.LISTENING_ROC_CURVE,
     signals.feature_roc_auc: signals_sql.SLOT_AUC,
     signals.label_correlation: signals_sql.LABEL_CORRELATION,
+    signals.feature_drift: signals_sql.SLOT_DRIFT,
     signals.index_categorical_slots: signals_sql.CATEGORICAL_VALUES,
     live_listening.stream_ingest_user_logs: live_listening_sql.LOG_FILE_SUMMARY,
     live_listening.stream_usage_totals: live_listening_sql.TOTALS_WITH_LAST_DAY,

@@ -2,14 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
+from lapsewatch.models import classifiers
+from lapsewatch.models.sample import Sample
+from lapsewatch.operators.sampling import with_split
 from lapsewatch.operators.slots import SLOT_NAMES
-from lapsewatch.plans import training
+from lapsewatch.plans import features_sql, training
 from lapsewatch.sources.store import Store
 from tests.messy import planted_tables
 from tests.model_support import examples_of, follow_rules, mean_recall, run_jobs
-from tests.support import listening, transaction, write_tables
+from tests.support import listening, run_sql, transaction, write_tables
 
 SIGNAL = SLOT_NAMES.index("is_cancel")
 PREDICTORS = [
@@ -77,6 +81,15 @@ def test_rules_route_odd_and_unseen_values_as_their_counts_say(results, examples
         assert set(follow_rules(rules, slots, members.is_churn.to_numpy())) <= {0, 1}
 
 
+@pytest.mark.parametrize("fit", [classifiers.fit_linear_svm, classifiers.fit_logistic_regression])
+def test_one_overflowed_value_outside_the_train_rows_does_not_stop_a_linear_fit(spark, planted, fit):
+    table = with_split(spark.createDataFrame(run_sql(planted, features_sql.FEATURE_TABLE)))
+    overflowed = table.where("split = 'test'").first().msno
+    seconds = F.when(F.col("msno") == overflowed, 9.2e15).otherwise(F.col("total_secs"))
+    sample = Sample.of(table.withColumn("total_secs", seconds))
+    assert fit(sample).score(sample.train).selectExpr("avg(int(prediction = is_churn))").first()[0] >= 0.9
+
+
 def test_nothing_after_the_cutoff_moves_a_backtest_probability(spark, planted, tmp_path):
     tables = planted_tables()
     for msno, _ in tables["churn_labels"][::2]:
