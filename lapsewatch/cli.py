@@ -42,7 +42,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, store its result under the output folder, and print its first rows."""
+    """Run one job and print its first rows. A job that writes no tables of its own has its result stored."""
     options = vars(_parser().parse_args(arguments))
     name, folder, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     job = jobs()[name]
@@ -51,16 +51,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"lapsewatch {name}").getOrCreate()
     paths = {table: options.pop(table) or (folder and locate(spark, folder, table)) for table in _INPUT_NAMES}
     source = {table: path for table, path in paths.items() if path}
+    keep_result = options.pop("keep_result")
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, source, output_dir=output_dir, **options)
-    else:
-        result = Store(spark, output_dir).publish(name, job(spark, source, **options))
+        options["output_dir"] = output_dir
+    result = job(spark, source, **options)
+    if keep_result or "output_dir" not in options:
+        result = Store(spark, output_dir).publish(f"results/{name}", result)
     result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
     paths = argparse.ArgumentParser(add_help=False)
     paths.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps its tables")
+    paths.add_argument("--keep-result", action="store_true", help="always store the returned rows as results/JOB")
     inputs = paths.add_argument_group("inputs", "Each is looked for in the data folder unless its path is given.")
     inputs.add_argument("--data", metavar="FOLDER")
     for table in _INPUT_NAMES:

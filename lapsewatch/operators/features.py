@@ -79,6 +79,18 @@ def feature_table(
     return attach_labels(labels, member_features(profiles, transaction_summary(transactions, intervals)))
 
 
+def feature_table_of_few(labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame) -> DataFrame:
+    """The same rows as `feature_table`, computed faster when the labels cover only a small part of the members.
+
+    Other members are dropped before their histories are walked. If the labels turn out small
+    enough to broadcast, Spark moves these semi-joins below the aggregations and down to the scans.
+    """
+    labels = materialize(labels)
+    totals = listening_totals(logs).join(labels, "msno", "left_semi")
+    entries = history_entries(transactions).join(labels, "msno", "left_semi")
+    return attach_labels(labels, member_features(listener_profiles(members, totals), summarize_history(entries)))
+
+
 def extended_feature_table(
     labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame
 ) -> DataFrame:
@@ -93,9 +105,11 @@ def extended_feature_table(
     )
 
 
-def point_in_time_table(members: DataFrame, transactions: DataFrame, logs: DataFrame, as_of: date) -> DataFrame:
-    """A feature table free of leaks: features as known on `as_of`, labels from what happened later."""
-    return feature_table(
+def inputs_as_of(
+    members: DataFrame, transactions: DataFrame, logs: DataFrame, as_of: date
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The inputs of a feature table without leaks: labels from what happened after `as_of`, and what was known then."""
+    return (
         derive_labels(transactions, as_of),
         members,
         up_to(transactions, "transaction_date", as_of),

@@ -86,16 +86,16 @@ def subscription_spells(transactions: DataFrame, grace_days: int = GRACE_DAYS) -
 def spell_survival(transactions: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """The Kaplan-Meier estimate of the share of spells that outlast each length, for first and for later spells.
 
-    A spell whose grace period has not run out is *censored*: it counts as at risk for the days
-    that it has lasted so far, and never as ended. Leaving such spells out would drop the longest.
+    An end is only known a grace period later, so spells are followed up to that long before the
+    last transaction. One that runs on is *censored*: at risk until then, and never counted as ended.
     """
-    horizon = _last_covered_day(transactions)
+    horizon = F.date_sub(_last_covered_day(transactions), grace_days)
     lengths = (
         subscription_spells(transactions, grace_days)
         .select(
             F.expr("spell_no > 1 AS is_comeback"),
             F.greatest(F.datediff(F.least("end_date", horizon), "start_date"), F.lit(0)).alias("days"),
-            (F.date_add("end_date", grace_days) <= horizon).alias("has_ended"),
+            (F.col("end_date") <= horizon).alias("has_ended"),
         )
         .groupBy("is_comeback", "days")
         .agg(F.expr("count_if(has_ended) AS ended"), F.expr("count_if(NOT has_ended) AS censored"))

@@ -63,7 +63,7 @@ def point_in_time_training_set(
     Writes `training_sets/<as_of>`, leaving the tables of other days alone.
     """
     inputs = Inputs(spark, source)
-    rows = features.point_in_time_table(inputs.members, inputs.transactions, inputs.logs, as_of)
+    rows = features.feature_table(*features.inputs_as_of(inputs.members, inputs.transactions, inputs.logs, as_of))
     return Store(spark, output_dir).publish(f"training_sets/{as_of}", rows)
 
 

@@ -170,7 +170,7 @@ SPELL_SURVIVAL = f"""
         SELECT *, (SELECT max(transaction_date) FROM ({TRANSACTION_DAYS}) WHERE expire_date IS NOT NULL) AS horizon
         FROM ({SUBSCRIPTION_SPELLS})),
     lengths AS (
-        SELECT spell_no > 1 AS is_comeback, greatest(least(end_date, horizon) - start_date, 0)::INT AS days,
+        SELECT spell_no > 1 AS is_comeback, greatest(least(end_date, horizon - 30) - start_date, 0)::INT AS days,
                count(*) FILTER (end_date + 30 <= horizon) AS ended,
                count(*) FILTER (end_date + 30 > horizon) AS censored
         FROM spells

@@ -20,7 +20,15 @@ from lapsewatch.models.sample import Sample
 from lapsewatch.operators import features, profiling
 from lapsewatch.operators.evaluation import CONFUSION_COLUMNS, calibration, confusion, evaluate
 from lapsewatch.operators.features import EXTENDED_COLUMNS
-from lapsewatch.operators.sampling import is_held_out, is_kept, split_sizes, true_probability, with_split
+from lapsewatch.operators.sampling import (
+    RETAINED_SHARE,
+    TRAIN_SHARE,
+    is_held_out,
+    is_kept,
+    split_sizes,
+    true_probability,
+    with_split,
+)
 from lapsewatch.operators.slots import MONTH_SLOTS, SLOT_COUNT, with_vector
 from lapsewatch.operators.usage import listening_totals
 from lapsewatch.plans.default_days import EARLIER_LABEL_CUTOFF, HISTORY_END, LABEL_CUTOFF
@@ -39,6 +47,8 @@ def churn_training_run(
     source: Source,
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
+    retained_share: float = RETAINED_SHARE,
+    train_share: float = TRAIN_SHARE,
     interval_parts: str | None = None,
 ) -> DataFrame:
     """Go all the way from the four inputs to a fitted tree, forest and linear SVM, and report their errors.
@@ -55,7 +65,7 @@ def churn_training_run(
             lambda: store.publish("category_domains", profiling.category_domains(inputs.members, inputs.transactions)),
         ],
     )
-    table = with_split(joined, seed)
+    table = with_split(joined, seed, retained_share, train_share)
     sample = Sample.of(table)
     tree, forest, svm, *_ = side_by_side(
         spark,
@@ -198,7 +208,7 @@ def random_forest_rules(
 
 def forest_feature_importance(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank the slots by how much the random forest relies on them."""
-    sample = _sample(feature_rows(Inputs(spark, source)), seed)
+    sample = draw_sample(Inputs(spark, source), seed)
     return rules.slot_importance(spark, classifiers.fit_random_forest(sample, seed))
 
 
@@ -214,12 +224,12 @@ def logistic_coefficients(spark: SparkSession, source: Source) -> DataFrame:
 
 def compare_models(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
     """Compare all five classifiers on one shared split."""
-    return experiments.compare_models(_sample(feature_rows(Inputs(spark, source)), seed), seed)
+    return experiments.compare_models(draw_sample(Inputs(spark, source), seed), seed)
 
 
 def feature_ablation(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure what the interval and the listening features add to the decision tree's accuracy."""
-    return experiments.feature_ablation(_sample(feature_rows(Inputs(spark, source)), seed), seed)
+    return experiments.feature_ablation(draw_sample(Inputs(spark, source), seed), seed)
 
 
 def extended_feature_gain(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -229,8 +239,8 @@ def extended_feature_gain(spark: SparkSession, source: Source, seed: int = DEFAU
         "with_subscription_details": SLOT_COUNT + EXTENDED_COLUMNS.index("mean_lapse_days") + 1,
         "with_recent_listening": SLOT_COUNT + len(EXTENDED_COLUMNS),
     }
-    table = features.extended_feature_table(*Inputs(spark, source).histories)
-    return experiments.feature_ablation(_sample(table, seed, EXTENDED_COLUMNS), seed, groups)
+    table = materialize(features.extended_feature_table(*Inputs(spark, source).histories).where(is_kept(seed)))
+    return experiments.feature_ablation(Sample.of(with_split(table, seed), EXTENDED_COLUMNS), seed, groups)
 
 
 def churn_calibration(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -247,7 +257,7 @@ def churn_calibration(spark: SparkSession, source: Source, seed: int = DEFAULT_S
 
 def tune_models(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
     """Choose the tree's depth, the forest's size and the SVM's penalty on validation rows; test the winners."""
-    return experiments.tune_models(_sample(feature_rows(Inputs(spark, source)), seed), seed)
+    return experiments.tune_models(draw_sample(Inputs(spark, source), seed), seed)
 
 
 def score_current_members(
@@ -270,7 +280,8 @@ def score_current_members(
         saved = StoredTable(spark, model_path)
     else:
         members, saved = materialize(members), store.table("churn_tree")
-        save_churn_tree(features.attach_labels(inputs.labels, members), saved, seed)
+        sample = Sample.of(with_split(features.attach_labels(inputs.labels, members), seed))
+        classifiers.fit_decision_tree(sample, seed).save(saved)
     current = members.withColumnRenamed("membership_expire_date", "expire_date").where(
         F.col("expire_date") >= day_literal(scoring_day)
     )
@@ -292,25 +303,32 @@ def out_of_time_backtest(
     """
     inputs, store = Inputs(spark, source), Store(spark, output_dir)
 
-    def table_as_of(day: date, transactions: DataFrame) -> DataFrame:
-        return materialize(features.point_in_time_table(inputs.members, transactions, inputs.logs, day))
-
     def fit_earlier() -> ChurnModel:
-        table = table_as_of(train_as_of, up_to(inputs.transactions, "transaction_date", test_as_of))
+        known = up_to(inputs.transactions, "transaction_date", test_as_of)
+        table = _kept_table(features.inputs_as_of(inputs.members, known, inputs.logs, train_as_of), seed)
         lasting_slots = [slot for slot in range(SLOT_COUNT) if slot not in MONTH_SLOTS]
-        sample = Sample.of(with_split(table, seed, train_share=1.0))
-        return classifiers.fit_decision_tree(sample, seed, slots=lasting_slots)
+        return classifiers.fit_decision_tree(Sample.of(_all_for_training(table)), seed, slots=lasting_slots)
+
+    def build_later() -> DataFrame:
+        histories = features.inputs_as_of(inputs.members, inputs.transactions, inputs.logs, test_as_of)
+        return materialize(features.feature_table(*histories))
 
-    model, later = side_by_side(spark, [fit_earlier, lambda: table_as_of(test_as_of, inputs.transactions)])
+    model, later = side_by_side(spark, [fit_earlier, build_later])
     predictions = store.publish("backtest_predictions", model.score_members(later, "is_churn"))
     scored = predictions.withColumns({"as_of": day_literal(test_as_of), "score": F.col("churn_probability")})
     store.report("backtest_metrics", evaluate(scored, ["as_of"]))
     return predictions
 
 
-def save_churn_tree(feature_table: DataFrame, saved: StoredTable, seed: int) -> None:
-    """Fit the decision tree on the train rows of a feature table, and save it."""
-    classifiers.fit_decision_tree(_sample(feature_table, seed), seed).save(saved)
+def draw_sample(inputs: Inputs, seed: int) -> Sample:
+    """The train and test rows, for a job that needs no others."""
+    return Sample.of(with_split(_kept_table(inputs.histories, seed), seed))
+
+
+def _kept_table(histories: Sequence[DataFrame], seed: int) -> DataFrame:
+    """The feature rows that rebalancing keeps. The draw needs only id and label, so it comes before the features."""
+    labels, *others = histories
+    return materialize(features.feature_table_of_few(labels.where(is_kept(seed)), *others))
 
 
 def _split_table(spark: SparkSession, source: Source, seed: int) -> DataFrame:
@@ -318,13 +336,12 @@ def _split_table(spark: SparkSession, source: Source, seed: int) -> DataFrame:
     return materialize(with_split(feature_rows(Inputs(spark, source)), seed))
 
 
-def _sample(feature_table: DataFrame, seed: int, extra_columns: Sequence[str] = ()) -> Sample:
-    """The train and test rows, for a job that needs no others."""
-    return Sample.of(materialize(with_split(feature_table, seed).where(is_kept(seed))), extra_columns)
+def _whole_sample(spark: SparkSession, source: Source) -> Sample:
+    return Sample.of(_all_for_training(materialize(feature_rows(Inputs(spark, source)))))
 
 
-def _whole_sample(spark: SparkSession, source: Source) -> Sample:
-    return Sample.of(materialize(feature_rows(Inputs(spark, source))).withColumn("split", F.lit("train")))
+def _all_for_training(table: DataFrame) -> DataFrame:
+    return table.withColumn("split", F.lit("train"))
 
 
 def _publish_predictions(store: Store, name: str, model: ChurnModel, table: DataFrame) -> DataFrame:

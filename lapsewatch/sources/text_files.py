@@ -33,12 +33,12 @@ def numbered_lines(located: DataFrame) -> DataFrame:
     Row ids are consecutive within a split, so only the splits' sizes have to be added up and no
     file is sorted in one task. The ids are stored first, as a second scan may split files differently.
     """
-    lines = materialize(located.drop("file_path").withColumn("row_id", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_name", "split_start").agg(
+    lines = materialize(located.withColumn("row_id", F.monotonically_increasing_id()))
+    splits = lines.groupBy("file_path", "split_start").agg(
         F.count("*").alias("lines"), F.max("row_id").alias("last_id")
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select("file_name", "split_start", (lines_so_far - F.col("last_id")).alias("shift"))
-    return lines.join(materialize(shifts), ["file_name", "split_start"]).selectExpr(
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = splits.select("file_path", "split_start", (lines_so_far - F.col("last_id")).alias("shift"))
+    return lines.join(materialize(shifts), ["file_path", "split_start"]).selectExpr(
         "file_name", "row_id + shift AS line_no", "line"
     )

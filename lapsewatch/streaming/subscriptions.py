@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.concurrency import side_by_side
 from lapsewatch.functions.dates import day_literal
 from lapsewatch.functions.draws import DEFAULT_SEED
-from lapsewatch.models.classifiers import ChurnModel
-from lapsewatch.operators.features import attach_labels, listener_profiles, member_features, transaction_summary
+from lapsewatch.models.classifiers import ChurnModel, fit_decision_tree
+from lapsewatch.operators.features import listener_profiles, member_features
 from lapsewatch.operators.history import history_entries, latest_transaction, merge_entries
 from lapsewatch.operators.intervals import summarize_history
 from lapsewatch.operators.subscriptions import GRACE_DAYS, churn_events, covered_days
 from lapsewatch.operators.usage import listening_totals
-from lapsewatch.plans.training import save_churn_tree
+from lapsewatch.plans.training import draw_sample
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.schemas import INTERVAL_COLUMNS, TRANSACTIONS
 from lapsewatch.sources.scratch import materialize
@@ -75,14 +76,19 @@ def stream_churn_scores(
     inputs, store = Inputs(spark, source), Store(spark, output_dir)
     scores = store.table("live_churn_scores")
     entries, fixed = state_table(scores, "entries"), state_table(scores, "profiles")
-    if not fixed.exists():
-        fixed.replace(listener_profiles(inputs.members, listening_totals(inputs.logs)))
-    profiles = fixed.read()
-    saved = StoredTable(spark, model_path) if model_path else store.table("churn_tree")
-    if not model_path and not saved.exists():
-        members = member_features(profiles, transaction_summary(inputs.transactions))
-        save_churn_tree(attach_labels(inputs.labels, members), saved, seed)
-    model = ChurnModel.load(saved)
+
+    def stored_profiles() -> DataFrame:
+        if not fixed.exists():
+            fixed.replace(listener_profiles(inputs.members, listening_totals(inputs.logs)))
+        return fixed.read()
+
+    def saved_model() -> ChurnModel:
+        saved = StoredTable(spark, model_path) if model_path else store.table("churn_tree")
+        if not model_path and not saved.exists():
+            fit_decision_tree(draw_sample(inputs, seed), seed).save(saved)
+        return ChurnModel.load(saved)
+
+    profiles, model = side_by_side(spark, [stored_profiles, saved_model])
 
     def apply_batch(transactions: DataFrame, batch: int | None) -> None:
         summary = summarize_history(absorb(entries, history_entries(transactions), batch, merge_entries))

@@ -26,7 +26,7 @@ def test_options_reach_the_job(spark, source, tmp_path):
 def test_a_job_that_stores_nothing_has_its_result_stored_and_shown(spark, source, tmp_path, capsys):
     output, transactions = str(tmp_path / "out"), f"{source}/member_transactions.parquet"
     cli.main(["current_subscription", "--member-transactions", transactions, "--output", output])
-    assert Store(spark, output).table("current_subscription").read().count() == 2
+    assert Store(spark, output).table("results/current_subscription").read().count() == 2
     assert "2017-03-10" in capsys.readouterr().out
 
 

@@ -2,9 +2,12 @@
 
 import math
 from collections import defaultdict
+from itertools import pairwise
 from statistics import fmean, pstdev
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapsewatch.operators import history, intervals
@@ -45,6 +48,11 @@ GAPS = {
 }
 
 
+def feature_row(msno: str, walks) -> tuple:
+    summaries = [(float(gaps[0]), fmean(gaps), math.sqrt(fmean(gaps))) if gaps else (0.0,) * 3 for gaps in walks]
+    return (msno, *(value for summary in summaries for value in summary))
+
+
 @pytest.fixture
 def transactions(spark):
     return small_frame(spark, HISTORIES, TRANSACTIONS.history_schema)
@@ -64,10 +72,7 @@ def test_gap_lists(transactions):
 
 
 def test_features_are_newest_gap_mean_and_root_of_the_mean(transactions):
-    def summary(gaps: list[int]) -> tuple:
-        return (float(gaps[0]), fmean(gaps), math.sqrt(fmean(gaps))) if gaps else (0.0, 0.0, 0.0)
-
-    expected = [(msno, *(value for gaps in walks for value in summary(gaps))) for msno, walks in GAPS.items()]
+    expected = [feature_row(msno, walks) for msno, walks in GAPS.items()]
     assert_same_rows(intervals.interval_features(transactions).collect(), expected)
 
 
@@ -79,6 +84,38 @@ def test_deviations_tell_no_gap_from_a_gap_of_zero(transactions):
     assert_same_rows(intervals.interval_deviations(transactions).collect(), expected)
 
 
+def walk_by_hand(rows: list[tuple]) -> list[list[int]]:
+    """The gaps of the three walks over (day, expiry, is_cancel, is_auto_renew), one row at a time."""
+    newest, *older = sorted(rows, key=lambda row: [-99 if value is None else value for value in row], reverse=True)
+    renewals = [row for row in older if row[2:] == (0, 1)]
+    suspensions = [row for row in older if row[2] == 1 or row[3] == 0]
+    gaps = [[newer[0] - row[0] for newer, row in pairwise([newest, *chain])] for chain in (renewals, suspensions)]
+    anchor, early = newest[0], []
+    for day, expiry, _, _ in renewals:
+        if expiry is not None and expiry > anchor:
+            early.append(expiry - anchor)
+            anchor = day
+    return [*gaps, early]
+
+
+FLAGS = st.sampled_from([(0, 1)] * 6 + [(1, 1), (0, 0), (None, 1), (0, None), (2, 0), (-1, 1)])
+DAYS = st.tuples(st.integers(1, 6), st.sampled_from([*range(1, 10), None]))
+ROWS = st.builds(lambda days, flags: days + flags, DAYS, FLAGS)
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(ROWS, min_size=1, max_size=12), min_size=60, max_size=60))
+def test_any_histories_are_summarized_like_a_walk_by_hand(spark, histories):
+    rows = [
+        transaction(str(member), f"2017010{day}", f"2017010{expiry}", auto_renew, cancel)
+        for member, rows in enumerate(histories)
+        for day, expiry, cancel, auto_renew in rows
+    ]
+    features = intervals.interval_features(small_frame(spark, rows, TRANSACTIONS.history_schema))
+    expected = [feature_row(str(member), walk_by_hand(rows)) for member, rows in enumerate(histories)]
+    assert_same_rows(features.collect(), expected)
+
+
 def test_a_million_rows_of_one_member_collapse_before_they_meet(spark):
     days, copies = 500, 2_000
     rows = spark.range(days * copies).selectExpr(

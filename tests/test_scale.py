@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators import evaluation, features, lookback, skew, usage
 from lapsewatch.operators.history import latest_transaction
-from lapsewatch.plans import deliveries, deliveries_sql, listening, signals, subscriptions
+from lapsewatch.plans import deliveries, deliveries_sql, features_sql, listening, signals, subscriptions
 from lapsewatch.sources.inputs import Inputs
 from lapsewatch.sources.schemas import LOGS
 from lapsewatch.sources.scratch import small_frame
@@ -67,6 +67,14 @@ def test_delivery_is_merged_alike_without_broadcasts(spark, messy):
         assert_same_table(refreshed, run_sql(messy, deliveries_sql.REFRESHED_INTERVAL_FEATURES))
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_features_of_a_few_members_equal_their_rows_of_the_whole_table(spark, messy, threshold):
+    labels, *others = Inputs(spark, messy).histories
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        churners = features.feature_table_of_few(labels.where("is_churn = 1"), *others)
+        assert_same_table(churners, run_sql(messy, f"FROM ({features_sql.FEATURE_TABLE}) WHERE is_churn = 1"))
+
+
 def test_huge_constant_values_have_no_spread_and_no_trend(spark):
     rows = [log_row("a", f"201702{day:02}", seconds=4294967.296) for day in (1, 1, 1, 2, 7, 7, 28)]
     logs = small_frame(spark, rows, LOGS.history_schema)

@@ -1,5 +1,7 @@
 """Streams whose input arrives in pieces and out of order, and which are stopped along the way."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -60,6 +62,31 @@ def test_a_stopped_stream_ends_with_the_batch_result(spark, messy, tmp_path, mon
     assert_same_table(job(spark, source, output, files_per_batch=1), run_sql(messy, sql))
 
 
+def test_a_watching_stream_takes_files_until_it_is_stopped(spark, tmp_path):
+    table = Store(spark, str(tmp_path / "out")).table("live_latest_transaction")
+
+    def deliver(msno: str) -> None:
+        write_rows(tmp_path / "unfinished", TRANSACTIONS.table, [transaction(msno, "20170101", "20170131")])
+        (tmp_path / "unfinished").rename(tmp_path / TRANSACTIONS.table / f"{msno}.parquet")
+        deadline = time.monotonic() + 300
+        while not (table.exists() and table.read().where(f"msno = '{msno}'").count()):
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.5)
+
+    (tmp_path / TRANSACTIONS.table).mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = subscriptions.stream_latest_transaction
+        watching = pool.submit(job, spark, str(tmp_path), str(tmp_path / "out"), every="1 second")
+        try:
+            deliver("a")
+            deliver("b")
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert watching.result().count() == 2
+
+
 def test_churn_falls_due_with_the_data_and_a_late_payment_withdraws_it(spark, tmp_path):
     def deliver(number: int, *rows: tuple) -> list[tuple]:
         write_rows(tmp_path / TRANSACTIONS.table / f"{number}.parquet", TRANSACTIONS.table, rows)
