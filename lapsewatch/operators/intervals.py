@@ -36,6 +36,7 @@ LAPSE_COLUMNS = ("lapse_count", "total_lapse_days", "mean_lapse_days", "last_lap
 
 _ACCEPTS = {"renewal": IS_RENEWAL, "suspension": IS_SUSPENSION}
 _NEWER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_PIECE_DAYS = 256
 
 
 def interval_features(transactions: DataFrame) -> DataFrame:
@@ -93,42 +94,50 @@ def event_gaps(transactions: DataFrame, walk: str) -> DataFrame:
 
 
 def early_renewal_gaps(transactions: DataFrame) -> DataFrame:
-    """List the days that earlier subscriptions still had to run, numbered in order of acceptance.
-
-    The fold yields the chain of accepted days. Each has the `anchor` that it found, and the number
-    of gaps `before` it and `through` it. The day's own renewals are then numbered from there.
-    """
+    """List the days that earlier subscriptions still had to run, numbered in order of acceptance."""
     running = _steps(history_entries(transactions)).where("running_days IS NOT NULL")
-    days = running.groupBy("msno", "newest_day", "transaction_date").agg(
-        F.max("membership_expire_date").alias("reach"), F.sum("visits").alias("renewals")
-    )
-    accepted_days = """
-        inline(aggregate(
-            days,
-            array(struct(newest_day AS transaction_date, date(NULL) AS anchor, 0L AS before, 0L AS through)),
-            (chain, day) -> if(
-                day.reach > element_at(chain, -1).transaction_date,
-                array_append(chain, struct(
-                    day.transaction_date AS transaction_date,
-                    element_at(chain, -1).transaction_date AS anchor,
-                    element_at(chain, -1).through AS before,
-                    element_at(chain, -1).through + day.renewals AS through)),
-                chain)))"""
-    chain = (
-        days.groupBy("msno", "newest_day")
-        .agg(F.expr("sort_array(collect_list(struct(transaction_date, reach, renewals)), false) AS days"))
-        .selectExpr("msno", accepted_days)
-        .where("anchor IS NOT NULL")
-    )
     longest_first = f"PARTITION BY msno, transaction_date ORDER BY running_days DESC {ROWS_SO_FAR}"
     accepted = (
-        running.join(chain, ["msno", "transaction_date"])
+        running.join(_accepted_days(running), ["msno", "transaction_date"])
         .withColumn("last_no", F.expr(f"before + sum(visits) OVER ({longest_first})"))
         .withColumn("anchor", F.expr("if(last_no - visits = before, anchor, transaction_date)"))
     )
     return _list_gaps(accepted, "datediff(membership_expire_date, anchor_date)")
 
 
+def _accepted_days(running: DataFrame) -> DataFrame:
+    """The days that the early-renewal walk accepts, with the `anchor` each found and the gaps `before` it.
+
+    Appending to an array copies it, so the chain is built in pieces, each starting from the last
+    link of the one before. That keeps the cost linear for a member with very many days.
+    """
+    start = "struct(newest_day AS transaction_date, date(NULL) AS anchor, 0L AS before, 0L AS through)"
+    last = "element_at(chain, -1)"
+    extend = f"""
+        (chain, day) -> if(
+            day.reach > {last}.transaction_date,
+            array_append(chain, struct(
+                day.transaction_date AS transaction_date,
+                {last}.transaction_date AS anchor,
+                {last}.through AS before,
+                {last}.through + day.renewals AS through)),
+            chain)"""
+    next_piece = f"aggregate(slice(days, first, {_PIECE_DAYS}), slice(element_at(pieces, -1), -1, 1), {extend})"
+    pieces = f"""
+        aggregate(
+            sequence(1, size(days), {_PIECE_DAYS}),
+            array(array({start})),
+            (pieces, first) -> array_append(pieces, {next_piece}))"""
+    return (
+        running.groupBy("msno", "newest_day", "transaction_date")
+        .agg(F.max("membership_expire_date").alias("reach"), F.sum("visits").alias("renewals"))
+        .groupBy("msno", "newest_day")
+        .agg(F.expr("sort_array(collect_list(struct(transaction_date, reach, renewals)), false) AS days"))
+        .selectExpr("msno", f"explode({pieces}) AS piece")
+        .selectExpr("msno", f"inline(slice(piece, 2, {_PIECE_DAYS}))")
+    )
+
+
 def _list_gaps(accepted: DataFrame, gap_days: str) -> DataFrame:
     """One row per visit. Only an entry's first visit finds the anchor on another day."""
     return (

@@ -58,7 +58,7 @@ class Inputs:
         given = self.find(feed.table)
         if isinstance(given, DataFrame):
             rows = given
-        elif (stored := StoredTable(self.spark, given)).exists():
+        elif (stored := StoredTable(self.spark, given)).was_started():
             rows = stored.read()
         elif self.is_parquet(given):
             rows = self.spark.read.schema(feed.history_schema).parquet(given)

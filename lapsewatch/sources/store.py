@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 # A table spread over this many folders is due to be rewritten into one.
 COMPACT_AFTER = 16
 
-_COMMIT_GLOB = "[0-9]*.{full,append,upsert}*"
+_COMMIT_GLOB = "[0-9]" * 6 + "*.{full,append,append.batch-*,upsert-*}"
 _APPLIED_FILES = "_applied_files"
 _LOGGED_ROWS = 50
 
@@ -64,6 +64,10 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._finished())
 
+    def was_started(self) -> bool:
+        """Whether any write has begun, which tells a table's folder from a folder of plain files."""
+        return bool(self._started())
+
     def read(self) -> DataFrame:
         """The table as it stands now. The frame stays valid while later steps are written."""
         commits = self._current()
@@ -163,7 +167,8 @@ class StoredTable:
         folder = f"{self.path}/{number:06d}.{label}"
         if attach:
             attach(folder)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").save(folder)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("append" if attach else "errorifexists").save(folder)
         return folder
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
@@ -212,7 +217,7 @@ class Store:
 def load_parts(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
     """Load the files named `part-*` of a stored table's last write, or any other path or name pattern."""
     table = StoredTable(spark, path)
-    return reader.load(table.newest_folder(), pathGlobFilter="part-*") if table.exists() else reader.load(path)
+    return reader.load(table.newest_folder(), pathGlobFilter="part-*") if table.was_started() else reader.load(path)
 
 
 def log_rows(title: str, rows: DataFrame) -> None:

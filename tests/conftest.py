@@ -20,9 +20,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving time, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
-        # Tiny inputs spend their time on planning and warm-up, which these two settings shorten.
+        # Tiny inputs spend their time on planning and warm-up, which these settings shorten.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -35,8 +36,9 @@ def test_reports_are_logged(source, tmp_path, caplog):
     assert "data_profile: {'metric': 'transaction_rows', 'value': 2.0}" in caplog.messages
 
 
-def test_help_lists_every_job(capsys):
+def test_help_and_readme_list_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    listing = capsys.readouterr().out
-    assert "churn_training_run" in cli.jobs() and all(name in listing for name in cli.jobs())
+    listing, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert "churn_training_run" in cli.jobs()
+    assert [name for name in cli.jobs() if name not in listing or f"| `{name}` |" not in readme] == []

@@ -135,3 +135,19 @@ def test_a_million_rows_of_one_member_collapse_before_they_meet(spark):
     tasks = history.member_history(rows).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("seq_no")).collect()
     assert sum(task[2] for task in tasks) == (gaps + 1) * (gaps + 2) // 2
     assert max(task[1] for task in tasks) < days * copies / 5
+
+
+def test_a_daily_history_of_decades_is_walked_to_its_end(spark):
+    rows = [(day, day + (9 if day % 3 == 0 else day % 2), 0, 1) for day in range(30_000)]
+    transactions = small_frame(spark, rows, "day int, expiry int, is_cancel int, is_auto_renew int").selectExpr(
+        "'shared' AS msno",
+        *(f"1 AS {name}" for name in history.PLAN_COLUMNS),
+        "is_cancel",
+        "is_auto_renew",
+        "date_from_unix_date(day) AS transaction_date",
+        "date_from_unix_date(expiry) AS membership_expire_date",
+    )
+    listed = intervals.early_renewal_gaps(transactions).toArrow().sort_by("gap_no")
+    early = walk_by_hand(rows)[2]
+    assert listed["gap_days"].to_pylist() == early
+    assert listed["gap_no"].to_pylist() == list(range(1, len(early) + 1))

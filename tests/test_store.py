@@ -6,6 +6,8 @@ from unittest import mock
 import pytest
 
 from lapsewatch.sources import store as store_module
+from lapsewatch.sources.inputs import Inputs
+from lapsewatch.sources.schemas import LABELS
 from lapsewatch.sources.scratch import materialize, scratch_folder, small_frame
 from lapsewatch.sources.store import StoredTable
 from tests.support import stop_while_writing
@@ -31,6 +33,8 @@ def test_a_table_without_a_finished_write_does_not_exist(table, rows):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
+    with pytest.raises(FileNotFoundError):
+        Inputs(table.spark, {LABELS.table: table.path}).history(LABELS)
 
 
 def test_replace_hides_earlier_rows_and_deletes_nothing(table, rows):
