@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_JOBS_AT_ONCE = 6
+MAX_JOBS_AT_ONCE = 8
 
 T = TypeVar("T")
 

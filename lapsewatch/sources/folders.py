@@ -5,21 +5,22 @@ from pyspark.sql import SparkSession
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, in name order."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     """The name of one data file at or below a path or glob pattern, if there is any."""
     for path in matching_paths(spark, pattern):
-        file_system, location = _resolve(spark, path)
+        file_system, location = resolve(spark, path)
         files = file_system.listFiles(location, True)
         while files.hasNext():
             name = files.next().getPath().getName()

@@ -4,12 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapsewatch.sources.folders import resolve
+
+_short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
@@ -47,9 +52,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.parquet(folder)
+    _short_lived_folders.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """When a block ends, remove the folders that `materialize` made for it, and nothing else."""
+    made_here: list[str] = []
+    token = _short_lived_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(token)
+        for folder in made_here:
+            file_system, location = resolve(spark, folder)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block. Lost partitions are recomputed."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lapsewatch.sources.inputs import Inputs
 from lapsewatch.sources.schemas import Feed
-from lapsewatch.sources.scratch import small_frame
+from lapsewatch.sources.scratch import short_lived_scratch, small_frame
 from lapsewatch.sources.store import StoredTable
 
 # Takes a micro-batch and its number. After a stop, the last batch may be handed over again.
@@ -43,12 +43,17 @@ def keep_current(
 
     If no file has arrived yet, an empty batch is applied, so that the table exists afterwards.
     """
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(result.spark):
+            apply_batch(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{result.path}/_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_and_tidy)
         .start()
     )
     try:

@@ -8,7 +8,7 @@ import pytest
 from lapsewatch.sources import store as store_module
 from lapsewatch.sources.inputs import Inputs
 from lapsewatch.sources.schemas import LABELS
-from lapsewatch.sources.scratch import materialize, scratch_folder, small_frame
+from lapsewatch.sources.scratch import materialize, scratch_folder, short_lived_scratch, small_frame
 from lapsewatch.sources.store import StoredTable
 from tests.support import stop_while_writing
 
@@ -79,6 +79,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert all(shared in path for path in materialize(rows(a=1)).inputFiles())
 
 
+def test_a_short_lived_block_removes_only_its_own_intermediate_results(spark, table, rows):
+    earlier = materialize(rows(a=1))
+    with short_lived_scratch(spark):
+        intermediate = materialize(rows(b=2))
+        table.replace(intermediate)
+    assert not any(Path(path.removeprefix("file:")).parent.exists() for path in intermediate.inputFiles())
+    assert earlier.count() == 1 and contents(table) == [("b", 2)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
