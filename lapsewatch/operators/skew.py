@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # One member's rows are handed to tasks in slices of about this many.
 SLICE_ROWS = 100_000
 
-# How many of the busiest members are sliced. Any other holds under one part in this many of all rows.
+# How many of the busiest members are sliced. Any other holds under one part in this many of all rows,
+# and is joined whole.
 BUSIEST_MEMBERS = 10_000
 
 # The largest table that is broadcast, or hashed by one task, and the bytes that a row takes besides its id.

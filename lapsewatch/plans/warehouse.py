@@ -95,6 +95,7 @@ class Warehouse:
         of its sources it has absorbed, and only the members in the other writes are derived again.
         So it catches up after a stop, and after merges that another job made.
         """
+        # One name per write of a source, so this grows with the number of deliveries and not with their size.
         absorbed = table.applied_files()
         known = set() if absorbed is None else {row.file_name for row in absorbed.collect()}
         writes = {name: rows for source in sources for name, rows in source.writes_except(known).items()}

@@ -27,6 +27,13 @@ def contents(table: StoredTable) -> list[tuple]:
     return sorted(map(tuple, StoredTable(table.spark, table.path).read().collect()))
 
 
+def session_without_shared_folder(master: str) -> mock.Mock:
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
+
+
 def test_a_table_without_a_finished_write_does_not_exist(table, rows):
     with stop_while_writing("totals"):
         table.replace(rows(a=1))
@@ -89,8 +96,13 @@ def test_a_short_lived_block_removes_only_its_own_intermediate_results(spark, ta
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    session = mock.Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session)
+        scratch_folder(session_without_shared_folder("yarn"))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_without_shared_folder("local[2]")
+    folder = scratch_folder(session)
+    (chosen,) = session.sparkContext.setCheckpointDir.call_args.args
+    assert Path(chosen).parent == tmp_path and folder.startswith(chosen)
