@@ -30,15 +30,18 @@ class QualityLimits:
     """The base rule's limits, and how far from its group's median a document's fertility may lie.
 
     A band reaches `spreads` interquartile ranges from the median, and at least the measure's margin.
-    The margins keep bands from closing in on a corpus that is uniform, or full of copies.
+    The margins keep bands from closing in on a corpus that is uniform, or full of copies. That for
+    characters per token is a share of the median. Measures of few tokens are noisy, so a value may miss
+    its band by `noise` times itself over the root of the text's tokens.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     spreads: float = 3.0
-    chars_per_token_margin: float = 0.2
+    chars_per_token_margin: float = 0.1
     fallback_margin: float = 0.1
-    evenness_margin: float = 0.25
+    evenness_margin: float = 0.1
+    noise: float = 0.5
     min_group_documents: int = 30
 
 
@@ -68,7 +71,7 @@ def apply_quality_rules(
     The base rule fails texts that are too short or too repetitive, null and empty ones among them.
     Bands are fitted on all documents that pass it, per language and script; a null language is one
     of its own. A group with too few documents takes its script's bands, and a script with too few has
-    none. `out_of_band` lists the measures that every vocabulary finds outside their band. A document
+    none. `out_of_band` lists the measures that any vocabulary finds outside their band. A document
     is kept if it passes the base rule and that list is empty. Repeated rows count each time.
     """
     measured = measure_texts(docs.select("doc_id", "lang", "text"), vocabulary_files).drop("text")
@@ -79,8 +82,11 @@ def apply_quality_rules(
     banded = look_up(measured, _bands(measured.where("NOT base_failed"), values, limits), ["lang", "script"])
 
     def outside(name: str) -> Column:
-        inside = (own[name].between(F.col(f"low_{name}_{n}"), F.col(f"high_{name}_{n}")) for n, own in enumerate(values))
-        return F.when(~F.array_max(F.array(*inside)), name)
+        missed = F.lit(False)
+        for place, own in enumerate(values):
+            slack = F.try_divide(limits.noise * own[name], F.sqrt(F.col("fertility")[place].n_tokens))
+            missed |= ~own[name].between(F.col(f"low_{name}_{place}") - slack, F.col(f"high_{name}_{place}") + slack)
+        return F.when(missed, name)
 
     judged = banded.select(*measured.columns, F.array_compact(F.array(*map(outside, values[0]))).alias("out_of_band"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
@@ -121,5 +127,6 @@ def _bands(passed: DataFrame, values: list[dict[str, Column]], limits: QualityLi
         band = F.struct(*(bound.alias(column) for column, bound in bounds.items()))
         return summary.select(*groups, F.when(F.col("documents") >= limits.min_group_documents, band).alias(name))
 
+    # The list of scripts is fixed, which bounds the broadcast.
     both = fitted("own", "lang", "script").join(F.broadcast(fitted("shared", "script")), "script")
     return materialize(both.withColumn("band", F.coalesce("own", "shared")).select("lang", "script", "band.*"))

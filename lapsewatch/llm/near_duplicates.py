@@ -49,13 +49,14 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent: int
     Rows without words or without an id link with nothing and are kept. Rows that share an id count
     as one document where links lead to them. `text_hash` tells such rows apart.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), text_or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), _text_hash(), text_or_empty("text")).toDF(*_TEXT_KEY, "text")
     signed = with_computed(texts, F.col("text"), partial(signatures, width=shingle_words), SIGNATURE_SCHEMA)
     signed = materialize(signed.drop("text"))
+    first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "tree_keys", "sketch"))
     sets = materialize(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min(F.struct(*_TEXT_KEY, "n_shingles", "tree_keys", "sketch")).alias("first"), F.count("*").alias("rows"))
+        .agg(first.alias("first"), F.count("*").alias("rows"))
         .select("digest", "rows", "first.*")
     )
 

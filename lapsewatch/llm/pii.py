@@ -63,15 +63,16 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     rows = sorted(patterns.toDF("kind", "votes", "features").groupBy("kind", "votes", "features").count().collect())
 
     labelers, inputs = [*labeler_votes(span), UNSUPPORTED], [*KIND_NAMES, *features]
+    encoded = [[row.kind == kind for kind in KIND_NAMES] + row.features for row in rows]
     reliabilities, weights = expectation_maximisation(
         votes=np.array([row.votes for row in rows], float).reshape(-1, len(labelers)),
-        features=np.array([[row.kind == kind for kind in KIND_NAMES] + row.features for row in rows], float).reshape(
-            -1, len(inputs)
-        ),
+        features=np.array(encoded, float).reshape(-1, len(inputs)),
         certain=np.array([row.kind in CERTAIN_KINDS for row in rows], bool),
         counts=np.array([row["count"] for row in rows], float),
     )
-    return SpanModel(dict(zip(labelers, reliabilities.tolist(), strict=True)), dict(zip(inputs, weights.tolist(), strict=True)))
+    return SpanModel(
+        dict(zip(labelers, reliabilities.tolist(), strict=True)), dict(zip(inputs, weights.tolist(), strict=True))
+    )
 
 
 def expectation_maximisation(
@@ -79,7 +80,7 @@ def expectation_maximisation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The labelers' reliabilities and the classifier's weights, from a row per pattern and its count.
 
-    The penalty is a share of all candidates, so that no corpus is large enough for the classifier to outvote the labelers.
+    The penalty grows with the candidates, so that no corpus is large enough for the classifier to outvote the labelers.
     """
     reliabilities, weights = np.full(votes.shape[1], _PRIOR_RELIABILITY), np.zeros(features.shape[1])
     shares = counts / max(counts.sum(), 1)

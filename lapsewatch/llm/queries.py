@@ -62,7 +62,8 @@ def fertility_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep or reject every document by its length, its repetition and its tokeniser fertility."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = fertility.apply_quality_rules(read_table(spark, folder, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "script", F.array_join("out_of_band", ",").alias("out_of_band"))
+    reasons = F.array_join("out_of_band", ",").alias("out_of_band")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "script", reasons)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,22 +75,20 @@ def fit_toxicity_model(
     sample = materialize(_with_votes(sample, lexicons))
     label_model = _fit_to_votes(_with_votes(docs.select("text"), lexicons), sample.dropna(), len(voters))
 
-    # The sample's size bounds its patterns of votes.
-    patterns = np.asarray(sample.select("votes").distinct().toArrow()["votes"])
-    posteriors = zip(patterns.tolist(), label_model.posterior(_unpacked(patterns, len(voters))).tolist(), strict=True)
-    sample = sample.join(F.broadcast(small_frame(docs.sparkSession, posteriors, "votes long, posterior double")), "votes")
-    sample = sample.select("text", F.coalesce("label", "posterior").alias("target"))
+    sample = _with_posteriors(sample, label_model).select("text", F.coalesce("label", "posterior").alias("target"))
     vocabulary = tuple(sorted(listed | set(_telling_terms(sample, "target", max_terms))))
     return ToxicityModel(voters, label_model, vocabulary, *_fit_classifier(sample, vocabulary))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic. Null and empty texts score as any without a term."""
-    return with_computed(docs, text_or_empty("text"), lambda texts: {"score": model.probabilities(texts)}, "score double")
+    text = text_or_empty("text")
+    return with_computed(docs, text, lambda texts: {"score": model.probabilities(texts)}, "score double")
 
 
 def _with_votes(docs: DataFrame, lexicons: Mapping[str, Sequence[str]]) -> DataFrame:
-    return with_computed(docs, text_or_empty("text"), lambda texts: {"votes": cast_votes(texts, lexicons)}, "votes long")
+    text = text_or_empty("text")
+    return with_computed(docs, text, lambda texts: {"votes": cast_votes(texts, lexicons)}, "votes long")
 
 
 def _unpacked(votes: np.ndarray, voters: int) -> np.ndarray:
@@ -100,13 +98,20 @@ def _unpacked(votes: np.ndarray, voters: int) -> np.ndarray:
 def _fit_to_votes(corpus: DataFrame, labelled: DataFrame, voters: int) -> LabelModel:
     """The labelled rows together weigh as much as the corpus, so that they anchor the model at any size."""
     rows = corpus.select("votes").unionByName(labelled.select("votes", "label"), allowMissingColumns=True)
-    patterns = rows.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    patterns = rows.groupBy(*rows.columns).count().toArrow().sort_by([(name, "ascending") for name in rows.columns])
     known, counts = np.asarray(patterns["label"].fill_null(np.nan)), np.asarray(patterns["count"]).astype(float)
     anchors = ~np.isnan(known)
     counts[anchors] *= counts[~anchors].sum() / max(counts[anchors].sum(), 1)
     return fit_label_model(_unpacked(np.asarray(patterns["votes"]), voters), counts, known)
 
 
+def _with_posteriors(sample: DataFrame, model: LabelModel) -> DataFrame:
+    """The sample's size bounds its patterns of votes, which are collected and broadcast."""
+    patterns = np.asarray(sample.select("votes").distinct().toArrow()["votes"])
+    rows = zip(patterns.tolist(), model.posterior(_unpacked(patterns, len(model.parents))).tolist(), strict=True)
+    return sample.join(F.broadcast(small_frame(sample.sparkSession, rows, "votes long, posterior double")), "votes")
+
+
 def _telling_terms(sample: DataFrame, target: str, max_terms: int) -> list[str]:
     """The terms that go with toxic texts far beyond chance, strongest first."""
 

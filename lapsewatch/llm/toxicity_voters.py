@@ -45,7 +45,8 @@ def terms_of(texts: pa.Array) -> Parts:
 def find_features(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) pairs in ascending order. Features are numbered: first the PATTERNS, then the vocabulary."""
     terms = terms_of(texts)
-    places = pc.index_in(terms.distinct, pa.array(vocabulary, terms.distinct.type)).fill_null(-1).to_numpy()[terms.index]
+    listed = pc.index_in(terms.distinct, pa.array(vocabulary, terms.distinct.type))
+    places = listed.fill_null(-1).to_numpy()[terms.index]
     cells = [((terms.text << 32) | (places + len(PATTERNS)))[places >= 0]]
 
     def matching(among: pa.Array, pattern: str) -> np.ndarray:
