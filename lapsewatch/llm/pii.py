@@ -23,7 +23,7 @@ KIND_NAMES = tuple(kind.name for kind in KINDS)
 # Labelers see this many characters on either side of a candidate, up to the next candidate of its kind.
 CONTEXT_CHARS = 40
 
-# The labeler that votes against a candidate for which no other labeler speaks.
+# The labeler that votes against a candidate unless more of the others speak for it than against it.
 UNSUPPORTED = "unsupported"
 
 # A labeler is taken to be right this often, as if seen in that many votes, and always better than chance.
@@ -154,9 +154,11 @@ def _reach(ends: Column) -> Column:
 
 
 def _votes(span: Column) -> Column:
-    votes = F.array(*labeler_votes(span).values())
-    unsupported = F.when(span.kind.isin(*CERTAIN_KINDS), 0).otherwise(-1)
-    return let(votes, lambda cast: F.concat(cast, F.array(F.when(F.array_max(cast) > 0, 0).otherwise(unsupported))))
+    def with_last_vote(votes: Column) -> Column:
+        supported = span.kind.isin(*CERTAIN_KINDS) | (F.aggregate(votes, F.lit(0), lambda total, own: total + own) > 0)
+        return F.concat(votes, F.array(F.when(supported, 0).otherwise(-1)))
+
+    return let(F.array(*labeler_votes(span).values()), with_last_vote)
 
 
 def _candidates(text: Column) -> Column:
