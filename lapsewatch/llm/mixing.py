@@ -66,7 +66,7 @@ def mix_sources(
     Null is a source like any other. A source without a positive weight gives nothing. A null size is 0.
     Documents whose quality is null, NaN or not positive are taken last.
     """
-    key = _log_key(identity, quality, seed)
+    key = log_key(identity, quality, seed)
     keyed = materialize(docs.select("source", key.alias("key"), F.greatest(size, F.lit(0)).alias("size")))
     sources = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     weights = weights.groupBy(F.col("source").alias("weighted")).agg(F.max("weight").alias("weight"))
@@ -85,7 +85,8 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn("epoch", F.explode(F.expr("if(copies > 0, sequence(1, copies), array())")))
 
 
-def _log_key(identity: Column, quality: Column, seed: int) -> Column:
+def log_key(identity: Column, quality: Column, seed: int) -> Column:
+    """The logarithm of an exponential draw divided by the quality. Documents are taken in ascending order of it."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 12) + 0.5) / float(1 << 52)
     return F.floor(F.log(-F.log(uniform) / _clamped(quality, _LEAST_QUALITY)) * _KEY_SCALE)
 
