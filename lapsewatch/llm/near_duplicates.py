@@ -63,7 +63,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent: int
     members = _family_members(texts, sets, candidate_links(sets, min_percent))
     linked = components(_confirmed_edges(members, shingle_words, min_percent)).toDF("doc_id", "component_id")
     groups = sets.join(linked, "doc_id", "left").where("rows > 1 OR component_id IS NOT NULL")
-    own_or_linked = F.coalesce("component_id", "doc_id").alias("component_id")
+    own_or_linked = F.expr("if(doc_id IS NULL, NULL, coalesce(component_id, doc_id)) AS component_id")
     rows = look_up(signed, materialize(groups.select("digest", own_or_linked)), ["digest"])
     return rows.select(*_TEXT_KEY, "n_shingles", own_or_linked).withColumn("kept", F.expr("doc_id <=> component_id"))
 
