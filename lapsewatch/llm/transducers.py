@@ -7,8 +7,8 @@ deterministic, and a token is emitted as soon as they all agree on it. How long
 bounded by the vocabulary, not by the text (Berglund and van der Merwe, "Formalizing BPE Tokenization").
 """
 
+import marshal
 import struct
-from array import array
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 from itertools import repeat
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from lapsewatch.llm.arrays import byte_buffer, lists_of, ranges
+from lapsewatch.llm.arrays import byte_buffer, lists_of, ranges, scramble
 
 # A guess is the packed ids that it holds back, and the bytes of an unfinished token after them.
 # A state lists all open guesses; the last is the one that ends on a whole token.
@@ -30,7 +30,9 @@ END_OF_PIECE = 256
 ID_BYTES = 4
 
 _BYTES = [bytes([byte]) for byte in range(256)]
+_SYMBOLS = END_OF_PIECE + 1
 _NO_MERGE = 1 << 32
+_VACANT = -1
 
 # Below this many pieces, stepping them one by one is faster than an array operation per byte.
 _FEW_PIECES = 16
@@ -40,16 +42,16 @@ class MergeTransducer:
     """Encodes pieces of text to token ids.
 
     The deterministic machine is far too large to build, so each arc is worked out when it is first
-    taken. At `max_states` the table is dropped and grows again, which costs time but changes no result.
+    taken. At `max_arcs` the table is dropped and grows again, which costs time but changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 800_000):
         self._ranks = ranks
         self._packed_ids = {token: struct.pack("<I", rank) for token, rank in ranks.items()}
         self._tokens = {b"": b""} | {packed: token for token, packed in self._packed_ids.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
         self._may_follow = lru_cache(1 << 17)(self._stay_apart)
-        self._max_states = max_states
+        self._max_arcs = max_arcs
         self._forget()
 
     def step(self, state: State, symbol: int) -> tuple[State, bytes]:
@@ -77,7 +79,7 @@ class MergeTransducer:
         starts = offsets[:-1] + np.arange(len(pieces))
         # A piece has no more tokens than bytes, so its ids fit into the same places as its symbols.
         ids = np.full(len(symbols), -1, np.int32)
-        side_by_side = self._max_states // 8
+        side_by_side = self._max_arcs // 8
         for first in range(0, len(starts), side_by_side):
             self._run_together(symbols, starts[first : first + side_by_side], ids)
         counts = np.add.reduceat(ids >= 0, starts, dtype=np.int64)
@@ -86,17 +88,13 @@ class MergeTransducer:
     def _run_together(self, symbols: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> None:
         reading, writing, states = starts, starts, np.zeros(len(starts), np.int32)
         while len(reading) > _FEW_PIECES:
-            states, read = self._with_room(states), symbols[reading]
-            arcs = self._table[read, states]
-            for at in np.flatnonzero(arcs == 0).tolist():
-                arcs[at] = self._arc(states.item(at), read.item(at))
-            states, first, count = np.frombuffer(self._arcs, np.int32).reshape(-1, 3).take(arcs, axis=0).T
+            read = symbols[reading]
+            _, states, first, count = self._arcs_for(self._with_room(states), read).T
             ids[ranges(writing, count)] = np.frombuffer(self._outputs, "<i4")[ranges(first, count)]
             going_on = read != END_OF_PIECE
             reading, writing, states = reading[going_on] + 1, (writing + count)[going_on], states[going_on]
-        left = [self._states[state] for state in states]
-        for state, read_at, write_at in zip(left, reading.tolist(), writing.tolist(), strict=True):
-            rest = np.frombuffer(self._run_alone(state, memoryview(symbols[read_at:])), "<i4")
+        for number, read_at, write_at in zip(states.tolist(), reading.tolist(), writing.tolist(), strict=True):
+            rest = np.frombuffer(self._run_alone(self._state(number), memoryview(symbols[read_at:])), "<i4")
             ids[write_at : write_at + len(rest)] = rest
 
     def _run_alone(self, state: State, symbols: Sequence[int]) -> bytearray:
@@ -108,35 +106,54 @@ class MergeTransducer:
                 break
         return output
 
-    def _arc(self, state: int, symbol: int) -> int:
-        if not (arc := self._table.item(symbol, state)):
-            following, emitted = self.step(self._states[state], symbol)
-            arc = self._table[symbol, state] = len(self._arcs) // 3
-            self._arcs.extend((self._number(following), len(self._outputs) // ID_BYTES, len(emitted) // ID_BYTES))
-            self._outputs += emitted
-        return arc
+    def _arcs_for(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Look arcs up by linear probing, and work out those that the table lacks."""
+        keys = states * np.int64(_SYMBOLS) + symbols
+        slots = (scramble(keys.view(np.uint64)) % len(self._arcs)).view(np.int64)
+        probing = np.arange(len(keys))
+        while len(probing):
+            vacant = probing[self._arcs[slots[probing], 0] == _VACANT]
+            claimed, claimants = np.unique(slots[vacant], return_index=True)
+            if len(claimed):
+                self._arcs[claimed] = list(map(self._new_arc, keys[vacant[claimants]].tolist()))
+            probing = probing[self._arcs[slots[probing], 0] != keys[probing]]
+            slots[probing] = (slots[probing] + 1) % len(self._arcs)
+        return self._arcs.take(slots, axis=0)
+
+    def _new_arc(self, key: int) -> tuple[int, int, int, int]:
+        following, emitted = self.step(self._state(key // _SYMBOLS), key % _SYMBOLS)
+        first = len(self._outputs) // ID_BYTES
+        self._outputs += emitted
+        self._arc_count += 1
+        return key, self._number(following), first, len(emitted) // ID_BYTES
 
     def _number(self, state: State) -> int:
-        number = self._numbers.setdefault(state, len(self._states))
+        # As bytes a state takes a fifth of the memory. This version of the format gives equal states equal bytes.
+        packed = marshal.dumps(state, 2)
+        number = self._numbers.setdefault(packed, len(self._states))
         if number == len(self._states):
-            self._states.append(state)
+            self._states.append(packed)
         return number
 
+    def _state(self, number: int) -> State:
+        return marshal.loads(self._states[number])
+
     def _with_room(self, numbers: np.ndarray) -> np.ndarray:
-        """The numbers of the states in use, in a table that has room for a successor of each."""
-        if len(self._states) + len(numbers) <= self._max_states:
+        """The numbers of the states in use, in a table that has room for one more arc from each."""
+        if self._arc_count + len(numbers) <= self._max_arcs:
             return numbers
-        in_use = [self._states[number] for number in numbers]
+        in_use = list(map(self._state, numbers))
         self._forget()
-        return np.array([self._number(state) for state in in_use], np.int32)
+        return np.array(list(map(self._number, in_use)), np.int32)
 
     def _forget(self) -> None:
-        # An arc is its target state and the start and length of its output. Arc 0 stands for "not yet known".
-        self._table = np.zeros((END_OF_PIECE + 1, self._max_states), np.int32)
-        self._arcs = array("i", (0, 0, 0))
+        # An arc is its state and symbol as one key, its target state, and the start and length of its output.
+        self._arcs = np.full((2 * self._max_arcs + 1, 4), _VACANT, np.int32)
+        self._arc_count = 0
         self._outputs = bytearray()
-        self._states: list[State] = [START]
-        self._numbers: dict[State, int] = {START: 0}
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
+        self._number(START)
 
     def _stay_apart(self, pair: bytes) -> bool:
         left, right = self._tokens[pair[:-ID_BYTES]], self._tokens[pair[-ID_BYTES:]]

@@ -60,9 +60,10 @@ def with_computed(frame: DataFrame, source: Column, compute: Callable[[pa.Array]
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
-    def over_slices(values: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(compute(part), arrow_schema) for part in slices(values)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in slices(values):
+                yield pa.RecordBatch.from_pydict(compute(part), arrow_schema).to_struct_array()
 
     # The mark keeps Spark from copying the call into every filter and projection that uses its result.
     return with_fields(frame, F.arrow_udf(over_slices, struct).asNondeterministic()(source))

@@ -70,7 +70,7 @@ def test_the_transducer_equals_merging_for_any_ranks_even_when_its_table_overflo
     tokens = dict.fromkeys(bytes(draw.choices(b"abc", k=draw.randint(2, 5))) for _ in range(90))
     ranks = SINGLE_BYTES | {token: rank for rank, token in enumerate(tokens, start=256)}
     pieces = [bytes(draw.choices(b"abc", k=draw.randint(0, 40))) for _ in range(200)]
-    encoded = MergeTransducer(ranks, max_states=200).encode(pa.array(pieces))
+    encoded = MergeTransducer(ranks, max_arcs=200).encode(pa.array(pieces))
     assert encoded.to_pylist() == [[ranks[token] for token in merged(piece, ranks)] for piece in pieces]
 
 
