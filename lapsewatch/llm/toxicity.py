@@ -120,8 +120,9 @@ def _telling_terms(sample: DataFrame, target: str, max_terms: int) -> list[str]:
             flags = batch["toxic"].to_numpy()
             for texts in slices(batch["text"]):
                 terms, own, flags = terms_of(texts), flags[: len(texts)], flags[len(texts) :]
-                toxic = np.bincount(terms.index, own[terms.text]).astype(np.int64)
-                yield pa.record_batch({"term": terms.distinct, "texts": np.bincount(terms.index), "toxic": toxic})
+                found = np.bincount(terms.index, minlength=len(terms.distinct))
+                toxic = np.bincount(terms.index, own[terms.text], len(found)).astype(np.int64)
+                yield pa.record_batch({"term": terms.distinct, "texts": found, "toxic": toxic}).filter(found > 0)
 
     flagged = sample.select("text", (F.col(target) >= 0.5).cast("int").alias("toxic"))
     usual = flagged.agg(F.avg("toxic")).first()[0]

@@ -1,5 +1,6 @@
 """The lexicons and patterns that vote on toxicity, and finding their terms in a slice of texts."""
 
+import sys
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -30,24 +31,36 @@ PATTERNS = {
     "masked_word": r"f[*#@]{1,2}c?k|sh[*1!]t|b[*1!]tch|a[*$]{2}hole|id[1!]ot|idi0t|stup[1!]d|m0r[o0]n",
 }
 
+# A word also counts by its beginnings of these lengths, which stand for its inflections and compounds.
+STEM_LENGTHS = (4, 5)
 
-def terms_of(texts: pa.Array) -> Parts:
-    """The distinct terms of each text: its runs of letters and digits, in lower case."""
+
+def terms_of(texts: pa.Array, among: Sequence[str] | None = None) -> Parts:
+    """The distinct terms of each text: its lower-cased runs of letters and digits, and their stems, as in "idio*".
+
+    With `among`, only those terms are found, and they are numbered by their place in it.
+    """
     words = words_of(texts)
-    within = parts_of(pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+"))
-    counts = np.bincount(within.text, minlength=len(words.distinct))
-    lengths = counts[words.index]
-    terms = within.index[ranges((np.cumsum(counts) - counts)[words.index], lengths)]
-    cells, _ = counted((words.text << 32).repeat(lengths) | terms)
-    return Parts(cells >> 32, cells & 0xFFFFFFFF, within.distinct)
+    runs = parts_of(pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+"))
+    stems = (pc.utf8_replace_slice(runs.distinct, length, sys.maxsize, "*") for length in STEM_LENGTHS)
+    forms = pa.concat_arrays([runs.distinct, *stems])
+    distinct = forms.unique() if among is None else pa.array(among, forms.type)
+    numbers = pc.index_in(forms, distinct).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
+    is_long_enough = pc.utf8_length(runs.distinct).to_numpy()[:, None] >= (0, *STEM_LENGTHS)
+    run, form = np.nonzero((is_long_enough & (numbers >= 0))[runs.index])
+
+    counts = np.bincount(runs.text[run], minlength=len(words.distinct))
+    having = np.flatnonzero(counts[words.index])
+    lengths, starts = counts[words.index[having]], (np.cumsum(counts) - counts)[words.index[having]]
+    terms = numbers[runs.index[run], form][ranges(starts, lengths)]
+    cells, _ = counted((words.text[having] << 32).repeat(lengths) | terms)
+    return Parts(cells >> 32, cells & 0xFFFFFFFF, distinct)
 
 
 def find_features(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """(text, feature) pairs in ascending order. Features are numbered: first the PATTERNS, then the vocabulary."""
-    terms = terms_of(texts)
-    listed = pc.index_in(terms.distinct, pa.array(vocabulary, terms.distinct.type))
-    places = listed.fill_null(-1).to_numpy()[terms.index]
-    cells = [((terms.text << 32) | (places + len(PATTERNS)))[places >= 0]]
+    terms = terms_of(texts, vocabulary)
+    cells = [(terms.text << 32) | (terms.index + len(PATTERNS))]
 
     def matching(among: pa.Array, pattern: str) -> np.ndarray:
         found = pc.match_substring_regex(among, rf"\b(?:{pattern})", ignore_case=True)
