@@ -18,6 +18,7 @@ from lapsewatch.llm.arrays import Adam, lists_of, sigmoid
 from lapsewatch.llm.columns import text_or_empty
 from lapsewatch.llm.label_model import LabelModel, fit_label_model
 from lapsewatch.llm.labelled import training_texts
+from lapsewatch.llm.minhash import shingle_sets
 from lapsewatch.llm.toxicity_voters import LEXICONS, PATTERNS, cast_votes, find_features, terms_of
 from lapsewatch.llm.workers import slices, supply_package, with_computed
 from lapsewatch.sources.scratch import materialize, small_frame
@@ -28,10 +29,11 @@ LEARNED_LEXICONS = 4
 # A term is telling if toxic texts hold this share of its occurrences, and chance would be e**12 times less likely to.
 _MIN_PRECISION, _MIN_EVIDENCE = 0.6, 12.0
 
-_STEPS, _LEARNING_RATE = 400, 0.2
+_SHINGLE_WORDS = 4
+_STEPS, _LEARNING_RATE, _PENALTY = 400, 0.3, 0.01
 
-# The cost of a unit of weight, in units of one text's loss. It makes a few general terms beat many incidental ones.
-_SPARSITY = 0.05
+# Each step hides this share of the features at random, so that a term learns to speak without its usual company.
+_DROPOUT = 0.5
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def fit_toxicity_model(
     `max_terms` terms. Only numbers of features are collected, never texts.
     """
     supply_package(docs.sparkSession)
-    sample = training_texts(docs, labels, max_labelled, max_unlabelled)
+    sample = _without_near_copies(training_texts(docs, labels, max_labelled, max_unlabelled))
     lexicons = {name: terms.split() for name, terms in LEXICONS.items()}
     listed = {term for terms in lexicons.values() for term in terms}
     learned = [term for term in _telling_terms(sample.dropna(), "label", max_terms) if term not in listed]
@@ -86,6 +88,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, text, lambda texts: {"score": model.probabilities(texts)}, "score double")
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One text per label and least shingle. Many copies of one toxic text would make its every rare word telling."""
+
+    def least_shingles(texts: pa.Array) -> dict:
+        return {"least": [shingles[:1].tobytes() for shingles in shingle_sets(texts, _SHINGLE_WORDS)]}
+
+    marked = with_computed(sample, F.col("text"), least_shingles, "least binary")
+    return materialize(marked.groupBy("least", "label").agg(F.max("text").alias("text")).drop("least"))
+
+
 def _with_votes(docs: DataFrame, lexicons: Mapping[str, Sequence[str]]) -> DataFrame:
     text = text_or_empty("text")
     return with_computed(docs, text, lambda texts: {"votes": cast_votes(texts, lexicons)}, "votes long")
@@ -152,10 +164,11 @@ def _fit_classifier(sample: DataFrame, vocabulary: Sequence[str]) -> tuple[np.nd
     row, feature = np.asarray(pc.list_parent_indices(lists)), np.asarray(lists.flatten())
 
     weights, bias = np.zeros(len(PATTERNS) + len(vocabulary)), np.array([-3.0])
-    optimiser = Adam(weights, bias)
-    for _ in range(_STEPS):
-        errors = texts * sigmoid(np.bincount(row, weights[feature], len(texts)) + bias) - toxic
-        slopes = np.bincount(feature, errors[row], len(weights)) + _SPARSITY
-        optimiser.step(_LEARNING_RATE, slopes, errors.sum(keepdims=True))
+    optimiser, random = Adam(weights, bias), np.random.default_rng(0)
+    for step in range(_STEPS):
+        shown = random.random(len(feature)) >= _DROPOUT
+        errors = texts * sigmoid(np.bincount(row, weights[feature] * shown, len(texts)) + bias) - toxic
+        slopes = np.bincount(feature, errors[row] * shown, len(weights)) + _PENALTY * weights
+        optimiser.step(_LEARNING_RATE * (1 - step / _STEPS), slopes, errors.sum(keepdims=True))
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])

@@ -31,8 +31,8 @@ PATTERNS = {
     "masked_word": r"f[*#@]{1,2}c?k|sh[*1!]t|b[*1!]tch|a[*$]{2}hole|id[1!]ot|idi0t|stup[1!]d|m0r[o0]n",
 }
 
-# A word also counts by its beginnings of these lengths, which stand for its inflections and compounds.
-STEM_LENGTHS = (4, 5)
+# A longer word also counts by its beginnings of these lengths, which stand for its inflections and compounds.
+STEM_LENGTHS = (4, 5, 7)
 
 
 def terms_of(texts: pa.Array, among: Sequence[str] | None = None) -> Parts:
@@ -46,7 +46,7 @@ def terms_of(texts: pa.Array, among: Sequence[str] | None = None) -> Parts:
     forms = pa.concat_arrays([runs.distinct, *stems])
     distinct = forms.unique() if among is None else pa.array(among, forms.type)
     numbers = pc.index_in(forms, distinct).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
-    is_long_enough = pc.utf8_length(runs.distinct).to_numpy()[:, None] >= (0, *STEM_LENGTHS)
+    is_long_enough = pc.utf8_length(runs.distinct).to_numpy()[:, None] > (0, *STEM_LENGTHS)
     run, form = np.nonzero((is_long_enough & (numbers >= 0))[runs.index])
 
     counts = np.bincount(runs.text[run], minlength=len(words.distinct))
