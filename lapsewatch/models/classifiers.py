@@ -1,9 +1,10 @@
-"""The churn classifiers. Each is one Spark ML pipeline from the raw 105-slot vector to a prediction.
+"""The tree classifiers. Each is one Spark ML pipeline from the raw 105-slot vector to a prediction.
 
 Trees are fitted on unscaled slots. Scaling would not change which members a split separates, and
 this way their thresholds read in days, seconds and prices.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,13 +13,9 @@ from pyspark.ml.classification import (
     ClassificationModel,
     DecisionTreeClassifier,
     GBTClassifier,
-    LinearSVC,
-    LinearSVCModel,
-    LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import (
-    ElementwiseProduct,
     IndexToString,
     SQLTransformer,
     StringIndexerModel,
@@ -44,41 +41,41 @@ FOREST_TREES = 10
 TREE_CATEGORIES = 10
 FOREST_CATEGORIES = 4
 
-# The linear models add PENALTY times the sum of their squared weights to the mean loss.
-PENALTY = 0.005
-MAX_ITERATIONS = 200
-
-# They stop earlier once twenty iterations together gain less than this share of the starting objective.
-# Hinge loss has a long flat tail: following it costs six times the passes for a tenth of a percent.
-SVM_TOLERANCE = 1e-3
-LOGISTIC_TOLERANCE = 1e-4
-
-# They leave out a slot whose deviation in the train rows is under this share of that in the whole sample.
-MIN_TRAIN_DEVIATION = 1e-3
-
 # Every level of every boosted tree is a pass over the data, so the trees are few and shallow.
 BOOSTED_TREES = 12
 BOOSTING_DEPTH = 3
 BOOSTING_RATE = 0.3
 
 
-@dataclass(frozen=True)
-class ChurnModel:
-    """A fitted classifier together with the encodings and scaling that it was fitted with."""
+class Classifier(ABC):
+    """A fitted model of churn."""
 
-    pipeline: PipelineModel
+    # The columns that follow the 105 slots in this model's features.
+    extra_columns: tuple[str, ...] = ()
 
+    @abstractmethod
     def score(self, examples: DataFrame) -> DataFrame:
         """Replace `features` by `score` and `prediction` (1 for churn). No label is needed.
 
         The score is the probability of churn, or the margin in the case of the SVM.
         """
-        classifier = self.stage(ClassificationModel)
-        if classifier is None:
+
+    def score_members(self, table: DataFrame, *kept: str, score_name: str = "churn_probability") -> DataFrame:
+        """Score a table of feature columns, giving `msno`, the `kept` columns, the score and `prediction`."""
+        examples = with_vector(table, self.extra_columns).select("msno", *kept, "features")
+        return self.score(examples).withColumnRenamed("score", score_name)
+
+
+@dataclass(frozen=True)
+class ChurnModel(Classifier):
+    """A fitted Spark ML classifier together with the encodings that it was fitted with. It can be saved."""
+
+    pipeline: PipelineModel
+    extra_columns: tuple[str, ...] = ()
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        if self.stage(ClassificationModel) is None:
             score, prediction = F.col("score"), F.col("prediction")
-        elif isinstance(classifier, LinearSVCModel):
-            score = vector_to_array("rawPrediction")[1]
-            prediction = F.expr("score >= 0")
         else:
             score = vector_to_array("probability")[self.labels.index(1)]
             prediction = F.col("predicted_label")
@@ -86,9 +83,10 @@ class ChurnModel:
         scored = self.pipeline.transform(examples).withColumn("score", score)
         return scored.select(*kept, "score", prediction.cast("int").alias("prediction"))
 
-    def score_members(self, table: DataFrame, *kept: str, score_name: str = "churn_probability") -> DataFrame:
-        """Score a table of feature columns, giving `msno`, the `kept` columns, the score and `prediction`."""
-        return self.score(with_vector(table).select("msno", *kept, "features")).withColumnRenamed("score", score_name)
+    @property
+    def slot_names(self) -> tuple[str, ...]:
+        """The layout of the features that the model expects."""
+        return SLOT_NAMES + self.extra_columns
 
     def stage(self, kind: type) -> Transformer | None:
         """The pipeline's stage of that type, if it has one."""
@@ -101,13 +99,14 @@ class ChurnModel:
 
     def save(self, table: StoredTable) -> None:
         """Save the pipeline, along with the slot layout that it expects."""
-        layout = small_frame(table.spark, enumerate(SLOT_NAMES), "slot int, slot_name string")
+        layout = small_frame(table.spark, enumerate(self.slot_names), "slot int, slot_name string")
         save_pipeline(self.pipeline, layout, table)
 
     @classmethod
     def load(cls, table: StoredTable) -> "ChurnModel":
         """The model that was last saved to the table."""
-        return cls(load_pipeline(table))
+        extra_slots = table.read().where(F.col("slot") >= len(SLOT_NAMES)).collect()
+        return cls(load_pipeline(table), tuple(name for _, name in sorted(extra_slots)))
 
 
 def fit_decision_tree(
@@ -132,18 +131,6 @@ def fit_boosted_trees(sample: Sample, seed: int = DEFAULT_SEED, trees: int = BOO
     return _fit(sample, boosting, lambda: [])
 
 
-def fit_logistic_regression(sample: Sample, penalty: float = PENALTY) -> ChurnModel:
-    """Logistic regression on standardized slots."""
-    regression = LogisticRegression(
-        featuresCol="scaled",
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=LOGISTIC_TOLERANCE,
-    )
-    return _fit(sample, regression, lambda: _linear_stages(sample))
-
-
 def fit_component_tree(sample: Sample, seed: int = DEFAULT_SEED, components: int = COMPONENTS) -> ChurnModel:
     """One tree that sees only the leading principal components of the standardized train rows."""
 
@@ -154,61 +141,32 @@ def fit_component_tree(sample: Sample, seed: int = DEFAULT_SEED, components: int
     return _fit(sample, DecisionTreeClassifier(featuresCol="components", maxDepth=TREE_DEPTH, seed=seed), projection)
 
 
-def fit_linear_svm(sample: Sample, penalty: float = PENALTY) -> ChurnModel:
-    """A linear SVM on standardized slots. A margin of 0 or more predicts churn."""
-    if not sample.has_both_classes:
-        return _constant_model(score=0, prediction=1)
-    return ChurnModel(Pipeline(stages=[*_linear_stages(sample), linear_svm(penalty)]).fit(sample.train))
-
-
-def linear_svm(penalty: float = PENALTY) -> LinearSVC:
-    """An unfitted SVM without intercept, which takes `scaled` as it is."""
-    return LinearSVC(
-        featuresCol="scaled",
-        labelCol="is_churn",
-        regParam=2 * penalty,
-        fitIntercept=False,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=SVM_TOLERANCE,
-    )
-
-
 def _fit(sample: Sample, classifier: Estimator, feature_stages: Callable[[], list[Transformer]]) -> ChurnModel:
     """Fit a classifier on labels indexed by descending frequency, and decode its predictions."""
     if not sample.has_both_classes:
         only_class = int(sample.churned > 0)
-        return _constant_model(score=only_class, prediction=only_class)
+        return constant_model(score=only_class, prediction=only_class)
     labels = ["1", "0"] if sample.churned > sample.retained else ["0", "1"]
     encoder = StringIndexerModel.from_labels(labels, inputCol="is_churn", outputCol="label")
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
-    return ChurnModel(Pipeline(stages=[*feature_stages(), classifier, decoder]).fit(encoder.transform(sample.train)))
+    # Spark's trees refuse a slot with more categories than there are rows. Equal repeats change no split or share.
+    repeats = TREE_CATEGORIES // sample.train_size + 1
+    train = encoder.transform(sample.train.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))))
+    return ChurnModel(Pipeline(stages=[*feature_stages(), classifier, decoder]).fit(train), sample.extra_columns)
 
 
 def _category_stages(sample: Sample, max_categories: int, slots: Sequence[int] | None = None) -> list[Transformer]:
     """Find the categorical slots. A value that the sample lacks gets a category of its own."""
-    # Spark's trees refuse a slot that has more categories than there are train rows.
-    limit = min(max_categories, sample.train_size)
-    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=limit, handleInvalid="keep")
+    indexer = VectorIndexer(
+        inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"
+    )
     if slots is None:
         return [indexer.fit(sample.rows)]
     slicer = VectorSlicer(inputCol="features", outputCol="sliced", indices=list(slots))
     return [slicer, indexer.setInputCol("sliced").fit(slicer.transform(sample.rows))]
 
 
-def _linear_stages(sample: Sample) -> list[Transformer]:
-    """Standardize the slots over the whole sample, and zero those that then hardly vary in the train rows.
-
-    One overflowed value in a test row is enough to flatten a slot like that. Under the penalty it
-    could not matter, but Spark's optimizers divide by its deviation and then fail to fit any slot.
-    """
-    scaler = fit_scaler(sample.rows).setOutputCol("standardized")
-    varies = fit_scaler(sample.train).std.toArray() > MIN_TRAIN_DEVIATION * scaler.std.toArray()
-    mask = ElementwiseProduct(inputCol="standardized", outputCol="scaled", scalingVec=varies.astype(float))
-    return [scaler, mask]
-
-
-def _constant_model(score: float, prediction: int) -> ChurnModel:
+def constant_model(score: float, prediction: int) -> ChurnModel:
     """What is left to say when the train rows hold one class or none."""
     statement = f"SELECT *, double({score}) AS score, {prediction} AS prediction FROM __THIS__"
     return ChurnModel(PipelineModel([SQLTransformer(statement=statement)]))

@@ -1,46 +1,20 @@
 """Linear models fitted on all examples, for the sake of their coefficients."""
 
-import math
-from typing import NamedTuple
-
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.models.classifiers import MAX_ITERATIONS, PENALTY, linear_svm
+from lapsewatch.models.linear import PENALTY, fit_logistic_regression, fit_weighted_svm
 from lapsewatch.models.sample import Sample
-from lapsewatch.models.scaling import fit_scaler
 from lapsewatch.operators.sampling import RETAINED_SHARE
-from lapsewatch.sources.scratch import checkpoint, small_frame
+from lapsewatch.sources.scratch import small_frame
 
 INTERCEPT_SLOT = -1
 
-# Logistic regression stops once its objective changes by less than this share; the iteration limit is a backstop.
-CONVERGENCE_TOLERANCE = 1e-9
-CONVERGENCE_ITERATIONS = 1_000
-
-# The SVM gets this many iterations of LinearSVC, and is then refined while a step gains at least MIN_GAIN.
-OPENING_ITERATIONS = 20
-MIN_GAIN = 1e-3
-# Without a floor under its distance from the margin, an example on the margin could never leave it.
-MIN_DISTANCE = 0.01
-
 _SVM_SCHEMA = "slot int, center double, spread double, coefficient double, objective double"
 _LOGISTIC_SCHEMA = "slot int, coefficient double, objective double"
 
-# The margin, with its sign turned towards the true label.
-_AGREEMENT = "(margin * (2 * is_churn - 1))"
-
-
-class _Solution(NamedTuple):
-    objective: float
-    coefficients: list[float]
-
 
 def svm_weights(sample: Sample, retained_weight: float = RETAINED_SHARE, penalty: float = PENALTY) -> DataFrame:
     """Fit the linear SVM with class weights in place of sampling. No rows if a class is missing.
@@ -51,18 +25,9 @@ def svm_weights(sample: Sample, retained_weight: float = RETAINED_SHARE, penalty
     if not sample.has_both_classes:
         return small_frame(spark, [], _SVM_SCHEMA)
     center, spread = _weighted_moments(sample.train, {0: retained_weight, 1: 1.0})
-    varying = np.flatnonzero(spread).tolist()
-    objective, coefficients = 1.0, np.zeros_like(spread)
-    if varying:
-        rows = VectorSlicer(inputCol="features", outputCol="varying", indices=varying).transform(sample.train)
-        rows = rows.select(
-            "is_churn",
-            F.expr(f"if(is_churn = 1, 1D, {retained_weight}D) AS weight"),
-            _standardized("varying", center[varying], spread[varying]).alias("scaled"),
-        )
-        objective, coefficients[varying] = _minimize_hinge_loss(checkpoint(rows), penalty)
-    columns = zip(center.tolist(), spread.tolist(), coefficients.tolist(), strict=True)
-    return small_frame(spark, [(slot, *values, objective) for slot, values in enumerate(columns)], _SVM_SCHEMA)
+    model = fit_weighted_svm(sample, center, spread, penalty, retained_weight)
+    columns = zip(center.tolist(), spread.tolist(), model.coefficients.tolist(), strict=True)
+    return small_frame(spark, [(slot, *values, model.objective) for slot, values in enumerate(columns)], _SVM_SCHEMA)
 
 
 def logistic_coefficients(sample: Sample, penalty: float = PENALTY) -> DataFrame:
@@ -73,57 +38,9 @@ def logistic_coefficients(sample: Sample, penalty: float = PENALTY) -> DataFrame
     spark = sample.rows.sparkSession
     if not sample.has_both_classes:
         return small_frame(spark, [], _LOGISTIC_SCHEMA)
-    model = LogisticRegression(
-        featuresCol="scaled",
-        labelCol="is_churn",
-        regParam=2 * penalty,
-        standardization=False,
-        tol=CONVERGENCE_TOLERANCE,
-        maxIter=CONVERGENCE_ITERATIONS,
-    ).fit(fit_scaler(sample.train).transform(sample.train))
-    objective = model.summary.objectiveHistory[-1]
-    slots = [(INTERCEPT_SLOT, model.intercept), *enumerate(model.coefficients.toArray().tolist())]
-    return small_frame(spark, [(slot, value, objective) for slot, value in slots], _LOGISTIC_SCHEMA)
-
-
-def _minimize_hinge_loss(rows: DataFrame, penalty: float) -> _Solution:
-    """Take the SVM close to its minimum, which LinearSVC alone misses when it stalls on the hinge's kink.
-
-    Each refinement lays over every example's hinge the parabola that touches it at the current
-    margin. Minimizing the parabolas is a weighted ridge regression, which Spark solves directly
-    (Groenen, Nalbantov and Bioch, "SVM-Maj", 2008).
-    """
-    model = linear_svm(penalty).setWeightCol("weight").setMaxIter(OPENING_ITERATIONS).fit(rows)
-    scored = model.transform(rows).withColumn("margin", vector_to_array("rawPrediction")[1])
-    best = _Solution(math.inf, [])
-    for _ in range(MAX_ITERATIONS - OPENING_ITERATIONS):
-        distance = f"greatest(abs(1 - {_AGREEMENT}), {MIN_DISTANCE}D)"
-        parabolas = scored.selectExpr(
-            "*", f"weight / {distance} AS pull", f"(2 * is_churn - 1) * (1 + {distance}) AS target"
-        )
-        loss, mean_pull, target_spread = parabolas.selectExpr(
-            f"sum(weight * greatest(1 - {_AGREEMENT}, 0D)) / sum(weight)",
-            "sum(pull) / sum(weight)",
-            "sqrt(sum(pull * target * target) / sum(pull) - pow(sum(pull * target) / sum(pull), 2))",
-        ).first()
-        coefficients = model.coefficients.toArray()
-        current = _Solution(loss + penalty * float(coefficients @ coefficients), coefficients.tolist())
-        gain, best = best.objective - current.objective, min(best, current)
-        if gain < MIN_GAIN:
-            break
-        # LinearRegression averages over its weights, and divides its penalty by the spread of its label.
-        model = LinearRegression(
-            featuresCol="scaled",
-            labelCol="target",
-            weightCol="pull",
-            predictionCol="margin",
-            regParam=4 * penalty * target_spread / mean_pull,
-            fitIntercept=False,
-            standardization=False,
-            solver="normal",
-        ).fit(parabolas.select("scaled", "target", "pull"))
-        scored = model.transform(rows)
-    return best
+    model = fit_logistic_regression(sample, penalty)
+    slots = [(INTERCEPT_SLOT, model.intercept), *enumerate(model.coefficients.tolist())]
+    return small_frame(spark, [(slot, value, model.objective) for slot, value in slots], _LOGISTIC_SCHEMA)
 
 
 def _weighted_moments(rows: DataFrame, class_weights: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,13 +57,3 @@ def _weighted_moments(rows: DataFrame, class_weights: dict[int, float]) -> tuple
     spread = np.sqrt(np.average(within + (means - center) ** 2, axis=0, weights=weights))
     constant = lows.min(axis=0) == highs.max(axis=0)
     return np.where(constant, lows[0], center), np.where(constant, 0.0, spread)
-
-
-def _standardized(name: str, center: np.ndarray, spread: np.ndarray) -> Column:
-    def literal(values: np.ndarray) -> Column:
-        return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
-
-    centers, spreads = literal(center), literal(spread)
-    return array_to_vector(
-        F.transform(vector_to_array(name), lambda value, place: (value - centers[place]) / spreads[place])
-    )

@@ -1,27 +1,23 @@
 """Comparing models, feature groups and settings on one shared sample."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
-from lapsewatch.models.classifiers import (
-    ChurnModel,
-    fit_boosted_trees,
-    fit_decision_tree,
-    fit_linear_svm,
-    fit_logistic_regression,
-    fit_random_forest,
-)
+from lapsewatch.models.classifiers import Classifier, fit_boosted_trees, fit_decision_tree, fit_random_forest
+from lapsewatch.models.linear import fit_linear_svm, fit_logistic_regression
 from lapsewatch.models.sample import Sample
 from lapsewatch.operators.evaluation import CONFUSION_COLUMNS, confusion, evaluate
-from lapsewatch.operators.frames import union_all
+from lapsewatch.operators.frames import aggregate_rows, union_all
 from lapsewatch.operators.slots import SLOT_COUNT, SLOT_NAMES
 from lapsewatch.sources.scratch import small_frame
 
-Fit = Callable[[Sample], ChurnModel]
+Fit = Callable[[Sample], Classifier]
 
 # Each group of features is a number of leading slots.
 FEATURE_GROUPS = {
@@ -49,13 +45,13 @@ def classifiers(seed: int) -> dict[str, Fit]:
     }
 
 
-def fit_all(sample: Sample, fits: Mapping[str, Fit]) -> dict[str, ChurnModel]:
+def fit_all(sample: Sample, fits: Mapping[str, Fit]) -> dict[str, Classifier]:
     """Fit several models on one sample at the same time."""
     models = side_by_side(sample.rows.sparkSession, [partial(fit, sample) for fit in fits.values()])
     return dict(zip(fits, models, strict=True))
 
 
-def score_all(sample: Sample, models: Mapping[str, ChurnModel], splits: Sequence[str]) -> DataFrame:
+def score_all(sample: Sample, models: Mapping[str, Classifier], splits: Sequence[str]) -> DataFrame:
     """Score the rows of some splits with every model, as (model, split, is_churn, score, prediction).
 
     Each model and split also gets a row without a label. It counts for nothing, and keeps an empty
@@ -112,6 +108,48 @@ def tune_models(sample: Sample, seed: int) -> DataFrame:
     )
 
 
+def predictions_side_by_side(sample: Sample, models: Mapping[str, Classifier]) -> DataFrame:
+    """One row per test member: `msno`, `is_churn`, and each model's prediction under the model's name."""
+    rows = sample.rows.where("split = 'test'").select("msno", "is_churn", "features")
+    scored = union_all(model.score(rows).withColumn("model", F.lit(name)) for name, model in models.items())
+    return scored.groupBy("msno", "is_churn").agg(
+        *(F.expr(f"max(if(model = '{name}', prediction, NULL)) AS {name}") for name in models)
+    )
+
+
+def disagreement(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
+    """For every two models: who is right on how many members, and McNemar's exact test of equal accuracy."""
+    all_wrong = " AND ".join(f"{name} != is_churn" for name in models)
+    pairs = [
+        {
+            "model_a": f"'{a}'",
+            "model_b": f"'{b}'",
+            "both_right": f"count_if({a} = is_churn AND {b} = is_churn)",
+            "only_a_right": f"count_if({a} = is_churn AND {b} != is_churn)",
+            "only_b_right": f"count_if({a} != is_churn AND {b} = is_churn)",
+            "both_wrong": f"count_if({a} != is_churn AND {b} != is_churn)",
+            "all_wrong": f"count_if({all_wrong})",
+            "disagreement": f"avg(int({a} != {b}))",
+        }
+        for a, b in combinations(models, 2)
+    ]
+    counts = aggregate_rows(predictions, pairs)
+    rows = [(*row, sign_test(row.only_a_right, row.only_b_right)) for row in counts.collect()]
+    return small_frame(predictions.sparkSession, rows, f"{counts.schema.toDDL()}, p_value double")
+
+
+def sign_test(wins: int, losses: int) -> float:
+    """The chance that fair tosses split at least this unevenly."""
+    tosses, fewer = wins + losses, min(wins, losses)
+    ways = math.lgamma(tosses + 1) - math.lgamma(wins + 1) - math.lgamma(losses + 1)
+    term, tail = math.exp(ways - tosses * math.log(2)), 0.0
+    while tail + term > tail:
+        tail += term
+        term *= fewer / (tosses - fewer + 1)
+        fewer -= 1
+    return min(2 * tail, 1.0)
+
+
 def _accuracies(sample: Sample, fits: Mapping[str, Fit], split: str) -> dict[str, float | None]:
     scored = score_all(sample, fit_all(sample, fits), [split])
     return dict(confusion(scored, ["model"]).select("model", "accuracy").collect())

@@ -77,7 +77,7 @@ def rule_table(model: ChurnModel, nodes: Sequence[Node], examples: DataFrame) ->
     )
 
 
-def rule_text(nodes: Sequence[Node]) -> list[str]:
+def rule_text(nodes: Sequence[Node], slot_names: Sequence[str]) -> list[str]:
     """The rules as indented if/else lines that name their slots."""
     by_id = {(node.tree_no, node.node_id): node for node in nodes}
 
@@ -87,7 +87,7 @@ def rule_text(nodes: Sequence[Node]) -> list[str]:
             yield f"{indent}predict {'churn' if node.prediction else 'retention'}"
             return
         test = f"<= {node.threshold}" if node.left_values is None else f"in {node.left_values}"
-        yield f"{indent}if {SLOT_NAMES[node.slot]} {test}:"
+        yield f"{indent}if {slot_names[node.slot]} {test}:"
         yield from lines(tree_no, 2 * node_id)
         yield f"{indent}else:"
         yield from lines(tree_no, 2 * node_id + 1)
@@ -96,9 +96,9 @@ def rule_text(nodes: Sequence[Node]) -> list[str]:
     return [line for tree_no in trees for line in (f"tree {tree_no}:", *lines(tree_no, 1))]
 
 
-def write_rule_text(nodes: Sequence[Node], table: StoredTable) -> str:
+def write_rule_text(nodes: Sequence[Node], slot_names: Sequence[str], table: StoredTable) -> str:
     """Replace the table by one text file of the rules, and return its folder."""
-    text = small_frame(table.spark, [("\n".join(rule_text(nodes)),)], "value string")
+    text = small_frame(table.spark, [("\n".join(rule_text(nodes, slot_names)),)], "value string")
     return table.replace_with(text.write.format("text"))
 
 

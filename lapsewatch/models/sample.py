@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -31,6 +31,8 @@ class Sample:
     rows: DataFrame
     churned: int
     retained: int
+    partitions: int
+    extra_columns: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, table: DataFrame, extra_columns: Sequence[str] = ()) -> "Sample":
@@ -41,17 +43,17 @@ class Sample:
         """
         used = table.where("split != 'unused'")
         total, churned, retained = _count(used)
-        placed = used.repartition(_partitions(used, total), "msno").sortWithinPartitions("msno")
+        placed = used.repartition(_partitions(total), "msno").sortWithinPartitions("msno")
         rows = with_vector(placed, extra_columns).select("msno", "is_churn", "split", "features")
-        return cls(checkpoint(rows), churned, retained)
+        return cls(checkpoint(rows), churned, retained, _partitions(total), tuple(extra_columns))
 
     @classmethod
     def of_examples(cls, examples: DataFrame) -> "Sample":
-        """A sample that trains on all of some ready-made (is_churn, slots) examples."""
-        vectors = array_to_vector("slots").alias("features")
-        rows = checkpoint(examples.select("is_churn", F.lit("train").alias("split"), vectors))
+        """A sample of ready-made (is_churn, slots) examples. Without a `split` column it trains on all."""
+        split = F.col("split") if "split" in examples.columns else F.lit("train")
+        rows = checkpoint(examples.select("is_churn", split.alias("split"), array_to_vector("slots").alias("features")))
         _, churned, retained = _count(rows)
-        return cls(rows, churned, retained)
+        return cls(rows, churned, retained, rows.rdd.getNumPartitions())
 
     @property
     def train(self) -> DataFrame:
@@ -73,7 +75,7 @@ class Sample:
         held_out = F.expr("split = 'train'") & (member_draw("validation", seed) < share)
         rows = self.rows.withColumn("split", F.when(held_out, "validation").otherwise(F.col("split")))
         _, churned, retained = _count(rows)
-        return Sample(rows, churned, retained)
+        return replace(self, rows=rows, churned=churned, retained=retained)
 
 
 def _count(rows: DataFrame) -> tuple[int, int, int]:
@@ -82,6 +84,6 @@ def _count(rows: DataFrame) -> tuple[int, int, int]:
     ).first()
 
 
-def _partitions(rows: DataFrame, total: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, total // MIN_PARTITION_ROWS), math.ceil(total / MAX_PARTITION_ROWS))
+def _partitions(total: int) -> int:
+    """Bagging is seeded per partition, so the count depends on the rows alone and not on the cluster."""
+    return max(1, math.ceil(math.sqrt(total / MIN_PARTITION_ROWS)), math.ceil(total / MAX_PARTITION_ROWS))

@@ -52,6 +52,17 @@ def standardize(slots: np.ndarray, center: np.ndarray, spread: np.ndarray) -> np
     return np.divide(slots - center, spread, out=np.zeros_like(slots), where=spread > 0)
 
 
+def hinge_lower_bound(signed: np.ndarray, shares: np.ndarray, sweeps: int) -> float:
+    """Any feasible point of the SVM's dual problem bounds its least possible objective from below."""
+    duals, primal = np.zeros(len(signed)), np.zeros(SLOT_COUNT)
+    for row in np.random.default_rng(0).integers(len(signed), size=sweeps * len(signed)):
+        step = 0.01 * (1 - signed[row] @ primal) / (signed[row] @ signed[row])
+        step = min(max(duals[row] + step, 0), shares[row]) - duals[row]
+        duals[row] += step
+        primal += step * signed[row] / 0.01
+    return duals.sum() - 0.005 * primal @ primal
+
+
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     churned, retained = labels.sum(), (1 - labels).sum()
     return (scores.rank()[labels == 1].sum() - churned * (churned + 1) / 2) / (churned * retained)

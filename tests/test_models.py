@@ -22,6 +22,7 @@ from tests.model_support import (
     few_members,
     follow_rules,
     frame,
+    hinge_lower_bound,
     mean_recall,
     run_jobs,
     standardize,
@@ -138,15 +139,7 @@ def test_svm_weights_come_close_to_a_proven_lower_bound(on_small, examples):
     objective = shares @ np.maximum(1 - signed @ weights, 0) + 0.005 * weights @ weights
     np.testing.assert_allclose(result.objective, objective)
     assert not weights[spread == 0].any()
-
-    # Any feasible point of the dual problem bounds the least possible objective from below.
-    duals, primal = np.zeros(len(signed)), np.zeros(SLOT_COUNT)
-    for row in np.random.default_rng(0).integers(len(signed), size=150 * len(signed)):
-        step = 0.01 * (1 - signed[row] @ primal) / (signed[row] @ signed[row])
-        step = min(max(duals[row] + step, 0), shares[row]) - duals[row]
-        duals[row] += step
-        primal += step * signed[row] / 0.01
-    assert objective <= 1.02 * (duals.sum() - 0.005 * primal @ primal)
+    assert objective <= 1.02 * hinge_lower_bound(signed, shares, sweeps=150)
 
 
 def test_logistic_coefficients_match_newtons_method(on_small, examples):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
-from lapsewatch.models import classifiers
+from lapsewatch.models import linear
 from lapsewatch.models.sample import Sample
 from lapsewatch.operators.sampling import with_split
 from lapsewatch.operators.slots import SLOT_NAMES
@@ -81,7 +81,7 @@ def test_rules_route_odd_and_unseen_values_as_their_counts_say(results, examples
         assert set(follow_rules(rules, slots, members.is_churn.to_numpy())) <= {0, 1}
 
 
-@pytest.mark.parametrize("fit", [classifiers.fit_linear_svm, classifiers.fit_logistic_regression])
+@pytest.mark.parametrize("fit", [linear.fit_linear_svm, linear.fit_logistic_regression])
 def test_one_overflowed_value_outside_the_train_rows_does_not_stop_a_linear_fit(spark, planted, fit):
     table = with_split(spark.createDataFrame(run_sql(planted, features_sql.FEATURE_TABLE)))
     overflowed = table.where("split = 'test'").first().msno
