@@ -39,9 +39,23 @@ def dated(frame: DataFrame, name: str) -> DataFrame:
 
 def up_to(frame: DataFrame, name: str, cutoff: date) -> DataFrame:
     """Keep the rows whose column names a real day on or before the cutoff."""
+    if is_text(frame, name):
+        # Real days sort as text, and a filter on the raw column prunes partitions and row groups at the scan.
+        frame = frame.where(F.col(name) <= cutoff.isoformat().replace("-", ""))
     return dated(frame, name).where(F.col(name) <= day_literal(cutoff))
 
 
+def on_days_of(frame: DataFrame, name: str, other: DataFrame) -> DataFrame:
+    """Keep the rows whose date, or null, occurs in the same column of `other`, by a filter that reaches the scan.
+
+    The calendar bounds the list of days that is collected for it.
+    """
+    days = [day for (day,) in other.select(F.col(name).cast("string")).distinct().collect()]
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
+    tests = [f"{name} IN ({listed})"] * bool(listed) + [f"{name} IS NULL"] * (None in days)
+    return frame.where(" OR ".join(tests) or "false")
+
+
 def day_literal(day: date | None) -> Column:
     """A constant date. Unlike `lit`, it holds any year from 1 on, and does not pass through the Julian calendar."""
     return F.expr(f"DATE '{day.isoformat()}'" if day else "date(NULL)")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import day_literal, up_to
 from lapsewatch.operators.history import PLAN_COLUMNS, history_entries, latest_transaction
 from lapsewatch.operators.intervals import summarize_history
-from lapsewatch.operators.lookback import summarize_lookback
+from lapsewatch.operators.lookback import SHARE_COLUMNS, STAT_COLUMNS, TREND_COLUMNS, summarize_lookback
+from lapsewatch.operators.skew import narrowed_to
 from lapsewatch.operators.subscriptions import derive_labels, subscription_length
-from lapsewatch.operators.usage import add_totals, listening_totals, member_activity
+from lapsewatch.operators.usage import listening_totals, member_activity, totals_as_of
 from lapsewatch.sources.schemas import INTERVAL_COLUMNS, MEASURES, WALKS
 from lapsewatch.sources.scratch import materialize
 
@@ -29,13 +30,15 @@ FEATURE_COLUMNS = (
     "total_secs",
     "log_count",
 )
+MEMBER_FEATURE_COLUMNS = (*FEATURE_COLUMNS, "transaction_date", "membership_expire_date")
+
+_SUBSCRIPTION_DETAILS = (*(f"{walk}_std" for walk in WALKS), "length_days", "expiry_month", "mean_lapse_days")
+# What the extended feature table adds, and what the extended model sees after the standard slots.
 EXTENDED_COLUMNS = (
-    *(f"{walk}_std" for walk in WALKS),
-    "length_days",
-    "expiry_month",
-    "mean_lapse_days",
+    *_SUBSCRIPTION_DETAILS,
     *(f"{name}_{value}" for name in MEASURES for value in ("mean", "std", "trend")),
 )
+EXTENDED_SLOTS = (*_SUBSCRIPTION_DETAILS, *STAT_COLUMNS, *SHARE_COLUMNS, *TREND_COLUMNS)
 
 
 def known_labels(labels: DataFrame) -> DataFrame:
@@ -57,9 +60,7 @@ def transaction_summary(transactions: DataFrame, intervals: DataFrame | None = N
 
 def member_features(profiles: DataFrame, summary: DataFrame) -> DataFrame:
     """The features of every member in both inputs, labelled or not, with the latest transaction's dates."""
-    return _join_features(profiles, summary).select(
-        "msno", *FEATURE_COLUMNS, "transaction_date", "membership_expire_date"
-    )
+    return _join_features(profiles, summary).select("msno", *MEMBER_FEATURE_COLUMNS)
 
 
 def attach_labels(labels: DataFrame, features: DataFrame) -> DataFrame:
@@ -82,53 +83,60 @@ def feature_table(
 def feature_table_of_few(labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame) -> DataFrame:
     """The same rows as `feature_table`, computed faster when the labels cover only a small part of the members.
 
-    Other members are dropped before their histories are walked. If the labels turn out small
-    enough to broadcast, Spark moves these semi-joins below the aggregations and down to the scans.
+    Other members are dropped at the scans where that is possible, and in any case before their histories are walked.
     """
     labels = materialize(labels)
-    totals = listening_totals(logs).join(labels, "msno", "left_semi")
-    entries = history_entries(transactions).join(labels, "msno", "left_semi")
-    return attach_labels(labels, member_features(listener_profiles(members, totals), summarize_history(entries)))
+    totals = listening_totals(narrowed_to(logs, labels)).join(labels, "msno", "left_semi")
+    return attach_labels(labels, member_features(listener_profiles(members, totals), summary_of(transactions, labels)))
 
 
-def extended_feature_table(
-    labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame
-) -> DataFrame:
-    """The feature table plus true gap deviations, subscription length, lapses and recent listening."""
+def summary_of(transactions: DataFrame, members: DataFrame) -> DataFrame:
+    """The `transaction_summary` of the members in a stored table."""
+    entries = history_entries(narrowed_to(transactions, members))
+    return summarize_history(entries.join(members, "msno", "left_semi"))
+
+
+def extended_member_features(members: DataFrame, transactions: DataFrame, logs: DataFrame) -> DataFrame:
+    """The FEATURE_COLUMNS and EXTENDED_SLOTS of every member, labelled or not."""
     activity = materialize(member_activity(logs))
     return (
-        known_labels(labels)
-        .join(_join_features(listener_profiles(members, activity), transaction_summary(transactions)), "msno")
+        _join_features(listener_profiles(members, activity), transaction_summary(transactions))
         .withColumns(subscription_length("transaction_date", "membership_expire_date"))
         .join(summarize_lookback(logs, activity=activity), "msno", "left")
-        .select("msno", "is_churn", *FEATURE_COLUMNS, *EXTENDED_COLUMNS)
+        .select("msno", *FEATURE_COLUMNS, *EXTENDED_SLOTS)
     )
 
 
-def inputs_as_of(
-    members: DataFrame, transactions: DataFrame, logs: DataFrame, as_of: date
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The inputs of a feature table without leaks: labels from what happened after `as_of`, and what was known then."""
-    return (
-        derive_labels(transactions, as_of),
-        members,
-        up_to(transactions, "transaction_date", as_of),
-        up_to(logs, "log_date", as_of),
-    )
+def extended_feature_table(
+    labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame
+) -> DataFrame:
+    """The feature table plus true gap deviations, subscription length, lapses and recent listening."""
+    labelled = known_labels(labels).join(extended_member_features(members, transactions, logs), "msno")
+    return labelled.select("msno", "is_churn", *FEATURE_COLUMNS, *EXTENDED_COLUMNS)
+
+
+def features_as_of(members: DataFrame, transactions: DataFrame, totals: DataFrame, day: date) -> DataFrame:
+    """Every member's features as known on a day. `totals` are `totals_between_cutoffs`, so days can share a scan."""
+    profiles = listener_profiles(members, totals_as_of(totals, day))
+    return member_features(profiles, transaction_summary(up_to(transactions, "transaction_date", day)))
+
+
+def feature_table_as_of(members: DataFrame, transactions: DataFrame, totals: DataFrame, day: date) -> DataFrame:
+    """A feature table without leaks: `features_as_of` a day, and labels from what happened after it."""
+    return attach_labels(derive_labels(transactions, day), features_as_of(members, transactions, totals, day))
 
 
-def subscribers_on(members: DataFrame, transactions: DataFrame, logs: DataFrame, day: date) -> DataFrame:
-    """The features, as known on a day, of the members whose subscription was running on it."""
-    profiles = listener_profiles(members, listening_totals(up_to(logs, "log_date", day)))
-    known = member_features(profiles, transaction_summary(up_to(transactions, "transaction_date", day)))
-    return known.where(F.col("membership_expire_date") >= day_literal(day))
+def subscribed_on(features: DataFrame, day: date) -> DataFrame:
+    """The rows of `member_features` whose subscription is running on a day, with its `expire_date`."""
+    renamed = features.withColumnRenamed("membership_expire_date", "expire_date")
+    return renamed.where(F.col("expire_date") >= day_literal(day))
 
 
 def snapshot(entries: DataFrame, totals: DataFrame, day: date) -> DataFrame:
     """Interval and listening features as of one day, from history entries and `totals_between_cutoffs`."""
     return (
         summarize_history(up_to(entries, "transaction_date", day))
-        .join(add_totals(up_to(totals, "cutoff", day)), "msno", "left")
+        .join(totals_as_of(totals, day), "msno", "left")
         .select(day_literal(day).alias("snapshot_date"), "msno", *INTERVAL_COLUMNS, "total_secs", "log_count")
         .fillna({"total_secs": 0.0, "log_count": 0})
     )

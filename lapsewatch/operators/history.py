@@ -2,8 +2,8 @@
 
 One shared account can hold a large part of the table, so raw rows are never gathered by member.
 They are first collapsed into *entries*, one per distinct day, expiry and pair of flags, with a
-count of copies. That step is spread over all tasks, and the number of entries that a member can
-have is limited by the calendar, however many rows the table holds.
+count of copies. That step is spread over all tasks. A member's entries then pass through one
+spilling window; they are limited by days times expiries times flag values, not by the number of rows.
 """
 
 from pyspark.sql import DataFrame

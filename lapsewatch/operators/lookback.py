@@ -14,6 +14,8 @@ LOOKBACK_DAYS = 60
 
 STAT_COLUMNS = tuple(f"{name}_{value}" for name in MEASURES for value in ("mean", "std"))
 TREND_COLUMNS = tuple(f"{name}_trend" for name in MEASURES)
+_SHARES = {name.replace("num_", "share_"): name for name in (*PLAY_COUNTS, "num_unique")}
+SHARE_COLUMNS = tuple(f"{name}_{value}" for name in _SHARES for value in ("mean", "std"))
 
 
 def lookback_rows(logs: DataFrame, days: int = LOOKBACK_DAYS, activity: DataFrame | None = None) -> DataFrame:
@@ -33,11 +35,17 @@ def lookback_rows(logs: DataFrame, days: int = LOOKBACK_DAYS, activity: DataFram
 
 
 def summarize_lookback(logs: DataFrame, days: int = LOOKBACK_DAYS, activity: DataFrame | None = None) -> DataFrame:
-    """Per member: `window_rows`, and each measure's mean, population deviation and trend in the window."""
-    aggregates = [F.count("*").alias("window_rows")]
-    for name in MEASURES:
-        aggregates += [*_mean_and_deviation(name), _trend(name)]
-    return _finite_measures(lookback_rows(logs, days, activity)).groupBy("msno").agg(*aggregates)
+    """Per member: `window_rows`, each measure's mean, deviation and trend, `used_rows` and the SHARE_COLUMNS.
+
+    Spark computes only the columns that are then selected.
+    """
+    plays = f"({' + '.join(PLAY_COUNTS)})"
+    is_sound = " AND ".join([f"{plays} > 0", *(f"{name} >= 0" for name in _SHARES.values())])
+    shares = {share: F.expr(f"if(is_sound, {name} / {plays}, NULL)") for share, name in _SHARES.items()}
+    aggregates = [F.count("*").alias("window_rows"), F.count_if("is_sound").alias("used_rows")]
+    aggregates += [stat for name in (*MEASURES, *shares) for stat in _mean_and_deviation(name)]
+    rows = _finite_measures(lookback_rows(logs, days, activity)).withColumn("is_sound", F.expr(is_sound))
+    return rows.withColumns(shares).groupBy("msno").agg(*aggregates, *map(_trend, MEASURES))
 
 
 def lookback_stats(logs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -52,16 +60,7 @@ def lookback_trends(logs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
 
 def lookback_shares(logs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The mean and deviation of each completion level's share of a row's plays, over the sound rows."""
-    counts = (*PLAY_COUNTS, "num_unique")
-    shares = {name.replace("num_", "share_"): F.expr(f"{name} / plays") for name in counts}
-    return (
-        _finite_measures(lookback_rows(logs, days))
-        .withColumn("plays", F.expr(" + ".join(PLAY_COUNTS)))
-        .where(" AND ".join(["plays > 0", *(f"{name} >= 0" for name in counts)]))
-        .withColumns(shares)
-        .groupBy("msno")
-        .agg(F.count("*").alias("used_rows"), *(stat for name in shares for stat in _mean_and_deviation(name)))
-    )
+    return summarize_lookback(logs, days).where("used_rows > 0").select("msno", "used_rows", *SHARE_COLUMNS)
 
 
 def daily_moments(logs: DataFrame) -> DataFrame:

@@ -5,12 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def last_delivered(rows: DataFrame) -> DataFrame:
-    """Per member, the values on the line delivered last: the greatest file name, then line number."""
-    values = [name for name in rows.columns if name not in ("msno", "file_name", "line_no")]
-    last = F.max_by(F.struct(*values), F.struct("file_name", "line_no"))
-    return rows.groupBy("msno").agg(last.alias("last")).select("msno", "last.*")
+from lapsewatch.functions.dates import on_days_of
+from lapsewatch.operators.skew import narrowed_to
+
+# Where a row was delivered. The greatest file name, and in it the greatest line number, is the last word.
+POSITION = ("file_name", "line_no")
+
+
+def last_delivered(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per member, the row at the greatest POSITION, unless the stored row's is as great. A null one is the least."""
+    position = F.struct(*POSITION)
+    last = F.max_by(F.struct(*(name for name in stored.columns if name != "msno")), position)
+    held = stored.where("file_name IS NOT NULL").select("msno", position.alias("held"))
+    return (
+        rows.groupBy("msno")
+        .agg(last.alias("last"))
+        .select("msno", "last.*")
+        .join(held, "msno", "left")
+        .where(F.col("held").isNull() | (position > F.col("held")))
+        .drop("held")
+    )
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -22,16 +36,16 @@ def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_rows(rows: DataFrame, stored: DataFrame, day: str) -> DataFrame:
     """The rows that no stored row equals in every column, null equalling null.
 
-    `rows` must be distinct, and should come from files so that Spark knows their size. If they are
-    few, they are broadcast and the stored table is only scanned. Otherwise its repeats are removed
-    on the map side before it is shuffled.
+    `rows` must be distinct, and should come from files. Equal rows have equal members and equal dates
+    in the column `day`, so the stored table is cut to those of `rows` before anything is shuffled.
     """
     columns = rows.columns
     candidates = _packed(rows, columns)
-    known = _packed(stored, columns).distinct().join(candidates, "whole_row", "left_semi")
+    nearby = narrowed_to(on_days_of(stored, day, rows), rows)
+    known = _packed(nearby, columns).distinct()
     return candidates.join(known, "whole_row", "left_anti").select("whole_row.*")
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.sources.scratch import materialize
+
 # One member's rows are handed to tasks in slices of about this many.
 SLICE_ROWS = 100_000
 
@@ -14,20 +16,25 @@ BUSIEST_MEMBERS = 10_000
 HASH_TABLE_BYTES = 64 << 20
 ROW_BYTES = 48
 
+# The most 64-bit hashes of member ids that are broadcast.
+BROADCAST_HASHES = 8_000_000
+
 
 def join_by_member(
     facts: DataFrame, members: DataFrame, slice_rows: int = SLICE_ROWS, hash_table_bytes: int = HASH_TABLE_BYTES
 ) -> DataFrame:
     """Inner-join many rows per member to one narrow row per member, without gathering a busy member's rows.
 
-    `members` is read more than once, so it should come from files. Its column `fact_rows` gives the
-    member's number of rows in `facts`. It is measured and broadcast if it is small. Otherwise the
+    `members` is read more than once, so it should come from files. A column `fact_rows` with the member's
+    number of rows in `facts` saves counting them. It is measured and broadcast if it is small. Otherwise the
     join is salted: a busy member's row is copied once per slice, and its facts pick a slice by the
     partition they were read in, which also separates identical rows and holds when a task is retried.
     """
     size = members.selectExpr(f"coalesce(sum(octet_length(msno) + {ROW_BYTES}), 0)").first()[0]
     if size <= hash_table_bytes:
         return facts.join(F.broadcast(members.drop("fact_rows")), "msno")
+    if "fact_rows" not in members.columns:
+        members = materialize(members.join(facts.groupBy("msno").agg(F.count("*").alias("fact_rows")), "msno"))
     members = members.withColumn("slices", F.ceil(F.col("fact_rows") / slice_rows)).drop("fact_rows")
     busiest = members.where("slices > 1").orderBy(F.desc("slices"), "msno").limit(BUSIEST_MEMBERS)
     salted = (
@@ -41,6 +48,18 @@ def join_by_member(
     return salted.join(copies, ["msno", "slice"]).drop("slice")
 
 
+def narrowed_to(facts: DataFrame, members: DataFrame) -> DataFrame:
+    """Drop rows of other members at the scan, without a shuffle. An exact semi-join has to follow.
+
+    `members` should come from files. The hashes of their ids are broadcast, so a stranger's row slips
+    through on a collision. If there are too many members for that, all rows stay.
+    """
+    if members.count() > BROADCAST_HASHES:
+        return facts
+    hashes = members.select(F.xxhash64("msno").alias("wanted_hash"))
+    return facts.join(F.broadcast(hashes), F.xxhash64("msno") == F.col("wanted_hash"), "left_semi")
+
+
 def number_copies(frame: DataFrame, name: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Repeat each row once for every number from its `first_no` to its `last_no`, given as `name`.
 

@@ -73,6 +73,13 @@ SLOT_COUNT = len(SLOT_NAMES)
 MONTH_SLOTS = tuple(map(SLOT_NAMES.index, _MONTH.names))
 
 
+def slots_of(column: str) -> list[int]:
+    """The slots that a column of the feature table fills."""
+    one_hot_blocks = {"city": _CITY, "register_via": _CHANNEL, "payment_method_id": _METHOD, _MONTH.column: _MONTH}
+    names = one_hot_blocks[column].names if column in one_hot_blocks else [column]
+    return [SLOT_NAMES.index(name) for name in names]
+
+
 def with_slots(features: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Add `slots` to a table of feature columns: the array of all slot values, then any `extra_columns`."""
     blocks = (*_LAYOUT, _Numbers(tuple(extra_columns)))

@@ -1,7 +1,7 @@
 """Listening per member over all time, and set against the member's subscriptions.
 
 Logs are the largest input, and shared accounts hold much of it. Every operator here aggregates
-them on the map side before they meet anything that is keyed by member alone.
+them on the map side, or salts the join, before they meet anything that is keyed by member alone.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import dated, day_literal, up_to, with_day
 from lapsewatch.functions.numbers import finite
+from lapsewatch.operators.skew import join_by_member
 from lapsewatch.operators.subscriptions import current_subscription, subscription_days
 from lapsewatch.sources.schemas import MEASURES
+from lapsewatch.sources.scratch import materialize
 
 SECONDS_PER_DAY = 86_400
 DAYS_BEFORE_EXPIRY = 60
@@ -50,6 +52,11 @@ def totals_between_cutoffs(logs: DataFrame, cutoffs: Sequence[date]) -> DataFram
     return listening_totals(seen, by=("msno", "cutoff"))
 
 
+def totals_as_of(totals: DataFrame, day: date) -> DataFrame:
+    """Each member's listening totals up to one of the cutoffs of `totals_between_cutoffs`."""
+    return add_totals(up_to(totals, "cutoff", day))
+
+
 def measure_sums(logs: DataFrame) -> DataFrame:
     """Per member: the sum of each measure's finite values, and the number of log rows."""
     sums = [finite_sum(name).alias(f"{name}_sum") for name in MEASURES]
@@ -107,11 +114,14 @@ def usage_before_expiry(
 ) -> DataFrame:
     """Listening of churners and of retained members on each of the last days of their subscription."""
     expiries = labels.where("is_churn IN (0, 1)").join(current_subscription(transactions), "msno")
-    return (
-        _daily_totals(logs)
-        .join(expiries, "msno")
+    expiries = materialize(expiries.select("msno", "is_churn", "expire_date").dropna())
+    last_days = (
+        join_by_member(dated(logs, "log_date"), expiries)
         .withColumn("days_before", F.datediff("expire_date", "log_date"))
         .where(f"days_before >= 0 AND days_before < {days}")
+    )
+    return (
+        listening_totals(last_days, by=("is_churn", "days_before", "msno"))
         .groupBy("is_churn", "days_before")
         .agg(
             F.sum("log_count").alias("log_rows"),

@@ -17,7 +17,7 @@ from lapsewatch.operators import features, sampling, slots
 from lapsewatch.operators.frames import union_all
 from lapsewatch.operators.history import history_entries, latest_transaction
 from lapsewatch.operators.sampling import RETAINED_SHARE, TRAIN_SHARE
-from lapsewatch.operators.usage import totals_between_cutoffs
+from lapsewatch.operators.usage import listening_totals, totals_between_cutoffs
 from lapsewatch.plans.default_days import FIRST_SNAPSHOT, HISTORY_END, LABEL_CUTOFF
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.libsvm import read_libsvm, write_libsvm
@@ -27,11 +27,21 @@ from lapsewatch.sources.store import Store
 
 
 def feature_rows(inputs: Inputs, interval_parts: str | None = None) -> DataFrame:
-    """The feature table of some inputs, with interval features computed afresh or read from part files."""
+    """The feature table: from stored features, or else built with interval features from part files or afresh."""
+    if inputs.stored_features is not None:
+        return features.attach_labels(inputs.labels, inputs.stored_features)
     intervals = read_interval_parts(inputs.spark, interval_parts) if interval_parts else None
     return features.feature_table(*inputs.histories, intervals)
 
 
+def member_rows(inputs: Inputs) -> DataFrame:
+    """The features of every member, labelled or not: stored ones, or else built afresh."""
+    if inputs.stored_features is not None:
+        return inputs.stored_features
+    profiles = features.listener_profiles(inputs.members, listening_totals(inputs.logs))
+    return features.member_features(profiles, features.transaction_summary(inputs.transactions))
+
+
 def churn_feature_table(
     spark: SparkSession, source: Source, output_dir: str | None = None, interval_parts: str | None = None
 ) -> DataFrame:
@@ -63,7 +73,8 @@ def point_in_time_training_set(
     Writes `training_sets/<as_of>`, leaving the tables of other days alone.
     """
     inputs = Inputs(spark, source)
-    rows = features.feature_table(*features.inputs_as_of(inputs.members, inputs.transactions, inputs.logs, as_of))
+    totals = totals_between_cutoffs(inputs.logs, [as_of])
+    rows = features.feature_table_as_of(inputs.members, inputs.transactions, totals, as_of)
     return Store(spark, output_dir).publish(f"training_sets/{as_of}", rows)
 
 

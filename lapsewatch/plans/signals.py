@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models.classifiers import FOREST_CATEGORIES, TREE_CATEGORIES
 from lapsewatch.operators import evaluation, profiling, slot_statistics
-from lapsewatch.operators.features import known_labels, subscribers_on
+from lapsewatch.operators.features import features_as_of, known_labels, subscribed_on
 from lapsewatch.operators.history import latest_transaction
 from lapsewatch.operators.slots import with_slots
-from lapsewatch.operators.usage import plausible_seconds
+from lapsewatch.operators.usage import plausible_seconds, totals_between_cutoffs
 from lapsewatch.plans.default_days import HISTORY_END, LABEL_CUTOFF
 from lapsewatch.plans.features import feature_rows
 from lapsewatch.sources.inputs import Inputs, Source
+from lapsewatch.sources.scratch import materialize
 
 
 def churn_by_segment(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,8 +56,12 @@ def feature_drift(
 ) -> DataFrame:
     """Show which slots have shifted between the subscribers of two days, a sign that a model needs refitting."""
     inputs = Inputs(spark, source)
-    subscribers = (subscribers_on(inputs.members, inputs.transactions, inputs.logs, day) for day in (earlier, later))
-    return slot_statistics.slot_drift(*map(with_slots, subscribers))
+    totals = materialize(totals_between_cutoffs(inputs.logs, [earlier, later]))
+
+    def subscribers(day: date) -> DataFrame:
+        return with_slots(subscribed_on(features_as_of(inputs.members, inputs.transactions, totals, day), day))
+
+    return slot_statistics.slot_drift(subscribers(earlier), subscribers(later))
 
 
 def index_categorical_slots(spark: SparkSession, source: Source) -> DataFrame:
