@@ -10,8 +10,8 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.plans import deliveries, features, ingest, listening, profiles, signals, subscriptions, training
-from lapsewatch.sources.inputs import locate
-from lapsewatch.sources.schemas import FEEDS
+from lapsewatch.sources.inputs import STORED_FEATURES, locate, locate_stored_features
+from lapsewatch.sources.schemas import FEEDS, LOGS
 from lapsewatch.sources.store import Store
 from lapsewatch.streaming import listening as live_listening
 from lapsewatch.streaming import subscriptions as live_subscriptions
@@ -50,6 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("lapsewatch").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"lapsewatch {name}").getOrCreate()
     paths = {table: options.pop(table) or (folder and locate(spark, folder, table)) for table in _INPUT_NAMES}
+    in_place_of_logs = folder and not paths[LOGS.table] and locate_stored_features(spark, folder)
+    paths[STORED_FEATURES] = options.pop(STORED_FEATURES) or in_place_of_logs
     source = {table: path for table, path in paths.items() if path}
     keep_result = options.pop("keep_result")
     if "output_dir" in inspect.signature(job).parameters:
@@ -66,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     paths.add_argument("--keep-result", action="store_true", help="always store the returned rows as results/JOB")
     inputs = paths.add_argument_group("inputs", "Each is looked for in the data folder unless its path is given.")
     inputs.add_argument("--data", metavar="FOLDER")
-    for table in _INPUT_NAMES:
+    for table in (*_INPUT_NAMES, STORED_FEATURES):
         inputs.add_argument(_flag(table), metavar="PATH")
 
     parser = argparse.ArgumentParser(prog="lapsewatch", description="Subscription churn analytics on Spark.")

@@ -2,4 +2,4 @@
 
 
 class InvalidInputError(ValueError):
-    """A job in strict mode found input that it would otherwise have set aside or reported."""
+    """Input contradicts what was received before, or a job in strict mode found some that it would set aside."""

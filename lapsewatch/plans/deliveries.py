@@ -2,6 +2,7 @@
 
 `output_dir` holds the stored tables. The first run fills them from the source's history; later
 runs need only the delivery. All of these jobs can share one folder, and any can be run again.
+Files may come in any order. One that reuses a known name for other content raises InvalidInputError.
 """
 
 from contextlib import ExitStack
@@ -11,17 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
-from lapsewatch.operators.features import attach_labels, listener_profiles, member_features
+from lapsewatch.functions.draws import DEFAULT_SEED
+from lapsewatch.models.classifiers import ChurnModel, fit_decision_tree
+from lapsewatch.models.sample import Sample
+from lapsewatch.operators import features
 from lapsewatch.operators.frames import union_all
-from lapsewatch.operators.history import history_entries
-from lapsewatch.operators.intervals import summarize_history
-from lapsewatch.operators.merges import describe_changes
+from lapsewatch.operators.merges import POSITION, describe_changes
+from lapsewatch.operators.sampling import with_split
+from lapsewatch.operators.skew import narrowed_to
+from lapsewatch.operators.slots import with_slots
 from lapsewatch.plans.warehouse import Warehouse
 from lapsewatch.sources.csv_lines import accepted_rows, rejected_lines
-from lapsewatch.sources.inputs import Source
+from lapsewatch.sources.inputs import STORED_FEATURES, Source
 from lapsewatch.sources.landing import store_rejected
 from lapsewatch.sources.schemas import FEEDS, INTERVAL_COLUMNS, LABELS, LOGS, MEMBERS, TRANSACTIONS
 from lapsewatch.sources.scratch import cached
+from lapsewatch.sources.store import StoredTable
 
 
 def upsert_members(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +38,7 @@ def upsert_members(spark: SparkSession, source: Source, output_dir: str | None =
     warehouse = Warehouse(spark, source, output_dir)
     before, delivered = side_by_side(spark, [lambda: warehouse.members.read(), partial(warehouse.delivered, MEMBERS)])
     warehouse.merge_members(delivered)
-    return describe_changes(before, warehouse.members.read())
+    return describe_changes(before.drop(*POSITION), warehouse.members.read().drop(*POSITION))
 
 
 def merge_transactions(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -80,21 +86,78 @@ def refresh_interval_features(spark: SparkSession, source: Source, output_dir: s
 def refresh_feature_table(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Apply a delivery of all four feeds, and recompute the stored feature rows of its members only.
 
-    Rejected lines go to `quarantine`. Returns the updated `feature_table`.
+    Keeps `member_features` current for all members and `feature_table`, which it returns, for the
+    labelled ones. Rejected lines go to `quarantine`, and `delivered_files` lists the delivery's files.
     """
     warehouse = Warehouse(spark, source, output_dir)
-    table = warehouse.store.table("feature_table")
+    stored, table = warehouse.store.table(STORED_FEATURES), warehouse.store.table("feature_table")
+
+    def labelled_rows(members: DataFrame | None) -> DataFrame:
+        return features.attach_labels(_only(warehouse.labels.read(), members), _only(stored.read(), members))
 
     def refresh() -> None:
-        warehouse.refresh(table, warehouse.all_tables(), partial(_feature_rows, warehouse))
+        _refresh_member_features(warehouse)
+        warehouse.refresh(table, [stored, warehouse.labels], labelled_rows)
+
+    if not table.exists():
+        refresh()
+    _merge_all_feeds(warehouse)
+    refresh()
+    return table.read()
+
+
+def rescore_after_delivery(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Apply a delivery to the stored features of all members, and rescore those that it touches with a saved tree.
+
+    The first run keeps the features as they stand as `baseline_features`, and fits `churn_tree` on them
+    unless `model_path` names a model. `rescored_members`, which is returned, compares each member's
+    present slots and probability with that baseline, so it does not depend on how files were grouped into runs.
+    """
+    warehouse = Warehouse(spark, source, output_dir)
+    stored, baseline = warehouse.store.table(STORED_FEATURES), warehouse.store.table("baseline_features")
+    saved = StoredTable(spark, model_path) if model_path else warehouse.store.table("churn_tree")
+    if not baseline.exists():
+        _refresh_member_features(warehouse)
+        baseline.replace(stored.read())
+    if not model_path and not saved.exists():
+        table = with_split(features.attach_labels(warehouse.labels.read(), baseline.read()), seed)
+        fit_decision_tree(Sample.of(table), seed).save(saved)
+    model, _ = side_by_side(spark, [partial(ChurnModel.load, saved), partial(_merge_all_feeds, warehouse)])
+    _refresh_member_features(warehouse)
+
+    def rescored(members: DataFrame | None) -> DataFrame:
+        def scored(table: StoredTable, slots: str, probability: str) -> DataFrame:
+            rows = with_slots(_only(table.read(), members)).withColumnRenamed("slots", slots)
+            return model.score_members(rows, slots, score_name=probability).drop("prediction")
+
+        change = "CASE WHEN earlier IS NULL THEN 'new' WHEN earlier = present THEN 'unchanged' ELSE 'changed' END"
+        return (
+            scored(stored, "present", "churn_probability")
+            .join(scored(baseline, "earlier", "previous_probability"), "msno", "left")
+            .join(features.known_labels(_only(warehouse.labels.read(), members)), "msno", "left")
+            .withColumns({"features": F.col("present"), "change": F.expr(change)})
+            .select("msno", "is_churn", "features", "change", "previous_probability", "churn_probability")
+        )
 
-    _, *checked = side_by_side(spark, [refresh, *(partial(warehouse.check, feed) for feed in FEEDS)])
+    scores = warehouse.store.table("rescored_members")
+    warehouse.refresh(scores, [stored, warehouse.labels], rescored, made_with=saved.newest_folder())
+    return scores.read()
+
+
+def _merge_all_feeds(warehouse: Warehouse) -> None:
+    checked, receipts = warehouse.receive(FEEDS)
     with ExitStack() as caches:
         feeds = [(feed, caches.enter_context(cached(lines))) for feed, lines in zip(FEEDS, checked, strict=True)]
         accepted = {feed.name: accepted_rows(lines, feed) for feed, lines in feeds}
         rejected = union_all(rejected_lines(lines, feed) for feed, lines in feeds)
         side_by_side(
-            spark,
+            warehouse.store.spark,
             [
                 lambda: store_rejected(warehouse.store, rejected),
                 lambda: warehouse.merge_members(accepted[MEMBERS.name]),
@@ -103,24 +166,27 @@ def refresh_feature_table(spark: SparkSession, source: Source, output_dir: str |
                 lambda: warehouse.merge_logs(accepted[LOGS.name]),
             ],
         )
-    refresh()
-    return table.read()
+    warehouse.store.report("delivered_files", union_all(receipt.report() for receipt in receipts))
+
+
+def _refresh_member_features(warehouse: Warehouse) -> None:
+    profiles, _, transactions, totals = warehouse.all_tables()
+
+    def rows(members: DataFrame | None) -> DataFrame:
+        listeners = features.listener_profiles(_only(profiles.read(), members), _only(totals.read(), members))
+        return features.member_features(listeners, _summarize(warehouse, members))
+
+    warehouse.refresh(warehouse.store.table(STORED_FEATURES), [profiles, transactions, totals], rows)
 
 
 def _only(rows: DataFrame, members: DataFrame | None) -> DataFrame:
-    return rows if members is None else rows.join(members, "msno", "left_semi")
+    return rows if members is None else narrowed_to(rows, members).join(members, "msno", "left_semi")
 
 
 def _summarize(warehouse: Warehouse, members: DataFrame | None) -> DataFrame:
-    # Spark moves the semi-join below the aggregation when the members are few enough to broadcast.
-    return summarize_history(_only(history_entries(warehouse.transactions.read()), members))
+    transactions = warehouse.transactions.read()
+    return features.transaction_summary(transactions) if members is None else features.summary_of(transactions, members)
 
 
 def _interval_rows(warehouse: Warehouse, members: DataFrame | None) -> DataFrame:
     return _summarize(warehouse, members).select("msno", *INTERVAL_COLUMNS)
-
-
-def _feature_rows(warehouse: Warehouse, members: DataFrame | None) -> DataFrame:
-    profiles = listener_profiles(_only(warehouse.members.read(), members), _only(warehouse.totals.read(), members))
-    features = member_features(profiles, _summarize(warehouse, members))
-    return attach_labels(_only(warehouse.labels.read(), members), features)

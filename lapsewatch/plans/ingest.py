@@ -2,8 +2,8 @@
 
 Each reads a table of lines or a folder of text files, and appends the accepted rows to
 `ingested_<feed>` together with a count of header, accepted and rejected lines per file. Files that
-the table has taken before are skipped. With `strict`, one rejected line fails the job before
-anything is written.
+the table has taken before are skipped, with a warning. A known name with other content fails the job
+before anything is written, and so does one rejected line with `strict`.
 """
 
 from functools import partial
@@ -15,6 +15,7 @@ from lapsewatch.operators.frames import union_all
 from lapsewatch.sources.csv_lines import check_lines, rejected_lines
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.landing import ingested_table, require_no_rejects, store_accepted, store_rejected
+from lapsewatch.sources.receipts import Receipt
 from lapsewatch.sources.schemas import FEEDS, LABELS, LOGS, MEMBERS, TRANSACTIONS, Feed
 from lapsewatch.sources.scratch import cached
 from lapsewatch.sources.store import Store
@@ -53,20 +54,23 @@ def quarantine_bad_lines(spark: SparkSession, source: Source, output_dir: str |
 
     Adds the lines that it does not hold yet to `quarantine`, and returns that table.
     """
-    inputs = Inputs(spark, source)
+    inputs, store = Inputs(spark, source), Store(spark, output_dir)
 
-    def rejected(feed: Feed) -> DataFrame:
-        return rejected_lines(check_lines(inputs.lines(feed), feed), feed)
+    def examine(feed: Feed) -> tuple[Receipt, DataFrame]:
+        lines = inputs.lines(feed)
+        return Receipt(store, feed, lines), rejected_lines(check_lines(lines, feed), feed)
 
-    lines = union_all(side_by_side(spark, [partial(rejected, feed) for feed in FEEDS]))
-    return store_rejected(Store(spark, output_dir), lines)
+    receipts, rejected = zip(*side_by_side(spark, [partial(examine, feed) for feed in FEEDS]), strict=True)
+    side_by_side(spark, [receipt.record for receipt in receipts])
+    return store_rejected(store, union_all(rejected))
 
 
 def _ingest(spark: SparkSession, source: Source, output_dir: str | None, strict: bool, feed: Feed) -> DataFrame:
-    table = ingested_table(Store(spark, output_dir), feed)
-    lines = table.unapplied(Inputs(spark, source).lines(feed))
-    with cached(check_lines(lines, feed).drop("line")) as checked:
+    store, lines = Store(spark, output_dir), Inputs(spark, source).lines(feed)
+    table, receipt = ingested_table(store, feed), Receipt(store, feed, lines)
+    with cached(check_lines(table.unapplied(lines), feed).drop("line")) as checked:
         if strict:
             require_no_rejects(checked)
+        receipt.record()
         store_accepted(table, checked, feed)
     return table.read()

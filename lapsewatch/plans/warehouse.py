@@ -1,17 +1,20 @@
 """The stored tables that deliveries are merged into."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
 from lapsewatch.functions.dates import with_day
 from lapsewatch.operators.frames import union_all
-from lapsewatch.operators.merges import last_delivered, unseen_rows
+from lapsewatch.operators.merges import POSITION, last_delivered, unseen_rows
+from lapsewatch.operators.skew import narrowed_to
 from lapsewatch.operators.usage import add_totals, listening_totals
 from lapsewatch.sources.csv_lines import accepted_rows, check_lines
 from lapsewatch.sources.inputs import Inputs, Source
+from lapsewatch.sources.receipts import Receipt
 from lapsewatch.sources.schemas import LABELS, MEMBERS, TRANSACTIONS, Feed
 from lapsewatch.sources.scratch import materialize, small_frame
 from lapsewatch.sources.store import Store, StoredTable
@@ -31,13 +34,13 @@ class Warehouse:
 
     @cached_property
     def members(self) -> StoredTable:
-        """One profile per member."""
-        return self._filled(MEMBERS.table, lambda: self.inputs.members)
+        """One profile per member, with the position at which it was delivered."""
+        return self._filled(MEMBERS.table, lambda: _without_position(self.inputs.members))
 
     @cached_property
     def labels(self) -> StoredTable:
-        """One label per labelled member."""
-        return self._filled(LABELS.table, lambda: self.inputs.labels)
+        """One label per labelled member, with the position at which it was delivered."""
+        return self._filled(LABELS.table, lambda: _without_position(self.inputs.labels))
 
     @cached_property
     def transactions(self) -> StoredTable:
@@ -57,13 +60,27 @@ class Warehouse:
         openings = [lambda: self.members, lambda: self.labels, lambda: self.transactions, lambda: self.totals]
         return side_by_side(self.store.spark, openings)
 
-    def check(self, feed: Feed) -> DataFrame:
-        """Every delivered line of a feed, parsed and judged."""
-        return check_lines(self.inputs.lines(feed), feed)
+    def receive(self, feeds: Sequence[Feed]) -> tuple[list[DataFrame], list[Receipt]]:
+        """Every delivered line of some feeds, parsed and judged, and the feeds' receipts.
+
+        If any feed reuses a file name for other content, this raises before anything is written.
+        """
+
+        def examine(feed: Feed) -> tuple[DataFrame, Receipt]:
+            lines = self.inputs.lines(feed)
+            return check_lines(lines, feed), Receipt(self.store, feed, lines)
+
+        examined = side_by_side(self.store.spark, [partial(examine, feed) for feed in feeds])
+        checked, receipts = map(list, zip(*examined, strict=True))
+        side_by_side(self.store.spark, [receipt.record for receipt in receipts])
+        return checked, receipts
 
     def delivered(self, feed: Feed) -> DataFrame:
-        """The accepted rows of a feed's delivery."""
-        return accepted_rows(self.check(feed), feed)
+        """The accepted rows of a feed's delivery. Transactions are merged by content, so they need no receipt."""
+        if feed is TRANSACTIONS:
+            return accepted_rows(check_lines(self.inputs.lines(feed), feed), feed)
+        (checked,), _ = self.receive([feed])
+        return accepted_rows(checked, feed)
 
     def merge_members(self, delivered: DataFrame) -> None:
         """Insert new profiles and replace known ones as a whole."""
@@ -76,37 +93,44 @@ class Warehouse:
     def merge_transactions(self, delivered: DataFrame) -> DataFrame:
         """Add the transactions that are not stored yet, each once, and return them."""
         rows = materialize(delivered.select(*TRANSACTIONS.columns).distinct())
-        return self.transactions.append(unseen_rows(rows, self.transactions.read()))
+        return self.transactions.append(unseen_rows(rows, self.transactions.read(), "transaction_date"))
 
     def merge_logs(self, delivered: DataFrame) -> DataFrame:
         """Add the logs of files not applied before to the totals, and return what each member gained."""
         per_file = materialize(listening_totals(self.totals.unapplied(delivered), by=("file_name", "msno")))
         added = per_file.drop("file_name")
-        earlier = self.totals.read().join(added, "msno", "left_semi")
+        earlier = narrowed_to(self.totals.read(), added).join(added, "msno", "left_semi")
         self.totals.upsert(add_totals(earlier.unionByName(added)), ["msno"], files=_file_names(per_file))
         return add_totals(added)
 
     def refresh(
-        self, table: StoredTable, sources: Sequence[StoredTable], derive: Callable[[DataFrame | None], DataFrame]
+        self,
+        table: StoredTable,
+        sources: Sequence[StoredTable],
+        derive: Callable[[DataFrame | None], DataFrame],
+        made_with: str = "",
     ) -> None:
         """Bring a table of one row per member up to date with the tables that it is derived from.
 
-        `derive` gives the rows of some members, or of all for None. The table records which writes
-        of its sources it has absorbed, and only the members in the other writes are derived again.
-        So it catches up after a stop, and after merges that another job made.
+        `derive` gives the rows of some members, or of all for None. The table records which version
+        of each source it has absorbed, and only the members in later writes are derived again.
+        So it catches up after a stop, and after merges that another job made. `made_with` names anything
+        else that the rows depend on, such as a model; when that changes, all are derived again.
         """
-        # One name per write of a source, so this grows with the number of deliveries and not with their size.
-        absorbed = table.applied_files()
-        known = set() if absorbed is None else {row.file_name for row in absorbed.collect()}
-        writes = {name: rows for source in sources for name, rows in source.writes_except(known).items()}
-        if not writes:
+        by_name = {source.path.rsplit("/", 1)[1]: source for source in sources}
+        current = [(name, source.version(), made_with) for name, source in by_name.items()]
+        versions = small_frame(table.spark, current, "file_name string, version int, made_with string").coalesce(1)
+        recorded = table.applied_files()
+        absorbed = {}
+        if recorded is not None:
+            comparable = recorded.where(F.col("made_with") == made_with)
+            absorbed = dict(comparable.groupBy("file_name").max("version").collect())
+        if not absorbed:
+            table.replace(derive(None), files=versions)
             return
-        names = small_frame(table.spark, [(name,) for name in writes], "file_name string").coalesce(1)
-        if table.exists():
-            members = materialize(union_all(rows.select("msno") for rows in writes.values()).distinct())
-            table.upsert(derive(members), ["msno"], files=names)
-        else:
-            table.replace(derive(None), files=names)
+        writes = (source.written_since(absorbed.get(name, 0)) for name, source in by_name.items())
+        if touched := [rows.select("msno") for rows in writes if rows is not None]:
+            table.upsert(derive(materialize(union_all(touched).distinct())), ["msno"], files=versions)
 
     def _filled(self, name: str, first_rows: Callable[[], DataFrame]) -> StoredTable:
         table = self.store.table(name)
@@ -115,9 +139,12 @@ class Warehouse:
         return table
 
 
+def _without_position(history: DataFrame) -> DataFrame:
+    return history.withColumns(dict(zip(POSITION, map(F.expr, ["string(NULL)", "bigint(NULL)"]), strict=True)))
+
+
 def _upsert_last(table: StoredTable, delivered: DataFrame) -> None:
-    rows = table.unapplied(delivered)
-    table.upsert(last_delivered(rows), ["msno"], files=_file_names(rows))
+    table.upsert(last_delivered(delivered, table.read()), ["msno"])
 
 
 def _file_names(rows: DataFrame) -> DataFrame:

@@ -18,12 +18,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """The name of one data file at or below a path or glob pattern, if there is any."""
+    """The path of one data file at or below a path or glob pattern, if there is any."""
     for path in matching_paths(spark, pattern):
         file_system, location = resolve(spark, path)
         files = file_system.listFiles(location, True)
         while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+            found = files.next().getPath()
+            if not found.getName().startswith(("_", ".")):
+                return found.toString()
     return None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one existing file."""
+    file_system, location = resolve(spark, path)
+    return file_system.isFile(location)

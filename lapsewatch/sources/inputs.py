@@ -14,6 +14,9 @@ from lapsewatch.sources.text_files import located_lines, numbered_lines, without
 # A folder that holds each input as NAME.parquet, NAME.csv or NAME, or a path or DataFrame for each input's name.
 Source = str | Mapping[str, str | DataFrame]
 
+# The table of every member's features that deliveries keep current.
+STORED_FEATURES = "member_features"
+
 
 def locate(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of the input of that name inside a folder, if it is there."""
@@ -21,6 +24,22 @@ def locate(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in paths if matching_paths(spark, path)), None)
 
 
+def locate_stored_features(spark: SparkSession, folder: str) -> str | None:
+    """The path of a folder's stored features, unless it also has logs, which may be newer."""
+    return None if locate(spark, folder, LOGS.table) else locate(spark, folder, STORED_FEATURES)
+
+
+def typed_as(rows: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's columns in its own types. Dates stay dates, and numbers such as 20170131 become text."""
+    found = dict(rows.dtypes)
+
+    def typed(name: str, kind: str) -> str:
+        is_yyyymmdd = kind == "date" and not found.get(name, "").startswith(("date", "timestamp"))
+        return f"CAST({name} AS {'string' if is_yyyymmdd else kind}) AS {name}"
+
+    return rows.selectExpr(*(typed(name, kind) for name, kind in feed.columns.items()))
+
+
 class Inputs:
     """The history tables and delivered lines of one source. Each is opened when first asked for."""
 
@@ -48,6 +67,15 @@ class Inputs:
         """Listening per member and day."""
         return self.history(LOGS)
 
+    @cached_property
+    def stored_features(self) -> DataFrame | None:
+        """The stored features, if a mapping names them, or if a folder has them in place of listening logs."""
+        if isinstance(self.source, Mapping):
+            given = self.source.get(STORED_FEATURES)
+        else:
+            given = locate_stored_features(self.spark, str(self.source))
+        return StoredTable(self.spark, given).read() if isinstance(given, str) else given
+
     @property
     def histories(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """Labels, members, transactions and logs, in the order in which operators take them."""
@@ -61,10 +89,23 @@ class Inputs:
         elif (stored := StoredTable(self.spark, given)).was_started():
             rows = stored.read()
         elif self.is_parquet(given):
-            rows = self.spark.read.schema(feed.history_schema).parquet(given)
+            rows = self.spark.read.schema(self.parquet_schema(given, feed)).parquet(given)
         else:
             rows = history_rows(without_headers(located_lines(self.spark.read.text(given))), feed)
-        return rows.selectExpr(*feed.columns)
+        return typed_as(rows, feed)
+
+    def parquet_schema(self, path: str, feed: Feed) -> str:
+        """The types in which Parquet files hold a feed's columns; the usual ones while there is no file."""
+        data_file = first_data_file(self.spark, path)
+        if data_file is None:
+            return feed.history_schema
+
+        def own_type(name: str, kind: str) -> str:
+            # Spark takes the day in a folder name for a number, which would lose leading zeros.
+            return "string" if f"/{name}=" in data_file and kind != "date" else kind
+
+        found = self.spark.read.parquet(path).select(*feed.columns).dtypes
+        return ", ".join(f"{name} {own_type(name, kind)}" for name, kind in found)
 
     def lines(self, feed: Feed) -> DataFrame:
         """A feed's delivery as (file_name, line_no, line): a DataFrame, Parquet, or a folder of text files."""

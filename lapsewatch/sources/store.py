@@ -6,13 +6,14 @@ put its `_SUCCESS` marker there::
     members/000001.full/            all rows
     members/000002.upsert-msno/     rows that replace those with the same msno
     logs/000007.append.batch-6/     rows added by micro-batch 6 of a stream
+    logs/000016.compacted/          the rows of all earlier folders, rewritten into one
 
-Readers start at the last finished `full` folder. A job that stops midway therefore leaves the
-table as it was, and nothing is ever overwritten or deleted. A table has one writer at a time.
+Readers start at the last finished `full` or `compacted` folder. A job that stops midway therefore leaves
+the table as it was, and nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 # A table spread over this many folders is due to be rewritten into one.
 COMPACT_AFTER = 16
 
-_COMMIT_GLOB = "[0-9]" * 6 + "*.{full,append,append.batch-*,upsert-*}"
+_COMMIT_GLOB = "[0-9]" * 6 + "*.{full,compacted,append,append.batch-*,upsert-*}"
 _APPLIED_FILES = "_applied_files"
 _LOGGED_ROWS = 50
 
@@ -39,6 +40,10 @@ class _Commit:
     key: tuple[str, ...]
     batch: int | None
 
+    @property
+    def is_whole(self) -> bool:
+        return self.kind in ("full", "compacted")
+
     @classmethod
     def at(cls, folder: str) -> "_Commit":
         number, action, *batch = folder.rsplit("/", 1)[1].split(".")
@@ -117,7 +122,7 @@ class StoredTable:
     def compact_if_due(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite a table of many folders into one, optionally reducing its rows on the way."""
         if self.exists() and len(self._current()) >= COMPACT_AFTER:
-            self.replace(reduce(self.read()), files=self.applied_files())
+            self._write_rows("compacted", reduce(self.read()), self.applied_files(), None)
 
     def newest_folder(self) -> str:
         """The folder of the last finished write."""
@@ -142,10 +147,26 @@ class StoredTable:
         applied = self.applied_files()
         return lines if applied is None else lines.join(applied, "file_name", "left_anti")
 
-    def writes_except(self, known: Collection[str]) -> dict[str, DataFrame]:
-        """The rows of each write that makes up the table, by the name `table/folder`, but for `known` names."""
-        names = {"/".join(commit.folder.split("/")[-2:]): commit for commit in self._current()}
-        return {name: self._scan([commit]) for name, commit in names.items() if name not in known}
+    def version(self) -> int:
+        """The number of the last finished write."""
+        return self._current()[-1].number
+
+    def written_since(self, version: int) -> DataFrame | None:
+        """The rows of the writes after a version, or None without any. Compaction changes no row and does not count.
+
+        If a retention policy has cleared one of those writes, the whole table stands in for them.
+        """
+        later = [commit for commit in self._finished() if commit.number > version]
+        is_complete = {commit.number for commit in self._started()} >= set(range(version + 1, self.version()))
+        writes = [commit for commit in later if commit.kind != "compacted"] if is_complete else self._current()
+        return self._scan(writes) if writes else None
+
+    def appended_folders(self) -> str:
+        """A glob pattern of the finished folders of a table that has only ever grown."""
+        commits = self._finished()
+        if any(commit.kind != "append" for commit in commits[1:]) or commits[0].kind not in ("append", "full"):
+            raise ValueError(f"Rows of {self.path} have been replaced or rewritten, so a stream cannot follow it.")
+        return f"{self.path}/{{{','.join(commit.folder.rsplit('/', 1)[1] for commit in commits)}}}"
 
     def _write_rows(
         self, label: str, rows: DataFrame, files: DataFrame | None, batch: int | None
@@ -188,7 +209,7 @@ class StoredTable:
         commits = self._finished()
         if not commits:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0)
+        start = max((index for index, commit in enumerate(commits) if commit.is_whole), default=0)
         return commits[start:]
 
 

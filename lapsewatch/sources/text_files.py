@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.sources.receipts import fingerprints, reused_name
 from lapsewatch.sources.scratch import materialize
 
 
@@ -32,13 +33,22 @@ def numbered_lines(located: DataFrame) -> DataFrame:
 
     Row ids are consecutive within a split, so only the splits' sizes have to be added up and no
     file is sorted in one task. The ids are stored first, as a second scan may split files differently.
+    Files of one name in several folders count once if they are equal, and raise InvalidInputError if not.
     """
     lines = materialize(located.withColumn("row_id", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_path", "split_start").agg(
-        F.count("*").alias("lines"), F.max("row_id").alias("last_id")
-    )
+    split = ["file_path", "file_name", "split_start"]
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = splits.select("file_path", "split_start", (lines_so_far - F.col("last_id")).alias("shift"))
-    return lines.join(materialize(shifts), ["file_path", "split_start"]).selectExpr(
-        "file_name", "row_id + shift AS line_no", "line"
+    shifts = materialize(
+        splits.select(
+            *split,
+            (lines_so_far - F.col("last_id")).alias("shift"),
+            F.expr("file_path != min(file_path) OVER (PARTITION BY file_name) AS is_namesake"),
+        )
     )
+    numbered = lines.join(shifts, split).withColumn("line_no", F.expr("row_id + shift"))
+    if not shifts.where("is_namesake").isEmpty():
+        versions = fingerprints(numbered, "file_path").select("file_name", "content").distinct()
+        if conflict := versions.groupBy("file_name").count().where("count > 1").first():
+            raise reused_name(conflict.file_name)
+    return numbered.where("NOT is_namesake").select("file_name", "line_no", "line")

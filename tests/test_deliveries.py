@@ -1,9 +1,18 @@
 """Merges that are repeated, stopped midway or given their files out of order."""
 
+from functools import partial
+from itertools import permutations
+
 import pytest
 
-from lapsewatch.plans import deliveries, deliveries_sql, features_sql, ingest_sql
-from lapsewatch.sources.schemas import FEEDS
+from lapsewatch.concurrency import side_by_side
+from lapsewatch.errors import InvalidInputError
+from lapsewatch.operators.merges import POSITION
+from lapsewatch.plans import deliveries, deliveries_sql, features_sql, ingest, ingest_sql
+from lapsewatch.plans.warehouse import Warehouse
+from lapsewatch.sources import store as store_module
+from lapsewatch.sources.schemas import FEEDS, LABELS, LOGS, MEMBERS
+from lapsewatch.sources.scratch import small_frame
 from lapsewatch.sources.store import Store
 from tests.support import (
     assert_same_rows,
@@ -14,6 +23,7 @@ from tests.support import (
     stop_while_writing,
     transaction,
     write_tables,
+    write_text_files,
 )
 
 
@@ -43,7 +53,7 @@ def test_replaying_an_old_member_file_does_not_undo_a_newer_one(spark, tmp_path,
     tuesday = write_tables(tmp_path / "2", member_lines=file_lines("2.csv", "h", "a,3,,,7", "c,4,,,9", "c,5,,,9"))
     with stop_while_writing("members", after=1):
         deliveries.upsert_members(spark, monday, output)
-    assert_same_rows(Store(spark, output).table("members").read().collect(), stored)
+    assert_same_rows(Store(spark, output).table("members").read().drop(*POSITION).collect(), stored)
 
     def merge(source: str) -> dict:
         return {row.msno: (row.city, row.change) for row in deliveries.upsert_members(spark, source, output).collect()}
@@ -78,3 +88,54 @@ def test_features_catch_up_with_a_late_transaction_that_another_job_merged(spark
         assert sorted(row.is_new for row in deliveries.merge_transactions(spark, source, output).collect()) == is_new
     member = deliveries.refresh_interval_features(spark, delivery_only(before), output).first()
     assert (member.renewal_last, member.renewal_mean) == (10, 30)
+
+
+def test_the_greatest_file_wins_in_whatever_order_files_are_applied(spark, empty):
+    def rows(feed, day: int, *values):
+        schema = f"file_name string, line_no bigint, {feed.history_schema}"
+        return small_frame(spark, [(f"{day}.csv", 9 - day, msno, *values) for msno in "abc"[: 4 - day]], schema)
+
+    def applied(days: tuple[int, ...]) -> list:
+        warehouse = Warehouse(spark, empty, None)
+        for day in days:
+            warehouse.merge_members(rows(MEMBERS, day, day, None, None, None))
+            warehouse.merge_labels(rows(LABELS, day, day % 2))
+        merged = warehouse.members.read().join(warehouse.labels.read(), "msno")
+        return merged.select("msno", "city", "is_churn").collect()
+
+    for merged in side_by_side(spark, [partial(applied, days) for days in permutations((1, 2, 3))]):
+        assert_same_rows(merged, [("a", 3, 1), ("b", 2, 0), ("c", 1, 1)])
+
+
+def test_a_file_name_may_come_again_only_with_the_same_content(spark, tmp_path, empty, output):
+    for day, seconds in {"monday": 10, "monday_again": 10, "tuesday": 20}.items():
+        write_text_files(tmp_path / day, file_lines("logs.csv", "h", f"a,20170301,,,,,,,{seconds}"))
+
+    def source(days: str) -> dict:
+        return {LOGS.table: f"{empty}/{LOGS.table}.parquet", LOGS.lines: f"{tmp_path}/{days}/logs.csv"}
+
+    for days, added in (("monday*", 1), ("monday_again", 0)):
+        assert_same_rows(deliveries.merge_usage_totals(spark, source(days), output).collect(), [("a", 10.0, 1, added)])
+    written = sorted(tmp_path.rglob("*"))
+    with pytest.raises(InvalidInputError, match="logs.csv"):
+        deliveries.merge_usage_totals(spark, source("tuesday"), output)
+    with pytest.raises(InvalidInputError, match="logs.csv"):
+        ingest.ingest_user_logs(spark, source("*day"))
+    assert sorted(tmp_path.rglob("*")) == written
+
+
+def test_compaction_does_not_make_every_member_be_derived_again(spark, empty, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
+    warehouse, asked = Warehouse(spark, empty, None), []
+    source, derived = warehouse.store.table("source"), warehouse.store.table("derived")
+
+    def derive(members):
+        asked.append(members and [row.msno for row in members.collect()])
+        return source.read() if members is None else members
+
+    for msno in "abcd":
+        source.upsert(small_frame(spark, [(msno,)], "msno string"), ["msno"])
+        warehouse.refresh(derived, [source], derive)
+    assert source.superseded_folders() and asked == [None, ["b"], ["c"], ["d"]]
+    warehouse.refresh(derived, [source], derive, made_with="another model")
+    assert asked[-1] is None and derived.read().count() == 4
