@@ -10,6 +10,7 @@ from lapsewatch.operators.usage import finite_sum, member_activity
 from lapsewatch.sources.csv_lines import check_lines, rejected_lines
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.landing import store_accepted, store_rejected
+from lapsewatch.sources.receipts import Receipt
 from lapsewatch.sources.schemas import LINES_SCHEMA, LOGS
 from lapsewatch.sources.scratch import cached, materialize
 from lapsewatch.sources.store import Store, StoredTable
@@ -48,13 +49,14 @@ def stream_ingest_user_logs(
     path, table = inputs.find(LOGS.lines), store.table("streamed_user_logs")
     is_numbered = inputs.is_parquet(path)
     if is_numbered:
-        stream = spark.readStream.schema(LINES_SCHEMA).parquet(watched(path))
+        stream = spark.readStream.schema(LINES_SCHEMA).parquet(watched(inputs, path))
     else:
-        stream = located_lines(file_stream(inputs, files_per_batch).text(watched(path)))
+        stream = located_lines(file_stream(inputs, files_per_batch).text(watched(inputs, path)))
 
     def apply_batch(rows: DataFrame, _: int | None) -> None:
-        lines = table.unapplied(rows if is_numbered else numbered_lines(rows))
-        with cached(check_lines(lines, LOGS)) as checked:
+        lines = rows if is_numbered else numbered_lines(rows)
+        Receipt(store, LOGS, lines).record()
+        with cached(check_lines(table.unapplied(lines), LOGS)) as checked:
             # Storing the accepted rows marks their files as done, so it has to come last.
             store_rejected(store, rejected_lines(checked, LOGS))
             store_accepted(table, checked, LOGS, [F.expr(column) for column in _FILE_SUMMARY])
@@ -71,7 +73,7 @@ def stream_usage_totals(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each member's listening totals and last log day current, in `live_usage_totals`."""
-    totals = member_activity(history_stream(Inputs(spark, source), LOGS, files_per_batch))
+    totals = member_activity(history_stream(Inputs(spark, source), LOGS, files_per_batch, every))
     return keep_aggregate(Store(spark, output_dir).table("live_usage_totals"), totals, every)
 
 
@@ -105,7 +107,7 @@ def stream_daily_usage(
         )
         daily.upsert(days, ["log_date"], batch=batch)
 
-    keep_current(daily, history_stream(Inputs(spark, source), LOGS, files_per_batch), apply_batch, every)
+    keep_current(daily, history_stream(Inputs(spark, source), LOGS, files_per_batch, every), apply_batch, every)
     return daily.read()
 
 
@@ -128,7 +130,7 @@ def stream_usage_lookback(
         touched = absorb(moments, daily_moments(logs), batch, recent_moments)
         stats.upsert(stats_from_moments(touched), ["msno"], batch=batch)
 
-    keep_current(stats, history_stream(Inputs(spark, source), LOGS, files_per_batch), apply_batch, every)
+    keep_current(stats, history_stream(Inputs(spark, source), LOGS, files_per_batch, every), apply_batch, every)
     return stats.read()
 
 
@@ -136,8 +138,6 @@ def _append_unseen(seen: StoredTable, rows: DataFrame, batch: int | None) -> Dat
     """Add to a table the different rows that it lacks, and return them."""
     rows = rows.distinct()
     if seen.exists():
-        rows = materialize(rows)
-        # Each folder of the table holds the days of one batch, so Parquet statistics skip the older ones.
-        first_day = rows.agg(F.min("log_date")).first()[0]
-        rows = unseen_rows(rows, seen.read().where(F.col("log_date") >= F.lit(first_day)))
-    return seen.append(rows, batch=batch)
+        rows = unseen_rows(materialize(rows), seen.read(), "log_date")
+    # In order of day, Parquet's statistics let a later batch skip all days but its own.
+    return seen.append(rows.sortWithinPartitions("log_date"), batch=batch)

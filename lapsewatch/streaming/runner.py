@@ -2,10 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lapsewatch.sources.inputs import Inputs
+from lapsewatch.operators.skew import narrowed_to
+from lapsewatch.sources.folders import first_data_file, is_file
+from lapsewatch.sources.inputs import Inputs, typed_as
 from lapsewatch.sources.schemas import Feed
 from lapsewatch.sources.scratch import short_lived_scratch, small_frame
 from lapsewatch.sources.store import StoredTable
@@ -13,6 +16,9 @@ from lapsewatch.sources.store import StoredTable
 # Takes a micro-batch and its number. After a stop, the last batch may be handed over again.
 ApplyBatch = Callable[[DataFrame, int | None], object]
 
+# State is ordered by this many buckets of members, and a micro-batch reads only the buckets that it touches.
+STATE_BUCKETS = 1024
+
 
 def file_stream(inputs: Inputs, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes at most `files_per_batch` new files into each micro-batch."""
@@ -20,15 +26,30 @@ def file_stream(inputs: Inputs, files_per_batch: int | None) -> DataStreamReader
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watched(path: str) -> str:
-    """The path as a one-choice glob. A file stream refuses a plain path unless it is a folder."""
-    folder, separator, name = path.rstrip("/").rpartition("/")
-    return f"{folder}{separator}{{{name}}}"
+def watched(inputs: Inputs, path: str) -> str:
+    """A path that a file stream accepts: a folder or pattern as it is, and a single file as a one-choice glob."""
+    folder, separator, name = path.rpartition("/")
+    return f"{folder}{separator}{{{name}}}" if is_file(inputs.spark, path) else path
+
 
+def history_stream(inputs: Inputs, feed: Feed, files_per_batch: int | None, every: str | None) -> DataFrame:
+    """A feed's history as a stream of the files that it has and gains. Other layouts than these raise ValueError.
 
-def history_stream(inputs: Inputs, feed: Feed, files_per_batch: int | None) -> DataFrame:
-    """A feed's Parquet history as a stream of the files that it has and gains."""
-    return file_stream(inputs, files_per_batch).schema(feed.history_schema).parquet(watched(inputs.find(feed.table)))
+    Parquet may be flat or partitioned. A table that this library appends to is followed up to its
+    last finished write, run by run, since a watcher could not tell a running write from an abandoned one.
+    """
+    path = inputs.find(feed.table)
+    if isinstance(path, DataFrame):
+        raise ValueError(f"A stream needs the path of {feed.table}, not a DataFrame.")
+    if (stored := StoredTable(inputs.spark, path)).was_started():
+        if every:
+            raise ValueError(f"The stored table {path} cannot be watched. Run the job after each write instead.")
+        schema, path = stored.read().schema, stored.appended_folders()
+    elif inputs.is_parquet(path) or first_data_file(inputs.spark, path) is None:
+        schema, path = inputs.parquet_schema(path, feed), watched(inputs, path)
+    else:
+        raise ValueError(f"A stream can follow only Parquet histories, which {path} is not.")
+    return typed_as(file_stream(inputs, files_per_batch).schema(schema).parquet(path), feed)
 
 
 def state_table(result: StoredTable, name: str) -> StoredTable:
@@ -80,7 +101,29 @@ def absorb(
 
     `reduce` merges or trims stacked state, and is applied whenever the table is compacted.
     """
-    state.compact_if_due(reduce)
     is_first = not state.exists()
-    added = state.append(rows, batch=batch)
-    return added if is_first else reduce(state.read().join(added, "msno", "left_semi"))
+    added = add_state(state, rows, batch, reduce)
+    return added if is_first else reduce(state_of(state, added))
+
+
+def add_state(
+    state: StoredTable, rows: DataFrame, batch: int | None, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append a micro-batch's rows to a state table in order of their member's bucket, and return them."""
+
+    def by_bucket(unordered: DataFrame) -> DataFrame:
+        return unordered.withColumn("bucket", _bucket()).sortWithinPartitions("bucket")
+
+    state.compact_if_due(lambda stacked: by_bucket(reduce(stacked)))
+    return state.append(by_bucket(rows), batch=batch).drop("bucket")
+
+
+def state_of(state: StoredTable, members: DataFrame) -> DataFrame:
+    """The state of the members in a stored table. Parquet's statistics let the scan skip all other buckets."""
+    buckets = [str(bucket) for (bucket,) in members.select(_bucket()).distinct().collect()]
+    rows = state.read().where(f"bucket IN ({', '.join(buckets)})" if buckets else "false").drop("bucket")
+    return narrowed_to(rows, members).join(members, "msno", "left_semi")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("msno"), F.lit(STATE_BUCKETS))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
@@ -12,14 +12,23 @@ from lapsewatch.models.classifiers import ChurnModel, fit_decision_tree
 from lapsewatch.operators.features import listener_profiles, member_features
 from lapsewatch.operators.history import history_entries, latest_transaction, merge_entries
 from lapsewatch.operators.intervals import summarize_history
+from lapsewatch.operators.skew import narrowed_to
 from lapsewatch.operators.subscriptions import GRACE_DAYS, churn_events, covered_days
 from lapsewatch.operators.usage import listening_totals
 from lapsewatch.plans.training import draw_sample
 from lapsewatch.sources.inputs import Inputs, Source
 from lapsewatch.sources.schemas import INTERVAL_COLUMNS, TRANSACTIONS
-from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.scratch import materialize, small_frame
 from lapsewatch.sources.store import Store, StoredTable
-from lapsewatch.streaming.runner import absorb, history_stream, keep_aggregate, keep_current, state_table
+from lapsewatch.streaming.runner import (
+    absorb,
+    add_state,
+    history_stream,
+    keep_aggregate,
+    keep_current,
+    state_of,
+    state_table,
+)
 
 _EVENT_KEY = ["msno", "transaction_date"]
 
@@ -32,7 +41,7 @@ def stream_latest_transaction(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each member's newest transaction current, in `live_latest_transaction`, whatever the arrival order."""
-    latest = latest_transaction(history_stream(Inputs(spark, source), TRANSACTIONS, files_per_batch))
+    latest = latest_transaction(history_stream(Inputs(spark, source), TRANSACTIONS, files_per_batch, every))
     return keep_aggregate(Store(spark, output_dir).table("live_latest_transaction"), latest, every)
 
 
@@ -55,7 +64,8 @@ def stream_interval_features(
         summary = summarize_history(absorb(entries, history_entries(transactions), batch, merge_entries))
         features.upsert(summary.select("msno", *INTERVAL_COLUMNS), ["msno"], batch=batch)
 
-    keep_current(features, history_stream(Inputs(spark, source), TRANSACTIONS, files_per_batch), apply_batch, every)
+    stream = history_stream(Inputs(spark, source), TRANSACTIONS, files_per_batch, every)
+    keep_current(features, stream, apply_batch, every)
     return features.read()
 
 
@@ -95,7 +105,7 @@ def stream_churn_scores(
         touched = member_features(profiles, summary).withColumnRenamed("transaction_date", "last_transaction_date")
         scores.upsert(model.score_members(touched, "last_transaction_date"), ["msno"], batch=batch)
 
-    keep_current(scores, history_stream(inputs, TRANSACTIONS, files_per_batch), apply_batch, every)
+    keep_current(scores, history_stream(inputs, TRANSACTIONS, files_per_batch, every), apply_batch, every)
     return scores.read()
 
 
@@ -115,16 +125,19 @@ def stream_churn_events(
     days = state_table(events, "days")
 
     def apply_batch(transactions: DataFrame, batch: int | None) -> None:
-        days.compact_if_due(_merge_days)
-        added = days.append(covered_days(transactions), batch=batch)
-        horizon = day_literal(days.read().agg(F.max("transaction_date")).first()[0])
-        if events.exists():
-            changes = _event_changes(days.read(), added, events.read(), horizon)
+        added = add_state(days, covered_days(transactions), batch, _merge_days)
+        # The horizon is stored in the same step as the events that were judged up to it.
+        judged = events.applied_files()
+        judged_through = None if judged is None else judged.agg(F.max("horizon")).first()[0]
+        horizon = added.agg(F.greatest(F.max("transaction_date"), day_literal(judged_through))).first()[0]
+        if judged is None:
+            changes = churn_events(added, day_literal(horizon)).withColumn("withdrawn", F.lit(False))
         else:
-            changes = churn_events(added, horizon).withColumn("withdrawn", F.lit(False))
-        events.upsert(changes, _EVENT_KEY, batch=batch)
+            changes = _event_changes(days, added, events.read(), judged_through or date.min, horizon)
+        events.upsert(changes, _EVENT_KEY, files=small_frame(spark, [(horizon,)], "horizon date"), batch=batch)
 
-    keep_current(events, history_stream(Inputs(spark, source), TRANSACTIONS, files_per_batch), apply_batch, every)
+    stream = history_stream(Inputs(spark, source), TRANSACTIONS, files_per_batch, every)
+    keep_current(events, stream, apply_batch, every)
     return events.read().where("NOT withdrawn").drop("withdrawn")
 
 
@@ -132,19 +145,23 @@ def _merge_days(days: DataFrame) -> DataFrame:
     return days.groupBy(*_EVENT_KEY).agg(F.max("expire_date").alias("expire_date"))
 
 
-def _event_changes(days: DataFrame, added: DataFrame, stored: DataFrame, horizon: Column) -> DataFrame:
+def _event_changes(
+    days: StoredTable, added: DataFrame, stored: DataFrame, judged_through: date, horizon: date | None
+) -> DataFrame:
     """The events that are new, different or withdrawn after a batch.
 
     Only two kinds of member can be affected: those with a new row, and those with a grace period
-    that has run out since the newest stored event.
+    that has run out since the last batch. While the horizon stands still there are none of the latter.
     """
-    judged_through = day_literal(stored.agg(F.max("churn_date")).first()[0] or date.min)
-    churn_date = F.date_add("expire_date", GRACE_DAYS)
-    fallen_due = days.where((churn_date > judged_through) & (churn_date <= horizon))
-    members = materialize(added.select("msno").union(fallen_due.select("msno")).distinct())
+    members = added.select("msno")
+    if horizon and horizon > judged_through:
+        after, through = (F.date_sub(day_literal(day), GRACE_DAYS) for day in (judged_through, horizon))
+        fallen_due = days.read().where((F.col("expire_date") > after) & (F.col("expire_date") <= through))
+        members = members.union(fallen_due.select("msno"))
+    members = materialize(members.distinct())
     details = "struct(expire_date, churn_date, returned_on)"
-    now = churn_events(_merge_days(days.join(members, "msno", "left_semi")), horizon)
-    before = stored.where("NOT withdrawn").join(members, "msno", "left_semi")
+    now = churn_events(_merge_days(state_of(days, members)), day_literal(horizon))
+    before = narrowed_to(stored.where("NOT withdrawn"), members).join(members, "msno", "left_semi")
     return (
         now.selectExpr(*_EVENT_KEY, f"{details} AS now")
         .join(before.selectExpr(*_EVENT_KEY, f"{details} AS before"), _EVENT_KEY, "full")
