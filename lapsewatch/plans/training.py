@@ -3,23 +3,28 @@
 Unless a job says otherwise, it rebalances and splits the feature table by `seed` and fits on the
 train rows. Train and test rows are then about half churners, and so are the probabilities that
 the models give: they rank members, and are not the chance of churn in the whole membership.
+
+The folder that deliveries are merged into is a source too. Jobs on the standard slots then read its
+stored features and never open transactions or logs.
 """
 
-from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
 from lapsewatch.functions.dates import day_literal, up_to
 from lapsewatch.functions.draws import DEFAULT_SEED
-from lapsewatch.models import classifiers, coefficients, experiments, rules
-from lapsewatch.models.classifiers import FOREST_TREES, ChurnModel
+from lapsewatch.models import classifiers, coefficients, experiments, linear, priorities, rules
+from lapsewatch.models.classifiers import FOREST_TREES, ChurnModel, Classifier
 from lapsewatch.models.sample import Sample
 from lapsewatch.operators import features, profiling
 from lapsewatch.operators.evaluation import CONFUSION_COLUMNS, calibration, confusion, evaluate
-from lapsewatch.operators.features import EXTENDED_COLUMNS
+from lapsewatch.operators.features import EXTENDED_COLUMNS, EXTENDED_SLOTS
+from lapsewatch.operators.frames import union_all
 from lapsewatch.operators.sampling import (
     RETAINED_SHARE,
     TRAIN_SHARE,
@@ -29,18 +34,21 @@ from lapsewatch.operators.sampling import (
     true_probability,
     with_split,
 )
-from lapsewatch.operators.slots import MONTH_SLOTS, SLOT_COUNT, with_vector
-from lapsewatch.operators.usage import listening_totals
+from lapsewatch.operators.slots import MONTH_SLOTS, SLOT_COUNT, with_slots, with_vector
+from lapsewatch.operators.usage import totals_between_cutoffs
 from lapsewatch.plans.default_days import EARLIER_LABEL_CUTOFF, HISTORY_END, LABEL_CUTOFF
-from lapsewatch.plans.features import feature_rows
+from lapsewatch.plans.features import feature_rows, member_rows
 from lapsewatch.sources.inputs import Inputs, Source
-from lapsewatch.sources.libsvm import read_libsvm
-from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.libsvm import read_libsvm, write_libsvm
+from lapsewatch.sources.scratch import materialize, small_frame
 from lapsewatch.sources.store import Store, StoredTable
 
 PREVIEW_ROWS = 5
 PREVIEW_SCORES = 10
 
+# Deviations and trends this close to zero are rounding noise, which a tree must not split on.
+ROUNDING_NOISE = 1e-9
+
 
 def churn_training_run(
     spark: SparkSession,
@@ -72,16 +80,16 @@ def churn_training_run(
         [
             lambda: classifiers.fit_decision_tree(sample, seed),
             lambda: classifiers.fit_random_forest(sample, seed),
-            lambda: classifiers.fit_linear_svm(sample),
+            lambda: linear.fit_linear_svm(sample),
             lambda: store.report("feature_preview", joined.orderBy("msno").limit(PREVIEW_ROWS)),
             lambda: store.report("split_sizes", split_sizes(table)),
         ],
     )
     tree_scores = experiments.score_all(sample, {"decision_tree": tree, "random_forest": forest}, ["train", "test"])
     svm_scores = experiments.score_all(sample, {"linear_svm": svm}, ["test"])
-    metrics = evaluate(tree_scores.unionByName(svm_scores), ["model", "split"]).selectExpr(
-        "model", "split", *CONFUSION_COLUMNS, "error", "if(model = 'linear_svm', auc, NULL) AS auc"
-    )
+    by = ["model", "split"]
+    measured = confusion(tree_scores, by).unionByName(evaluate(svm_scores, by), allowMissingColumns=True)
+    metrics = measured.select(*by, *CONFUSION_COLUMNS, "error", "auc")
     first_test_rows = sample.rows.where("split = 'test'").orderBy("msno").limit(PREVIEW_SCORES)
     stored_metrics, *_ = side_by_side(
         spark,
@@ -95,6 +103,68 @@ def churn_training_run(
     return stored_metrics
 
 
+def extended_training_run(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Train and save a tree on all 144 slots, recent listening included, and score every member with it.
+
+    Writes `extended_tree`, `extended_tree_rules`, `extended_tree_errors` and `extended_scores`. Given the
+    `model_path` of such a tree it only scores, and reads no labels.
+    """
+    inputs, store = Inputs(spark, source), Store(spark, output_dir)
+    members = features.extended_member_features(inputs.members, inputs.transactions, inputs.logs).withColumns(
+        {name: F.expr(f"if(abs({name}) <= {ROUNDING_NOISE}, 0, {name})") for name in EXTENDED_SLOTS}
+    )
+    labels = small_frame(spark, [], "msno string, is_churn int") if model_path else inputs.labels
+    table = materialize(members.join(with_split(features.known_labels(labels), seed), "msno", "left"))
+    saved = StoredTable(spark, model_path) if model_path else store.table("extended_tree")
+    if not model_path:
+        tree = classifiers.fit_decision_tree(Sample.of(table, EXTENDED_SLOTS), seed)
+        side_by_side(spark, [partial(tree.save, saved), partial(_write_rules, store, "extended_tree", tree, 1)])
+
+    examples = with_slots(table, EXTENDED_SLOTS).withColumnRenamed("slots", "values")
+    scored = ChurnModel.load(saved).score_members(examples, "is_churn", "split", "values")
+    scores = store.publish("extended_scores", scored.withColumnRenamed("values", "features"))
+    if not model_path:
+        store.report("extended_tree_errors", confusion(scores.where("split != 'unused'"), ["split"]))
+    return scores
+
+
+def libsvm_training_run(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    train_files: str | None = None,
+    test_files: str | None = None,
+) -> DataFrame:
+    """Export the train and test examples as LIBSVM text, then fit the linear SVM and predict from those files alone.
+
+    Writes `libsvm_train`, `libsvm_test`, `libsvm_predictions`, and `libsvm_errors` with the exact area
+    under the ROC curve. Given `train_files` and `test_files` it starts from those, and opens no input table.
+    """
+    store, files = Store(spark, output_dir), {"train": train_files, "test": test_files}
+    if not any(files.values()):
+        table = with_slots(with_split(_kept_table(Inputs(spark, source), seed), seed))
+        for split in files:
+            exported = store.table(f"libsvm_{split}")
+            write_libsvm(table.where(F.col("split") == split), exported)
+            files[split] = exported.path
+    elif not all(files.values()):
+        raise ValueError("Give both train_files and test_files, or neither.")
+
+    parts = (read_libsvm(spark, path, SLOT_COUNT).withColumn("split", F.lit(split)) for split, path in files.items())
+    sample = Sample.of_examples(union_all(parts))
+    scored = linear.fit_linear_svm(sample).score(sample.rows.withColumn("values", vector_to_array("features")))
+    rows = scored.selectExpr("split", "is_churn AS label", "`values` AS features", "score AS margin", "prediction")
+    report = partial(store.report, "libsvm_errors", evaluate(scored, ["split"]))
+    return side_by_side(spark, [partial(store.publish, "libsvm_predictions", rows), report])[0]
+
+
 def decision_tree_churn(
     spark: SparkSession, source: Source, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -160,7 +230,7 @@ def logistic_regression_churn(
         sample = Sample.of_examples(read_libsvm(spark, libsvm_examples, SLOT_COUNT))
     else:
         sample = Sample.of(table)
-    model = classifiers.fit_logistic_regression(sample)
+    model = linear.fit_logistic_regression(sample)
     return _publish_predictions(Store(spark, output_dir), "logistic_regression", model, table)
 
 
@@ -172,7 +242,7 @@ def linear_svm_margins(
     Writes `linear_svm_predictions`, and `linear_svm_errors` with the exact area under the ROC curve.
     """
     table, store = _split_table(spark, source, seed), Store(spark, output_dir)
-    model = classifiers.fit_linear_svm(Sample.of(table))
+    model = linear.fit_linear_svm(Sample.of(table))
     scored = model.score_members(table, "is_churn", "split", score_name="margin")
     margins = store.publish("linear_svm_predictions", scored)
     used = margins.where("split != 'unused'").withColumnRenamed("margin", "score")
@@ -227,6 +297,20 @@ def compare_models(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED
     return experiments.compare_models(draw_sample(Inputs(spark, source), seed), seed)
 
 
+def model_disagreement(
+    spark: SparkSession, source: Source, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Tell whether tree, forest and SVM err on the same test members, and whether they differ beyond chance.
+
+    Writes the members on whom they disagree, with the label and all three predictions, as `disputed_members`.
+    """
+    sample, names = draw_sample(Inputs(spark, source), seed), ("decision_tree", "random_forest", "linear_svm")
+    models = experiments.fit_all(sample, {name: experiments.classifiers(seed)[name] for name in names})
+    predictions = materialize(experiments.predictions_side_by_side(sample, models))
+    Store(spark, output_dir).publish("disputed_members", predictions.where(F.least(*names) < F.greatest(*names)))
+    return experiments.disagreement(predictions, names)
+
+
 def feature_ablation(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure what the interval and the listening features add to the decision tree's accuracy."""
     return experiments.feature_ablation(draw_sample(Inputs(spark, source), seed), seed)
@@ -250,7 +334,7 @@ def churn_calibration(spark: SparkSession, source: Source, seed: int = DEFAULT_S
     predicted and observed churn, and the share of churners that a campaign down to that band reaches.
     """
     table = _split_table(spark, source, seed)
-    model = classifiers.fit_logistic_regression(Sample.of(table))
+    model = linear.fit_logistic_regression(Sample.of(table))
     scored = model.score_members(table.where(is_held_out(seed)), "is_churn")
     return calibration(scored.withColumn("score", true_probability("churn_probability")))
 
@@ -274,20 +358,36 @@ def score_current_members(
     saves it as `churn_tree`. Writes `member_scores`.
     """
     inputs, store = Inputs(spark, source), Store(spark, output_dir)
-    profiles = features.listener_profiles(inputs.members, listening_totals(inputs.logs))
-    members = features.member_features(profiles, features.transaction_summary(inputs.transactions))
+    members = member_rows(inputs)
     if model_path:
         saved = StoredTable(spark, model_path)
     else:
         members, saved = materialize(members), store.table("churn_tree")
         sample = Sample.of(with_split(features.attach_labels(inputs.labels, members), seed))
         classifiers.fit_decision_tree(sample, seed).save(saved)
-    current = members.withColumnRenamed("membership_expire_date", "expire_date").where(
-        F.col("expire_date") >= day_literal(scoring_day)
-    )
+    current = features.subscribed_on(members, scoring_day)
     return store.publish("member_scores", ChurnModel.load(saved).score_members(current, "expire_date"))
 
 
+def retention_priority_list(
+    spark: SparkSession, source: Source, output_dir: str | None = None, scoring_day: date = HISTORY_END
+) -> DataFrame:
+    """Rank all running subscriptions by the payment expected to be lost, each with its strongest reason.
+
+    The probabilities come from logistic regression on all examples, so they hold at the true churn
+    rate. Writes `retention_priorities`, which is empty if the labels lack a class.
+    """
+    inputs = Inputs(spark, source)
+    members = materialize(member_rows(inputs))
+    sample = Sample.of(_all_for_training(features.attach_labels(inputs.labels, members)))
+    if sample.has_both_classes:
+        model = linear.fit_logistic_regression(sample)
+        ranked = priorities.priority_list(model, features.subscribed_on(members, scoring_day))
+    else:
+        ranked = small_frame(spark, [], priorities.PRIORITY_SCHEMA)
+    return Store(spark, output_dir).publish("retention_priorities", ranked)
+
+
 def out_of_time_backtest(
     spark: SparkSession,
     source: Source,
@@ -302,16 +402,17 @@ def out_of_time_backtest(
     over. Writes `backtest_predictions`, and `backtest_metrics` with churn rate, error and ROC area.
     """
     inputs, store = Inputs(spark, source), Store(spark, output_dir)
+    totals = materialize(totals_between_cutoffs(inputs.logs, [train_as_of, test_as_of]))
 
     def fit_earlier() -> ChurnModel:
         known = up_to(inputs.transactions, "transaction_date", test_as_of)
-        table = _kept_table(features.inputs_as_of(inputs.members, known, inputs.logs, train_as_of), seed)
+        earlier = features.feature_table_as_of(inputs.members, known, totals, train_as_of)
+        table = materialize(earlier.where(is_kept(seed)))
         lasting_slots = [slot for slot in range(SLOT_COUNT) if slot not in MONTH_SLOTS]
         return classifiers.fit_decision_tree(Sample.of(_all_for_training(table)), seed, slots=lasting_slots)
 
     def build_later() -> DataFrame:
-        histories = features.inputs_as_of(inputs.members, inputs.transactions, inputs.logs, test_as_of)
-        return materialize(features.feature_table(*histories))
+        return materialize(features.feature_table_as_of(inputs.members, inputs.transactions, totals, test_as_of))
 
     model, later = side_by_side(spark, [fit_earlier, build_later])
     predictions = store.publish("backtest_predictions", model.score_members(later, "is_churn"))
@@ -322,12 +423,14 @@ def out_of_time_backtest(
 
 def draw_sample(inputs: Inputs, seed: int) -> Sample:
     """The train and test rows, for a job that needs no others."""
-    return Sample.of(with_split(_kept_table(inputs.histories, seed), seed))
+    return Sample.of(with_split(_kept_table(inputs, seed), seed))
 
 
-def _kept_table(histories: Sequence[DataFrame], seed: int) -> DataFrame:
+def _kept_table(inputs: Inputs, seed: int) -> DataFrame:
     """The feature rows that rebalancing keeps. The draw needs only id and label, so it comes before the features."""
-    labels, *others = histories
+    if inputs.stored_features is not None:
+        return materialize(feature_rows(inputs).where(is_kept(seed)))
+    labels, *others = inputs.histories
     return materialize(features.feature_table_of_few(labels.where(is_kept(seed)), *others))
 
 
@@ -344,7 +447,7 @@ def _all_for_training(table: DataFrame) -> DataFrame:
     return table.withColumn("split", F.lit("train"))
 
 
-def _publish_predictions(store: Store, name: str, model: ChurnModel, table: DataFrame) -> DataFrame:
+def _publish_predictions(store: Store, name: str, model: Classifier, table: DataFrame) -> DataFrame:
     predictions = store.publish(f"{name}_predictions", model.score_members(table, "is_churn", "split"))
     store.report(f"{name}_errors", confusion(predictions.where("split != 'unused'"), ["split"]))
     return predictions
@@ -352,5 +455,5 @@ def _publish_predictions(store: Store, name: str, model: ChurnModel, table: Data
 
 def _write_rules(store: Store, name: str, model: ChurnModel, trees: int) -> list[rules.Node]:
     nodes = rules.tree_nodes(store.spark, model, trees)
-    rules.write_rule_text(nodes, store.table(f"{name}_rules"))
+    rules.write_rule_text(nodes, model.slot_names, store.table(f"{name}_rules"))
     return nodes
