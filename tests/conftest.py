@@ -32,16 +32,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     """Realistic tables of about 2,000 members."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """Realistic tables with enough churners to judge a model on held-out rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
