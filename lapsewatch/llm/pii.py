@@ -110,7 +110,8 @@ def find_spans(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> Dat
     def scored(span: Column) -> Column:
         certain = span.kind.isin(*CERTAIN_KINDS)
         probability = F.when(certain, 1.0).otherwise(model.probability(span))
-        found = F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")), probability.alias("probability"))
+        place = (span[name].alias(name) for name in ("start", "end", "kind"))
+        found = F.struct(*place, probability.alias("probability"))
         return F.struct(span.start, -span.end, (~certain).alias("optional"), found.alias("span"))
 
     def outermost(ordered: Column) -> Column:
@@ -125,9 +126,9 @@ def find_spans(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> Dat
 
 
 def mask_spans(docs: DataFrame) -> DataFrame:
-    """Replace each of the `spans` in `text` by its kind, as in [EMAIL]. Texts without spans, and null, stay as they are.
+    """Replace each of the `spans` in `text` by its kind, as in [EMAIL].
 
-    Spans that overlap are replaced together, under the kind of the first.
+    Spans that overlap are replaced together, under the kind of the first. Texts without spans, and null, stay.
     """
 
     # In UTF-32 a position is found without reading what lies before it. The mark keeps a piece's own U+FEFF.

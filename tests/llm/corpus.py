@@ -26,8 +26,7 @@ ODD_TEXTS = [
     "word",
     "  two  words \n",
     "\ufeffno\u00a0break\u2003spaces\x1c\x85 and a \x00 too",
-    "it's I'LL we've 123 4.5 ½ ٣ ..."
-    "\r\n\r\n   end  ",
+    "it's I'LL we've 123 4.5 ½ ٣ ...\r\n\r\n   end  ",
     "日本語の文章です。 Привет, мир! 👩‍👩‍👧 🏳️ e\u0301 İstanbul ΣΟΦΟΣ",
     "<|endoftext|> #tag *bold* $5 100% a&b x|y <p>",
     "same line\nsame line\n \n \nsame line\r\n",

@@ -18,6 +18,7 @@ from lapsewatch.sources.scratch import small_frame
 from tests.llm.corpus import ODD_TEXTS, document, frame, numbered, prose, write_corpus
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+BORDER_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf1\xf4\xff"
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +37,8 @@ def test_every_document_gets_the_ids_of_tiktoken_and_decodes_to_itself(spark, tm
 
     def expected(doc_id, text, *_) -> tuple:
         ids = library.encode_ordinary(text or "")
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()))
-        return doc_id, len(ids), *digests
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed, (text or "").encode()))
 
     result = queries.bpe_round_trip(spark, write_corpus(tmp_path, documents=rows)).collect()
     assert list(map(tuple, result)) == [expected(*row) for row in rows]
@@ -78,11 +79,11 @@ def test_tokens_are_emitted_after_a_bounded_lookahead(ranks):
     transducer, state, tokens, emitted_bytes = MergeTransducer(ranks), START, token_table(ranks), 0
     for read, byte in enumerate(b"a" * 500 + b"-" * 500 + prose(random.Random(2), 300).replace(" ", "").encode()):
         state, emitted = transducer.step(state, byte)
-        emitted_bytes += sum(len(tokens[token]) for token, in struct.iter_unpack("<I", emitted))
+        emitted_bytes += sum(len(tokens[token]) for (token,) in struct.iter_unpack("<I", emitted))
         assert read - emitted_bytes < 256
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf1\xf4\xff"), max_size=4)))
+@given(st.lists(st.lists(st.sampled_from(BORDER_BYTES), max_size=4)))
 def test_streamed_decoding_does_not_depend_on_where_the_ids_are_cut(portions):
     decoder = StreamDecoder(token_table(SINGLE_BYTES))
     streamed = "".join(map(decoder.feed, portions)) + decoder.finish()

@@ -12,16 +12,19 @@ from lapsewatch.llm.columns import running
 from lapsewatch.sources.scratch import small_frame
 from tests.support import settings
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark, monkeypatch, how):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "SLICE_ROWS", 100)
-    rows = spark.range(6_000, numPartitions=24).selectExpr("if(id % 2 = 0, NULL, id) AS key", "'mine' AS _slice", "0 AS value")
+    rows = spark.range(6_000, numPartitions=24).selectExpr(
+        "if(id % 2 = 0, NULL, id) AS key", "'mine' AS _slice", "0 AS value"
+    )
     values = {None: "hot", **{key: str(key) for key in range(1, 5_000)}}
     table = small_frame(spark, values.items(), "key long, value string")
-    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         joined = lookup.look_up(rows, table, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
     keys = [key if key % 2 else None for key in range(6_000)]
     expected = Counter((key, "mine", values.get(key)) for key in keys if how == "left" or key in values)

@@ -57,9 +57,13 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path):
     sets = [shingles_of(text, 2) for text in texts]
     pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if sets[a])
     links = ((a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
-    expected = [(at, len(sets[at]), root, at == root) for at, root in smallest_connected(range(len(sets)), links).items()]
+    roots = smallest_connected(range(len(sets)), links)
+    expected = [(at, len(sets[at]), root, at == root) for at, root in roots.items()]
 
-    many_seams = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "300"}
+    many_seams = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "300",
+    }
     with settings(spark, many_seams):
         result = queries.near_duplicate_groups(spark, write_corpus(tmp_path, documents=numbered(texts))).collect()
     assert sorted(map(tuple, result)) == expected
@@ -68,7 +72,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     draw = random.Random(18)
     first, second, third = (prose(draw, 200) for _ in range(3))
-    stay = [document(-5, first), document(1, second), document(1, third), document(None, first), *numbered([None, ""], 7)]
+    stay = [document(-5, first), document(1, second), document(1, third), document(None, first)]
+    stay += numbered([None, ""], 7)
     go = [document(2, edited(draw, first, 2)), document(3, first.upper()), document(1, second), document(4, third)]
     kept = drop_near_duplicates(frame(spark, go + stay, clashing="kept text_hash _text_hash digest"))
     assert Counter(map(tuple, kept.collect())) == Counter((*row, *["mine"] * 4) for row in stay)

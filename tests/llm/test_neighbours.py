@@ -21,7 +21,8 @@ def test_recall_on_vectors_of_any_length_a_third_of_which_are_equal(spark, tmp_p
     folder = write_corpus(tmp_path, embeddings=enumerate(vectors.tolist()))
     result = queries.embedding_neighbours(spark, folder).toArrow().to_pandas().sort_values(["query_id", "rank"])
 
-    np.testing.assert_allclose(result.score, (vectors[result.query_id] * vectors[result.vec_id]).sum(axis=1), rtol=1e-12)
+    products = (vectors[result.query_id] * vectors[result.vec_id]).sum(axis=1)
+    np.testing.assert_allclose(result.score, products, rtol=1e-12)
     assert list(result["rank"]) == list(range(1, 21)) * 150
     assert result.equals(result.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]))
     hits = [np.isin(exact_neighbours(vectors, query, 20), own.vec_id) for query, own in result.groupby("query_id")]

@@ -51,13 +51,18 @@ HARMLESS = [
 
 
 def base_spans(text: str | None) -> list[str]:
-    matches = ((kind, valid, re.finditer(pattern, text or "")) for kind, (pattern, valid) in DEFINITIONS.items())
-    return [f"{kind}:{match.start()}:{match.end()}" for kind, valid, found in matches for match in found if valid(match[0])]
+    return [
+        f"{kind}:{match.start()}:{match.end()}"
+        for kind, (pattern, valid) in DEFINITIONS.items()
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    ]
 
 
 def test_certain_spans_equal_their_definitions(spark, tmp_path, capsys):
     draw = random.Random(8)
-    parts = [*"@..++-- ()_aé🙂\n01", "255", "256", "00", "1.2.", "@b.c", "4111111111111111", "4222 2222 2222 2", "555 0147"]
+    parts = [*"@..++-- ()_aé🙂\n01", "255", "256", "00", "1.2.", "@b.c"]
+    parts += ["4111111111111111", "4222 2222 2222 2", "555 0147"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(600)]
     rows = [*numbered([*texts, *MASKED, *HARMLESS]), *[document(None, "a@b.c")] * 2]
     result = queries.personal_data_spans(spark, write_corpus(tmp_path, documents=rows))
@@ -87,7 +92,8 @@ def test_expectation_maximisation_recovers_reliabilities_and_a_telling_feature()
     votes = np.where(draw.random((len(truth), 4)) < accuracies, truth, -truth) * (draw.random((len(truth), 4)) < 0.8)
     telling = (truth > 0) == (draw.random(truth.shape) < 0.8)
     features = np.hstack([telling, ~telling]).astype(float)
-    reliabilities, weights = pii.expectation_maximisation(votes, features, np.zeros(len(truth), bool), np.ones(len(truth)))
+    certain, counts = np.zeros(len(truth), bool), np.ones(len(truth))
+    reliabilities, weights = pii.expectation_maximisation(votes, features, certain, counts)
     assert reliabilities == pytest.approx(accuracies, abs=0.02)
     assert weights[0] > 0.5 and weights[1] < -0.5
 

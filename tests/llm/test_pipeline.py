@@ -40,7 +40,7 @@ def test_every_stage_takes_effect_and_keeps_further_columns(spark, tmp_path):
 
 
 def test_odd_rows_pass_every_stage(spark, tmp_path):
-    rows = [*(document(at, text, None, None) for at, text in enumerate(ODD_TEXTS)), document(None, "no id", source=None)]
+    rows = [document(doc_id, text, None, None) for doc_id, text in [*enumerate(ODD_TEXTS), (None, "no id")]]
     encoded = bpe.decode(corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))).collect()
     assert Counter((row.doc_id, row.decoded) for row in encoded) == Counter((row[0], row[1] or "") for row in rows)
 

@@ -29,8 +29,8 @@ def test_held_out_documents_are_predicted_though_their_labels_are_wrong(spark, t
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(len(texts))]
     labels = [(doc_id, None, toxic[doc_id] ^ held_out[doc_id]) for doc_id in range(600)]
     rows = [*numbered(texts), *[document(None, "zorblat", None, None)] * 2]
-    folder = write_corpus(tmp_path, documents=rows, labels=[*labels, *labels[:9], (None, 1, 1), (700, 1, None), (10**6, 1, 1)])
-    result = queries.toxicity_scores(spark, folder).collect()
+    labels += [*labels[:9], (None, 1, 1), (700, 1, None), (10**6, 1, 1)]
+    result = queries.toxicity_scores(spark, write_corpus(tmp_path, documents=rows, labels=labels)).collect()
     assert [row.held_out for row in result] == [*held_out, False, False]
     assert [row.predicted for row in result] == [*toxic, 1, 1]
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in result)

@@ -56,7 +56,8 @@ def test_the_index_loses_no_match_of_any_pattern(spark):
         return bool(re.search(r"^([^/]*\.)?" * pattern.startswith("|") + body, url.removeprefix("http://"), re.I))
 
     def winner(url: str) -> str | None:
-        return max((pattern for pattern in patterns if fits(pattern, url)), key=lambda own: (len(own), own), default=None)
+        fitting = [pattern for pattern in patterns if fits(pattern, url)]
+        return max(fitting, key=lambda pattern: (len(pattern), pattern), default=None)
 
     listed = [*(("block", pattern) for pattern in patterns), ("block", None), (None, "*")]
     rules = pattern_rules(small_frame(spark, listed, "verdict string, pattern string"))
@@ -69,7 +70,7 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     pages = frame(spark, enumerate(["http://shop.com/a", "http://news.com/shop", "http://news.org/shop"]), "pages")
     sites = [("block", "shop.news.org", "/sale"), ("block", "shop.com", None), ("block", "日本", "/")]
     index = index_rules(site_rules(small_frame(spark, sites, "verdict string, host string, path string")), pages)
-    assert {row.rule: row.token for row in index.collect()} == {"shop.news.org/sale": "org", "shop.com": "com", "日本/": ""}
+    assert dict(index.select("rule", "token").collect()) == {"shop.news.org/sale": "org", "shop.com": "com", "日本/": ""}
 
 
 def test_no_pages_give_no_rows(spark, tmp_path):
