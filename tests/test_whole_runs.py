@@ -1,20 +1,19 @@
 """Jobs that go from inputs or stored features to saved models, scores and work lists."""
 
 import math
-from functools import partial
 from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from lapsewatch.concurrency import side_by_side
 from lapsewatch.models import classifiers, linear, newton
 from lapsewatch.models.experiments import sign_test
 from lapsewatch.models.sample import Sample
 from lapsewatch.operators.features import EXTENDED_SLOTS, FEATURE_COLUMNS
 from lapsewatch.operators.slots import SLOT_COUNT, slots_of
 from lapsewatch.plans import deliveries, deliveries_sql, features_sql, listening_sql, training
+from lapsewatch.sources.schemas import FEEDS
 from lapsewatch.sources.store import Store
 from tests.model_support import examples_of, few_members, frame, hinge_lower_bound, run_jobs, standardize
 from tests.support import assert_same_rows, listening, transaction, write_tables
@@ -64,8 +63,8 @@ def test_the_svm_reaches_its_minimum_from_tables_and_from_libsvm_files(results,
 
 
 def test_sums_that_are_merged_in_levels_give_the_same_fit(spark, monkeypatch):
-    examples = spark.range(200, numPartitions=3).selectExpr("int(id % 3 = 0) is_churn", "array(id % 6 / 1, id / 1) slots")
-    sample = Sample.of_examples(examples)
+    rows = spark.range(200, numPartitions=3)
+    sample = Sample.of_examples(rows.selectExpr("int(id % 3 = 0) AS is_churn", "array(id % 6 / 1, id / 1) AS slots"))
     direct = linear.fit_logistic_regression(sample)
     monkeypatch.setattr(newton, "_MERGED_AT_ONCE", 2)
     np.testing.assert_allclose(linear.fit_logistic_regression(sample).coefficients, direct.coefficients)
@@ -87,7 +86,8 @@ def test_a_forest_does_not_depend_on_the_number_of_cores(spark):
 def test_the_extended_tree_sees_all_documented_features_and_scores_again_when_loaded(spark, results, small, output):
     (slots, members), result = examples_of(small), by_member(results[training.extended_training_run])
     assert result.split.isna().equals(result.is_churn.isna()) and len(result) > len(members)
-    expected = frame(small, features_sql.EXTENDED_FEATURE_TABLE).merge(frame(small, listening_sql.LOOKBACK_SHARES), "left")
+    completion = frame(small, listening_sql.LOOKBACK_SHARES)
+    expected = frame(small, features_sql.EXTENDED_FEATURE_TABLE).merge(completion, "left")
     extra = by_member(expected)[list(EXTENDED_SLOTS)].fillna(0).to_numpy(float)
     np.testing.assert_allclose(np.stack(result.features[members.index]), np.hstack([slots, extra]), atol=1e-6)
     shares = result[result.split == "train"].groupby("churn_probability").is_churn.mean()
@@ -117,7 +117,8 @@ def test_a_signal_in_recent_listening_alone_is_a_gain(spark, tmp_path):
 def test_priorities_follow_the_expected_loss_and_name_the_greatest_contribution(results, small):
     slots, members = examples_of(small)
     ranked = results[training.retention_priority_list].sort_values(["expected_loss", "msno"], ascending=[False, True])
-    assert_same_rows(*(rows[["msno", "expire_date"]].values for rows in (ranked, results[training.score_current_members])))
+    current = results[training.score_current_members]
+    assert_same_rows(*(rows[["msno", "expire_date"]].values for rows in (ranked, current)))
     assert list(ranked.priority) == list(range(1, len(ranked) + 1))
     np.testing.assert_allclose(ranked.cumulative_loss, (ranked.churn_probability * ranked.price).cumsum())
 
@@ -148,7 +149,8 @@ def test_the_sign_test_is_exact(wins, losses):
 
 
 def test_rescoring_compares_the_delivery_with_the_features_that_the_tree_was_fitted_on(results, small):
-    result, before = by_member(results[deliveries.rescore_after_delivery]), by_member(results[training.decision_tree_churn])
+    result = by_member(results[deliveries.rescore_after_delivery])
+    before = by_member(results[training.decision_tree_churn])
     np.testing.assert_allclose(result.previous_probability[before.index], before.churn_probability)
     assert result.previous_probability.isna().equals(result.change == "new") and result.change.nunique() == 3
 
@@ -161,8 +163,8 @@ def test_rescoring_compares_the_delivery_with_the_features_that_the_tree_was_fit
 
 
 def test_models_give_the_same_rows_from_stored_features(spark, results, small, empty):
-    histories = {name: f"{small}/{name}.parquet" for name in ("members", "churn_labels", "member_transactions", "user_logs")}
-    no_lines = {f"{name}_lines": f"{empty}/{name}_lines.parquet" for name in ("member", "label", "transaction", "user_log")}
+    histories = {feed.table: f"{small}/{feed.table}.parquet" for feed in FEEDS}
+    no_lines = {feed.lines: f"{empty}/{feed.lines}.parquet" for feed in FEEDS}
     warehouse = Store(spark).path
     deliveries.refresh_feature_table(spark, histories | no_lines, warehouse)
     jobs = [training.decision_tree_churn, training.score_current_members]
@@ -172,9 +174,6 @@ def test_models_give_the_same_rows_from_stored_features(spark, results, small, e
 
 @pytest.mark.parametrize("retained", [0, 60], ids=["no_examples", "one_class"])
 def test_the_jobs_survive_having_nothing_to_separate(spark, tmp_path, retained):
-    def size(job, source: str) -> int:
-        return len(job(spark, source).collect())
-
-    source = few_members(tmp_path, [0] * retained)
-    rescored, extended, from_files, priorities, pairs = side_by_side(spark, [partial(size, job, source) for job in JOBS])
+    results = run_jobs(spark, few_members(tmp_path, [0] * retained), JOBS, Store(spark))
+    rescored, extended, from_files, priorities, pairs = map(len, results.values())
     assert (rescored, extended, priorities, pairs) == (retained, retained, 0, 3) and from_files <= retained
