@@ -1,5 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication, redaction, mixing and tokenising.
 
 Operators take and return DataFrames. One that adds columns replaces input columns of the same names
-and carries all others along unchanged. `queries` applies each of them to a folder of tables.
+and carries all others along unchanged; one that returns a table of its own ignores further columns.
+Texts of any length are processed whole, and an empty table gives an empty result.
+`queries` applies each operator to a folder of tables.
 """

@@ -25,7 +25,8 @@ def encode(docs: DataFrame, ranks_file: str = BYTE_RANKS, *, split_pattern: str
     """Add `token_ids`, the encoding of the whole `text`. A null or empty text has no ids.
 
     Each match of `split_pattern` is encoded on its own. There are no special tokens. Every token of
-    the rank file must be reachable by merges, as it is in any trained vocabulary.
+    the rank file must be reachable by merges, as it is in any trained vocabulary. Rows are encoded
+    one by one, so repeats and nulls elsewhere pass through, and a column named `token_ids` is replaced.
     """
     vocabulary = _sent_to_tasks(docs, ranks_file)
 

@@ -19,7 +19,7 @@ TASK_EDGES = 1_000_000
 def components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """(node, component) for the nodes of a table of two id columns; `component` is the smallest node reachable.
 
-    Loops and edges with a null end are ignored. In each round every node merges into the neighbour
+    Loops and edges with a null end are ignored. In each step every node merges into the neighbour
     that a hash ranks first, which shrinks any graph by a constant factor on average, chains and stars
     included (Boegeholz, Brand and Todor, 2020). One task finishes once at most `task_edges` are left.
     """

@@ -12,7 +12,7 @@ from lapsewatch.llm.arrays import sigmoid
 
 # Before any data, a voter is taken to fire at these rates on negatives and positives, as if seen in so many rows.
 _PRIOR_RATES, _PRIOR_ROWS = np.array([0.001, 0.2]), 2.0
-_ROUNDS = 30
+_ITERATIONS = 30
 
 # Two voters are tied together if they share this many nats beyond what the class explains, per nat of the rarer one.
 _MIN_SHARED_INFORMATION = 0.05
@@ -46,10 +46,10 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     """
     posterior = np.where(np.isnan(known), votes.any(axis=1), known)
     parents = np.arange(votes.shape[1])
-    for round_no in range(2 * _ROUNDS):
+    for iteration in range(2 * _ITERATIONS):
         weights = np.stack([counts * (1 - posterior), counts * posterior])
         together = _joint_counts(votes, weights)
-        if round_no == _ROUNDS:
+        if iteration == _ITERATIONS:
             parents = _dependency_tree(together)
         model = _maximised(together, parents)
         posterior = np.where(np.isnan(known), model.posterior(votes), known)

@@ -30,7 +30,7 @@ UNSUPPORTED = "unsupported"
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.85, 20
 _RELIABILITY_RANGE = (0.6, 0.99)
 _PENALTY = 0.05
-_ROUNDS = 60
+_ITERATIONS = 60
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def expectation_maximisation(
     """
     reliabilities, weights = np.full(votes.shape[1], _PRIOR_RELIABILITY), np.zeros(features.shape[1])
     shares = counts / max(counts.sum(), 1)
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         evidence = votes @ np.log(reliabilities / (1 - reliabilities))
         posterior = np.where(certain, 1.0, sigmoid(features @ weights + evidence))
 
@@ -104,7 +104,8 @@ def find_spans(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> Dat
 
     Positions count code points from 0, and the end is exclusive. Valid spans of CERTAIN_KINDS always
     stay, even where they overlap. Another span stays if its probability exceeds `threshold` and no
-    other span contains it. A null or empty text has no spans.
+    other span contains it. A null or empty text has no spans. Every row stays, repeats included,
+    and a column named `spans` is replaced.
     """
 
     def scored(span: Column) -> Column:

@@ -26,6 +26,7 @@ def fit_quality_network(
 
     At most `max_documents` texts of `max_bytes` in all are collected for this. If the labels hold one class
     only, the network gives every text that class. If there are none, it finds every text good.
+    Null labels and null ids are not learned from, and conflicting labels of one text are averaged.
     """
     sample = training_texts(docs, labels, max_documents).withColumn("draw", F.xxhash64("text"))
     sample = sample.where(F.octet_length("text") <= max_bytes)
@@ -37,6 +38,9 @@ def fit_quality_network(
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """Add `score`, the probability that `text` is good. A null or empty text is scored as one chunk of padding."""
+    """Add or replace `score`, the probability that the whole `text` is good.
+
+    A null or empty text is scored as one chunk of padding. Every row stays, and equal texts get equal scores.
+    """
     text = text_or_empty("text")
     return with_computed(docs, text, lambda texts: {"score": network.probabilities(texts)}, "score double")

@@ -65,7 +65,8 @@ def fit_toxicity_model(
 
     The label model is fitted on the votes of all documents. The learned lexicons and the classifier are
     fitted on at most `max_labelled` labelled and `max_unlabelled` further texts, and each adds at most
-    `max_terms` terms. Only numbers of features are collected, never texts.
+    `max_terms` terms. Only numbers of features are collected, never texts. Null labels and null ids
+    are not learned from, and conflicting labels of one text are averaged.
     """
     supply_package(docs.sparkSession)
     sample = _without_near_copies(training_texts(docs, labels, max_labelled, max_unlabelled))
@@ -84,7 +85,10 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, the probability that the whole `text` is toxic. Null and empty texts score as any without a term."""
+    """Add or replace `score`, the probability that the whole `text` is toxic.
+
+    Null and empty texts score as any text without a term. Every row stays, and equal texts get equal scores.
+    """
     text = text_or_empty("text")
     return with_computed(docs, text, lambda texts: {"score": model.probabilities(texts)}, "score double")
 
