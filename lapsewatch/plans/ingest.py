@@ -68,9 +68,11 @@ def quarantine_bad_lines(spark: SparkSession, source: Source, output_dir: str |
 def _ingest(spark: SparkSession, source: Source, output_dir: str | None, strict: bool, feed: Feed) -> DataFrame:
     store, lines = Store(spark, output_dir), Inputs(spark, source).lines(feed)
     table, receipt = ingested_table(store, feed), Receipt(store, feed, lines)
-    with cached(check_lines(table.unapplied(lines), feed).drop("line")) as checked:
+    check = partial(check_lines, table.unapplied(lines), feed)
+    parsed = check() if strict else side_by_side(spark, [check, receipt.record])[0]
+    with cached(parsed.drop("line")) as checked:
         if strict:
             require_no_rejects(checked)
-        receipt.record()
+            receipt.record()
         store_accepted(table, checked, feed)
     return table.read()

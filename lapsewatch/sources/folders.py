@@ -19,6 +19,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     """The path of one data file at or below a path or glob pattern, if there is any."""
+    if is_file(spark, pattern):
+        return pattern
     for path in matching_paths(spark, pattern):
         file_system, location = resolve(spark, path)
         files = file_system.listFiles(location, True)

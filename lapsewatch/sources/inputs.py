@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.concurrency import side_by_side
 from lapsewatch.sources.csv_lines import history_rows
 from lapsewatch.sources.folders import first_data_file, matching_paths
 from lapsewatch.sources.schemas import LABELS, LINES_SCHEMA, LOGS, MEMBERS, TRANSACTIONS, Feed
@@ -79,7 +80,8 @@ class Inputs:
     @property
     def histories(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """Labels, members, transactions and logs, in the order in which operators take them."""
-        return self.labels, self.members, self.transactions, self.logs
+        openings = [lambda: self.labels, lambda: self.members, lambda: self.transactions, lambda: self.logs]
+        return tuple(side_by_side(self.spark, openings))
 
     def history(self, feed: Feed) -> DataFrame:
         """A feed's history: a DataFrame, a table written by this library, Parquet, or headed CSV files."""
@@ -89,23 +91,21 @@ class Inputs:
         elif (stored := StoredTable(self.spark, given)).was_started():
             rows = stored.read()
         elif self.is_parquet(given):
-            rows = self.spark.read.schema(self.parquet_schema(given, feed)).parquet(given)
+            rows = self.parquet_rows(given, feed)
         else:
             rows = history_rows(without_headers(located_lines(self.spark.read.text(given))), feed)
         return typed_as(rows, feed)
 
-    def parquet_schema(self, path: str, feed: Feed) -> str:
-        """The types in which Parquet files hold a feed's columns; the usual ones while there is no file."""
+    def parquet_rows(self, path: str, feed: Feed) -> DataFrame:
+        """Parquet in the types that its files have; in the feed's usual ones while there is no file."""
         data_file = first_data_file(self.spark, path)
         if data_file is None:
-            return feed.history_schema
-
-        def own_type(name: str, kind: str) -> str:
-            # Spark takes the day in a folder name for a number, which would lose leading zeros.
-            return "string" if f"/{name}=" in data_file and kind != "date" else kind
-
-        found = self.spark.read.parquet(path).select(*feed.columns).dtypes
-        return ", ".join(f"{name} {own_type(name, kind)}" for name, kind in found)
+            return self.spark.read.schema(feed.history_schema).parquet(path)
+        rows = self.spark.read.parquet(path)
+        # Spark takes the day in a folder name for a number, which would lose leading zeros.
+        as_text = {name for name, kind in rows.dtypes if f"/{name}=" in data_file and kind != "date"}
+        schema = ", ".join(f"`{name}` {'string' if name in as_text else kind}" for name, kind in rows.dtypes)
+        return self.spark.read.schema(schema).parquet(path) if as_text else rows
 
     def lines(self, feed: Feed) -> DataFrame:
         """A feed's delivery as (file_name, line_no, line): a DataFrame, Parquet, or a folder of text files."""

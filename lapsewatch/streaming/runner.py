@@ -46,7 +46,7 @@ def history_stream(inputs: Inputs, feed: Feed, files_per_batch: int | None, ever
             raise ValueError(f"The stored table {path} cannot be watched. Run the job after each write instead.")
         schema, path = stored.read().schema, stored.appended_folders()
     elif inputs.is_parquet(path) or first_data_file(inputs.spark, path) is None:
-        schema, path = inputs.parquet_schema(path, feed), watched(inputs, path)
+        schema, path = inputs.parquet_rows(path, feed).schema, watched(inputs, path)
     else:
         raise ValueError(f"A stream can follow only Parquet histories, which {path} is not.")
     return typed_as(file_stream(inputs, files_per_batch).schema(schema).parquet(path), feed)
