@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.plans import deliveries, features, ingest, listening, profiles, signals, subscriptions, training
 from lapsewatch.sources.inputs import STORED_FEATURES, locate, locate_stored_features
 from lapsewatch.sources.schemas import FEEDS, LOGS
+from lapsewatch.sources.scratch import short_lived_scratch
 from lapsewatch.sources.store import Store
 from lapsewatch.streaming import listening as live_listening
 from lapsewatch.streaming import subscriptions as live_subscriptions
@@ -56,10 +57,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     keep_result = options.pop("keep_result")
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
-    result = job(spark, source, **options)
-    if keep_result or "output_dir" not in options:
-        result = Store(spark, output_dir).publish(f"results/{name}", result)
-    result.show()
+    with short_lived_scratch(spark):
+        result = job(spark, source, **options)
+        if keep_result or "output_dir" not in options:
+            result = Store(spark, output_dir).publish(f"results/{name}", result)
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,8 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     """Run steps that do not depend on each other, and return their results in order.
 
     One step's stragglers and planning then overlap with another's tasks. The steps inherit the
-    caller's job group and scheduler pool.
+    caller's job group, scheduler pool and context variables.
     """
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,6 +1,6 @@
 """Cheap estimates over the largest inputs. Tasks exchange sketches of a fixed size instead of rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import dated, with_day
@@ -18,7 +18,10 @@ QUANTILE_ACCURACY = 4_000
 
 HEAVY_SHARE = 0.001
 
-# One task merges the sketches of a whole table, so their number must not grow with the table.
+# The scan's HyperLogLog sketches are first merged in this many groups, so no task meets them all.
+MERGE_GROUPS = 64
+
+# Spark can merge quantile and frequent-item sketches only in one task, so their number must not grow with the table.
 MAX_PARTIAL_SKETCHES = 8_192
 
 
@@ -66,9 +69,11 @@ def active_listeners(logs: DataFrame) -> DataFrame:
     daily = (
         dated(logs, "log_date")
         .select("log_date", F.xxhash64("msno").alias("listener"))
-        .coalesce(MAX_PARTIAL_SKETCHES)
-        .groupBy("log_date")
+        .withColumn("merge_group", _merge_group())
+        .groupBy("log_date", "merge_group")
         .agg(F.count("*").alias("log_rows"), F.hll_sketch_agg("listener", HLL_BITS).alias("listeners"))
+        .groupBy("log_date")
+        .agg(F.sum("log_rows").alias("log_rows"), F.hll_union_agg("listeners").alias("listeners"))
     )
     return (
         daily.selectExpr("*", f"explode(sequence(0, {LOOKBACK_DAYS - 1})) AS age")
@@ -110,9 +115,18 @@ def _count_distinct(table_name: str, table: DataFrame, **other_subjects: list[st
         {
             "table_name": f"'{table_name}'",
             "subject": f"'{subject}'",
-            "value_rows": f"count({subject})",
-            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({subject}, {HLL_BITS}))",
+            "value_rows": f"coalesce(sum({subject}.size), 0)",
+            "distinct_estimate": f"hll_sketch_estimate(hll_union_agg({subject}.sketch))",
         }
         for subject in subjects
     ]
-    return aggregate_rows(table.selectExpr(*hashes).coalesce(MAX_PARTIAL_SKETCHES), estimates)
+    partials = [
+        F.expr(f"struct(count({subject}) AS size, hll_sketch_agg({subject}, {HLL_BITS}) AS sketch) AS {subject}")
+        for subject in subjects
+    ]
+    grouped = table.selectExpr(*hashes).withColumn("merge_group", _merge_group()).groupBy("merge_group")
+    return aggregate_rows(grouped.agg(*partials), estimates)
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS

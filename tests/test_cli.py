@@ -31,6 +31,13 @@ def test_a_job_that_stores_nothing_has_its_result_stored_and_shown(spark, source
     assert "2017-03-10" in capsys.readouterr().out
 
 
+def test_a_job_leaves_no_intermediate_tables_behind(spark, source, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    cli.main(["quarantine_bad_lines", "--data", source, "--output", str(tmp_path / "out")])
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_reports_are_logged(source, tmp_path, caplog):
     cli.main(["data_profile_report", "--data", source, "--output", str(tmp_path / "out")])
     assert "data_profile: {'metric': 'transaction_rows', 'value': 2.0}" in caplog.messages
