@@ -1,7 +1,7 @@
 """A hash-prefix forest over one shard of vectors, searched for the largest inner products.
 
 Each tree hashes a vector to a string of sign bits and is a sorted array of those strings. A query
-descends every tree to its longest matching prefix. All trees then ascend together, one level at a time,
+descends every tree to its longest matching prefix. All trees then ascend together
 until a vector better than the k-th found would have been met with the wanted probability (Bawa et al.,
 2005, with the stopping rule of Aumueller et al., 2019). Easy queries stop early; hard ones read on.
 """
@@ -24,10 +24,14 @@ class HashForest:
         self._planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * HASH_BITS), np.float32)
         norms = np.linalg.norm(vectors, axis=1)
         self._shortest, self._longest = float(norms.min()), float(norms.max())
+        # Candidates are screened in single precision, with this bound on the error of a product of unit vectors.
+        self._rough, self._error = (vectors / self._longest).astype(np.float32), (vectors.shape[1] + 2) * 2.0**-23
         keys = self.keys(vectors).T
         order = keys.argsort(axis=1)
         # A key starts with its tree's number, so that the sorted trees in a row are one sorted array.
-        self._keys, self._rows = np.take_along_axis(keys, order, axis=1).ravel(), order.astype(np.int32).ravel()
+        # Its last entry belongs to no tree, and is what lies beside either end.
+        self._keys = np.append(np.take_along_axis(keys, order, axis=1), trees << HASH_BITS)
+        self._rows = order.astype(np.int32).ravel()
         self.vectors_scored = 0
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
@@ -44,34 +48,46 @@ class HashForest:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the best `k` found, ties to the smaller id, leaving out `own_id`."""
         low = high = self._keys.searchsorted(keys)
-        beside = self._keys.take([low - 1, low], mode="clip")
-        # Start where k trees have a match: deeper levels hold too few vectors to stop at.
-        matches = np.sort(differing_suffix_bits(beside, keys).min(axis=0))
-        first_level = min(int(matches[min(k, self._trees) - 1]), HASH_BITS)
-
-        seen, length = self._ids == own_id, float(np.linalg.norm(query))
+        depth = self._deepest_gain(keys, low, high, min(k, self._trees))
+        seen, direction = self._ids == own_id, (query / np.linalg.norm(query)).astype(np.float32)
         rows, scores = np.empty(0, np.int64), np.empty(0)
-        for loose_bits in range(first_level, HASH_BITS + 1):
+        while True:
+            loose_bits = HASH_BITS - depth
             prefixes = keys >> loose_bits << loose_bits
             wider_low, wider_high = self._keys.searchsorted([prefixes, prefixes + (1 << loose_bits)])
             gained = ranges(np.concatenate([wider_low, high]), np.concatenate([low - wider_low, wider_high - high]))
             low, high, earlier = wider_low, wider_high, seen.copy()
-            seen[self._rows[gained]] = True
+            seen[self._rows.take(gained)] = True
             fresh = (seen != earlier).nonzero()[0]
             self.vectors_scored += len(fresh)
 
             rows = np.concatenate([rows, fresh])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query)])
+            scores = np.concatenate([scores, self._rough.take(fresh, axis=0) @ direction])
             if len(scores) >= k:
-                kth = np.partition(scores, -k)[-k]
+                kth = np.partition(scores, -k)[-k] - 2 * self._error
                 rows, scores = rows[scores >= kth], scores[scores >= kth]
-                if self._chance_met(kth / length, HASH_BITS - loose_bits) >= recall:
+                missing_levels = depth - self._sufficient_depth(kth * self._longest, recall)
+                if missing_levels <= 0:
                     break
+                # Better vectors on the way make fewer levels necessary, so only part of them are taken at once.
+                depth -= math.ceil(missing_levels / 3)
+            elif depth > 0:
+                depth = self._deepest_gain(keys, low, high, min(k - len(scores), self._trees))
+            else:
+                break
+        scores = np.einsum("ij,j->i", self._vectors[rows], query)
         best = np.lexsort((rows, -scores))[:k]
         return self._ids[rows[best]], scores[best]
 
-    def _chance_met(self, projection: float, depth: int) -> float:
-        """The least chance that a vector reaching this far along the query shares `depth` bits with it in some tree."""
+    def _deepest_gain(self, keys: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int) -> int:
+        """The longest prefix that matches in this many trees, outside the ranges that have been read."""
+        beside = self._keys.take([low - 1, high])
+        loose_bits = np.sort(differing_suffix_bits(beside, keys).min(axis=0))
+        return max(HASH_BITS - int(loose_bits[trees - 1]), 0)
+
+    def _sufficient_depth(self, projection: float, recall: float) -> int:
+        """The greatest depth at which a vector that reaches this far along the query is met with chance `recall`."""
         cosine = projection / (self._longest if projection > 0 else self._shortest)
         same_bit = 1 - math.acos(min(max(cosine, -1.0), 1.0)) / math.pi
-        return 1 - (1 - same_bit**depth) ** self._trees
+        per_tree = 1 - (1 - recall) ** (1 / self._trees)
+        return sum(same_bit**depth >= per_tree for depth in range(1, HASH_BITS + 1))
