@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.concurrency import side_by_side
 from lapsewatch.functions.dates import with_day
 from lapsewatch.operators.frames import union_all
-from lapsewatch.operators.merges import POSITION, last_delivered, unseen_rows
+from lapsewatch.operators.merges import last_delivered, unseen_rows
 from lapsewatch.operators.skew import narrowed_to
 from lapsewatch.operators.usage import add_totals, listening_totals
 from lapsewatch.sources.csv_lines import accepted_rows, check_lines
@@ -140,7 +140,7 @@ class Warehouse:
 
 
 def _without_position(history: DataFrame) -> DataFrame:
-    return history.withColumns(dict(zip(POSITION, map(F.expr, ["string(NULL)", "bigint(NULL)"]), strict=True)))
+    return history.withColumns({"file_name": F.expr("string(NULL)"), "line_no": F.expr("bigint(NULL)")})
 
 
 def _upsert_last(table: StoredTable, delivered: DataFrame) -> None:
