@@ -1,5 +1,7 @@
 """Cheap estimates over the largest inputs. Tasks exchange sketches of a fixed size instead of rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,13 @@ from lapsewatch.sources.schemas import LABELS, LOGS, MEASURES, MEMBERS, TRANSACT
 HLL_BITS = 14
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
-# A percentile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 4_000
+# A KLL sketch of this size misses a rank by under 0.04 percentage points, with 99% confidence.
+KLL_SIZE = 8_192
 
 HEAVY_SHARE = 0.001
 
-# The scan's HyperLogLog sketches are first merged in this many groups, so no task meets them all.
-MERGE_GROUPS = 64
-
-# Spark can merge quantile and frequent-item sketches only in one task, so their number must not grow with the table.
-MAX_PARTIAL_SKETCHES = 8_192
+# The scan's sketches are first merged in this many groups, so no task meets them all.
+MERGE_GROUPS = 512
 
 
 def distinct_profile(labels: DataFrame, members: DataFrame, transactions: DataFrame, logs: DataFrame) -> DataFrame:
@@ -45,17 +44,23 @@ def distinct_profile(labels: DataFrame, members: DataFrame, transactions: DataFr
 def usage_quantiles(logs: DataFrame) -> DataFrame:
     """Estimated percentiles of each measure's finite values, with the exact number of those values."""
     fractions = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
+    partials = [
+        F.struct(F.count(name).alias("size"), F.kll_sketch_agg_double(name, KLL_SIZE).alias("sketch")).alias(name)
+        for name in MEASURES
+    ]
     summaries = [
         {
             "measure": f"'{name}'",
-            "value_count": f"count({name})",
-            "estimates": f"percentile_approx({name}, array({fractions}), {QUANTILE_ACCURACY})",
+            "value_count": f"coalesce(sum({name}.size), 0)",
+            "sketch": f"kll_merge_agg_double({name}.sketch, {KLL_SIZE})",
         }
         for name in MEASURES
     ]
-    values = logs.select(*(finite(name).alias(name) for name in MEASURES)).coalesce(MAX_PARTIAL_SKETCHES)
+    values = logs.select(_merge_group().alias("merge_group"), *(finite(name).alias(name) for name in MEASURES))
+    estimates = F.expr(f"if(value_count > 0, kll_sketch_get_quantile_double(sketch, array({fractions})), NULL)")
     return (
-        aggregate_rows(values, summaries)
+        aggregate_rows(values.groupBy("merge_group").agg(*partials), summaries)
+        .withColumn("estimates", estimates)
         .selectExpr("*", f"posexplode(array{PERCENTILES}) AS (position, percentile)")
         .selectExpr("measure", "percentile", "value_count", "estimates[position] AS estimate")
     )
@@ -93,8 +98,18 @@ def heavy_listeners(logs: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     A frequent-items sketch names at most 2 / share candidates and misses no heavy member. A second
     pass counts only those, and lumps all other members together, so no member list is shuffled.
     """
-    frequent = logs.select("msno").coalesce(MAX_PARTIAL_SKETCHES).stat.freqItems(["msno"], share / 2)
-    candidates = frequent.selectExpr("explode(msno_freqItems) AS candidate")
+    wanted = math.ceil(2 / share)
+    # With this many counters, a count is off by under a third of the share.
+    tracked = 5 * wanted
+    candidates = (
+        logs.select("msno", _merge_group().alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(msno, {tracked}) AS sketch"))
+        # Combining fails on no sketches at all, and a constant key leaves an empty table without a group.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr(f"explode(approx_top_k_estimate(sketch, {wanted}).item) AS candidate")
+    )
     return (
         logs.join(F.broadcast(candidates), F.expr("msno = candidate"), "left")
         .groupBy("candidate")

@@ -7,6 +7,7 @@ from lapsewatch.operators import sketches
 from lapsewatch.plans import profiles
 from lapsewatch.plans.listening_sql import TYPED_LOGS
 from lapsewatch.plans.subscriptions_sql import TYPED_TRANSACTIONS
+from lapsewatch.sources.schemas import MEASURES
 from tests.support import assert_same_rows, run_sql
 
 
@@ -65,6 +66,16 @@ def test_active_listeners(spark, tables):
         assert is_close(row.daily_listeners, exact["daily"]) and is_close(row.listeners_60d, exact["recent"])
 
 
+def test_quantiles_hold_when_each_partition_has_values_of_its_own(spark):
+    logs = spark.range(1_000_000, numPartitions=40).selectExpr(*(f"double(id) AS {name}" for name in MEASURES))
+    for row in sketches.usage_quantiles(logs).collect():
+        assert row.value_count == 1_000_000 and abs(row.estimate - 10_000 * row.percentile) <= 1_000
+
+
+def test_no_logs_have_no_heavy_listeners(spark, empty):
+    assert profiles.approx_heavy_listeners(spark, empty).collect() == []
+
+
 def test_heavy_listeners_are_found_among_far_more_members_than_the_sketch_holds(spark):
     logs = spark.range(200_000, numPartitions=7).selectExpr(
         """CASE WHEN id % 1000 = 0 THEN 'just_enough' WHEN id % 1000 = 1 AND id > 1 THEN 'one_short'
