@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 
 from lapsewatch.llm.arrays import byte_buffer, lists_of, ranges, scramble
+from lapsewatch.llm.splitting import split_texts
 
 # A guess is the packed ids that it holds back, and the bytes of an unfinished token after them.
 # A state lists all open guesses; the last is the one that ends on a whole token.
@@ -181,7 +182,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        found = [pa.array(self._pattern.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
+        found = split_texts(texts, self._pattern)
         pieces = pa.chunked_array(found, pa.string()).combine_chunks().dictionary_encode()
         ids = self._transducer.encode(pieces.dictionary).take(pieces.indices)
         first_pieces = np.cumsum([0, *map(len, found)])

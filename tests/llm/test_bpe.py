@@ -4,14 +4,17 @@ import codecs
 import hashlib
 import random
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm import bpe, queries
+from lapsewatch.llm.splitting import split_texts
 from lapsewatch.llm.transducers import START, MergeTransducer, StreamDecoder, merged, token_table
 from lapsewatch.llm.vocabularies import BYTE_RANKS, SPLIT_PATTERN, parse_ranks, read_vocabulary
 from lapsewatch.sources.scratch import small_frame
@@ -44,6 +47,20 @@ def test_every_document_gets_the_ids_of_tiktoken_and_decodes_to_itself(spark, tm
     assert list(map(tuple, result)) == [expected(*row) for row in rows]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_tiktoken(kind):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    only_that_kind = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    [pieces] = split_texts(pa.array([text]), regex.compile(kind))
+    assert not set(pieces.to_pylist()) ^ set(bytes(only_that_kind.encode_ordinary(text)).decode())
+
+
+def test_letters_and_digits_of_recent_unicode_versions_get_the_ids_of_tiktoken(library):
+    texts = [f"it{character}'s 1{character}'ll" for character in "\u088f\ua7ce\U00011de0\U000323b0"]
+    ids = bpe.text_encoder(read_vocabulary(BYTE_RANKS)).encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(library.encode_ordinary, texts))
+
+
 def test_encoding_and_decoding_carry_other_columns_and_replace_namesakes(spark):
     docs = frame(spark, numbered(ODD_TEXTS), clashing="token_ids decoded _fields")
     rows = bpe.decode(bpe.encode(docs)).collect()
