@@ -1,7 +1,7 @@
 """Shingle sets of a slice of texts, their MinHash signatures, and their exact overlaps."""
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ _MULTIPLIERS = (scramble(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) >> np.
 _SHINGLES_AT_ONCE = 128
 _MATRIX_CELLS = 1 << 22
 
+# A shingle is rare if at most one set in this many holds it. Visiting its holders is then cheaper than a matrix column.
+_RARE_ONE_IN = 64
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of `width` words, as sorted 64-bit hashes. A shorter text is one run."""
@@ -66,15 +69,32 @@ def similar_pairs(sets: Sequence[np.ndarray], probes: int, min_percent: int) ->
     shingles = np.concatenate(sets)
     order = shingles.argsort()
     owners, shingles = np.arange(len(sets)).repeat(sizes)[order], shingles[order]
-    # A shingle that only one set has adds to no intersection. The others are the columns of a 0/1 matrix.
-    repeats = np.append(False, shingles[1:] == shingles[:-1])
-    shared = repeats | np.append(repeats[1:], False)
-    owners, columns = owners[shared], (~repeats[shared]).cumsum() - 1
-    count = int(columns[-1]) + 1 if len(columns) else 0
-    step = max(min(_MATRIX_CELLS // len(sets), count), 1)
-    common = np.zeros((probes, len(sets)), np.int64)
+    firsts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+    holders = np.diff(firsts, append=len(shingles))
+    common = np.zeros((probes, len(sets)), np.int32)
+    frequent = holders > max(len(sets) // _RARE_ONE_IN, 1)
+    for add, chosen in ((_add_frequent, frequent), (_add_rare, ~frequent & (holders > 1))):
+        if chosen.any():
+            add(common, owners[chosen.repeat(holders)], np.arange(chosen.sum()).repeat(holders[chosen]))
+    np.fill_diagonal(common, sizes)
+    return np.nonzero(common * np.int64(100 + min_percent) - min_percent * sizes >= min_percent * sizes[:probes, None])
+
+
+def _add_frequent(common: np.ndarray, owners: np.ndarray, columns: np.ndarray) -> None:
+    """Count shingles that many sets hold as the columns of a 0/1 matrix, multiplied by itself piece by piece."""
+    probes, sets = common.shape
+    count = int(columns[-1]) + 1
+    step = max(min(_MATRIX_CELLS // sets, count), 1)
     for start, end in pairwise(columns.searchsorted(np.arange(0, count + step, step))):
-        matrix = np.zeros((len(sets), step), np.float32)
+        matrix = np.zeros((sets, step), np.float32)
         matrix[owners[start:end], columns[start:end] % step] = 1
-        common += (matrix[:probes] @ matrix.T).astype(np.int64)
-    return np.nonzero(100 * common >= min_percent * (sizes[:probes, None] + sizes - common))
+        common += (matrix[:probes] @ matrix.T).astype(np.int32)
+
+
+def _add_rare(common: np.ndarray, owners: np.ndarray, columns: np.ndarray) -> None:
+    """Count shingles that few sets hold from their holders, which lie side by side."""
+    for gap in range(1, np.bincount(columns).max()):
+        same = np.flatnonzero(columns[gap:] == columns[:-gap])
+        for left, right in permutations((owners[same], owners[same + gap])):
+            cells = left * common.shape[1] + right
+            np.add.at(common.ravel(), cells[cells < common.size], np.int32(1))

@@ -86,11 +86,15 @@ def _text_hash() -> Column:
     return F.xxhash64("text")
 
 
+def _fewest_blocks() -> Column:
+    """An aggregate: the number of full blocks that a group of members needs."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
 def _block_count() -> Column:
-    """An aggregate: the number of blocks for a group of members."""
+    """An aggregate: the number of blocks that a family is cut into."""
     documents = F.count("*")
-    spread = F.least(documents / SMALL_FAMILY, F.sqrt(documents) / 3)
-    return F.ceil(F.greatest(spread, documents / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    return F.greatest(F.ceil(F.least(documents / SMALL_FAMILY, F.sqrt(documents) / 3)), _fewest_blocks())
 
 
 def _own_block(blocks: str) -> Column:
@@ -130,7 +134,8 @@ def _confirmed_edges(members: DataFrame, shingle_words: int, min_percent: int) -
 
     in_large_family = members.where("blocks > 1")
     stragglers = in_large_family.join(within.where("NOT with_hub"), _TEXT_KEY, "left_semi")
-    turns = materialize(stragglers.groupBy("family").agg(_block_count().alias("turns")))
+    # The family is copied once per turn, so each turn takes a full block of stragglers.
+    turns = materialize(stragglers.groupBy("family").agg(_fewest_blocks().alias("turns")))
     if turns.isEmpty():
         return within.select("doc_id", "root")
     probing = (

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -10,8 +10,8 @@ import pytest
 from lapsewatch.llm import queries
 from lapsewatch.llm.components import components
 from lapsewatch.llm.lsh_forest import NODE_ROWS, crowded_depths
-from lapsewatch.llm.minhash import SYMBOL_BITS, TREE_DEPTH
-from lapsewatch.llm.near_duplicates import drop_near_duplicates
+from lapsewatch.llm.minhash import SYMBOL_BITS, TREE_DEPTH, similar_pairs
+from lapsewatch.llm.near_duplicates import BLOCK_DOCUMENTS, drop_near_duplicates
 from lapsewatch.sources.scratch import small_frame
 from tests.llm.corpus import ODD_TEXTS, document, frame, numbered, prose, write_corpus
 from tests.support import settings
@@ -30,6 +30,13 @@ def smallest_connected(nodes, edges) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
+def groups_by_all_pairs(texts: list[str | None]) -> list[tuple]:
+    sets = [shingles_of(text, 2) for text in texts]
+    pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if sets[a])
+    links = ((a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
+    return [(at, len(sets[at]), root, at == root) for at, root in smallest_connected(range(len(sets)), links).items()]
+
+
 def edited(draw: random.Random, text: str, edits: int) -> str:
     words = text.split()
     for at in draw.sample(range(len(words)), edits):
@@ -54,11 +61,6 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path):
         *ODD_TEXTS * 2,
     ]
     draw.shuffle(texts)
-    sets = [shingles_of(text, 2) for text in texts]
-    pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if sets[a])
-    links = ((a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
-    roots = smallest_connected(range(len(sets)), links)
-    expected = [(at, len(sets[at]), root, at == root) for at, root in roots.items()]
 
     many_seams = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -66,7 +68,27 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path):
     }
     with settings(spark, many_seams):
         result = queries.near_duplicate_groups(spark, write_corpus(tmp_path, documents=numbered(texts))).collect()
-    assert sorted(map(tuple, result)) == expected
+    assert sorted(map(tuple, result)) == groups_by_all_pairs(texts)
+
+
+def test_a_family_of_more_stragglers_than_a_block_holds_keeps_all_its_links(spark, tmp_path):
+    draw = random.Random(20)
+    template = prose(draw, 60)
+    pages = [f"{template} {prose(draw, draw.randint(8, 10))}" for _ in range(BLOCK_DOCUMENTS + 400)]
+    texts = [*pages, *(edited(draw, page, draw.randint(1, 4)) for page in pages[:100]), f"{template} {prose(draw, 6)}"]
+    draw.shuffle(texts)
+    result = queries.near_duplicate_groups(spark, write_corpus(tmp_path, documents=numbered(texts))).collect()
+    assert sorted(map(tuple, result)) == groups_by_all_pairs(texts)
+
+
+@pytest.mark.parametrize(("count", "probes"), [(1, 1), (2, 2), (5, 0), (300, 40), (300, 300)])
+@pytest.mark.parametrize("min_percent", [20, 35, 100])
+def test_overlaps_are_exact_for_rare_and_frequent_shingles_alike(count, probes, min_percent):
+    draws = np.random.default_rng(21).zipf(1.4, (count, 40)).astype(np.uint64)
+    sets = [set(own) for own in draws.tolist()]
+    pairs = product(range(probes), range(count))
+    expected = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])]
+    assert list(zip(*similar_pairs(list(map(np.unique, draws)), probes, min_percent), strict=True)) == expected
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
