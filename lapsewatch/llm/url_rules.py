@@ -77,20 +77,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.regexp_like("address", F.col("regex"))
     )
     precedence = F.struct("is_site", F.length("rule"), F.col("verdict") == "block", "rule", "verdict")
-    page = F.struct("page_id", "url").alias("page")
-    winners = fitting.groupBy(page).agg(F.max(precedence).alias("winner"))
-    winner = F.col("winner")
-    return (
-        addresses.select(page, "host", "path")
-        .join(winners, "page", "left")
-        .select(
-            "page.*",
-            "host",
-            "path",
-            F.when(winner.is_site, winner.rule).alias("rule"),
-            F.when(~winner.is_site, winner.rule).alias("pattern"),
-            F.coalesce(winner.verdict, F.lit(default)).alias("verdict"),
-        )
+    page = ["page_id", "url"]
+    winners = fitting.groupBy(*page).agg(F.max(precedence).alias("winner"))
+    winners = materialize(winners.select(*page, "winner.is_site", "winner.rule", "winner.verdict"))
+    return look_up(addresses.drop("address"), winners, page).select(
+        *page,
+        "host",
+        "path",
+        F.when(F.col("is_site"), F.col("rule")).alias("rule"),
+        F.when(~F.col("is_site"), F.col("rule")).alias("pattern"),
+        F.coalesce("verdict", F.lit(default)).alias("verdict"),
     )
 
 
