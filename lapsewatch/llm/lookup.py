@@ -12,6 +12,9 @@ from lapsewatch.sources.scratch import materialize
 BROADCAST_BYTES = 32 << 20
 FIELD_BYTES = 16
 
+# The 64-bit words of a key bitmap. With their numbers they make a table of at most BROADCAST_BYTES.
+BITMAP_WORDS = 1 << 20
+
 # The rows of one key are joined in slices of this many, or of this part of all rows if that is more.
 # Fewer than MAX_SLICES keys can therefore need a second slice.
 SLICE_ROWS = 100_000
@@ -23,7 +26,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     The table is read more than once, so it should come from files. It is measured, and broadcast if
     it is small. Otherwise the rows of each frequent key are spread over slices, by the partition that
-    they were read in, and the table's rows for that key are copied to every slice.
+    they were read in, and the table's rows for that key are copied to every slice. An inner join first
+    drops the rows that a bitmap of the table's keys rules out, so that they are never shuffled.
     """
     key, slices, slice_no = (unused_name(stem, rows, table) for stem in ("_key", "_slices", "_slice"))
     values = [name for name in table.columns if name not in keys]
@@ -32,6 +36,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     if _size_in_bytes(table) <= BROADCAST_BYTES:
         return keyed_rows.join(F.broadcast(keyed_table), key, how).drop(key)
 
+    if how == "inner":
+        keyed_rows = possible_matches(keyed_rows, keyed_table, key)
     counts = materialize(keyed_rows.groupBy(key).count())
     total = counts.agg(F.sum("count")).first()[0] or 0
     slice_rows = max(SLICE_ROWS, total / MAX_SLICES)
@@ -45,6 +51,18 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return salted.drop(slices).join(copies.drop(slices), [key, slice_no], how).drop(key, slice_no)
 
 
+def possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Every row whose `key` is in the table, without shuffling the rows, and some others.
+
+    The bitmap's size is fixed, so the share of other rows that pass grows by about 1.5% per million keys.
+    """
+    word, bits = (unused_name(stem, rows, table) for stem in ("_word", "_bits"))
+    own_word = F.shiftrightunsigned(F.xxhash64(key), 6) % BITMAP_WORDS
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    bitmap = materialize(table.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits)))
+    return rows.join(F.broadcast(bitmap), (own_word == F.col(word)) & (own_bit.bitwiseAND(F.col(bits)) != 0), "semi")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(FIELD_BYTES * len(table.columns))
     for name, kind in table.dtypes:

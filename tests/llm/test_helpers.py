@@ -32,6 +32,14 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark,
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 3
 
 
+def test_a_key_bitmap_passes_every_match_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BITMAP_WORDS", 256)
+    rows = spark.range(20_000).selectExpr("id", "struct(nullif(id, 0) AS id) AS key", "'mine' AS _bits")
+    passed = lookup.possible_matches(rows, rows.where("id % 20 = 0"), "key").collect()
+    assert {row.id for row in passed} >= set(range(0, 20_000, 20))
+    assert len(passed) < 2_500 and {row["_bits"] for row in passed} == {"mine"}
+
+
 def test_slices_hold_whole_values_in_order(monkeypatch):
     monkeypatch.setattr(workers, "SLICE_LENGTH", 10)
     texts = ["abcd", "", "efgh", "x" * 30, "ij", None, "klmnopq"]

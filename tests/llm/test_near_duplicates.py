@@ -7,7 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import lookup, queries
 from lapsewatch.llm.components import components
 from lapsewatch.llm.lsh_forest import NODE_ROWS, crowded_depths
 from lapsewatch.llm.minhash import SYMBOL_BITS, TREE_DEPTH, similar_pairs
@@ -91,7 +91,9 @@ def test_overlaps_are_exact_for_rare_and_frequent_shingles_alike(count, probes,
     assert list(zip(*similar_pairs(list(map(np.unique, draws)), probes, min_percent), strict=True)) == expected
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(18)
     first, second, third = (prose(draw, 200) for _ in range(3))
     stay = [document(-5, first), document(1, second), document(1, third), document(None, first)]
