@@ -4,6 +4,9 @@ Each tree is the documents sorted by a string of minima, so that a node of the t
 with a common prefix. A document descends as long as its node is crowded, and its nearest rows within
 that node are its candidates. The depth thus follows the region: shallow where documents are few, and deep
 where many share a passage. The sort is by ranges, so a crowded node is spread over as many tasks as it needs.
+
+The nearest rows are only some of a crowded node. Documents that descend to CROWD_DEPTH are therefore
+reported even without a candidate, so that they can be joined with each other in full.
 """
 
 from collections.abc import Iterator
@@ -22,6 +25,9 @@ from lapsewatch.sources.scratch import materialize
 # A node with more rows than this is crowded. All rows of a node that is not are candidates of each other.
 NODE_ROWS = 16
 
+# All but 3 in 100,000 pairs at 80% share a node of this depth in some tree. One in 40 shares none of the full depth.
+CROWD_DEPTH = 4
+
 # A candidate is dismissed if its sketch is this many standard deviations worse than that of a pair at the threshold.
 _SKETCH_DEVIATIONS = 4.0
 
@@ -34,6 +40,7 @@ def candidate_links(signed: DataFrame, min_percent: int) -> DataFrame:
 
     Each tree gives at most one edge per document, to the first of its connected candidates, rather
     than the pairs. `depth` is how far the document descended; it is greatest at the centre of a crowd.
+    From CROWD_DEPTH on, a document without candidates has an edge to itself.
     """
     entries = signed.select(F.explode("tree_keys").alias("key"), "sketch", "doc_id", "n_shingles")
     walk = partial(_walk, min_percent=min_percent)
@@ -52,6 +59,12 @@ def crowded_depths(keys: np.ndarray) -> np.ndarray:
     return sliding_window_view(np.pad(run_depths, NODE_ROWS), NODE_ROWS + 1).max(axis=1)[: len(keys)]
 
 
+def most_sketch_flips(min_percent: int) -> float:
+    """The most bits in which the sketches of two candidates may differ."""
+    flip = (1 - min_percent / 100) / 2
+    return PERMUTATIONS * flip + _SKETCH_DEVIATIONS * (PERMUTATIONS * flip * (1 - flip)) ** 0.5
+
+
 def _walk(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     """Stream through sorted entries. Yields the links, and the first and last entries without a partner."""
     head = tail = None
@@ -72,8 +85,7 @@ def _links(entries: pa.RecordBatch, min_percent: int) -> pa.RecordBatch:
     sketches = byte_buffer(entries["sketch"])[0].view(np.uint64).reshape(-1, PERMUTATIONS // 64)
     depths = crowded_depths(keys)
     loose_bits = (TREE_DEPTH - depths) * SYMBOL_BITS
-    flip = (1 - min_percent / 100) / 2
-    most_flips = PERMUTATIONS * flip + _SKETCH_DEVIATIONS * (PERMUTATIONS * flip * (1 - flip)) ** 0.5
+    most_flips = most_sketch_flips(min_percent)
 
     pairs = []
     for gap in range(1, NODE_ROWS + 1):
@@ -83,7 +95,7 @@ def _links(entries: pa.RecordBatch, min_percent: int) -> pa.RecordBatch:
         flips = np.bitwise_count(sketches.take(rows, axis=0) ^ sketches.take(rows + gap, axis=0)).sum(axis=1)
         pairs.append(rows[flips <= most_flips] + np.array([[0], [gap]]))
     pairs = np.hstack(pairs)
-    linked = np.flatnonzero(np.bincount(pairs.ravel()))
+    linked = np.flatnonzero((np.bincount(pairs.ravel(), minlength=len(ids)) > 0) | (depths >= CROWD_DEPTH))
     found = {
         "doc_id": ids[linked],
         "partner": ids[smallest_reachable(len(ids), *pairs)[linked]],

@@ -1,7 +1,8 @@
 """Grouping near-duplicate documents: MinHash signatures, an LSH forest, and an exact check on full sets.
 
 1. Documents with the same shingle set are collapsed, so exact copies cost one entry however many they are.
-2. The forest's candidate links connect the rest into families of documents that may be alike.
+2. The forest's candidate links connect the rest into families of documents that may be alike. Where its nodes
+   stay crowded it sees only some pairs, so all documents of such nodes are also joined on their rarest shingles.
 3. Only the texts of those families are read again. A family is cut into blocks of bounded size, each with a
    copy of the family's most central document, its hub, and the links within a block are confirmed exactly.
 4. Most members are then connected to the hub. The stragglers are compared with the whole family, block
@@ -24,8 +25,9 @@ from lapsewatch.llm.arrays import smallest_reachable
 from lapsewatch.llm.columns import text_or_empty, unused_name
 from lapsewatch.llm.components import components
 from lapsewatch.llm.lookup import look_up
-from lapsewatch.llm.lsh_forest import candidate_links
+from lapsewatch.llm.lsh_forest import CROWD_DEPTH, candidate_links
 from lapsewatch.llm.minhash import SIGNATURE_SCHEMA, shingle_sets, signatures, similar_pairs
+from lapsewatch.llm.prefix_join import prefix_links
 from lapsewatch.llm.workers import slices, with_computed
 from lapsewatch.sources.scratch import materialize
 
@@ -44,7 +46,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent: int
     A document's set is its distinct runs of `shingle_words` words, with A-Z lower-cased; a shorter text is
     one run. Two documents are linked if their intersection is at least `min_percent` of their union.
     `component_id` is the smallest id that links lead to, and `kept` says whether that is the row's own.
-    A link is never false. The forest misses about one in ten thousand at 80%, and far fewer above.
+    A link is never false. The signatures miss about one in ten thousand at 80%, and far fewer above,
+    however many other documents share a passage with the two.
 
     Rows without words or without an id link with nothing and are kept. Rows that share an id count
     as one document where links lead to them. `text_hash` tells such rows apart.
@@ -60,7 +63,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, min_percent: int
         .select("digest", "rows", "first.*")
     )
 
-    members = _family_members(texts, sets, candidate_links(sets, min_percent))
+    members = _family_members(texts, sets, _family_links(texts, sets, shingle_words, min_percent))
     linked = components(_confirmed_edges(members, shingle_words, min_percent)).toDF("doc_id", "component_id")
     groups = sets.join(linked, "doc_id", "left").where("rows > 1 OR component_id IS NOT NULL")
     own_or_linked = F.expr("if(doc_id IS NULL, NULL, coalesce(component_id, doc_id)) AS component_id")
@@ -105,9 +108,23 @@ def _every_block(blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
+def _family_links(texts: DataFrame, sets: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """(doc_id, partner, depth): the forest's links, and those that it leaves out among documents of crowded nodes."""
+    depths = F.sum("depth").alias("depth"), (F.max("depth") >= CROWD_DEPTH).alias("crowded")
+    found = materialize(candidate_links(sets, min_percent).groupBy("doc_id", "partner").agg(*depths))
+    links, crowded = found.drop("crowded"), found.where("crowded")
+    if crowded.isEmpty():
+        return links
+    families = components(links.select("doc_id", "partner")).toDF("doc_id", "family")
+    crowd = sets.join(crowded, "doc_id", "left_semi").join(families, "doc_id", "left")
+    crowd = materialize(crowd.select(*_TEXT_KEY, "n_shingles", "sketch", F.expr("coalesce(family, doc_id) AS family")))
+    crowd = look_up(texts, crowd, _TEXT_KEY, "inner").dropDuplicates(_TEXT_KEY)
+    joined = prefix_links(materialize(crowd.drop("text_hash")), shingle_words, min_percent)
+    return links.unionByName(materialize(joined).withColumn("depth", F.lit(0)))
+
+
 def _family_members(texts: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """The text of each set that has candidates, with its `family` and the family's `blocks` and `hub`."""
-    links = materialize(links.groupBy("doc_id", "partner").agg(F.sum("depth").alias("depth")))
     families = components(links.select("doc_id", "partner")).toDF("doc_id", "family")
     centrality = links.groupBy("doc_id").agg(F.sum("depth").alias("depth"))
     members = materialize(sets.select(*_TEXT_KEY, "n_shingles").join(families, "doc_id").join(centrality, "doc_id"))

@@ -5,12 +5,13 @@ from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lapsewatch.llm import lookup, queries
+from lapsewatch.llm import lookup, prefix_join, queries
 from lapsewatch.llm.components import components
 from lapsewatch.llm.lsh_forest import NODE_ROWS, crowded_depths
-from lapsewatch.llm.minhash import SYMBOL_BITS, TREE_DEPTH, similar_pairs
+from lapsewatch.llm.minhash import SYMBOL_BITS, TREE_DEPTH, signatures, similar_pairs
 from lapsewatch.llm.near_duplicates import BLOCK_DOCUMENTS, drop_near_duplicates
 from lapsewatch.sources.scratch import small_frame
 from tests.llm.corpus import ODD_TEXTS, document, frame, numbered, prose, write_corpus
@@ -81,6 +82,36 @@ def test_a_family_of_more_stragglers_than_a_block_holds_keeps_all_its_links(spar
     assert sorted(map(tuple, result)) == groups_by_all_pairs(texts)
 
 
+def test_short_near_copies_meet_among_many_longer_documents_that_hold_their_passage(spark, tmp_path):
+    def page(number: int, own_words: int) -> str:
+        return " ".join([passage, *(f"p{number}w{at}" for at in range(own_words))])
+
+    passage = " ".join(f"shared{at}" for at in range(101))
+    texts = [page(0, 10), page(1, 10), page(2, 15), page(3, 16), *(page(at, 60) for at in range(4, 100_004))]
+    result = queries.near_duplicate_groups(spark, write_corpus(tmp_path, documents=numbered(texts)))
+    assert result.count() == len(texts)
+    assert sorted(map(tuple, result.where("NOT kept").collect())) == [(1, 110, 0, False), (2, 115, 0, False)]
+
+
+@pytest.mark.parametrize(("cell_rows", "broadcast_bytes"), [(prefix_join.CELL_ROWS, lookup.BROADCAST_BYTES), (3, 0)])
+def test_the_prefix_join_alone_connects_every_similar_pair(spark, monkeypatch, cell_rows, broadcast_bytes):
+    monkeypatch.setattr(prefix_join, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    draw = random.Random(22)
+    passages = [prose(draw, 41) for _ in range(30)]
+    texts = [*(f"{passage} {prose(draw, draw.randint(3, 11))}" for passage in passages * 10), "a b c d e f", "a b c d e"]
+    signed = signatures(pa.array(texts), 2)
+    ids = range(len(texts))
+    families = [at % len(passages) if at < 3 * len(passages) else at for at in ids]
+    rows = zip(ids, families, signed["n_shingles"], signed["sketch"], texts, strict=True)
+    crowd = small_frame(spark, rows, "doc_id long, family long, n_shingles long, sketch binary, text string")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        links = prefix_join.prefix_links(crowd, 2, 80).collect()
+    found = smallest_connected(ids, [*links, *enumerate(families)])
+    assert all(found[at] == found[root] for at, _, root, _ in groups_by_all_pairs(texts))
+    assert len(set(found.values())) > 2 * len(passages)
+
+
 @pytest.mark.parametrize(("count", "probes"), [(1, 1), (2, 2), (5, 0), (300, 40), (300, 300)])
 @pytest.mark.parametrize("min_percent", [20, 35, 100])
 def test_overlaps_are_exact_for_rare_and_frequent_shingles_alike(count, probes, min_percent):
