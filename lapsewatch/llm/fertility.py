@@ -7,6 +7,7 @@ What is usual depends on the language and the script, so each has rejection band
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,18 @@ VOCABULARIES = (SENTENCE_PIECES, MULTILINGUAL_BYTE_RANKS)
 # Entropy grows with a text's length up to about this many tokens, so it is judged against the most that it could be.
 _ENTROPY_PLATEAU = 256
 
+# For a script with too few documents to fit bands: the fewest and most characters per token, the greatest fallback
+# share and the least evenness. They lie well outside what its languages' prose measures under either of VOCABULARIES.
+_FIXED_BANDS = {
+    ("Latin",): (0.9, 7.0, 0.5, 0.6),
+    ("Cyrillic",): (0.9, 5.0, 0.5, 0.55),
+    ("Greek", "Arabic", "Hebrew", "Tamil", "Thai"): (0.6, 3.0, 0.6, 0.42),
+    ("Devanagari",): (0.55, 3.0, 0.75, 0.42),
+    ("Bengali",): (0.3, 3.0, 1.0, 0.38),
+    ("Han", "Hangul", "Katakana", "Hiragana"): (0.4, 3.0, 0.85, 0.55),
+}
+_ANY_SCRIPT_BANDS = (0.2, 7.0, 1.0, 0.3)
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -71,8 +84,9 @@ def apply_quality_rules(
     The base rule fails texts that are too short or too repetitive, null and empty ones among them.
     Bands are fitted on all documents that pass it, per language and script; a null language is one
     of its own. A group with too few documents takes its script's bands, and a script with too few has
-    none. `out_of_band` lists the measures that any vocabulary finds outside their band. A document
-    is kept if it passes the base rule and that list is empty. Repeated rows count each time.
+    wide fixed ones, which suit the default vocabularies. `out_of_band` lists the measures that any vocabulary
+    finds outside their band. A document is kept if it passes the base rule and that list is empty.
+    Repeated rows count each time.
     """
     measured = measure_texts(docs.select("doc_id", "lang", "text"), vocabulary_files).drop("text")
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
@@ -101,8 +115,24 @@ def _judged_values(fertility: Column) -> dict[str, Column]:
     }
 
 
+def _fixed_band(vocabularies: int) -> Column:
+    """The fixed bounds of a row's `script`, in the form of a fitted band."""
+
+    def band(fewest_chars: float, most_chars: float, most_fallback: float, least_evenness: float) -> Column:
+        ends = {
+            "chars_per_token": {"low": fewest_chars, "high": most_chars},
+            "fallback_share": {"low": 0.0, "high": most_fallback},
+            "evenness": {"low": least_evenness, "high": float("inf")},
+        }
+        fields = product(range(vocabularies), ends, ("low", "high"))
+        return F.struct(*(F.lit(ends[name][end]).alias(f"{end}_{name}_{place}") for place, name, end in fields))
+
+    listed = (F.when(F.col("script").isin(*scripts), band(*bounds)) for scripts, bounds in _FIXED_BANDS.items())
+    return F.coalesce(*listed, band(*_ANY_SCRIPT_BANDS))
+
+
 def _bands(passed: DataFrame, values: list[dict[str, Column]], limits: QualityLimits) -> DataFrame:
-    """The bounds of every measure and vocabulary, for each language and script that has any."""
+    """The bounds of every measure and vocabulary, for each language and script among the documents."""
     # Rounding turns the exact percentile into a small histogram, which is summed before the shuffle.
     quartiles = {
         (name, f"{name}_{place}"): F.percentile(F.rint(value * 100) / 100, [0.25, 0.5, 0.75])
@@ -129,4 +159,5 @@ def _bands(passed: DataFrame, values: list[dict[str, Column]], limits: QualityLi
 
     # The list of scripts is fixed, which bounds the broadcast.
     both = fitted("own", "lang", "script").join(F.broadcast(fitted("shared", "script")), "script")
-    return materialize(both.withColumn("band", F.coalesce("own", "shared")).select("lang", "script", "band.*"))
+    chosen = F.coalesce("own", "shared", _fixed_band(len(values)))
+    return materialize(both.withColumn("band", chosen).select("lang", "script", "band.*"))

@@ -74,7 +74,22 @@ def test_bands_follow_language_and_script(spark):
     assert "chars_per_token" in reasons[200] and "fallback_share" in reasons[201] and "evenness" in reasons[202]
 
 
+def test_junk_is_rejected_in_scripts_with_too_few_documents_to_fit_bands(spark):
+    draw = random.Random(7)
+    # The prose and the corrupted texts are made up for this test.
+    good, few_words = prose(draw, 200), " ".join(draw.choices(["ba", "den", "fi", "ko", "no"], k=300))
+    latin = [good, few_words, " ".join(f"{word}𓀀𓀁𓀂𓀃" for word in good.split())]
+    no_letters = " ".join(draw.choices(["0", "1", "-", "+"], k=300))
+    texts = [*latin, *(text.translate(TO_GREEK) for text in latin), no_letters]
+    result = sorted(apply_quality_rules(frame(spark, numbered(texts))).collect())
+    assert [row.script for row in result] == [*["Latin"] * 3, *["Greek"] * 3, "Common"]
+    assert not any(row.base_failed for row in result)
+    assert [row.doc_id for row in result if row.kept] == [0, 3]
+    assert all("evenness" in result[at].out_of_band for at in (1, 4, 6))
+    assert all({"chars_per_token", "fallback_share"} <= set(result[at].out_of_band) for at in (2, 5))
+
+
 @pytest.mark.parametrize("texts", [[], [None], [prose(random.Random(6), 50)]], ids=["empty", "null", "single"])
-def test_a_corpus_too_small_for_bands_is_judged_by_the_base_rule(spark, tmp_path, texts):
+def test_a_corpus_too_small_to_fit_bands_keeps_its_prose(spark, tmp_path, texts):
     result = queries.fertility_verdicts(spark, write_corpus(tmp_path, documents=numbered(texts)))
     assert [row.kept for row in result.collect()] == [text is not None for text in texts]
