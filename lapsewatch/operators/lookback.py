@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import dated
 from lapsewatch.functions.numbers import finite
-from lapsewatch.operators.skew import join_by_member
+from lapsewatch.operators.skew import SLICE_ROWS, join_by_member, with_slice
 from lapsewatch.operators.usage import member_activity
 from lapsewatch.sources.schemas import MEASURES, PLAY_COUNTS
 from lapsewatch.sources.scratch import materialize
@@ -63,28 +63,30 @@ def lookback_shares(logs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     return summarize_lookback(logs, days).where("used_rows > 0").select("msno", "used_rows", *SHARE_COLUMNS)
 
 
-def daily_moments(logs: DataFrame) -> DataFrame:
+def daily_moments(logs: DataFrame, days: int | None = None, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per member and day: the row count, and each measure's count, mean and population variance.
 
     Moments of different parts of the logs can simply be stacked, which makes them the state of
-    the streaming window.
+    the streaming window. A busy member's day comes in such parts, one per slice. With `days`, days that
+    far or further behind the last one of their slice are left out, as no window of that length holds them.
+
+    Most members have one row a day, and its moments are several times as wide as the row. The rows are
+    therefore shuffled as they are, and trimmed and aggregated where they arrive.
     """
     moments = [
         F.expr(f"{function}({name}) AS {name}_{function}")
         for name in MEASURES
         for function in ("count", "avg", "var_pop")
     ]
-    rows = _finite_measures(dated(logs, "log_date"))
-    return rows.groupBy("msno", "log_date").agg(F.count("*").alias("log_rows"), *moments)
+    rows = _finite_measures(dated(with_slice(logs, slice_rows), "log_date")).repartition("msno", "slice")
+    if days is not None:
+        rows = _last_days(rows, days, "msno", "slice")
+    return rows.groupBy("msno", "slice", "log_date").agg(F.count("*").alias("log_rows"), *moments).drop("slice")
 
 
 def recent_moments(moments: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The daily moments that are still inside their member's window."""
-    return (
-        moments.withColumn("last_day", F.expr("max(log_date) OVER (PARTITION BY msno)"))
-        .where(f"datediff(last_day, log_date) < {days}")
-        .drop("last_day")
-    )
+    return _last_days(moments, days, "msno")
 
 
 def stats_from_moments(moments: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -108,6 +110,14 @@ def stats_from_moments(moments: DataFrame, days: int = LOOKBACK_DAYS) -> DataFra
     return recent_moments(moments, days).withColumns(origins).groupBy("msno").agg(*map(F.expr, aggregates))
 
 
+def _last_days(rows: DataFrame, days: int, *by: str) -> DataFrame:
+    return (
+        rows.withColumn("last_day", F.expr(f"max(log_date) OVER (PARTITION BY {', '.join(by)})"))
+        .where(f"datediff(last_day, log_date) < {days}")
+        .drop("last_day")
+    )
+
+
 def _finite_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in MEASURES})
 

@@ -12,6 +12,9 @@ SLICE_ROWS = 100_000
 # and is joined whole.
 BUSIEST_MEMBERS = 10_000
 
+# Without a table of members, the busy ones are found by counting rows in this many buckets of ids.
+COUNTED_BUCKETS = 1 << 18
+
 # The largest table that is broadcast, or hashed by one task, and the bytes that a row takes besides its id.
 HASH_TABLE_BYTES = 64 << 20
 ROW_BYTES = 48
@@ -48,6 +51,22 @@ def join_by_member(
     return salted.join(copies, ["msno", "slice"]).drop("slice")
 
 
+def with_slice(facts: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add a column `slice`, so that a shuffle by member and slice does not gather a busy member's rows.
+
+    `facts` is read twice, so it should come from files. Rows are counted per bucket of ids, which bounds
+    the counts and their broadcast however many members there are. A full bucket's rows pick a slice by
+    the partition they were read in; all others are in slice 0.
+    """
+    bucketed = facts.withColumn("id_bucket", F.pmod(F.xxhash64("msno"), F.lit(COUNTED_BUCKETS)))
+    full = bucketed.groupBy("id_bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where("slices > 1")
+    return (
+        bucketed.join(F.broadcast(full), "id_bucket", "left")
+        .withColumn("slice", F.expr("spark_partition_id() % coalesce(slices, 1)"))
+        .drop("id_bucket", "slices")
+    )
+
+
 def narrowed_to(facts: DataFrame, members: DataFrame) -> DataFrame:
     """Drop rows of other members at the scan, without a shuffle. An exact semi-join has to follow.
 

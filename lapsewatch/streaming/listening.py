@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import dated
-from lapsewatch.operators.lookback import daily_moments, recent_moments, stats_from_moments
+from lapsewatch.operators.lookback import LOOKBACK_DAYS, daily_moments, recent_moments, stats_from_moments
 from lapsewatch.operators.merges import unseen_rows
 from lapsewatch.operators.usage import finite_sum, member_activity
 from lapsewatch.sources.csv_lines import check_lines, rejected_lines
@@ -121,13 +121,14 @@ def stream_usage_lookback(
     """Keep each member's 60-day listening means and deviations current, in `live_usage_lookback`.
 
     The state is a few moments per member and day. Days that have left a member's window can never
-    return to it, and are dropped when the state is compacted.
+    return to it. Those that their own batch pushes out are not stored; the rest are dropped when the
+    state is compacted.
     """
     stats = Store(spark, output_dir).table("live_usage_lookback")
     moments = state_table(stats, "moments")
 
     def apply_batch(logs: DataFrame, batch: int | None) -> None:
-        touched = absorb(moments, daily_moments(logs), batch, recent_moments)
+        touched = absorb(moments, daily_moments(logs, LOOKBACK_DAYS), batch, recent_moments)
         stats.upsert(stats_from_moments(touched), ["msno"], batch=batch)
 
     keep_current(stats, history_stream(Inputs(spark, source), LOGS, files_per_batch, every), apply_batch, every)

@@ -9,7 +9,7 @@ from lapsewatch.operators import evaluation, features, lookback, skew, usage
 from lapsewatch.operators.history import latest_transaction
 from lapsewatch.plans import deliveries, deliveries_sql, features_sql, listening, signals, subscriptions
 from lapsewatch.sources.inputs import Inputs
-from lapsewatch.sources.schemas import LOGS
+from lapsewatch.sources.schemas import LOGS, MEASURES
 from lapsewatch.sources.scratch import small_frame
 from tests.support import assert_same_rows, assert_same_table, run_sql, settings
 from tests.support import listening as log_row
@@ -83,6 +83,28 @@ def test_huge_constant_values_have_no_spread_and_no_trend(spark):
     assert max(direct.total_secs_std, abs(direct.total_secs_trend), from_moments.total_secs_std) < 1e-9
 
 
+def test_daily_moments_are_built_after_the_shuffle(spark, capsys):
+    logs = small_frame(spark, [log_row("a", "20170201"), log_row("b", "20170202")], LOGS.history_schema)
+    nodes = plan_text(lookback.daily_moments(logs), capsys).split("\n\n")
+    shuffles = [node for node in nodes if "hashpartitioning(msno" in node]
+    assert len(shuffles) == 1 and "total_secs#" in shuffles[0] and "m2#" not in shuffles[0]
+
+
+def test_sliced_moments_are_exact_and_spread_a_busy_member(spark):
+    # Each partition has later days than the one before, so the slices end on different days.
+    logs = spark.range(20_000, numPartitions=20).selectExpr(
+        "if(id % 2 = 0, 'shared', string(id % 100)) AS msno",
+        "date_add(DATE '2016-09-01', int(id div 100)) AS log_date",
+        *(f"double(nullif(id % {7 + place}, 0)) AS {name}" for place, name in enumerate(MEASURES)),
+    )
+    with settings(spark, AS_IF_LARGE):
+        moments = lookback.daily_moments(logs, lookback.LOOKBACK_DAYS, slice_rows=1_000)
+        assert_same_table(lookback.stats_from_moments(moments), lookback.lookback_stats(logs))
+        assert moments.where("msno != 'shared'").count() == 50 * lookback.LOOKBACK_DAYS
+        tasks = moments.select("msno", F.spark_partition_id()).distinct().collect()
+        assert sum(msno == "shared" for msno, _ in tasks) > 3
+
+
 @pytest.mark.parametrize(
     "job",
     [

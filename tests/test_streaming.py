@@ -2,7 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -12,6 +12,7 @@ from lapsewatch.sources.schemas import FEEDS, LOGS, TRANSACTIONS
 from lapsewatch.sources.store import Store
 from lapsewatch.streaming import listening, subscriptions
 from lapsewatch.streaming.listening_sql import DAILY_USAGE, LOG_FILE_SUMMARY, TOTALS_WITH_LAST_DAY
+from lapsewatch.streaming.runner import state_table
 from lapsewatch.streaming.subscriptions_sql import CHURN_EVENTS
 from tests.support import (
     assert_same_table,
@@ -22,6 +23,7 @@ from tests.support import (
     write_rows,
     write_text_files,
 )
+from tests.support import listening as log_row
 
 STREAMS = {
     "live_usage_totals": (listening.stream_usage_totals, LOGS, TOTALS_WITH_LAST_DAY),
@@ -62,6 +64,20 @@ def test_a_stopped_stream_ends_with_the_batch_result(spark, messy, tmp_path, mon
     assert_same_table(job(spark, source, output, files_per_batch=1), run_sql(messy, sql))
 
 
+def test_days_that_their_batch_pushes_out_of_the_window_are_not_stored(spark, tmp_path):
+    store, start = Store(spark, str(tmp_path / "out")), date(2016, 9, 1)
+
+    def deliver(number: int, **days: list[int]) -> dict[str, tuple]:
+        rows = [log_row(msno, f"{start + timedelta(day):%Y%m%d}", float(day)) for msno in days for day in days[msno]]
+        write_rows(tmp_path / LOGS.table / f"{number}.parquet", LOGS.table, rows)
+        stats = listening.stream_usage_lookback(spark, str(tmp_path), store.path)
+        return {row.msno: (row.window_rows, row.total_secs_mean) for row in stats.collect()}
+
+    assert deliver(1, a=list(range(200)), b=[0, 1, 60]) == {"a": (60, 169.5), "b": (2, 30.5)}
+    assert state_table(store.table("live_usage_lookback"), "moments").read().count() == 62
+    assert deliver(2, a=[200], b=[0, 2]) == {"a": (60, 170.5), "b": (3, 21.0)}
+
+
 def test_a_watching_stream_takes_files_until_it_is_stopped(spark, tmp_path):
     table = Store(spark, str(tmp_path / "out")).table("live_latest_transaction")
 
